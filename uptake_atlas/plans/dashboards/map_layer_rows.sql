@@ -1,0 +1,5 @@
+-- uses: overall_view, shapes, region_features
+SELECT level, area_key, metric, value, feature_id, geometry_type, len(flatten(flatten(polygons))) AS point_count
+FROM shapes s
+LEFT JOIN region_features r USING (feature_id)
+JOIN overall_view ON level = layer AND area_key = CASE layer WHEN 'ics' THEN r.name ELSE s.area_code END
