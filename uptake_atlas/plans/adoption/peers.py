@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.operators.similarity import cooccurring_items, similar_sets
 from uptake_atlas.plans.report.engagements import read_memberships
+from uptake_atlas.registry import job
 from uptake_atlas.workspace import materialise
 
 MIN_SHARED_ORGANISATIONS = 5
@@ -16,6 +17,7 @@ MIN_PEER_PROJECTS = 5
 MIN_PEER_JACCARD = Fraction(7, 10)
 
 
+@job
 def project_cooccurrence(spark: SparkSession, data_dir: str, min_shared: int = MIN_SHARED_ORGANISATIONS) -> DataFrame:
     """The pairs of projects that the same organisations take up, with their Jaccard index and their lift over chance."""
     memberships = materialise(read_memberships(spark, data_dir).toDF("owner", "item"))
@@ -30,6 +32,7 @@ def project_cooccurrence(spark: SparkSession, data_dir: str, min_shared: int = M
     )
 
 
+@job
 def similar_organisations(
     spark: SparkSession, data_dir: str, min_jaccard: Fraction = MIN_PEER_JACCARD, min_projects: int = MIN_PEER_PROJECTS
 ) -> DataFrame:

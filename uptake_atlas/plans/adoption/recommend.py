@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.operators.ordering import with_position
 from uptake_atlas.plans.report.engagements import read_memberships
+from uptake_atlas.registry import job
 from uptake_atlas.workspace import materialise
 
 SUGGESTIONS = 5
@@ -56,6 +57,7 @@ def suggest_projects(known: DataFrame, suggestions: int = SUGGESTIONS) -> DataFr
     return scored.select("name", position.alias("position"), "project_name", "score").where(F.col("position") <= suggestions)
 
 
+@job
 def recommend_projects(spark: SparkSession, data_dir: str, suggestions: int = SUGGESTIONS) -> DataFrame:
     """Suggest further projects to every organisation, with a built-in test of the suggestions.
 

@@ -10,6 +10,7 @@ from uptake_atlas.functions.stages import DECISION_STAGE, LAST_STAGE, NO_MARKER,
 from uptake_atlas.operators.frames import with_total
 from uptake_atlas.plans.report.combine import prepared_report
 from uptake_atlas.plans.report.engagements import PROJECT, engagement_counts, read_engagements
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
 
 ALL_PORTFOLIOS = "*"
@@ -20,6 +21,7 @@ TOP_PROJECTS = 5
 _LEVELS = ["portfolio_stage", "portfolio", "stage", "all"]
 
 
+@job
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each project and stage from 0 to 7: who is there, who got at least that far, and what share went on to it."""
     on_scale = read_engagements(spark, data_dir).where(F.col("stage_number") <= LAST_STAGE)
@@ -30,6 +32,7 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reached.withColumn("conversion", F.try_divide("reached", F.lead("reached").over(downwards)))
 
 
+@job
 def portfolio_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact numbers of engagements, organisations and projects by portfolio and stage, with subtotals and a total."""
     # One row per organisation or project in each cell, so that the cube expands far fewer rows.
@@ -52,6 +55,7 @@ def portfolio_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.fillna({"portfolio": ALL_PORTFOLIOS, "stage_number": ALL_STAGES})
 
 
+@job
 def organisation_stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every organisation, idle ones included, with its number of projects at each stage and of portfolios."""
     counts = read_engagements(spark, data_dir).groupBy("name").agg(
@@ -64,6 +68,7 @@ def organisation_stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(listed, "name", "full").fillna(0)
 
 
+@job
 def decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's decisions by outcome (``yes``, ``no`` or ``unclear``) and stated reason, with their shares."""
     interest = F.col("interest")
@@ -78,6 +83,7 @@ def decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_total(counts, ["portfolio"], "decisions").selectExpr(*counts.columns, "decisions / total AS share")
 
 
+@job
 def top_projects_per_portfolio(spark: SparkSession, data_dir: str, top: int = TOP_PROJECTS) -> DataFrame:
     """Each portfolio's most adopted projects; ties go to more engagements, then to the lower name."""
     counts = read_engagements(spark, data_dir).groupBy(*PROJECT).agg(*engagement_counts())

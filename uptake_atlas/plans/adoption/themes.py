@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.names import portfolio_of
 from uptake_atlas.operators.frames import with_total
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
 
@@ -28,6 +29,7 @@ _TERMS_PER_LABEL = 6
 _WORD = r"\p{L}{3,}"
 
 
+@job
 def note_themes(
     spark: SparkSession, data_dir: str, themes: int = THEMES, vocabulary_size: int = VOCABULARY_SIZE, seed: int = 1
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.operators.containment import containing_shapes
 from uptake_atlas.plans.areas.gazetteer import feature_centres
 from uptake_atlas.plans.areas.profiles import AUTHORITY_MEASURES, layer_codes
+from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table
 
@@ -15,6 +16,7 @@ from uptake_atlas.sources.tables import read_table
 _AVERAGED_DATASETS = ("population", "ethnicity")
 
 
+@job
 def areas_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crop the small areas to the authorities on the map: one row per small area and authority holding its centre."""
     boundaries = read_table(spark, data_dir, "boundary_features")
@@ -25,6 +27,7 @@ def areas_within(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def authority_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the statistics' old authority codes to today's through the small areas that they share.
 
@@ -41,6 +44,7 @@ def authority_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def fill_authority_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each authority's two percentages, estimated from its predecessors where a merger left it without any.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.geometry import centroid
 from uptake_atlas.functions.measures import total_population
 from uptake_atlas.operators.frames import with_costly_column
+from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table
 
@@ -39,6 +40,7 @@ def read_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lsoa_age").groupBy("lsoa_code").agg(F.max(total_population()).alias("population"))
 
 
+@job
 def lsoa_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each small area that has a shape, with its centre, its population (0 if unknown) and its deprivation decile."""
     return (

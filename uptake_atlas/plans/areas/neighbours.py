@@ -9,6 +9,7 @@ from uptake_atlas.functions.measures import is_deprived
 from uptake_atlas.operators.borders import shared_edge_counts
 from uptake_atlas.operators.graphs import connected_components
 from uptake_atlas.plans.areas.gazetteer import area_centres, read_deciles, read_populations, read_shapes
+from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
@@ -19,6 +20,7 @@ def border_links(shapes: DataFrame) -> DataFrame:
     return shared_edge_counts(shapes).select(F.col("code_a").alias("a"), F.col("code_b").alias("b"))
 
 
+@job
 def area_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of areas in each layer that share a border, with their number of common edges.
 
@@ -27,6 +29,7 @@ def area_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_edge_counts(read_shapes(spark, data_dir))
 
 
+@job
 def deprived_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group adjoining small areas in deciles 1 to 3 into districts, each named after its lowest code."""
     deprived = read_deciles(spark, data_dir).where(is_deprived(F.col("imd_decile"))).select(F.col("lsoa_code").alias("area_code"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.measures import percent_share, total_population
 from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.operators.joins import join_with_suffixes
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table, read_tables
 
 # Authorities outside the mapped region: the London boroughs by code, and five neighbours by name.
@@ -84,11 +85,13 @@ def profile_authorities(
     return with_authority_statistics(in_scope, statistics)
 
 
+@job
 def lsoa_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each small area's population, share aged 65 and over, ethnic minority share and deprivation decile."""
     return profile_small_areas(*read_tables(spark, data_dir, "boundary_features", *SMALL_AREA_TABLES.values()))
 
 
+@job
 def authority_profile(
     spark: SparkSession,
     data_dir: str,
@@ -100,6 +103,7 @@ def authority_profile(
     return profile_authorities(boundaries, statistics, excluded_code_prefixes, excluded_names)
 
 
+@job
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that the profile joins would lose, per dataset, and whether statistics or boundaries lack them."""
     layer = F.col("layer")

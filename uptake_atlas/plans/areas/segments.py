@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.plans.areas.profiles import lsoa_profile
+from uptake_atlas.registry import job
 from uptake_atlas.workspace import materialise
 
 MEASURES = ("bame_pct", "over_65_pct", "imd_decile")
@@ -19,6 +20,7 @@ _LEAST_SPREAD = 1e-12
 _TOLERANCE = 0.01
 
 
+@job
 def area_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Cluster small areas by k-means on ethnicity, age and deprivation, each standardised so that they weigh alike."""
     complete = lsoa_profile(spark, data_dir).dropna(subset=MEASURES)

@@ -9,6 +9,7 @@ from uptake_atlas.functions.geometry import point_count
 from uptake_atlas.functions.wkb import to_wkb
 from uptake_atlas.plans.report.files import source_files
 from uptake_atlas.plans.report.freshness import is_stale, source_freshness
+from uptake_atlas.registry import job
 from uptake_atlas.session import run_together
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sinks.stores import PartStore
@@ -28,12 +29,14 @@ def feature_store(spark: SparkSession, out_dir: str) -> PartStore:
     return PartStore(spark, f"{out_dir}/boundary_file_store", _SCHEMA, part=_FILE)
 
 
+@job
 def scan_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature of every readable boundary file, with the state and size of its geometry."""
     features = explode_features(with_features(source_files(spark, data_dir, *LAYERS)), F.col("dataset"))
     return with_shapes(features).select(*_FEATURE, "status", point_count("polygons").alias("points"))
 
 
+@job
 def refresh_boundary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the features of the boundary files that are newer than their targets, and return those features.
 

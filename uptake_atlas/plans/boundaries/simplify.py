@@ -12,6 +12,7 @@ from uptake_atlas.functions.geometry import point_count, to_geojson
 from uptake_atlas.functions.thinning import thin_rings
 from uptake_atlas.functions.wkb import to_wkb
 from uptake_atlas.operators.borders import thin_shared_borders
+from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
@@ -21,6 +22,7 @@ OUTLINE_SHARES = {"la": Decimal("0.2141"), "ics": Decimal("0.0475")}
 LAYER_SHARES = {"lsoa": Decimal("0.5"), **OUTLINE_SHARES}
 
 
+@job
 def simplify_boundaries(spark: SparkSession, data_dir: str, shares: Mapping[str, Decimal] = OUTLINE_SHARES) -> DataFrame:
     """Thin each ring of the authorities and regions on its own, by Visvalingam's method, without losing any ring."""
     shapes = _shapes_with_share(spark, data_dir, shares).withColumn("thinned", thin_rings("polygons", "share"))
@@ -33,6 +35,7 @@ def simplify_boundaries(spark: SparkSession, data_dir: str, shares: Mapping[str,
     )
 
 
+@job
 def simplify_shared_borders(spark: SparkSession, data_dir: str, shares: Mapping[str, Decimal] = LAYER_SHARES) -> DataFrame:
     """Thin whole layers to a share of their points so that neighbours still meet without gaps or overlaps.
 

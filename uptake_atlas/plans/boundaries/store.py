@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.geometry import all_points, latitudes, longitudes, point_count, to_geojson, to_geojson_feature
+from uptake_atlas.functions.geometry import (
+    all_points,
+    latitudes,
+    longitudes,
+    point_count,
+    to_geojson,
+    to_geojson_feature,
+)
 from uptake_atlas.functions.wkb import to_wkb
 from uptake_atlas.operators.frames import spread
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_lines, publish_table, read_published
 from uptake_atlas.sources.geojson import usable_shapes, with_shapes
 from uptake_atlas.sources.tables import read_table
@@ -27,12 +35,14 @@ def store_boundaries(boundaries: DataFrame, out_dir: str, built_from: str | None
     return publish_table(shapes, f"{out_dir}/boundary_store", built_from=built_from)
 
 
+@job
 def build_boundary_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the boundaries of all layers into a stored table with binary geometry, and load it again."""
     store = store_boundaries(read_table(spark, data_dir, "boundary_features"), output_folder(spark, out_dir))
     return store.select(*_PROPERTIES, "geometry_type", F.hex("wkb").alias("wkb_hex"))
 
 
+@job
 def export_geojson_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the usable boundaries of each layer as clean GeoJSON, one feature per line, and return the lines."""
     path = f"{output_folder(spark, out_dir)}/boundary_lines"
@@ -42,6 +52,7 @@ def export_geojson_features(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_published(spark, path)
 
 
+@job
 def validate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feature: what is wrong with its geometry or else its size and extent, and whether its code repeats."""
     boundaries = read_table(spark, data_dir, "boundary_features")

@@ -15,7 +15,15 @@ from uptake_atlas.operators.proximity import nearest, pairs_within
 from uptake_atlas.plans.areas.gazetteer import area_centres, lsoa_gazetteer, read_shapes
 from uptake_atlas.plans.areas.neighbours import border_links
 from uptake_atlas.plans.areas.profiles import layer_codes
-from uptake_atlas.plans.coverage.sites import PLACE, SITE, place_in_areas, read_adopting_sites, read_adoptions, read_sites
+from uptake_atlas.plans.coverage.sites import (
+    PLACE,
+    SITE,
+    place_in_areas,
+    read_adopting_sites,
+    read_adoptions,
+    read_sites,
+)
+from uptake_atlas.registry import job
 from uptake_atlas.session import run_together
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
@@ -25,6 +33,7 @@ WALKING_KM = 1.0
 WELL_SERVED_PROJECTS = 3
 
 
+@job
 def nearest_adopting_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every small area, the nearest organisation that has adopted a project, however far; ties to the lowest name."""
     centres, places = run_together(
@@ -36,6 +45,7 @@ def nearest_adopting_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return centres.select("lsoa_code").join(found, "lsoa_code", "left")
 
 
+@job
 def underserved_areas(
     spark: SparkSession, data_dir: str, radius_km: float = WALKING_KM, min_projects: int = WELL_SERVED_PROJECTS
 ) -> DataFrame:
@@ -52,6 +62,7 @@ def underserved_areas(
     return served.withColumn("underserved", F.col("projects") < min_projects)
 
 
+@job
 def site_catchment_profile(spark: SparkSession, data_dir: str, radius_km: float = CATCHMENT_KM) -> DataFrame:
     """The small areas and residents around each site, and the share in deciles 1 to 3 of those with a known decile."""
     sites = read_sites(spark, data_dir)
@@ -65,6 +76,7 @@ def site_catchment_profile(spark: SparkSession, data_dir: str, radius_km: float
     return profiled.select(*SITE, "areas", "population", "deprived_share")
 
 
+@job
 def project_population_reach(spark: SparkSession, data_dir: str, radius_km: float = CATCHMENT_KM) -> DataFrame:
     """The residents who live near a site that has adopted each project, each counted once however many sites are near."""
     adopting = read_sites(spark, data_dir).join(read_adoptions(spark, data_dir), "name")
@@ -79,6 +91,7 @@ def project_population_reach(spark: SparkSession, data_dir: str, radius_km: floa
     return places.groupBy("project_name").agg(F.sum("sites").alias("sites")).join(reach, "project_name", "left").fillna(0)
 
 
+@job
 def hops_to_adopting_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold spots: how many borders lie between each small area and the nearest where a project has been adopted."""
     shapes = materialise(read_shapes(spark, data_dir, "lsoa"))

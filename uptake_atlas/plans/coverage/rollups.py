@@ -9,6 +9,7 @@ from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.plans.areas.gazetteer import area_centres, read_deciles, read_populations, read_shapes
 from uptake_atlas.plans.coverage.sites import place_in_areas, read_sites
 from uptake_atlas.plans.report.engagements import engagement_counts, read_engagements
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
 
 ROLLUP_LEVELS = ("la", "ics")
@@ -17,6 +18,7 @@ _AREA = ["layer", "area_code"]
 _TOTALS = ("organisations", "engagements", "adopted", "population")
 
 
+@job
 def area_project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisations, engagements and adoptions in each authority and region, with engagements per 100,000 residents.
 
@@ -45,6 +47,7 @@ def area_project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def adoption_by_deprivation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's adoption rate by the deprivation of its organisations' surroundings.
 

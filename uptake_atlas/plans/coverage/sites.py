@@ -11,6 +11,7 @@ from uptake_atlas.functions.stages import is_adopted
 from uptake_atlas.operators.containment import containing_shapes
 from uptake_atlas.plans.areas.gazetteer import read_shapes
 from uptake_atlas.plans.report.engagements import engagement_rows
+from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import LAYERS
 from uptake_atlas.sources.tables import read_table
 
@@ -42,6 +43,7 @@ def place_in_areas(points: DataFrame, shapes: DataFrame) -> DataFrame:
     return covering.groupBy(*points.columns, "layer").agg(F.min("area_code").alias("area_code"))
 
 
+@job
 def assign_sites_to_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site with the small area, authority and health region that it lies in; null where it lies in none."""
     sites = read_sites(spark, data_dir)

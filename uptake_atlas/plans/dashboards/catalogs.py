@@ -9,9 +9,11 @@ from uptake_atlas.operators.ordering import with_position
 from uptake_atlas.plans.dashboards.organisations import count_rows
 from uptake_atlas.plans.report.combine import read_report, unify_regions, with_portfolio
 from uptake_atlas.plans.report.quality import selectable_values
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
 
 
+@job
 def selection_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations, projects and portfolios on offer, each list numbered from 0 in code-point order."""
     # Repeated rows add no values, so the exports need not be combined first.
@@ -20,6 +22,7 @@ def selection_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(values, ["value"], ["catalog"]).select("catalog", "position", "value")
 
 
+@job
 def organisation_frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All names as the report spells them, numbered from 0 by falling number of rows, then by name."""
     counts = count_rows(read_report(spark, data_dir))

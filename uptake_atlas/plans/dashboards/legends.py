@@ -16,12 +16,14 @@ from uptake_atlas.plans.dashboards.overall import LAYER, PERCENTAGES
 from uptake_atlas.plans.dashboards.regions import REGION_COUNT_CAP, regions_in_scope
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
 from uptake_atlas.plans.report.combine import read_report
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_tables
 from uptake_atlas.workspace import materialise
 
 BREAK_PERCENTILES = tuple(range(10, 100, 10))
 
 
+@job
 def legend_domains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ticks of the two project-count legends, with the number of rows at each.
 
@@ -45,6 +47,7 @@ def legend_domains(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return all_ticks.join(occupied, ["legend", "tick"], "left").fillna(0, ["row_count"])
 
 
+@job
 def deprivation_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten deciles and five quintiles with their labels and their numbers of areas. Bands are taken as given."""
 
@@ -60,6 +63,7 @@ def deprivation_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.unionByName(legend(authority_profile(spark, data_dir), "la", "income_quintile", QUINTILES))
 
 
+@job
 def approx_layer_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = BREAK_PERCENTILES) -> DataFrame:
     """Class breaks for each percentage layer, from a mergeable sketch whose rank error is at most 0.01%."""
     profiles = {"lsoa": lsoa_profile(spark, data_dir), "la": authority_profile(spark, data_dir)}

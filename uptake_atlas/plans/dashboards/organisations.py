@@ -13,6 +13,7 @@ from uptake_atlas.operators.matching import Match, matching_pairs
 from uptake_atlas.operators.ordering import join_in_order
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
 from uptake_atlas.plans.report.combine import prepare, read_report, unify_regions
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_table, select_published
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise, output_folder
@@ -90,6 +91,7 @@ def organisation_bars(report: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+@job
 def organisation_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each organisation: where it is, how many projects it has and which they are.
 
@@ -100,16 +102,19 @@ def organisation_summary(spark: SparkSession, data_dir: str, settings: Settings
     return summarise_organisations(report, read_table(spark, data_dir, "organisations"), settings)
 
 
+@job
 def organisation_summary_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary with regions spelt one way first and names taken as plain text, so that counts and lists agree."""
     return organisation_summary(spark, data_dir, Settings(organisation_match=Match.EXACT, unify_names_first=True))
 
 
+@job
 def organisation_point_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The organisation points drawn over every map layer, in eleven colour classes by project count."""
     return classify_points(organisation_summary(spark, data_dir, settings))
 
 
+@job
 def organisation_view(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -118,6 +123,7 @@ def organisation_view(
     return publish_table(bars, f"{output_folder(spark, out_dir)}/organisation_view", selector=["name"])
 
 
+@job
 def select_organisation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = DEFAULT_ORGANISATION
 ) -> DataFrame:
@@ -128,6 +134,7 @@ def select_organisation(
     return select_published(spark, f"{out_dir}/organisation_view", name)
 
 
+@job
 def wrap_notes_whole(spark: SparkSession, data_dir: str, width: int = TOOLTIP_WIDTH) -> DataFrame:
     """Every export row's note wrapped to tooltip width, keeping the ends of lines that the dashboard drops."""
     exports = read_table(spark, data_dir, "portfolio_exports")

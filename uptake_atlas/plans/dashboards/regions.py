@@ -10,6 +10,7 @@ from uptake_atlas.operators.frames import column_named, one_hot
 from uptake_atlas.plans.dashboards.organisations import claimed_names, locate_counts, project_lists, with_project_lists
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
 from uptake_atlas.plans.report.combine import prepared_report, read_report
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sources.tables import read_tables
 from uptake_atlas.workspace import materialise, output_folder
@@ -61,6 +62,7 @@ def read_region_counts(spark: SparkSession, data_dir: str, settings: Settings =
     return count_regions(*_region_inputs(spark, data_dir, settings), settings)
 
 
+@job
 def ics_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each health region's project count, project list and map position.
 
@@ -70,11 +72,13 @@ def ics_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return summarise_regions(*_region_inputs(spark, data_dir, settings), settings)
 
 
+@job
 def ics_highlight(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The region selector: for each selectable region, every region with a flag marking the selected one."""
     return highlight_regions(materialise(ics_summary(spark, data_dir, settings)))
 
 
+@job
 def ics_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the region counts with a 0/1 column per region, and return those columns joined by commas."""
     counts = materialise(read_region_counts(spark, data_dir, settings).select("name", "project_count"))
@@ -83,6 +87,7 @@ def ics_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return wide.select(*counts.columns, F.concat_ws(",", *indicators).alias("indicators"))
 
 
+@job
 def search_region_projects(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_SEARCH) -> DataFrame:
     """The projects of all organisations whose name contains a match of a regular expression."""
     return prepared_report(spark, data_dir).where(F.col("name").rlike(pattern)).select("row_seq", "name", "project_name")

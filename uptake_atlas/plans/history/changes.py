@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, engagement_rows, observations, read_observations
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import output_folder
 
 
+@job
 def monthly_drop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each drop changed against the one before: engagements ``added``, ``removed``, ``advanced`` or ``regressed``."""
     stage, before, no_stage = F.col("stage_number"), F.col("stage_before"), F.lit(None).cast("int")
@@ -31,6 +33,7 @@ def monthly_drop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _timeline(spark, data_dir).select(*ENGAGEMENT, F.inline(changes)).where("change IS NOT NULL")
 
 
+@job
 def stage_history_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the history table: each unbroken run of drops that an engagement spent at one stage.
 
@@ -50,6 +53,7 @@ def stage_history_periods(spark: SparkSession, data_dir: str, out_dir: str | Non
     return publish_table(periods, f"{output_folder(spark, out_dir)}/stage_history")
 
 
+@job
 def stage_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each portfolio, how often and how likely an engagement at one stage is next seen at another or the same."""
     moves = read_observations(spark, data_dir).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.stages import ADOPTION_STAGE, NO_MARKER, is_adopted
 from uptake_atlas.plans.history.changes import stage_transition_matrix
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, PROJECT, engagement_rows, read_engagements
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
 
@@ -24,6 +25,7 @@ _SIGNALS = ["stage_number", "declined", "dropped_out", "has_advanced"]
 _PRIOR_ENGAGEMENTS = 10
 
 
+@job
 def stage_forecast(spark: SparkSession, data_dir: str, steps: int = FORECAST_STEPS) -> DataFrame:
     """Each project's expected adoptions after each coming export, if stages move as they have in its portfolio.
 
@@ -41,6 +43,7 @@ def stage_forecast(spark: SparkSession, data_dir: str, steps: int = FORECAST_STE
     )
 
 
+@job
 def predict_adoption(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The probability that each engagement still open at ``cutoff`` goes on to adoption, beside what happened.
 

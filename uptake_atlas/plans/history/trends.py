@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.dates import month_label, utc_date, utc_month
 from uptake_atlas.functions.names import current_spelling, portfolio_of
 from uptake_atlas.functions.stages import ADOPTION_STAGE, is_adopted
-from uptake_atlas.plans.report.engagements import ENGAGEMENT, PROJECT, engagement_counts, engagement_rows, observations, read_observations
+from uptake_atlas.plans.report.engagements import (
+    ENGAGEMENT,
+    PROJECT,
+    engagement_counts,
+    engagement_rows,
+    observations,
+    read_observations,
+)
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
+@job
 def time_to_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each project: how many organisations started below adoption, how many got there, and in how many days."""
     stage = F.col("stage_number")
@@ -32,6 +41,7 @@ def time_to_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def monthly_adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio as it stood at every month end. A month without a drop repeats the previous one."""
     history = read_table(spark, data_dir, "export_history")
@@ -45,6 +55,7 @@ def monthly_adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def drop_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the monthly subscription: each file's drops, deliveries, overtaken drops and longest delay per month.
 
@@ -73,6 +84,7 @@ def drop_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_portfolio_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct organisations that each portfolio lists per month, and so far, with HyperLogLog sketches."""
     named = read_table(spark, data_dir, "export_history").where("name IS NOT NULL")

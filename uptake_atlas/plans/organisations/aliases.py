@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.operators.graphs import connected_components
 from uptake_atlas.operators.similarity import one_edit_links
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_tables
 from uptake_atlas.workspace import materialise
 
@@ -15,6 +16,7 @@ from uptake_atlas.workspace import materialise
 MIN_TYPO_LENGTH = 12
 
 
+@job
 def organisation_alias_groups(spark: SparkSession, data_dir: str, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Group the names that differ only in case, punctuation or a chain of single typos, and choose each group's name.
 

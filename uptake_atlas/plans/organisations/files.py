@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake_atlas.functions.text import decimal_number
 from uptake_atlas.plans.report.files import source_files
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sources.csv_text import accepted_records, cell, inspect_files, rejected_files
 from uptake_atlas.workspace import output_folder
 
 
+@job
 def scan_organisation_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the organisation files into typed rows, with ``bad_number`` marking coordinates such as ``52,1`` or ``tbc``.
 

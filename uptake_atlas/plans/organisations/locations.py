@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.names import current_spelling, postcode_key
 from uptake_atlas.functions.sphere import distance_km, is_on_earth
 from uptake_atlas.operators.frames import union_by_name
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import MergedTable
 from uptake_atlas.sources.tables import SCHEMAS, read_table, read_tables
 from uptake_atlas.workspace import materialise, output_folder
@@ -31,6 +32,7 @@ def without_location(names: DataFrame, organisations: DataFrame) -> DataFrame:
     return names.join(listed, "name", "left").where("located IS NOT TRUE").withColumn("reason", reason).drop("located")
 
 
+@job
 def unlocated_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations in the exports that still need coordinates, with how many rows each keeps off the map."""
     exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
@@ -38,6 +40,7 @@ def unlocated_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_location(reported, organisations).select("name", "reason", "export_rows")
 
 
+@job
 def geocode_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed organisation, with missing coordinates taken from the postcode directory, and their ``origin``."""
     matched = with_postcode_point(*read_tables(spark, data_dir, "organisations", "postcodes"))
@@ -51,6 +54,7 @@ def organisation_list(spark: SparkSession, out_dir: str) -> MergedTable:
     return MergedTable(spark, f"{out_dir}/organisation_list", f"{SCHEMAS['organisations']}, origin string", ["name"])
 
 
+@job
 def upsert_organisations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the stored list: fill in missing coordinates, insert newly reported names, and return the list.
 
@@ -72,6 +76,7 @@ def upsert_organisations(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored.rows()
 
 
+@job
 def check_coordinates(spark: SparkSession, data_dir: str, tolerance_km: float = POSTCODE_TOLERANCE_KM) -> DataFrame:
     """Hand-entered coordinates that are ``out_of_range``, ``zero``, ``swapped`` or ``far`` from their postcode."""
     organisations, postcodes = read_tables(spark, data_dir, "organisations", "postcodes")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.operators.frames import spread
 from uptake_atlas.operators.joins import join_with_suffixes
+from uptake_atlas.registry import job
 from uptake_atlas.session import run_together
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sources.odata import entity_records, refused_responses
@@ -54,6 +55,7 @@ def join_entities(responses: DataFrame) -> DataFrame:
     return joined.select("project_id", "project_code", "project_name_prj", "project_name_note", "note", "in_project", "in_extended")
 
 
+@job
 def load_project_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every project record as a typed table, and the failed or malformed responses as ``refused_responses``."""
     out_dir = output_folder(spark, out_dir)
@@ -67,6 +69,7 @@ def load_project_entities(spark: SparkSession, data_dir: str, out_dir: str | Non
     return stored
 
 
+@job
 def join_project_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each project with its extension record, publishing the failed or malformed responses as ``refused_responses``."""
     responses = _read_responses(spark, data_dir)
@@ -74,12 +77,14 @@ def join_project_entities(spark: SparkSession, data_dir: str, out_dir: str | Non
     return join_entities(responses)
 
 
+@job
 def lookup_project_code(spark: SparkSession, data_dir: str, project_code: str = DEFAULT_PROJECT_CODE) -> DataFrame:
     """The projects that now have exactly this code, with their notes."""
     found = join_entities(_read_responses(spark, data_dir)).where(F.col("project_code") == project_code)
     return found.select("project_id", "project_code", F.col("project_name_prj").alias("project_name"), "note")
 
 
+@job
 def reconcile_api_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which project names are known to the API, to the exports or to both, ignoring case and outer spaces."""
     key = F.lower(F.trim("project_name")).alias("project_key")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.names import OLD_REGION_PREFIX, REGION_PREFIX, portfolio_of, qualified_project
 from uptake_atlas.functions.stages import stage_number, view_stage
 from uptake_atlas.operators.frames import first_copies, replace_in_strings
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_csv
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import output_folder
@@ -49,6 +50,7 @@ def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine(read_table(spark, data_dir, "portfolio_exports"))
 
 
+@job
 def combined_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the current exports into one report without repeated rows, and publish it as headed CSV.
 
@@ -57,6 +59,7 @@ def combined_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish_csv(read_report(spark, data_dir), f"{output_folder(spark, out_dir)}/combined_report")
 
 
+@job
 def prepared_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined report with regions spelt one way, blanks filled and the two stage numbers that all views share."""
     return prepare(read_report(spark, data_dir))

@@ -7,23 +7,13 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.names import portfolio_of, qualified_project
 from uptake_atlas.operators.frames import first_copies, spread
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_csv, publish_table
 from uptake_atlas.sources import csv_text
+from uptake_atlas.sources.exports import EXPORT_HEADERS, export_records, inspect_exports
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import output_folder
 
-# The headers of a portfolio export, and the columns that they fill.
-EXPORT_HEADERS = {
-    "Name": "name",
-    "ProjectName": "project_name",
-    "Stage": "stage",
-    "Interest": "interest",
-    "WhyImportant": "why_important",
-}
-REQUIRED_HEADERS = ("Name", "ProjectName")
-# A file's own column of this name is ignored: the file name decides the portfolio.
-PORTFOLIO_HEADER = "Portfolio"
-
 
 def source_files(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
     """The unparsed source files of some datasets, from all teams' folders."""
@@ -31,13 +21,7 @@ def source_files(spark: SparkSession, data_dir: str, *datasets: str) -> DataFram
     return spread(files.where(F.col("dataset").isin(*datasets) & (F.col("kind") == "source")).drop("kind"), "file_id")
 
 
-def export_records(inspected: DataFrame) -> DataFrame:
-    """The records of the acceptable exports, bound by header, with unknown columns gathered in ``extras``."""
-    columns = {column: csv_text.cell(header) for header, column in EXPORT_HEADERS.items()}
-    columns["extras"] = csv_text.other_cells([*EXPORT_HEADERS, PORTFOLIO_HEADER])
-    return csv_text.accepted_records(inspected).withColumns(columns).drop("header", "cells")
-
-
+@job
 def scan_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read exports with differing headers into one table, tagging each record with its portfolio.
 
@@ -50,6 +34,7 @@ def scan_export_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return export_records(inspected).select("file_id", "record_no", "folder", portfolio, *EXPORT_HEADERS.values(), "extras")
 
 
+@job
 def combine_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn each team's raw exports into its combined report, and publish the reports as one headed CSV.
 
@@ -63,6 +48,7 @@ def combine_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish_csv(report, f"{out_dir}/team_reports")
 
 
+@job
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every export file: whether it can be read, how many records it has and how its header has drifted."""
     expected, status = F.lit(list(EXPORT_HEADERS)), F.col("status")
@@ -82,4 +68,4 @@ def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inspected_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_text.inspect_files(source_files(spark, data_dir, "report"), REQUIRED_HEADERS)
+    return inspect_exports(source_files(spark, data_dir, "report"))

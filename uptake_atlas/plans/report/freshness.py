@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import LAYERS
 from uptake_atlas.sources.tables import read_table
 
@@ -16,6 +17,7 @@ def is_stale(source_time: Column, target_time: Column) -> Column:
     return source_time.isNotNull() & (target_time.isNull() | (source_time > target_time))
 
 
+@job
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide from file times alone which reports and boundary stores, folder by folder, need rebuilding."""
     is_source, is_target = F.col("kind") == "source", F.col("kind") == "target"

@@ -10,6 +10,7 @@ from uptake_atlas.operators.frames import first_copies, union_by_name
 from uptake_atlas.operators.matching import Match, matching_pairs
 from uptake_atlas.plans.report.combine import prepared_report
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, engagement_rows
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise, output_folder
@@ -44,6 +45,7 @@ def selectable_values(prepared: DataFrame) -> DataFrame:
     return values.dropna().groupBy("kind", "value").agg(F.count("*").alias("row_count"))
 
 
+@job
 def validate_export_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the export rows as ``clean_rows`` and ``quarantined_rows``, and list each rule that a row breaks."""
     out_dir = output_folder(spark, out_dir)
@@ -53,6 +55,7 @@ def validate_export_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     return flawed.select("row_seq", F.explode("rules").alias("rule"), "file_name")
 
 
+@job
 def conflicting_stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisations reported at more than one stage of the same project, with the stage entered last."""
     rows = engagement_rows(read_table(spark, data_dir, "portfolio_exports"))
@@ -69,6 +72,7 @@ def conflicting_stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def name_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one name lies inside another, and how many of the longer one's rows selecting the shorter also claims."""
     values = materialise(selectable_values(prepared_report(spark, data_dir)).where("value != ''"))

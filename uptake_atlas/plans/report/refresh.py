@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.measures import equal_width_class
 from uptake_atlas.operators.frames import first_copies, union_by_name
 from uptake_atlas.plans.report.combine import CELLS, with_portfolio
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import PartStore
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise, output_folder
@@ -76,6 +77,7 @@ def merge_folder(store: PartStore, exports: DataFrame) -> DataFrame:
     return counted.select("portfolio", action.alias("action"), "rows_before", "rows_after", "rows_kept")
 
 
+@job
 def refresh_changed_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Load the export history into the stored report in ``runs`` runs, in order of arrival, and return the store.
 
@@ -90,6 +92,7 @@ def refresh_changed_exports(spark: SparkSession, data_dir: str, out_dir: str | N
     return store.rows()
 
 
+@job
 def sync_report_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored report in line with the report folder, adding new portfolios and deleting vanished ones.
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from uptake_atlas.filesystem import literal_path
+from uptake_atlas.sources.folders import fingerprint
 
 _CELLS = "name string, project_name string, stage string, interest string, why_important string"
 
@@ -34,6 +36,22 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the jobs need."""
 
 
+@dataclass(frozen=True)
+class TableFolder:
+    """A data folder of Parquet tables, as a source for the dashboards."""
+
+    spark: SparkSession
+    path: str
+
+    def table(self, name: str) -> DataFrame:
+        """One input table."""
+        return read_table(self.spark, self.path, name)
+
+    def fingerprint(self, name: str) -> str:
+        """A text that changes whenever a file behind the table does."""
+        return fingerprint(self.spark, table_path(self.path, name))
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{table}.parquet"

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.plans.organisations.locations import without_location
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table, stream_table
 from uptake_atlas.streaming.runner import FILES_PER_BATCH, keep_current
 from uptake_atlas.workspace import output_folder
 
 
+@job
 def stream_unlocated_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from uptake_atlas.functions.dates import days_later, month_label, utc_month
 from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, observations
 from uptake_atlas.plans.report.refresh import load_drops, report_store
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import MergedTable, PartStore
 from uptake_atlas.sources.tables import SCHEMAS, stream_table
 from uptake_atlas.streaming.runner import FILES_PER_BATCH, catch_up
@@ -21,6 +22,7 @@ LATE_AFTER_DAYS = 35
 _OBSERVATION = "portfolio string, name string, project_name string, exported_at timestamp, month string, stage_number int"
 
 
+@job
 def stream_organisation_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def stream_organisation_counts(
     return counts.rows()
 
 
+@job
 def stream_monthly_stage_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

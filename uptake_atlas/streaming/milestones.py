@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.dates import days_later
 from uptake_atlas.functions.stages import ADOPTION_STAGE, is_adopted
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, engagement_rows
+from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import stream_table
 from uptake_atlas.streaming.runner import FILES_PER_BATCH, keep_current
 from uptake_atlas.workspace import output_folder
@@ -45,6 +46,7 @@ def engagement_milestones(history: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_engagement_milestones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.plans.projects.entities import PROJECT_ENTITY, recency, records_of
+from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import MergedTable
 from uptake_atlas.sources.odata import refused_responses
 from uptake_atlas.sources.tables import SCHEMAS, stream_table
@@ -18,6 +19,7 @@ _SCHEMA = (
 )
 
 
+@job
 def stream_project_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
