@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -12,12 +12,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     system, location = _locate(spark, path)

@@ -14,8 +14,6 @@ from uptake_atlas.functions.json_text import parse_object
 POLYGON = "Polygon"
 MULTIPOLYGON = "MultiPolygon"
 
-# In square degrees, about a square centimetre: anything less is rounding noise from a flat shape.
-_LEAST_AREA = 1e-14
 _POLYGON_TYPE = "array<array<array<double>>>"
 
 
@@ -53,24 +51,10 @@ def latitudes(points: Column | str) -> Column:
     return F.transform(points, lambda point: point[1])
 
 
-def ring_edges(ring: Column) -> Column:
-    """The successive pairs of a ring's points, as structs of ``start`` and ``end``."""
-    edges = F.size(ring) - 1
-    return F.arrays_zip(F.slice(ring, 1, edges).alias("start"), F.slice(ring, 2, edges).alias("end"))
-
-
-def centroid(polygons: Column) -> Column:
-    """The area-weighted centre as a struct of ``longitude`` and ``latitude``; null without positive area.
-
-    Holes subtract, and the direction of a ring does not matter.
-    """
-    rings = F.flatten(F.transform(polygons, lambda polygon: F.transform(polygon, _ring_moments)))
-
-    def centre(total: Column) -> Column:
-        point = F.struct((total.x / total.area).alias("longitude"), (total.y / total.area).alias("latitude"))
-        return F.when(total.area > _LEAST_AREA, point)
-
-    return F.aggregate(rings, _no_moments(), lambda total, ring: _add(total, ring.area, ring.x, ring.y), centre)
+def successive_pairs(items: Column) -> Column:
+    """Each element of an array with the next, as structs of ``start`` and ``end``."""
+    pairs = F.size(items) - 1
+    return F.arrays_zip(F.slice(items, 1, pairs).alias("start"), F.slice(items, 2, pairs).alias("end"))
 
 
 def to_geojson(geometry_type: Column, polygons: Column) -> Column:
@@ -90,43 +74,10 @@ def to_geojson_feature(properties: Column, geometry: Column | str) -> Column:
 
 def _is_usable(polygons: Column) -> Column:
     def is_point(point: Column) -> Column:
-        return (F.size(point) == 2) & (F.abs(F.get(point, 0)) + F.abs(F.get(point, 1)) < float("inf"))
+        return (F.size(point) == 2) & (F.abs(F.get(point, 0) + F.get(point, 1)) < float("inf"))
 
     def is_ring(ring: Column) -> Column:
         closed = F.get(ring, 0) == F.try_element_at(ring, F.lit(-1))
         return (F.size(ring) >= 4) & closed & F.forall(ring, is_point)
 
     return (F.size(polygons) > 0) & F.forall(polygons, lambda rings: (F.size(rings) > 0) & F.forall(rings, is_ring))
-
-
-def _ring_moments(ring: Column, ring_no: Column) -> Column:
-    """A ring's area and first moments, negative for a hole.
-
-    The shoelace sums run relative to the ring's first point, which keeps small areas precise.
-    """
-    origin_x, origin_y = ring[0][0], ring[0][1]
-
-    def add_edge(total: Column, end: Column) -> Column:
-        x0, y0 = ring[end - 1][0] - origin_x, ring[end - 1][1] - origin_y
-        x1, y1 = ring[end][0] - origin_x, ring[end][1] - origin_y
-        area = (x0 * y1 - x1 * y0) / 2
-        return _add(total, area, area * (x0 + x1) / 3, area * (y0 + y1) / 3)
-
-    def oriented(total: Column) -> Column:
-        sign = F.signum(total.area) * F.when(ring_no == 0, 1).otherwise(-1)
-        x, y = total.x + total.area * origin_x, total.y + total.area * origin_y
-        return _moments(sign * total.area, sign * x, sign * y)
-
-    return F.aggregate(F.sequence(F.lit(1), F.size(ring) - 1), _no_moments(), add_edge, oriented)
-
-
-def _moments(area: Column, x: Column, y: Column) -> Column:
-    return F.struct(area.alias("area"), x.alias("x"), y.alias("y"))
-
-
-def _no_moments() -> Column:
-    return _moments(F.lit(0.0), F.lit(0.0), F.lit(0.0))
-
-
-def _add(total: Column, area: Column, x: Column, y: Column) -> Column:
-    return _moments(total.area + area, total.x + x, total.y + y)

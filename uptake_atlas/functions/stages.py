@@ -51,7 +51,7 @@ def stage_number(stage: Column | str) -> Column:
 def view_stage(number: Column, interest: Column, yes_marker: str = YES_MARKER) -> Column:
     """The project dashboard's scale, which gives a decision to go ahead a step of its own."""
     agreed = (number == DECISION_STAGE) & interest.contains(yes_marker)
-    return F.when((number > DECISION_STAGE) | agreed, number + 1).otherwise(number)
+    return F.when((number > DECISION_STAGE) | agreed, F.try_add(number, F.lit(1))).otherwise(number)
 
 
 def project_ended(number: Column, interest: Column, no_marker: str = NO_MARKER) -> Column:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.geometry import point_count, ring_edges
+from uptake_atlas.functions.geometry import point_count, successive_pairs
 from uptake_atlas.functions.thinning import kept_indexes, removal_order, without_points
 from uptake_atlas.operators.containment import containing_shapes
 from uptake_atlas.operators.frames import with_costly_column
+from uptake_atlas.operators.outlines import explode_edges, explode_rings
 from uptake_atlas.workspace import materialise
 
 _EDGE = ["layer", "x0", "y0", "x1", "y1"]
@@ -24,15 +25,10 @@ def shared_edge_counts(shapes: DataFrame) -> DataFrame:
     ``shapes`` have ``layer``, ``area_code`` and ``polygons``. Areas meet on equal edges, so no two
     shapes are ever compared.
     """
-    first, last = F.least("start", "end"), F.greatest("start", "end")
-    edges = (
-        shapes.select("layer", "area_code", F.explode(F.flatten("polygons")).alias("ring"))
-        .select("layer", "area_code", F.inline(ring_edges(F.col("ring"))))
-        .where("start != end")
-        .select("layer", first[0], first[1], last[0], last[1], "area_code")
-        .toDF(*_EDGE, "code_a")
-        .distinct()
-    )
+    directed = explode_edges(explode_rings(shapes.select("layer", "area_code", "polygons"))).where("x0 != x1 OR y0 != y1")
+    undirected = F.expr("if(x0 < x1 OR x0 = x1 AND y0 < y1, array(x0, y0, x1, y1), array(x1, y1, x0, y0))")
+    ends = (F.col("edge")[place] for place in range(4))
+    edges = directed.withColumn("edge", undirected).select("layer", *ends, "area_code").toDF(*_EDGE, "code_a").distinct()
     pairs = edges.join(edges.toDF(*_EDGE, "code_b").hint("merge"), _EDGE).where("code_a < code_b")
     return pairs.groupBy("layer", "code_a", "code_b").agg(F.count("*").alias("shared_edges"))
 
@@ -62,11 +58,7 @@ def _open_rings(shapes: DataFrame) -> DataFrame:
     opened = F.when(F.size(distinct) >= 3, distinct).otherwise(F.slice(ring, 1, F.size(ring) - 1))
     # Adding zero turns -0.0 into 0.0, so that equal points also hash alike.
     normalised = F.transform(opened, lambda point: F.array(point[0] + 0.0, point[1] + 0.0))
-    return (
-        shapes.select("layer", "feature_id", F.posexplode("polygons").alias("polygon_no", "rings"))
-        .select("layer", "feature_id", "polygon_no", F.posexplode("rings").alias("ring_no", "ring"))
-        .withColumn("ring", normalised)
-    )
+    return explode_rings(shapes.select("layer", "feature_id", "polygons")).withColumn("ring", normalised)
 
 
 def _junction_positions(rings: DataFrame) -> DataFrame:
@@ -146,7 +138,7 @@ def _with_removed_points(arcs: DataFrame, shapes: DataFrame) -> DataFrame:
 def _points_to_restore(arcs: DataFrame) -> DataFrame:
     """``(arc_id, restored)``: the indexes under short cuts that would pass another point of their layer."""
     points, start, end = F.col("points"), F.col("start"), F.col("end")
-    short_cuts = arcs.select("*", F.inline(ring_edges(kept_indexes(points, F.col("removed"))))).where(end - start > 1)
+    short_cuts = arcs.select("*", F.inline(successive_pairs(kept_indexes(points, F.col("removed"))))).where(end - start > 1)
     outline = F.array_append(F.slice(points, start + 1, end - start + 1), points[start])
     swept = short_cuts.select("arc_id", "start", "end", "layer", F.array(F.array(outline)).alias("polygons"))
     corners = arcs.select("layer", F.explode(points).alias("point")).selectExpr(

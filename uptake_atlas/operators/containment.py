@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.geometry import latitudes, longitudes, ring_edges
+from uptake_atlas.functions.geometry import latitudes, longitudes
+from uptake_atlas.operators.frames import with_costly_column
+from uptake_atlas.operators.outlines import explode_edges, explode_rings, shape_columns
 from uptake_atlas.workspace import materialise
 
 # A ring is cut into horizontal bands, each as tall as this many of its average edges.
-_EDGES_PER_BAND = 4
+_EDGES_PER_BAND = 8
+
+_CROSSES_RAY = "(y0 > latitude) != (y1 > latitude) AND longitude < x0 + try_divide((latitude - y0) * (x1 - x0), y1 - y0)"
 
 
 def containing_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -22,76 +26,58 @@ def containing_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     the few edges of those rings at its own latitude. No shape is copied per point or per cell, so a
     region with a million points costs no more per site than a small area.
     """
-    point_columns = points.columns
-    shape_columns = [name for name in shapes.columns if name != "polygons"]
-    rings = materialise(_measured_rings(shapes, shape_columns))
-    x, y = F.col("longitude"), F.col("latitude")
+    pair = [*points.columns, *shape_columns(shapes)]
+    rings = materialise(_measured_rings(shapes))
+    candidates = _points_in_boxes(points, rings).select(*pair, "polygon_no", "ring_no", "ring_id", _band("latitude"))
+    # The edges far outnumber the rings from which Spark would estimate their size for a broadcast.
+    crossings = candidates.join(_banded_edges(rings).hint("merge"), ["ring_id", "band"]).where(_CROSSES_RAY)
 
-    cell_sizes = rings.agg(F.collect_set("cell_size")).scalar()
-    placed = points.withColumn("cell_size", F.explode(cell_sizes)).withColumns({"cell_x": _cell(x), "cell_y": _cell(y)})
-    boxes = (
-        rings.drop("ring")
-        .withColumn("cell_x", F.explode(F.sequence(_cell(F.col("west")), _cell(F.col("east")))))
-        .withColumn("cell_y", F.explode(F.sequence(_cell(F.col("south")), _cell(F.col("north")))))
-    )
-    candidates = (
-        placed.join(boxes, ["cell_size", "cell_x", "cell_y"])
-        .where(x.between(F.col("west"), F.col("east")) & y.between(F.col("south"), F.col("north")))
-        .select(*point_columns, *shape_columns, "polygon_no", "ring_no", "ring_id", _band(y).alias("band"))
-    )
+    # One shuffle by point serves all three steps: rings around it, polygons around it, distinct shapes.
+    enclosing = crossings.repartition(*points.columns).groupBy(*pair, "polygon_no", "ring_no").count().where("count % 2 = 1")
+    polygons = enclosing.groupBy(*pair, "polygon_no").agg(F.max("ring_no").alias("last_ring"))
+    return polygons.where("last_ring = 0").select(*pair).distinct()
 
-    x0, y0, x1, y1 = map(F.col, ("x0", "y0", "x1", "y1"))
-    crosses_ray = ((y0 > y) != (y1 > y)) & (x < x0 + F.try_divide((y - y0) * (x1 - x0), y1 - y0))
-    # The edges far outnumber the rings from which Spark would estimate their size.
-    crossings = candidates.join(_banded_edges(rings).hint("merge"), ["ring_id", "band"]).where(crosses_ray)
 
-    pair = [*point_columns, *shape_columns]
-    enclosing = crossings.repartition(*point_columns).groupBy(*pair, "polygon_no", "ring_no").count().where("count % 2 = 1")
-    innermost = enclosing.groupBy(*pair, "polygon_no").agg(F.max("ring_no").alias("ring_no"))
-    return innermost.where("ring_no = 0").select(*pair).distinct()
+def _measured_rings(shapes: DataFrame) -> DataFrame:
+    """One row per ring that is not flat, with its box, the grid that fits it and the height of its bands."""
+    rings = with_costly_column(explode_rings(shapes), "xs", longitudes("ring"))
+    measured = with_costly_column(rings, "ys", latitudes("ring")).selectExpr(
+        "* EXCEPT (xs, ys)",
+        "array_min(xs) AS west",
+        "array_max(xs) AS east",
+        "array_min(ys) AS south",
+        "array_max(ys) AS north",
+        "aggregate(sequence(1, size(ys) - 1), 0D, (sum, i) -> sum + abs(ys[i] - ys[i - 1])) / size(ys) AS mean_climb",
+    )
+    return measured.where("east > west AND north > south").selectExpr(
+        "*",
+        "pow(2, ceil(log2(greatest(east - west, north - south)))) AS cell_size",
+        "monotonically_increasing_id() AS ring_id",
+    )
 
 
-def _measured_rings(shapes: DataFrame, shape_columns: list[str]) -> DataFrame:
-    """One row per ring that is not flat, with its box, the grid that fits it and the height of its bands."""
-    ys = F.col("ys")
-    edges = F.size(ys) - 1
-    climb = F.aggregate(F.sequence(F.lit(1), edges), F.lit(0.0), lambda total, end: total + F.abs(ys[end] - ys[end - 1]))
-    extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
-    return (
-        shapes.select(*shape_columns, F.posexplode("polygons").alias("polygon_no", "rings"))
-        .select(*shape_columns, "polygon_no", F.posexplode("rings").alias("ring_no", "ring"))
-        .select("*", F.inline(F.array(F.struct(longitudes("ring").alias("xs"), latitudes("ring").alias("ys")))))
-        .withColumns(
-            {
-                "west": F.array_min("xs"),
-                "east": F.array_max("xs"),
-                "south": F.array_min(ys),
-                "north": F.array_max(ys),
-                "band_height": _EDGES_PER_BAND * climb / edges,
-            }
-        )
-        .where("east > west AND north > south")
-        .withColumns({"cell_size": F.pow(F.lit(2), F.ceil(F.log2(extent))), "ring_id": F.monotonically_increasing_id()})
-        .drop("xs", "ys")
+def _points_in_boxes(points: DataFrame, rings: DataFrame) -> DataFrame:
+    """Join points to the rings whose box holds them. A box touches at most four cells of its own grid."""
+    on_each_grid = points.withColumn("cell_size", F.explode(rings.agg(F.collect_set("cell_size")).scalar()))
+    placed = on_each_grid.withColumns({"cell_x": _cell("longitude"), "cell_y": _cell("latitude")})
+    boxes = (
+        rings.drop("ring")
+        .withColumn("cell_x", F.explode(F.sequence(_cell("west"), _cell("east"))))
+        .withColumn("cell_y", F.explode(F.sequence(_cell("south"), _cell("north"))))
     )
+    in_box = "longitude BETWEEN west AND east AND latitude BETWEEN south AND north"
+    return placed.join(boxes.hint("merge"), ["cell_size", "cell_x", "cell_y"]).where(in_box)
 
 
 def _banded_edges(rings: DataFrame) -> DataFrame:
     """One row per edge and band that it passes through."""
-    start, end = F.col("start"), F.col("end")
-    return rings.select("ring_id", "south", "band_height", F.inline(ring_edges(F.col("ring")))).select(
-        "ring_id",
-        F.explode(F.sequence(_band(start[1]), _band(end[1]))).alias("band"),
-        start[0].alias("x0"),
-        start[1].alias("y0"),
-        end[0].alias("x1"),
-        end[1].alias("y1"),
-    )
+    edges = explode_edges(rings.select("ring_id", "south", "mean_climb", "ring"))
+    return edges.withColumn("band", F.explode(F.sequence(_band("y0"), _band("y1")))).drop("south", "mean_climb")
 
 
-def _cell(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.col("cell_size"))
+def _cell(coordinate: str) -> Column:
+    return F.expr(f"floor({coordinate} / cell_size)")
 
 
-def _band(latitude: Column) -> Column:
-    return F.floor((latitude - F.col("south")) / F.col("band_height"))
+def _band(latitude: str) -> Column:
+    return F.expr(f"floor(({latitude} - south) / ({_EDGES_PER_BAND} * mean_climb))").alias("band")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 MAX_INDICATORS = 1000
 
 # Below this much input per core, a scan has too few splits to keep the cores busy.
-_SMALL_INPUT_BYTES_PER_CORE = 4 * 1024 * 1024
+_SMALL_INPUT_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def column_named(name: str) -> Column:
@@ -21,7 +21,10 @@ def column_named(name: str) -> Column:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among all cores before costly per-row work; a large one is left unshuffled."""
+    """Share a small input among all cores before costly work, by ``keys`` if it will be grouped on them.
+
+    A large input has enough splits already and is left as it is, to be aggregated before any shuffle.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return df.repartition(cores, *keys) if estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE else df

@@ -9,7 +9,6 @@ table, and there is no limit on the number of passes.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +27,12 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     Each pass merges nodes into leaders drawn by a hash that changes with the pass, which shrinks any
     graph geometrically (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-
-    def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, links_per_chunk):
-            yield from _leaders(chunk).to_batches()
-
     links = materialise(links.select("a", "b").where("a != b"))
     merges = []
     while not links.isEmpty():
         draws = {f"draw_{end}": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
-        proposals = _clustered(links).withColumns(draws).mapInArrow(local_leaders, "node string, draw long, leader string")
+        chunks = _with_chunk(links, links_per_chunk).withColumns(draws).groupBy("chunk")
+        proposals = chunks.applyInArrow(_leaders, "node string, draw long, leader string")
         leaders = materialise(proposals.groupBy("node").agg(F.min(F.struct("draw", "leader")).leader.alias("leader")))
         merges.append(leaders)
         merged = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b").where("new_a != new_b")
@@ -55,44 +50,27 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_chunk: int =
 
     Of equally near sources the lowest wins.
     """
-
-    def local_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, links_per_chunk):
-            yield from _routes(chunk).to_batches()
-
     routes = materialise(sources.toDF("node").dropna().distinct().selectExpr("node", "0 AS hops", "node AS source"))
-    steps = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    steps = _with_chunk(links.selectExpr("stack(2, a, b, b, a) AS (a, b)"), links_per_chunk)
     is_shortcut = "hops IS NOT NULL AND (b_hops IS NULL OR hops + 1 < b_hops OR hops + 1 = b_hops AND source < b_source)"
     for passes in itertools.count():
         # A route no longer than the number of passes is final, so steps into its node are spent.
         steps = materialise(
-            steps.select("a", "b")
+            steps.select("chunk", "a", "b")
             .join(routes.toDF("b", "b_hops", "b_source"), "b", "left")
             .where(f"b_hops IS NULL OR b_hops > {passes}")
             .join(routes.toDF("a", "hops", "source"), "a", "left")
         )
         if steps.where(is_shortcut).isEmpty():
             return routes
-        found = _clustered(steps.select("a", "b", "hops", "source")).mapInArrow(local_routes, routes.schema)
+        found = steps.drop("b_hops", "b_source").groupBy("chunk").applyInArrow(_routes, routes.schema)
         best = found.unionByName(routes).groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best"))
         routes = materialise(best.select("node", "best.*"))
 
 
-def _clustered(links: DataFrame) -> DataFrame:
-    """Similar codes and names tend to be linked, so sorting puts most of a neighbourhood in one chunk."""
-    return links.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        table = pa.Table.from_batches([*held, batch])
-        while table.num_rows >= size:
-            yield table.slice(0, size)
-            table = table.slice(size)
-        held = table.to_batches() if table.num_rows else []
-    if held:
-        yield pa.Table.from_batches(held)
+def _with_chunk(links: DataFrame, size: int) -> DataFrame:
+    """Cut the sorted links into chunks. Similar codes tend to be linked, so a chunk holds whole neighbourhoods."""
+    return links.orderBy("a", "b").withColumn("chunk", F.expr(f"monotonically_increasing_id() div {size}"))
 
 
 def _numbered_ends(chunk: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -98,7 +98,7 @@ def _occurrences(clues: DataFrame, texts: DataFrame) -> DataFrame:
     text, start, width = F.col("text"), F.col("start"), F.col("width")
     last_start = F.when(width == 0, 1).otherwise(F.length(text) - width + 1)
     windows = (
-        spread(texts, "text")
+        spread(texts)
         .select("text", F.explode(widths).alias("width"))
         .where(last_start >= 1)
         .select("text", "width", F.explode(F.sequence(F.lit(1), last_start)).alias("start"))

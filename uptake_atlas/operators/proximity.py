@@ -7,34 +7,38 @@ grid of cubes around the Earth's centre, where a straight line is never longer t
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.sphere import distance_km, position_km
+from uptake_atlas.operators.frames import spread
 from uptake_atlas.workspace import materialise
 
-NEARBY_KM = 3.0
+NEARBY_KM = 2.0
 
 _AXES = ("x", "y", "z")
+_PLACE = ("latitude", "longitude")
 # Room for rounding between the straight-line bounds and the exact distance: one millimetre.
 _SLACK_KM = 1e-6
-# In the search for a far target, a cube has 2 ** _BITS_PER_LEVEL smaller cubes along each side.
-_BITS_PER_LEVEL = 3
-_SMALLEST_CUBE_KM = 0.5
+# The search for a far target uses nested grids, from cubes wider than the Earth down to 16 metres.
+_WIDEST_CUBE_KM = 16_384
+_CUBES_PER_SIDE = 4
+_LEVELS = 11
+# An origin can afford to look at this many cubes, or at a cube with this many targets.
+_FEW = 64
 
 
 def pairs_within(origins: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
-    """Every pair of an origin and a target at most ``radius_km`` apart."""
+    """Every pair of an origin and a target at most ``radius_km`` apart. An origin looks into eight cubes."""
     reach = radius_km + _SLACK_KM
-    probes, placed = _as_origins(origins), _as_targets(targets)
+    probes = _as_origins(origins)
     for axis in _AXES:
-        first, last = (F.floor((F.col(axis) + offset) / (2 * reach)) for offset in (-reach, reach))
-        probes = probes.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
-        placed = placed.withColumn(f"cube_{axis}", F.floor(F.col(f"target_{axis}") / (2 * reach)))
-    is_close = sum(_square(F.col(axis) - F.col(f"target_{axis}")) for axis in _AXES) <= reach**2
-    pairs = probes.join(placed, [f"cube_{axis}" for axis in _AXES]).where(is_close)
+        cubes = f"sequence(floor({axis} / {2 * reach} - 0.5), floor({axis} / {2 * reach} + 0.5))"
+        probes = probes.selectExpr("*", f"explode({cubes}) AS cube_{axis}")
+    probes = probes.withColumn("cube", F.xxhash64("cube_x", "cube_y", "cube_z"))
+    placed = _as_targets(targets).withColumn("cube", _target_cube(2 * reach))
+    # Neither side is broadcast: the probes are eight times what Spark estimates, and both grow with the map.
+    pairs = probes.join(placed.hint("merge"), "cube").where(_length("{axis} - target_{axis}") <= reach)
     return _measured(pairs, origins, targets).where(F.col("distance_km") <= radius_km)
 
 
@@ -58,45 +62,41 @@ def _far_candidates(origins: DataFrame, targets: DataFrame) -> DataFrame:
     Level by level, an origin keeps only the cubes whose contents could be as near as a target that
     it has already seen, so it never meets the bulk of a distant town.
     """
-    indexes = {f"index_{axis}": F.floor(F.col(f"target_{axis}") / _SMALLEST_CUBE_KM) for axis in _AXES}
-    placed = _as_targets(targets).withColumns(indexes)
-    span = placed.agg(F.greatest(*(F.max(index) - F.min(index) for index in indexes))).first()[0]
-    levels = max(1, math.ceil(span.bit_length() / _BITS_PER_LEVEL))
-
-    def cube(level: int) -> Column:
-        if level == levels:
-            return F.lit(0)
-        return F.xxhash64(*(F.shiftright(index, level * _BITS_PER_LEVEL) for index in indexes))
-
-    candidates = _as_origins(origins)
-    for level in reversed(range(levels)):
-        cubes = placed.groupBy(cube(level + 1).alias("cube"), cube(level).alias("inner_cube")).agg(
-            *(F.min(f"target_{axis}").alias(f"low_{axis}") for axis in _AXES),
-            *(F.max(f"target_{axis}").alias(f"high_{axis}") for axis in _AXES),
-            F.min(F.struct(*(F.col(f"target_{axis}").alias(axis) for axis in _AXES))).alias("member"),
-        )
-        if level == levels - 1:
-            # The top level spans all targets with at most nine cubes along each axis.
-            opened = candidates.select("*", F.inline(cubes.agg(F.collect_list(F.struct("*"))).scalar()))
-        else:
-            opened = candidates.join(cubes, "cube")
-        candidates = _promising_cubes(opened, origins.columns)
-    return _measured(candidates.join(placed.withColumn("cube", cube(0)), "cube"), origins, targets)
-
-
-def _promising_cubes(opened: DataFrame, origin_columns: list[str]) -> DataFrame:
-    def gap(axis: str) -> Column:
-        return F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0))
-
-    to_box = F.sqrt(sum(_square(gap(axis)) for axis in _AXES))
-    to_member = F.sqrt(sum(_square(F.col(axis) - F.col("member")[axis]) for axis in _AXES))
+    placed = _as_targets(targets)
+    cubes = materialise(_occupied_cubes(placed))
+    levels = cubes.groupBy("level").agg(F.count("*").alias("cubes"), F.max("targets").alias("fullest")).collect()
+    first = max(row.level for row in levels if row.cubes <= _FEW)
+    last = min((row.level for row in levels if row.level >= first and row.fullest <= _FEW), default=_LEVELS - 1)
+
+    few_cubes = cubes.where(F.col("level") == first).agg(F.collect_list(F.struct("*"))).scalar()
+    candidates = _promising(_as_origins(spread(origins, *origins.columns)).select("*", F.inline(few_cubes)), origins)
+    for level in range(first + 1, last + 1):
+        inner_cubes = cubes.where(F.col("level") == level)
+        candidates = _promising(candidates.withColumnRenamed("cube", "parent").join(inner_cubes, "parent"), origins)
+    return _measured(candidates.join(placed.withColumn("cube", _cube_at(F.lit(last))), "cube"), origins, targets)
+
+
+def _occupied_cubes(placed: DataFrame) -> DataFrame:
+    """For each cube of each level: its parent, its number of targets, the box around them and one member."""
+    level = F.col("level")
+    summaries = ("min({0}) AS min_{1}", "max({0}) AS max_{1}", "min_by({0}, draw) AS member_{1}")
+    contents = (F.expr(summary.format(f"target_{axis}", axis)) for summary in summaries for axis in _AXES)
     return (
-        opened.withColumn("best_seen", F.min(to_member).over(Window.partitionBy(*origin_columns)))
-        .where(to_box <= F.col("best_seen") + _SLACK_KM)
-        .select(*origin_columns, *_AXES, F.col("inner_cube").alias("cube"))
+        placed.selectExpr("*", "xxhash64(target_x, target_y, target_z) AS draw")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
+        .groupBy(level, _cube_at(level - 1).alias("parent"), _cube_at(level).alias("cube"))
+        .agg(F.count("*").alias("targets"), *contents)
     )
 
 
+def _promising(opened: DataFrame, origins: DataFrame) -> DataFrame:
+    """The cubes whose box is no further from the origin than the nearest member of any."""
+    best_seen = F.min(_length("{axis} - member_{axis}")).over(Window.partitionBy(*origins.columns))
+    to_box = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
+    kept = opened.withColumn("best_seen", best_seen).where(to_box <= F.col("best_seen") + _SLACK_KM)
+    return kept.select(*origins.columns, *_AXES, "cube")
+
+
 def _closest(pairs: DataFrame, origins: DataFrame) -> DataFrame:
     labels = [name for name in pairs.columns if name not in (*origins.columns, "distance_km")]
     best = pairs.groupBy(*origins.columns).agg(F.min(F.struct("distance_km", *labels)).alias("best"))
@@ -104,18 +104,27 @@ def _closest(pairs: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _measured(pairs: DataFrame, origins: DataFrame, targets: DataFrame) -> DataFrame:
-    labels = [name for name in targets.columns if name not in ("latitude", "longitude")]
-    distance = distance_km(*map(F.col, ("latitude", "longitude", "target_latitude", "target_longitude")))
+    labels = [name for name in targets.columns if name not in _PLACE]
+    distance = distance_km(*map(F.col, (*_PLACE, "target_latitude", "target_longitude")))
     return pairs.select(*origins.columns, *labels, distance.alias("distance_km"))
 
 
 def _as_origins(points: DataFrame) -> DataFrame:
-    return points.withColumns(dict(zip(_AXES, position_km(F.col("latitude"), F.col("longitude")))))
+    return points.withColumns(dict(zip(_AXES, position_km(*map(F.col, _PLACE)))))
 
 
 def _as_targets(points: DataFrame) -> DataFrame:
-    return _as_origins(points).withColumnsRenamed({name: f"target_{name}" for name in (*_AXES, "latitude", "longitude")})
+    return _as_origins(points).withColumnsRenamed({name: f"target_{name}" for name in (*_AXES, *_PLACE)})
+
+
+def _cube_at(level: Column) -> Column:
+    return _target_cube(_WIDEST_CUBE_KM / F.pow(F.lit(_CUBES_PER_SIDE), level))
+
+
+def _target_cube(side_km: Column | float) -> Column:
+    return F.xxhash64(*(F.floor(F.col(f"target_{axis}") / side_km) for axis in _AXES))
 
 
-def _square(value: Column) -> Column:
-    return value * value
+def _length(component: str) -> Column:
+    """The length of a vector, given a SQL template for its component along an ``{axis}``."""
+    return F.sqrt(F.expr(" + ".join(f"({component}) * ({component})".format(axis=axis) for axis in _AXES)))

@@ -78,7 +78,7 @@ def _assign_themes(notes: DataFrame, weights: dict[str, float], themes: int, see
     has_words = F.arrays_overlap("words", F.lit(list(weights)))
     vectors = weigher.transform(counter.transform(notes))
     pooled = vectors.where(has_words).groupBy("project").agg(Summarizer.sum(F.col("weighted")).alias("weighted"))
-    model = KMeans(k=themes, seed=seed, tol=0.01).fit(materialise(normaliser.transform(pooled).select("features")))
+    model = KMeans(k=themes, seed=seed, solver="row", tol=0.01).fit(materialise(normaliser.transform(pooled).select("features")))
     themed = model.transform(normaliser.transform(vectors))
     labels = _labels(np.array(model.clusterCenters()), list(weights))
     return themed.withColumn("theme", F.when(has_words, F.col("prediction")).otherwise(NO_THEME)), labels

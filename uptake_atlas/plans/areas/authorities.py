@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.containment import containing_shapes
-from uptake_atlas.plans.areas.gazetteer import feature_centres
+from uptake_atlas.operators.outlines import centroids
 from uptake_atlas.plans.areas.profiles import AUTHORITY_MEASURES, layer_codes
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
@@ -20,11 +20,12 @@ _AVERAGED_DATASETS = ("population", "ethnicity")
 def areas_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crop the small areas to the authorities on the map: one row per small area and authority holding its centre."""
     boundaries = read_table(spark, data_dir, "boundary_features")
-    centres = feature_centres(usable_shapes(boundaries, "lsoa")).toDF("lsoa_feature_id", "lsoa_code", "longitude", "latitude")
-    authorities = usable_shapes(boundaries, "la").selectExpr("feature_id AS la_feature_id", "area_code AS la_code", "polygons")
-    return containing_shapes(centres, authorities).select(
-        "lsoa_feature_id", "la_feature_id", "lsoa_code", "la_code", "longitude", "latitude"
+    small_areas, authorities = (
+        usable_shapes(boundaries, layer).selectExpr(f"feature_id {layer}_feature_id", f"area_code {layer}_code", "polygons")
+        for layer in ("lsoa", "la")
     )
+    within = containing_shapes(centroids(small_areas), authorities)
+    return within.select("lsoa_feature_id", "la_feature_id", "lsoa_code", "la_code", "longitude", "latitude")
 
 
 @job
@@ -37,11 +38,10 @@ def authority_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     before = read_table(spark, data_dir, "lsoa_deprivation").select("lsoa_code", F.col("la_code").alias("old_code"))
     shared = before.dropna().distinct().join(today.dropna().distinct(), "lsoa_code")
     links = shared.groupBy("old_code", "new_code").agg(F.count("*").alias("lsoa_count"))
-    count = F.col("lsoa_count")
-    totals = links.groupBy("old_code").agg(F.sum(count).alias("total"), F.min(F.struct(-count, "new_code")).alias("main"))
-    return links.join(totals, "old_code").selectExpr(
-        *links.columns, "lsoa_count / total AS share", "new_code = main.new_code AS is_main"
-    )
+    successors = Window.partitionBy("old_code")
+    share = F.col("lsoa_count") / F.sum("lsoa_count").over(successors)
+    is_main = F.row_number().over(successors.orderBy(F.desc("lsoa_count"), "new_code")) == 1
+    return links.withColumns({"share": share, "is_main": is_main})
 
 
 @job

@@ -5,29 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.geometry import centroid
 from uptake_atlas.functions.measures import total_population
-from uptake_atlas.operators.frames import with_costly_column
+from uptake_atlas.operators.frames import first_copies
+from uptake_atlas.operators.outlines import centroids
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table
 
 
-def read_shapes(spark: SparkSession, data_dir: str, *layers: str) -> DataFrame:
-    """The boundary features that have a code and usable polygons, of the given layers or else of all."""
-    return usable_shapes(read_table(spark, data_dir, "boundary_features").where("area_code IS NOT NULL"), *layers)
+def coded_shapes(boundaries: DataFrame, *layers: str) -> DataFrame:
+    """The features that have a code and usable polygons, of the given layers or else of all.
+
+    Exact copies of an area's feature tell nothing new, so only the first is parsed and kept.
+    """
+    coded = boundaries.where("area_code IS NOT NULL").drop("area_name")
+    return usable_shapes(first_copies(coded, "feature_id"), *layers).drop("geometry_type")
 
 
-def feature_centres(shapes: DataFrame) -> DataFrame:
-    """``(feature_id, area_code, longitude, latitude)`` of each small-area shape that has positive area."""
-    centred = with_costly_column(shapes.where("layer = 'lsoa'"), "centre", centroid(F.col("polygons")))
-    return centred.where("centre IS NOT NULL").select("feature_id", "area_code", "centre.*")
+def read_shapes(spark: SparkSession, data_dir: str, *layers: str) -> DataFrame:
+    """The :func:`coded_shapes` of a data folder."""
+    return coded_shapes(read_table(spark, data_dir, "boundary_features"), *layers)
 
 
 def area_centres(shapes: DataFrame) -> DataFrame:
-    """``(lsoa_code, longitude, latitude)``, from the first feature of each code that has a centre."""
-    coordinates = (F.min_by(axis, "feature_id").alias(axis) for axis in ("longitude", "latitude"))
-    return feature_centres(shapes).groupBy(F.col("area_code").alias("lsoa_code")).agg(*coordinates)
+    """``(lsoa_code, longitude, latitude)`` from small-area shapes, by the first of each code that has a centre."""
+    centres = centroids(shapes.selectExpr("feature_id", "area_code AS lsoa_code", "polygons"))
+    return centres.groupBy("lsoa_code").agg(*(F.min_by(axis, "feature_id").alias(axis) for axis in ("longitude", "latitude")))
 
 
 def read_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

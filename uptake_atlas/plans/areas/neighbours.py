@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.measures import is_deprived
 from uptake_atlas.operators.borders import shared_edge_counts
 from uptake_atlas.operators.graphs import connected_components
-from uptake_atlas.plans.areas.gazetteer import area_centres, read_deciles, read_populations, read_shapes
+from uptake_atlas.plans.areas.gazetteer import area_centres, coded_shapes, read_deciles, read_populations, read_shapes
 from uptake_atlas.registry import job
-from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
 
@@ -34,7 +33,7 @@ def deprived_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group adjoining small areas in deciles 1 to 3 into districts, each named after its lowest code."""
     deprived = read_deciles(spark, data_dir).where(is_deprived(F.col("imd_decile"))).select(F.col("lsoa_code").alias("area_code"))
     features = read_table(spark, data_dir, "boundary_features").join(deprived, "area_code", "left_semi")
-    shapes = materialise(usable_shapes(features, "lsoa"))
+    shapes = materialise(coded_shapes(features, "lsoa"))
     members = materialise(area_centres(shapes).select("lsoa_code").join(read_populations(spark, data_dir), "lsoa_code", "left"))
 
     links = border_links(shapes.join(members, shapes.area_code == members.lsoa_code, "left_semi"))

@@ -34,5 +34,6 @@ def area_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS,
 
     features = F.array(*(standardised(measure, *moment) for measure, moment in zip(MEASURES, moments)))
     points = areas.withColumn("features", array_to_vector(features))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=_TOLERANCE, predictionCol="segment").fit(points)
+    # Unlike the block solver, the row solver accepts fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, solver="row", maxIter=100, tol=_TOLERANCE, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -82,7 +82,7 @@ def project_population_reach(spark: SparkSession, data_dir: str, radius_km: floa
     adopting = read_sites(spark, data_dir).join(read_adoptions(spark, data_dir), "name")
     places = materialise(adopting.groupBy("project_name", *PLACE).agg(F.count("*").alias("sites")))
     reach = (
-        pairs_within(places, lsoa_gazetteer(spark, data_dir), radius_km)
+        pairs_within(lsoa_gazetteer(spark, data_dir), places, radius_km)
         .select("project_name", "lsoa_code", "population", "imd_decile")
         .distinct()
         .groupBy("project_name")

@@ -39,7 +39,7 @@ def read_adopting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_in_areas(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each distinct point once per layer that covers it, with ``layer`` and the lowest ``area_code`` there."""
-    covering = containing_shapes(points, shapes.select("feature_id", "layer", "area_code", "polygons"))
+    covering = containing_shapes(points, shapes)
     return covering.groupBy(*points.columns, "layer").agg(F.min("area_code").alias("area_code"))
 
 
@@ -48,5 +48,5 @@ def assign_sites_to_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site with the small area, authority and health region that it lies in; null where it lies in none."""
     sites = read_sites(spark, data_dir)
     codes = (F.min(F.when(F.col("layer") == layer, F.col("area_code"))).alias(f"{layer}_code") for layer in LAYERS)
-    placed = place_in_areas(sites, read_shapes(spark, data_dir, *LAYERS)).groupBy(*SITE).agg(*codes)
-    return sites.join(placed, SITE, "left")
+    covering = containing_shapes(sites, read_shapes(spark, data_dir, *LAYERS))
+    return sites.join(covering.groupBy(*SITE).agg(*codes), SITE, "left")

@@ -44,7 +44,8 @@ def locate_counts(report: DataFrame, organisations: DataFrame, settings: Setting
 
 def claimed_names(names: DataFrame, report: DataFrame, match: Match) -> DataFrame:
     """``(name, report_name)``: the names in a combined report whose projects each of ``names`` lists."""
-    return matching_pairs(names.select("name"), report.select(current_spelling("name")), match).toDF("name", "report_name")
+    pairs = matching_pairs(names.select("name"), report.select(current_spelling("name")), match)
+    return materialise(pairs.toDF("name", "report_name"))
 
 
 def project_lists(claims: DataFrame, report: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def summarise_regions(
     regions: DataFrame, report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The regions in scope with the count and the project list that the organisation summary gives their names."""
-    claims = materialise(claimed_names(regions, report, settings.organisation_match))
+    claims = claimed_names(regions, report, settings.organisation_match)
     lists = project_lists(claims, _rows_named(report, claims.select("report_name")))
     return with_project_lists(count_regions(regions, report, organisations, settings), lists)
 

@@ -26,7 +26,8 @@ def with_portfolio(exports: DataFrame) -> DataFrame:
 def combine(exports: DataFrame) -> DataFrame:
     """The distinct rows of each portfolio, numbered by their first copy. Any further columns are carried along."""
     others = [name for name in exports.columns if name not in ("row_seq", "file_name", "portfolio")]
-    return first_copies(with_portfolio(exports).select("row_seq", "portfolio", *others), "row_seq")
+    rows = exports.select("row_seq", portfolio_of("file_name").alias("portfolio"), *others)
+    return first_copies(rows, "row_seq").withColumn("project_name", qualified_project("portfolio", "project_name"))
 
 
 def unify_regions(df: DataFrame) -> DataFrame:

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.measures import equal_width_class
-from uptake_atlas.operators.frames import first_copies, union_by_name
+from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.plans.report.combine import CELLS, with_portfolio
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import PartStore
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise, output_folder
 
-_COLUMNS = ("file_name", "exported_at", "row_seq", "portfolio", *CELLS)
 _SCHEMA = (
     "file_name string, exported_at timestamp, row_seq bigint, portfolio string, "
     "name string, project_name string, stage string, interest string, why_important string"
@@ -36,17 +35,16 @@ def load_drops(store: PartStore, delivered: DataFrame) -> None:
     drops and rows delivered again change nothing, and if nothing changes nothing is written.
     """
     ledger = store.ledger()
-    known_drops = delivered.select(*_DROP).unionByName(ledger.select(*_DROP))
-    newest = known_drops.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
-    incoming = with_portfolio(delivered.join(newest, _DROP, "left_semi")).select(*_COLUMNS)
-    incoming = materialise(first_copies(incoming, "row_seq"))
-    loaded = store.rows(ledger.join(incoming.select(*_DROP).distinct(), _DROP, "left_semi"))
-
-    both = union_by_name([incoming, loaded.withColumn("loaded_seq", F.col("row_seq"))])
-    merged = both.groupBy(*_DROP, "portfolio", *CELLS).agg(*(F.min(name).alias(name) for name in ("row_seq", "loaded_seq")))
-    changed = materialise(merged.where("row_seq IS DISTINCT FROM loaded_seq").select("file_name").distinct())
+    drops = union_by_name([delivered.select(*_DROP), ledger.selectExpr("file_name", "exported_at AS loaded")])
+    newest = drops.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"), F.max("loaded").alias("loaded"))
+    due = materialise(newest.where("exported_at >= coalesce(loaded, exported_at)").select(*_DROP))
+
+    incoming = with_portfolio(delivered.join(due, _DROP, "left_semi"))
+    loaded = store.rows(ledger.join(due, _DROP, "left_semi"))
+    rows = materialise(_compare(incoming, loaded, _DROP)).withColumn("row_seq", F.least("offered_seq", "stored_seq"))
+    changed = rows.where("row_seq IS DISTINCT FROM stored_seq").select("file_name").distinct()
     if not changed.isEmpty():
-        store.replace(changed, merged.join(changed, "file_name", "left_semi"))
+        store.replace(changed, rows.join(changed, "file_name", "left_semi"))
 
 
 def merge_folder(store: PartStore, exports: DataFrame) -> DataFrame:
@@ -55,40 +53,38 @@ def merge_folder(store: PartStore, exports: DataFrame) -> DataFrame:
     Only portfolios that differ are rewritten, as a drop made now. An empty folder is taken for a failed
     download and leaves the store alone.
     """
-    stored = store.rows()
-    wanted = stored if exports.isEmpty() else with_portfolio(exports)
-    sides = [wanted.select("portfolio", *CELLS, "row_seq"), stored.withColumnRenamed("row_seq", "stored_seq")]
-    rows = union_by_name(sides).groupBy("portfolio", *CELLS).agg(F.min("row_seq").alias("new"), F.min("stored_seq").alias("old"), F.count("stored_seq").alias("copies"))
-    old, new = F.col("old"), F.col("new")
-    portfolios = materialise(
-        rows.groupBy("portfolio").agg(
-            F.count(old).alias("rows_before"),
-            F.count_if(old.isNotNull() & new.isNotNull()).alias("rows_kept"),
-            F.bool_and(old.eqNullSafe(new) & (F.col("copies") == 1)).alias("unchanged"),
-        )
+    stored, folder_is_empty = store.rows(), exports.isEmpty()
+    wanted = stored if folder_is_empty else with_portfolio(exports)
+    rows = materialise(_compare(wanted, stored, []).drop(*CELLS))
+    differing = rows.where("offered_seq IS DISTINCT FROM stored_seq OR stored_copies > 1")
+    if not folder_is_empty and not differing.isEmpty():
+        changed = materialise(differing.select("portfolio").distinct())
+        first_copies = rows.join(changed, "portfolio", "left_semi").selectExpr("offered_seq AS row_seq")
+        new_rows = wanted.join(first_copies, "row_seq", "left_semi")
+        store.replace(changed, new_rows.withColumn("exported_at", F.current_timestamp()))
+
+    before = rows.groupBy("portfolio").agg(
+        F.count("stored_seq").alias("rows_before"), F.expr("count(offered_seq, stored_seq)").alias("rows_kept")
     )
-    changed = portfolios.where("NOT unchanged").select("portfolio")
-    if not changed.isEmpty():
-        store.replace(changed, _as_new_drops(wanted.join(changed, "portfolio", "left_semi")))
-
     after = store.rows().groupBy("portfolio").agg(F.count("*").alias("rows_after"))
     action = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("replaced")
-    counted = portfolios.join(after, "portfolio", "left").fillna(0, ["rows_after"])
+    counted = before.join(after, "portfolio", "left").fillna(0, ["rows_after"])
     return counted.select("portfolio", action.alias("action"), "rows_before", "rows_after", "rows_kept")
 
 
 @job
 def refresh_changed_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
-    """Load the export history into the stored report in ``runs`` runs, in order of arrival, and return the store.
+    """Load the export history into the stored report, replacing only the files that changed, and return the store.
 
-    The store ends with the distinct rows of each file's latest drop, just as a full rebuild would.
+    The history is taken in ``runs`` runs, in order of arrival. The store ends with the distinct rows
+    of each file's latest drop, just as a full rebuild would.
     """
     history = read_table(spark, data_dir, "export_history")
     store = report_store(spark, output_folder(spark, out_dir))
     arrival = F.unix_seconds("received_at")
-    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
+    first, last = (F.lit(second).cast("long") for second in history.agg(F.min(arrival), F.max(arrival)).first())
     for run in range(runs):
-        load_drops(store, history.where(equal_width_class(arrival, F.lit(first), F.lit(last), runs) == run))
+        load_drops(store, history.where(equal_width_class(arrival, first, last, runs) == run))
     return store.rows()
 
 
@@ -104,7 +100,9 @@ def sync_report_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merge_folder(store, read_table(spark, data_dir, "portfolio_exports"))
 
 
-def _as_new_drops(rows: DataFrame) -> DataFrame:
-    """The first copy of each row of a portfolio, under the file that holds that copy."""
-    first = rows.groupBy("portfolio", *CELLS).agg(F.min(F.struct("row_seq", "file_name")).alias("first"))
-    return first.select("portfolio", *CELLS, "first.*", F.current_timestamp().alias("exported_at"))
+def _compare(offered: DataFrame, stored: DataFrame, within: list[str]) -> DataFrame:
+    """The distinct report rows of either side, each with its lowest ``offered_seq`` and ``stored_seq``."""
+    row = [*within, "portfolio", *CELLS]
+    sides = offered.selectExpr(*row, "row_seq AS offered_seq"), stored.selectExpr(*row, "row_seq AS stored_seq")
+    lowest = (F.min(name).alias(name) for name in ("offered_seq", "stored_seq"))
+    return union_by_name(sides).groupBy(*row).agg(*lowest, F.count("stored_seq").alias("stored_copies"))

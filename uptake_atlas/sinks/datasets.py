@@ -96,4 +96,6 @@ def _read(spark: SparkSession, version: Version) -> DataFrame:
     if version.details["format"] == "csv":
         # With a null marker that never occurs, a bare empty cell is null and a quoted one stays empty text.
         reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex, **_CSV_DIALECT)
-    return reader.load(literal_path(version.path))
+    rows = reader.load(literal_path(version.path))
+    # Empty text has no subfolders for Spark to take the other columns from.
+    return spark.createDataFrame([], schema) if version.details["format"] == "text" and not rows.inputFiles() else rows

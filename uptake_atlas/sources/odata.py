@@ -22,12 +22,10 @@ def entity_records(responses: DataFrame, record_schema: str, strict: bool = Fals
     no rows, or with ``strict`` fail the job.
     """
     pages = _pages(responses)
-    is_good = F.col("reason").isNull()
-    if strict:
-        failure = F.format_string("Unusable response (%s), HTTP status %s", "reason", "status")
-        is_good = F.when(is_good, True).otherwise(F.raise_error(failure))
+    failure = F.raise_error(F.format_string("Unusable response (%s), HTTP status %s", "reason", "status"))
+    accepted = F.when(F.col("reason").isNull(), F.col("records")).otherwise(failure if strict else None)
     kept = [name for name in responses.columns if name not in ("status", "body")]
-    records = pages.where(is_good).select(*kept, "context", F.posexplode("records").alias("index", "record"))
+    records = pages.select(*kept, "context", F.posexplode(accepted).alias("index", "record"))
     record_no = (F.col("index").cast("long") + 1).alias("record_no")
     return records.select(*kept, record_no, "context", F.inline_outer(F.array(F.from_json("record", record_schema))))
 

@@ -13,6 +13,11 @@ from pathlib import Path
 _USES = re.compile(r"-- uses: (.*)")
 
 
+def has_sql(name: str) -> bool:
+    """Whether SQL states what the job of this name returns."""
+    return name in _paths()
+
+
 def sql_for(name: str) -> str:
     """One self-contained statement over the input tables."""
     steps = [f"{step} AS MATERIALIZED (\n{_statement(step)}\n)" for step in _with_requirements(name)]
@@ -25,7 +30,10 @@ def _with_requirements(name: str) -> list[str]:
     return [*dict.fromkeys(step for used in direct for step in _with_requirements(used)), name]
 
 
-@cache
 def _statement(name: str) -> str:
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return path.read_text(encoding="utf-8").strip()
+    return _paths()[name].read_text(encoding="utf-8").strip()
+
+
+@cache
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
