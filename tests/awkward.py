@@ -154,7 +154,12 @@ RESPONSES = [
     ("Project", at(9), 200, page(project(98, "Numeric context"), context=5)),
     ("Project", at(9), 200, '{"@odata.context": "made-up", "value": {"ProjectID": 98}}'),
     ("Project", at(9), 200, None),
-    ("ProjectExtended", at(2), 200, page({"ProjectID": 98, "Note": "On track"}, {"ProjectID": 5, "ProjectName": "Own"})),
+    (
+        "ProjectExtended",
+        at(2),
+        200,
+        page({"ProjectID": 98, "Note": "On track"}, {"ProjectID": 5, "ProjectName": "Own"}),
+    ),
     ("ProjectExtended", at(2), 503, "<html>Back soon</html>"),
 ]
 
@@ -219,7 +224,16 @@ TABLES = {
     ],
     "postcodes": [("AB1 2CD", 52.006, 0.001), ("AB12CD", 52.005, 0.003), ("CD3 4EF", 52.0), (" ", 1.0, 1.0)],
     "boundary_features": numbered(BOUNDARIES),
-    "lsoa_ethnicity": [("A", 10.0), ("A", 12.5), ("B", None), ("C", 3.0), ("D", 4.0), ("e", 5.0), ("X1", 6.0), (None, 1.0)],
+    "lsoa_ethnicity": [
+        ("A", 10.0),
+        ("A", 12.5),
+        ("B", None),
+        ("C", 3.0),
+        ("D", 4.0),
+        ("e", 5.0),
+        ("X1", 6.0),
+        (None, 1.0),
+    ],
     "lsoa_age": [
         ("A", 5, 5, 5, 1),
         ("B", 661, 661, 661, 17),

@@ -47,7 +47,12 @@ def test_view_stage_makes_room_for_a_yes(spark):
 
 def test_only_a_no_at_the_decision_stage_ends_a_project(spark):
     colour = stages.status_colour(stages.project_ended(F.col("stage"), F.col("interest")), "teal", "blue")
-    cases = {(3, "Decision No - cost"): "teal", (4, "Decision No"): "blue", (3, "decision no"): "blue", (3, None): "blue"}
+    cases = {
+        (3, "Decision No - cost"): "teal",
+        (4, "Decision No"): "blue",
+        (3, "decision no"): "blue",
+        (3, None): "blue",
+    }
     assert_gives(spark, colour, "stage int, interest string", cases)
 
 

@@ -19,7 +19,10 @@ def test_first_copies_treat_nulls_as_equal_and_are_idempotent(spark):
 
 
 def test_union_aligns_by_name_and_fills_gaps(spark):
-    frames = [spark.createDataFrame([(1, "x")], "a int, b string"), spark.createDataFrame([(True, 2)], "c boolean, a int")]
+    frames = [
+        spark.createDataFrame([(1, "x")], "a int, b string"),
+        spark.createDataFrame([(True, 2)], "c boolean, a int"),
+    ]
     assert_same_rows(union_by_name(frames), [(1, "x", None), (2, None, True)])
 
 
@@ -67,7 +70,9 @@ def test_positions_run_on_across_the_slices_of_a_hot_group(spark, many_tasks):
 
 
 def test_lists_keep_their_order_across_blocks(spark):
-    rows = [(f"key {number % 2}", "ba"[number % 3 % 2], number - 20, str(number) * (number % 4)) for number in range(60)]
+    rows = [
+        (f"key {number % 2}", "ba"[number % 3 % 2], number - 20, str(number) * (number % 4)) for number in range(60)
+    ]
     expected = [(key, "/".join(row[3] for row in sorted(rows) if row[0] == key)) for key in ("key 0", "key 1")]
     frame = spark.createDataFrame(rows[::-1], "key string, section string, seq long, text string")
     assert_same_rows(join_in_order(frame, "key", "section", "seq", "text", "/", block_size=7), expected)

@@ -44,6 +44,8 @@ def test_components_are_whole_however_the_links_are_chunked(spark, many_tasks, l
 def test_hops_equal_a_breadth_first_search(spark, many_tasks, links_per_chunk):
     links, sources = awkward_graph(), ["chain 010", "chain 000", "knot 3", "knot 77", "knot 3", "alone"]
     found = nearest_sources(
-        spark.createDataFrame(links, "a string, b string"), spark.createDataFrame([*sources, None], "string"), links_per_chunk
+        spark.createDataFrame(links, "a string, b string"),
+        spark.createDataFrame([*sources, None], "string"),
+        links_per_chunk,
     )
     assert_same_rows(found, [(node, *route) for node, route in routes_from(links, sources).items()])

@@ -22,7 +22,8 @@ def random_texts(seed, pieces, count, longest):
 
 
 @pytest.mark.parametrize(
-    ("match", "holds"), [(Match.EXACT, operator.eq), (Match.PREFIX, str.startswith), (Match.CONTAINS, operator.contains)]
+    ("match", "holds"),
+    [(Match.EXACT, operator.eq), (Match.PREFIX, str.startswith), (Match.CONTAINS, operator.contains)],
 )
 def test_literal_matches_equal_a_test_of_every_pair(spark, match, holds):
     texts = random_texts(1, "ab😀", 300, 40)

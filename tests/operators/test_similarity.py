@@ -49,7 +49,9 @@ def test_cooccurrence_counts_the_largest_owners_without_pairing_them(spark, sets
 
 def test_one_edit_links_connect_exactly_the_words_one_edit_apart(spark):
     rng = random.Random(2)
-    words = sorted({"".join(rng.choices("abcd", k=rng.randint(5, 7))) for _ in range(400)} | {"xyzzy", "xzyzy"}, key=len)
+    words = sorted(
+        {"".join(rng.choices("abcd", k=rng.randint(5, 7))) for _ in range(400)} | {"xyzzy", "xzyzy"}, key=len
+    )
 
     def one_edit_apart(shorter, longer):
         if len(shorter) == len(longer):

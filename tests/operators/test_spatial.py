@@ -49,16 +49,21 @@ def points(spark, label, rows):
 def test_containment_equals_a_winding_test_of_every_pair(spark):
     rng = random.Random(1)
     shapes = [[[star(rng, rng.uniform(-2, 2), rng.uniform(-2, 2), rng.uniform(0.05, 1), 9)]] for _ in range(25)]
-    shapes.append([[star(rng, 0, 0, 3, 400), star(rng, 0, 0, 0.9, 30), star(rng, 0.2, 0, 0.9, 8)], [star(rng, 0, 0, 0.3, 5)]])
+    shapes.append(
+        [[star(rng, 0, 0, 3, 400), star(rng, 0, 0, 0.9, 30), star(rng, 0.2, 0, 0.9, 8)], [star(rng, 0, 0, 0.3, 5)]]
+    )
     shapes.append([[square(-1.0, -1.0, 1.5)], [square(-0.5, -0.5, 1.5)]])
     shapes.append([[[[0.0, 0.0], [1.0, 0.0], [2.0, 0.0], [0.0, 0.0]]]])
     places = [(rng.uniform(-3, 3), rng.uniform(-3, 3)) for _ in range(600)]
     places += [(x - 0.01, y) for x, y in shapes[25][0][0][:-1:4]]
 
     found = containing_shapes(
-        spark.createDataFrame(places, "longitude double, latitude double"), spark.createDataFrame(enumerate(shapes), SHAPES)
+        spark.createDataFrame(places, "longitude double, latitude double"),
+        spark.createDataFrame(enumerate(shapes), SHAPES),
     )
-    expected = [(x, y, number) for number, shape in enumerate(shapes) for x, y in places if planar.contains(shape, x, y)]
+    expected = [
+        (x, y, number) for number, shape in enumerate(shapes) for x, y in places if planar.contains(shape, x, y)
+    ]
     assert_same_rows(found, expected)
 
 
@@ -77,8 +82,12 @@ def test_centroids_weigh_polygons_and_subtract_holes(spark):
 def test_pairs_within_a_radius_hold_at_the_pole_and_the_date_line(spark):
     rng = random.Random(2)
     spots = {"town": (52, 0), "date line": (-10, 180), "pole": (89.97, 30), "axes": (0, 0)}
-    origins, targets = ([row for name, spot in spots.items() for row in scatter(rng, name, 60, *spot, 0.06)] for _ in range(2))
-    expected = [(*origin, target[0], km(origin, target)) for origin in origins for target in targets if km(origin, target) <= 3]
+    origins, targets = (
+        [row for name, spot in spots.items() for row in scatter(rng, name, 60, *spot, 0.06)] for _ in range(2)
+    )
+    expected = [
+        (*origin, target[0], km(origin, target)) for origin in origins for target in targets if km(origin, target) <= 3
+    ]
     assert_same_rows(pairs_within(points(spark, "origin", origins), points(spark, "target", targets), 3.0), expected)
 
 

@@ -17,7 +17,9 @@ def is_usable(geometry: dict | None) -> bool:
     if not geometry or geometry["type"] not in ("Polygon", "MultiPolygon"):
         return False
     polygons = polygons_of(json.dumps(geometry))
-    return bool(polygons) and all(rings and all(len(ring) > 3 and ring[0] == ring[-1] for ring in rings) for rings in polygons)
+    return bool(polygons) and all(
+        rings and all(len(ring) > 3 and ring[0] == ring[-1] for ring in rings) for rings in polygons
+    )
 
 
 def turn(a, b, c) -> float:
@@ -46,7 +48,9 @@ def edges_cross(first, second) -> bool:
 
 def wkb_hex(geometry_type: str, polygons) -> str:
     def encoded(rings):
-        points = (struct.pack("<I", len(ring)) + b"".join(struct.pack("<dd", *point) for point in ring) for ring in rings)
+        points = (
+            struct.pack("<I", len(ring)) + b"".join(struct.pack("<dd", *point) for point in ring) for ring in rings
+        )
         return struct.pack("<BII", 1, 3, len(rings)) + b"".join(points)
 
     header = struct.pack("<BII", 1, 6, len(polygons)) if geometry_type == "MultiPolygon" else b""

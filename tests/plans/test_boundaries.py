@@ -31,7 +31,9 @@ def boundary_files(data_dir):
     files = [file for file in table_rows(data_dir, "data_files") if file["dataset"] in PROPERTIES]
     targets = [file for file in files if file["kind"] == "target"]
     for file in (file for file in files if file["kind"] == "source"):
-        own = [target for target in targets if (target["folder"], target["dataset"]) == (file["folder"], file["dataset"])]
+        own = [
+            target for target in targets if (target["folder"], target["dataset"]) == (file["folder"], file["dataset"])
+        ]
         try:
             features = json.loads(file["content"] or "")["features"]
         except json.JSONDecodeError:
@@ -108,7 +110,10 @@ def wavy_tiles(side):
         (x0, y0), (x1, y1), wobble = start, end, random.Random(str((start, end)))
         depth = 0 if {x0, x1} in ({0}, {side}) or {y0, y1} in ({0}, {side}) else 0.04
         steps = [(step / 12, wobble.uniform(-depth, depth)) for step in range(1, 12)]
-        inner = [(x0 + along * (x1 - x0) + across * (y1 - y0), y0 + along * (y1 - y0) + across * (x1 - x0)) for along, across in steps]
+        inner = [
+            (x0 + along * (x1 - x0) + across * (y1 - y0), y0 + along * (y1 - y0) + across * (x1 - x0))
+            for along, across in steps
+        ]
         return [start, *inner, end]
 
     for x in range(side):
@@ -156,7 +161,9 @@ def test_a_short_cut_never_sweeps_over_an_island(spark, tables):
 
 def test_thinning_keeps_every_feature_and_every_pair_of_neighbours(spark, tables, data_dir):
     rows = simplify_shared_borders(spark, data_dir).collect()
-    thinned_dir = tables(boundary_features=[(row.feature_id, row.layer, row.area_code, None, row.geometry) for row in rows])
+    thinned_dir = tables(
+        boundary_features=[(row.feature_id, row.layer, row.area_code, None, row.geometry) for row in rows]
+    )
 
     def features_and_neighbours(folder):
         pairs = {(row["layer"], row["code_a"], row["code_b"]) for row in stated_rows(folder, "area_neighbours")}

@@ -43,12 +43,16 @@ def test_class_breaks_are_values_near_their_rank(spark, data_dir):
         if row[metric] is not None
     )
     breaks = approx_layer_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in breaks) == sorted((*layer, rank) for layer in layers for rank in range(10, 100, 10))
+    assert (
+        sorted(row[:3] for row in breaks) == sorted((*layer, rank) for layer in layers for rank in range(10, 100, 10))
+    )
     for row in breaks:
         values = sorted(layers[row.level, row.metric])
         positions = range(bisect_left(values, row.value) + 1, bisect_right(values, row.value) + 1)
         assert row.value_count == len(values)
-        assert any(abs(position - len(values) * row.percentile / 100) <= 0.001 * len(values) + 1 for position in positions)
+        assert any(
+            abs(position - len(values) * row.percentile / 100) <= 0.001 * len(values) + 1 for position in positions
+        )
 
 
 def test_reach_estimates_are_close_to_exact_counts(spark, data_dir):
@@ -106,7 +110,9 @@ def test_predictions_never_see_the_future_of_held_out_organisations(spark, table
         name = (row["name"] or "").replace("STP: ", "ICS: ")
         return row["exported_at"] >= TRAINING_CUTOFF and zlib.crc32(name.encode()) % 5 == 0
 
-    history = [row | {"stage": "6"} if is_held_out_future(row) else row for row in table_rows(data_dir, "export_history")]
+    history = [
+        row | {"stage": "6"} if is_held_out_future(row) else row for row in table_rows(data_dir, "export_history")
+    ]
     altered_dir = tables(export_history=[tuple(row.values()) for row in history])
     original, altered = (predict_adoption(spark, folder).drop("adopted") for folder in (data_dir, altered_dir))
     assert_same_rows(altered, rows_of(original))
@@ -145,15 +151,26 @@ def test_planted_themes_are_recovered_despite_stock_phrases(spark, tables):
     }
     # Made-up notes: a stock phrase, then words of the portfolio's topic.
     exports = [
-        (f"{topic}.csv", None, f"Project {project}", None, None, "The board wants progress: " + " ".join(rng.sample(words, 3)))
+        (
+            f"{topic}.csv",
+            None,
+            f"Project {project}",
+            None,
+            None,
+            "The board wants progress: " + " ".join(rng.sample(words, 3)),
+        )
         for topic, words in topics.items()
         for project in range(6)
         for _ in range(10)
     ]
-    exports += [("Odd.csv", None, None, None, None, note) for note in ("😀 42", "", None, "The board. " * 2000 + "INSULIN diet")]
+    exports += [
+        ("Odd.csv", None, None, None, None, note) for note in ("😀 42", "", None, "The board. " * 2000 + "INSULIN diet")
+    ]
     rows = note_themes(spark, tables(portfolio_exports=numbered(exports)), themes=3).collect()
 
     main = {row.portfolio: row for row in rows if row.portfolio in topics}
-    assert {topic: set(row.terms.split(", ")) for topic, row in main.items()} == {key: set(topics[key]) for key in topics}
+    assert (
+        {topic: set(row.terms.split(", ")) for topic, row in main.items()} == {key: set(topics[key]) for key in topics}
+    )
     assert all((row.notes, row.weight) == (60, 1.0) for row in main.values())
     assert {row.theme: row.notes for row in rows if row.portfolio == "Odd"} == {NO_THEME: 2, main["Sugar"].theme: 1}

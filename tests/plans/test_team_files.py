@@ -22,7 +22,9 @@ def data_dir(request):
 
 
 def read_files(data_dir, dataset, required):
-    files = (file for file in table_rows(data_dir, "data_files") if (file["dataset"], file["kind"]) == (dataset, "source"))
+    files = (
+        file for file in table_rows(data_dir, "data_files") if (file["dataset"], file["kind"]) == (dataset, "source")
+    )
     return [(file, *read_csv(file["content"], required)) for file in files]
 
 
@@ -67,7 +69,9 @@ def test_the_audit_describes_every_export(spark, data_dir):
     for file, status, header, records in read_files(data_dir, "report", HEADERS[:2]):
         drift = [";".join(sorted(names)) for names in ({*HEADERS} - {*header}, {*header} - {*HEADERS})]
         count = len(records) if status == "ok" else None
-        expected.append((file["file_id"], file["folder"], file["file_name"], status, count, *(drift if header else [None] * 2)))
+        expected.append(
+            (file["file_id"], file["folder"], file["file_name"], status, count, *(drift if header else [None] * 2))
+        )
     assert_same_rows(audit_export_files(spark, data_dir), expected)
 
 

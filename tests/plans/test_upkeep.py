@@ -39,7 +39,9 @@ def test_only_files_with_a_newer_drop_are_rewritten(spark, out_dir):
 def test_a_stopped_refresh_resumes_and_a_repeated_one_writes_nothing(spark, awkward_dir, out_dir):
     with stopped_before("report_store"):
         refresh_changed_exports(spark, awkward_dir, out_dir)
-    assert_matches_sql(refresh_changed_exports(spark, awkward_dir, out_dir), awkward_dir, sql_for("refresh_changed_exports"))
+    assert_matches_sql(
+        refresh_changed_exports(spark, awkward_dir, out_dir), awkward_dir, sql_for("refresh_changed_exports")
+    )
     files = files_under(out_dir)
     refresh_changed_exports(spark, awkward_dir, out_dir)
     assert files_under(out_dir) == files

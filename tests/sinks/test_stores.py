@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.stopping import stopped_before
+from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sinks.stores import MergedTable, PartStore
+from uptake_atlas.sinks.versions import superseded_under
 
 SCHEMA = "key string, value bigint"
 
@@ -13,11 +18,13 @@ def test_parts_are_replaced_whole_and_others_are_not_rewritten(spark, out_dir):
     assert store.rows().isEmpty()
     first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], SCHEMA)
     store.replace(first.select("key"), first)
-    written = store.replace(spark.createDataFrame([("a",), ("c",)], "key string"), spark.createDataFrame([("a", 5)], SCHEMA))
+    written = store.replace(
+        spark.createDataFrame([("a",), ("c",)], "key string"), spark.createDataFrame([("a", 5)], SCHEMA)
+    )
     assert_same_rows(written, [("a", 5)])
     assert_same_rows(store.rows(), [("a", 5), ("b", 3)])
     assert_same_rows(store.ledger(), [("a", 1), ("b", 0)])
-    assert_same_rows(store.rows(store.ledger(as_of=0)), first.collect())
+    assert_same_rows(store.rows(as_of=0), first.collect())
 
 
 def test_the_latest_row_of_a_key_wins_and_replays_are_ignored(spark, out_dir):
@@ -26,7 +33,7 @@ def test_the_latest_row_of_a_key_wins_and_replays_are_ignored(spark, out_dir):
     table.upsert(spark.createDataFrame([("a", None)], SCHEMA), 1)
     table.upsert(spark.createDataFrame([("b", 9)], SCHEMA), 1)
     assert_same_rows(table.rows(), [("a", None), ("b", 2)])
-    assert_same_rows(table.rows(before=1), [("a", 1), ("b", 2)])
+    assert_same_rows(table.rows(as_of=0), [("a", 1), ("b", 2)])
 
 
 def test_compaction_keeps_sums_and_deletions_while_bounding_a_read(spark, out_dir):
@@ -36,5 +43,19 @@ def test_compaction_keeps_sums_and_deletions_while_bounding_a_read(spark, out_di
     for number, rows in enumerate(batches):
         table.upsert(spark.createDataFrame(rows, SCHEMA), number)
     assert_same_rows(table.rows(), [("a", 4), ("b", 5)])
-    assert_same_rows(table.rows(before=4), [("a", 3)])
+    assert_same_rows(table.rows(as_of=3), [("a", 3)])
     assert len({path.rsplit("/", 1)[0] for path in table.rows().inputFiles()}) == 2
+
+
+def test_superseded_folders_exclude_whatever_recent_versions_build_on(spark, out_dir):
+    store = PartStore(spark, f"{out_dir}/job/parts", SCHEMA, part=["key"])
+    for number, key in enumerate("abbbb"):
+        rows = spark.createDataFrame([(key, number)], SCHEMA)
+        store.replace(rows.select("key"), rows)
+        publish_table(rows, f"{out_dir}/whole")
+    with stopped_before("whole"):
+        publish_table(spark.range(1), f"{out_dir}/whole")
+
+    superseded = [Path(path) for path in superseded_under(spark, out_dir)]
+    found = sorted((path.parent.name, int(path.name[1:11])) for path in superseded)
+    assert found == [("parts", 1), ("parts", 2), ("whole", 0), ("whole", 1), ("whole", 2)]

@@ -26,7 +26,9 @@ def test_an_odd_record_spoils_only_itself(responses):
 
 
 def test_refused_responses_keep_their_status(responses):
-    assert_same_rows(refused_responses(responses).drop("body"), [(3, 401, "failed_request"), (4, 200, "malformed_body")])
+    assert_same_rows(
+        refused_responses(responses).drop("body"), [(3, 401, "failed_request"), (4, 200, "malformed_body")]
+    )
 
 
 def test_strict_reading_fails_on_an_unsuccessful_request(responses):

@@ -19,7 +19,9 @@ SMALL_AREA = {"type": "Feature", "properties": {"LSOA11CD": "E01"}, "geometry":
 
 # A made-up data folder.
 FILES = {
-    "downloads/Heart + Lung 100%.csv": "Name,ProjectName,Stage,Team\nAsh,Zed,5,Jade\nAsh,Flo,3,Jade\nAsh,Flo,3,Amber\nAsh,Zed,5,Jade\n",
+    "downloads/Heart + Lung 100%.csv": (
+        "Name,ProjectName,Stage,Team\nAsh,Zed,5,Jade\nAsh,Flo,3,Jade\nAsh,Flo,3,Amber\nAsh,Zed,5,Jade\n"
+    ),
     "downloads/Local": '﻿Interest,ProjectName,Name\r\nN/A,"Echo, ""new""",STP: BLMK\r\n',
     "organisations.csv": "Name,Latitude,Longitude\nAsh,52.5,0.5\nSTP: BLMK,52.1,0.1\n",
     "ics_locations.csv": "Name,Longitude,Latitude\nICS: BLMK,0.2,52.2\n",
@@ -32,7 +34,10 @@ FILES = {
     "lsoa.geojsonl": json.dumps(SMALL_AREA) + "\n\n",
     "la.geojson": collection(({"LAD21CD": "E07", "LAD21NM": "Alpha"}, SHAPE)),
     "ics.geojson": collection(({"STP21NM": "Bedfordshire, Luton and Milton Keynes"}, SHAPE)),
-    "atlas.toml": '[files]\nexports = "downloads"\nlsoa_boundaries = "lsoa.geojsonl"\n[dashboards]\nrunning_colour = "green"\n',
+    "atlas.toml": """
+        files = {exports = "downloads", lsoa_boundaries = "lsoa.geojsonl"}
+        dashboards = {running_colour = "green"}
+    """,
 }
 
 
@@ -50,11 +55,18 @@ def test_dashboards_are_generated_straight_from_downloaded_files(spark, raw, out
     heart = "Heart + Lung 100% - "
     assert_same_rows(
         read_published(spark, f"{out_dir}/organisation_summary"),
-        [("Ash", 52.5, 0.5, 3, f"{heart}Zed<br>{heart}Flo<br>{heart}Flo"), ("ICS: BLMK", 52.1, 0.1, 1, 'Local - Echo, "new"')],
+        [
+            ("Ash", 52.5, 0.5, 3, f"{heart}Zed<br>{heart}Flo<br>{heart}Flo"),
+            ("ICS: BLMK", 52.1, 0.1, 1, 'Local - Echo, "new"'),
+        ],
     )
     assert_same_rows(
         read_published(spark, f"{out_dir}/overall_view").select("area_name", "value"),
-        [*(("Alpha", value) for value in (2.0, 8.0, 21.5)), *(("Alpha 001A", value) for value in (3.0, 6.2, 12.5)), ("ICS: BLMK", 1.0)],
+        [
+            *(("Alpha", value) for value in (2.0, 8.0, 21.5)),
+            *(("Alpha 001A", value) for value in (3.0, 6.2, 12.5)),
+            ("ICS: BLMK", 1.0),
+        ],
     )
     assert_same_rows(read_published(spark, f"{out_dir}/organisation_view").select("colour").distinct(), [("green",)])
     assert read_published(spark, f"{out_dir}/boundary_store").select("feature_id").distinct().count() == 3
@@ -86,6 +98,14 @@ def test_a_missing_header_ends_with_one_clear_line(raw, out_dir, capsys):
     assert "la_ethnicity.csv lacks the required column(s) BAME %" in capsys.readouterr().err
 
 
+def test_a_job_takes_its_own_parameters(spark, awkward_dir, out_dir):
+    main(["run", "top_projects_per_portfolio", awkward_dir, out_dir, "top=1"])
+    result = read_published(spark, f"{out_dir}/results/top_projects_per_portfolio")
+    assert_same_rows(result.select("position").distinct(), [(1,)])
+    with pytest.raises(SystemExit):
+        main(["run", "top_projects_per_portfolio", awkward_dir, out_dir, "bottom=1"])
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     assert "source_freshness               Decide from file times" in capsys.readouterr().out

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import tomllib
 from collections.abc import Sequence
+from numbers import Number
 from pathlib import Path
 
 from uptake_atlas.plans.dashboards.generate import publish_dashboards
@@ -13,6 +14,7 @@ from uptake_atlas.plans.dashboards.settings import Settings
 from uptake_atlas.registry import all_jobs
 from uptake_atlas.session import build_session
 from uptake_atlas.sinks.datasets import current_version, publish_table
+from uptake_atlas.sinks.versions import superseded_under
 from uptake_atlas.sources.raw_folder import Layout, RawFolder
 from uptake_atlas.sources.tables import MissingColumnsError, TableFolder
 
@@ -23,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (MissingColumnsError, FileNotFoundError) as problem:
+    except (argparse.ArgumentError, MissingColumnsError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
@@ -48,8 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="folder of input tables")
     run.add_argument("out_dir", help="folder for the job's stores, and for its result under results/")
+    run.add_argument("parameters", nargs="*", metavar="name=value", help="the job's own text or number parameters")
     run.set_defaults(command=_run)
 
+    superseded = commands.add_parser("superseded", help="list the old version folders that are safe to remove")
+    superseded.add_argument("out_dir", help="folder that jobs have published in")
+    superseded.set_defaults(command=_list_superseded)
+
     commands.add_parser("jobs", help="list the jobs and what they do").set_defaults(command=_list_jobs)
     return parser
 
@@ -70,13 +77,23 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     job = all_jobs()[options.job]
     settings, _ = _configuration(options.config)
-    offered = {"out_dir": options.out_dir, "settings": settings}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    parameters = inspect.signature(job).parameters
+    common = {"out_dir": options.out_dir, "settings": settings}
+    arguments = {name: value for name, value in common.items() if name in parameters}
+    for name, _, text in (assignment.partition("=") for assignment in options.parameters):
+        if name not in parameters or not isinstance(parameters[name].default, str | Number):
+            raise argparse.ArgumentError(None, f"{options.job} has no text or number parameter {name}")
+        arguments[name] = type(parameters[name].default)(text)
     path = f"{options.out_dir}/results/{options.job}"
-    publish_table(job(spark, options.data_dir, **accepted), path)
+    publish_table(job(spark, options.data_dir, **arguments), path)
     print(current_version(spark, path).path)
 
 
+def _list_superseded(options: argparse.Namespace) -> None:
+    for path in superseded_under(build_session(), options.out_dir):
+        print(path)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")

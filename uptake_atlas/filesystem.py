@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,17 +13,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is absent."""
-    system, location = _locate(spark, path)
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside a folder; none if it is absent."""
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    return [status.getPath().getName() for status in system.listStatus(location) if status.isDirectory()]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or ``None`` if it is absent."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -34,7 +35,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or none of it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, False)
     try:
@@ -45,6 +46,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -25,10 +25,14 @@ def shared_edge_counts(shapes: DataFrame) -> DataFrame:
     ``shapes`` have ``layer``, ``area_code`` and ``polygons``. Areas meet on equal edges, so no two
     shapes are ever compared.
     """
-    directed = explode_edges(explode_rings(shapes.select("layer", "area_code", "polygons"))).where("x0 != x1 OR y0 != y1")
+    directed = explode_edges(explode_rings(shapes.select("layer", "area_code", "polygons"))).where(
+        "x0 != x1 OR y0 != y1"
+    )
     undirected = F.expr("if(x0 < x1 OR x0 = x1 AND y0 < y1, array(x0, y0, x1, y1), array(x1, y1, x0, y0))")
     ends = (F.col("edge")[place] for place in range(4))
-    edges = directed.withColumn("edge", undirected).select("layer", *ends, "area_code").toDF(*_EDGE, "code_a").distinct()
+    edges = (
+        directed.withColumn("edge", undirected).select("layer", *ends, "area_code").toDF(*_EDGE, "code_a").distinct()
+    )
     pairs = edges.join(edges.toDF(*_EDGE, "code_b").hint("merge"), _EDGE).where("code_a < code_b")
     return pairs.groupBy("layer", "code_a", "code_b").agg(F.count("*").alias("shared_edges"))
 
@@ -80,7 +84,9 @@ def _cut_into_arcs(rings: DataFrame) -> DataFrame:
     ring, size, cuts = F.col("ring"), F.size("ring"), F.col("cuts")
     # A ring without junctions is cut at its lowest point, which an island and the hole around it agree on.
     lowest = F.array((F.array_position(ring, F.array_min(ring)) - 1).cast("int"))
-    cut = with_costly_column(rings.join(_junction_positions(rings), _RING, "left"), "cuts", F.coalesce("junctions", lowest))
+    cut = with_costly_column(
+        rings.join(_junction_positions(rings), _RING, "left"), "cuts", F.coalesce("junctions", lowest)
+    )
 
     def arc(start: Column, number: Column) -> Column:
         around_the_end = F.concat(F.slice(ring, start + 1, size), F.slice(ring, 1, cuts[0] + 1))
@@ -102,7 +108,9 @@ def _cut_into_arcs(rings: DataFrame) -> DataFrame:
 
 def _ranked_arcs(uses: DataFrame) -> DataFrame:
     """One row per distinct arc, with its ``removable`` points as structs of ``index`` and rising ``rank``."""
-    arcs = uses.groupBy("arc_id", "layer", "points").agg(F.count("*").alias("uses"), F.min("ring_arcs").alias("ring_arcs"))
+    arcs = uses.groupBy("arc_id", "layer", "points").agg(
+        F.count("*").alias("uses"), F.min("ring_arcs").alias("ring_arcs")
+    )
     # A ring needs three corners, and two arcs between the same junctions must not fall on one line.
     has_twin = F.count("*").over(Window.partitionBy("layer", F.col("points")[0], F.element_at("points", -1))) > 1
     must_keep = F.greatest(3 - F.col("ring_arcs"), has_twin.cast("int"))
@@ -122,7 +130,9 @@ def _with_removed_points(arcs: DataFrame, shapes: DataFrame) -> DataFrame:
     open_target = F.sum(point_count("polygons") * F.col("share") - F.size(F.flatten("polygons")))
     targets = shapes.groupBy("layer").agg(open_target.alias("target"))
     present = arcs.groupBy("layer").agg(F.sum(F.col("uses") * (F.size("points") - 1)).alias("present"))
-    by_rank = arcs.select("layer", "uses", F.inline("removable")).groupBy("layer", "rank").agg(F.sum("uses").alias("points"))
+    by_rank = (
+        arcs.select("layer", "uses", F.inline("removable")).groupBy("layer", "rank").agg(F.sum("uses").alias("points"))
+    )
     halfway = F.sum("points").over(Window.partitionBy("layer").orderBy("rank")) - F.col("points") / 2
     limits = (
         by_rank.withColumn("gone", halfway)
@@ -138,7 +148,9 @@ def _with_removed_points(arcs: DataFrame, shapes: DataFrame) -> DataFrame:
 def _points_to_restore(arcs: DataFrame) -> DataFrame:
     """``(arc_id, restored)``: the indexes under short cuts that would pass another point of their layer."""
     points, start, end = F.col("points"), F.col("start"), F.col("end")
-    short_cuts = arcs.select("*", F.inline(successive_pairs(kept_indexes(points, F.col("removed"))))).where(end - start > 1)
+    short_cuts = arcs.select(
+        "*", F.inline(successive_pairs(kept_indexes(points, F.col("removed"))))
+    ).where(end - start > 1)
     outline = F.array_append(F.slice(points, start + 1, end - start + 1), points[start])
     swept = short_cuts.select("arc_id", "start", "end", "layer", F.array(F.array(outline)).alias("polygons"))
     corners = arcs.select("layer", F.explode(points).alias("point")).selectExpr(
@@ -146,7 +158,9 @@ def _points_to_restore(arcs: DataFrame) -> DataFrame:
     )
     hits = containing_shapes(corners.distinct(), swept).where("layer = point_layer")
     is_own_point = F.array_contains(F.col("polygons")[0][0], F.array("longitude", "latitude"))
-    blocked = hits.join(swept, ["arc_id", "start", "end", "layer"]).where(~is_own_point).select("arc_id", "start", "end")
+    blocked = (
+        hits.join(swept, ["arc_id", "start", "end", "layer"]).where(~is_own_point).select("arc_id", "start", "end")
+    )
     return blocked.distinct().groupBy("arc_id").agg(F.flatten(F.collect_list(F.sequence(start, end))).alias("restored"))
 
 

@@ -22,7 +22,9 @@ def join_with_suffixes(
     return left.join(right, key, how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """An inner many-to-many join in which a crowded key is shared among tasks.
 
     Adaptive execution splits partitions that are large going in, but not those that are large coming

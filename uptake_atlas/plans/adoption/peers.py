@@ -19,7 +19,7 @@ MIN_PEER_JACCARD = Fraction(7, 10)
 
 @job
 def project_cooccurrence(spark: SparkSession, data_dir: str, min_shared: int = MIN_SHARED_ORGANISATIONS) -> DataFrame:
-    """The pairs of projects that the same organisations take up, with their Jaccard index and their lift over chance."""
+    """The pairs of projects that the same organisations take up, with their Jaccard index and lift."""
     memberships = materialise(read_memberships(spark, data_dir).toDF("owner", "item"))
     organisations = memberships.agg(F.count_distinct("owner")).scalar()
     shared, in_a, in_b = (F.col(name).cast("double") for name in ("shared", "owners_a", "owners_b"))

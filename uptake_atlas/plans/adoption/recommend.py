@@ -54,7 +54,9 @@ def suggest_projects(known: DataFrame, suggestions: int = SUGGESTIONS) -> DataFr
     candidates = places.join(rankings, ["cohort", "position"]).join(known, ["name", "project_name"], "left_anti")
     scored = candidates.groupBy("name", "project_name").agg(score.alias("score"))
     position = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("score"), "project_name"))
-    return scored.select("name", position.alias("position"), "project_name", "score").where(F.col("position") <= suggestions)
+    return scored.select("name", position.alias("position"), "project_name", "score").where(
+        F.col("position") <= suggestions
+    )
 
 
 @job
@@ -68,7 +70,9 @@ def recommend_projects(spark: SparkSession, data_dir: str, suggestions: int = SU
     checksum = F.crc32(F.concat_ws("|", "name", "project_name").cast("binary"))
     hidden = materialise(
         memberships.groupBy("name")
-        .agg(F.count("*").alias("projects"), F.min(F.struct(checksum, "project_name")).project_name.alias("project_name"))
+        .agg(
+            F.count("*").alias("projects"), F.min(F.struct(checksum, "project_name")).project_name.alias("project_name")
+        )
         .where(F.col("projects") >= MIN_PROJECTS_TO_HIDE_ONE)
         .select("name", "project_name", F.lit(True).alias("is_hidden"))
     )
@@ -79,13 +83,21 @@ def recommend_projects(spark: SparkSession, data_dir: str, suggestions: int = SU
 def _seed_cohorts(known: DataFrame, projects: DataFrame, max_take_up: float) -> DataFrame:
     """Start each organisation in the cohort of its most widespread project that is still distinctive."""
     seed = F.max(F.struct("take_up", F.xxhash64("project_name").alias("cohort"))).cohort
-    return known.join(projects.where(F.col("take_up") <= max_take_up), "project_name").groupBy("name").agg(seed.alias("cohort"))
+    return (
+        known.join(projects.where(F.col("take_up") <= max_take_up), "project_name")
+        .groupBy("name")
+        .agg(seed.alias("cohort"))
+    )
 
 
 def _refined_cohorts(known: DataFrame, projects: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Let each project vote for the cohort where it most exceeds chance, and each organisation follow its projects."""
     excess = F.expr("members_with / take_up - members").alias("vote")
-    homes = _cohort_projects(known, projects, cohorts).groupBy("project_name").agg(F.max(F.struct(excess, "cohort")).alias("home"))
+    homes = (
+        _cohort_projects(known, projects, cohorts)
+        .groupBy("project_name")
+        .agg(F.max(F.struct(excess, "cohort")).alias("home"))
+    )
     votes = known.join(homes, "project_name").groupBy("name", "home.cohort").agg(F.sum("home.vote").alias("votes"))
     return votes.groupBy("name").agg(F.max(F.struct("votes", "cohort")).cohort.alias("cohort"))
 

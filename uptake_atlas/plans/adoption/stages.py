@@ -37,7 +37,9 @@ def portfolio_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact numbers of engagements, organisations and projects by portfolio and stage, with subtotals and a total."""
     # One row per organisation or project in each cell, so that the cube expands far fewer rows.
     members = read_engagements(spark, data_dir).selectExpr(
-        "portfolio", "stage_number", "stack(2, false, name, '', true, project_name, portfolio) AS (is_project, member, owner)"
+        "portfolio",
+        "stage_number",
+        "stack(2, false, name, '', true, project_name, portfolio) AS (is_project, member, owner)",
     )
     cells = members.groupBy(*members.columns).agg(F.count("*").alias("engagements"))
     member = ["is_project", "member", "owner"]
@@ -64,7 +66,9 @@ def organisation_stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("total"),
         F.count_distinct("portfolio").alias("portfolios"),
     )
-    listed = read_table(spark, data_dir, "organisations").select(current_spelling("name").alias("name")).dropna().distinct()
+    listed = (
+        read_table(spark, data_dir, "organisations").select(current_spelling("name").alias("name")).dropna().distinct()
+    )
     return counts.join(listed, "name", "full").fillna(0)
 
 
@@ -88,7 +92,9 @@ def top_projects_per_portfolio(spark: SparkSession, data_dir: str, top: int = TO
     """Each portfolio's most adopted projects; ties go to more engagements, then to the lower name."""
     counts = read_engagements(spark, data_dir).groupBy(*PROJECT).agg(*engagement_counts())
     ranking = Window.partitionBy("portfolio").orderBy(F.desc("adopted"), F.desc("engagements"), "project_name")
-    ranked = counts.select("portfolio", F.row_number().over(ranking).alias("position"), "project_name", "adopted", "engagements")
+    ranked = counts.select(
+        "portfolio", F.row_number().over(ranking).alias("position"), "project_name", "adopted", "engagements"
+    )
     return ranked.where(F.col("position") <= top)
 
 

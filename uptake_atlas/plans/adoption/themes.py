@@ -7,6 +7,8 @@ little. Each note is then given the theme nearest to its own words.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
@@ -25,6 +27,8 @@ THEMES = 12
 VOCABULARY_SIZE = 4096
 NO_THEME = -1
 
+# K-means can split one theme and fuse two others. Fitting spare clusters and then merging avoids both.
+_CLUSTERS_PER_THEME = 3
 _TERMS_PER_LABEL = 6
 _WORD = r"\p{L}{3,}"
 
@@ -72,16 +76,37 @@ def _word_weights(notes: DataFrame, vocabulary_size: int) -> dict[str, float]:
 def _assign_themes(notes: DataFrame, weights: dict[str, float], themes: int, seed: int) -> tuple[DataFrame, list[str]]:
     """The notes with a ``theme`` each, and a label for every theme."""
     counter = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="weighted")
+    scaling = Vectors.dense(list(weights.values()))
+    weigher = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weighted")
     normaliser = Normalizer(inputCol="weighted", outputCol="features")
 
     has_words = F.arrays_overlap("words", F.lit(list(weights)))
     vectors = weigher.transform(counter.transform(notes))
     pooled = vectors.where(has_words).groupBy("project").agg(Summarizer.sum(F.col("weighted")).alias("weighted"))
-    model = KMeans(k=themes, seed=seed, solver="row", tol=0.01).fit(materialise(normaliser.transform(pooled).select("features")))
-    themed = model.transform(normaliser.transform(vectors))
-    labels = _labels(np.array(model.clusterCenters()), list(weights))
-    return themed.withColumn("theme", F.when(has_words, F.col("prediction")).otherwise(NO_THEME)), labels
+    projects = materialise(normaliser.transform(pooled).select("features"))
+    model = KMeans(k=themes * _CLUSTERS_PER_THEME, seed=seed, solver="row", tol=0.01, maxIter=10).fit(projects)
+    centres, theme_of_cluster = _merge_clusters(np.array(model.clusterCenters()), model.summary.clusterSizes, themes)
+
+    theme = F.when(has_words, F.lit(theme_of_cluster)[F.col("prediction")]).otherwise(NO_THEME)
+    return model.transform(normaliser.transform(vectors)).withColumn("theme", theme), _labels(centres, list(weights))
+
+
+def _merge_clusters(centres: np.ndarray, sizes: list[int], wanted: int) -> tuple[np.ndarray, list[int]]:
+    """Merge clusters by Ward's rule until ``wanted`` are left; return their centres and where each cluster went."""
+    weights = np.maximum(sizes, 1)
+    destinations = np.arange(len(centres))
+
+    def added_spread(pair: tuple[int, int]) -> float:
+        a, b = pair
+        return ((centres[a] - centres[b]) ** 2).sum() / (1 / weights[a] + 1 / weights[b])
+
+    for _ in range(len(centres) - wanted):
+        kept, absorbed = min(itertools.combinations(np.unique(destinations), 2), key=added_spread)
+        centres[kept] = np.average(centres[[kept, absorbed]], axis=0, weights=weights[[kept, absorbed]])
+        weights[kept] += weights[absorbed]
+        destinations[destinations == absorbed] = kept
+    left, numbers = np.unique(destinations, return_inverse=True)
+    return centres[left], numbers.tolist()
 
 
 def _labels(centres: np.ndarray, vocabulary: list[str]) -> list[str]:

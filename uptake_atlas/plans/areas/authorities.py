@@ -21,7 +21,9 @@ def areas_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crop the small areas to the authorities on the map: one row per small area and authority holding its centre."""
     boundaries = read_table(spark, data_dir, "boundary_features")
     small_areas, authorities = (
-        usable_shapes(boundaries, layer).selectExpr(f"feature_id {layer}_feature_id", f"area_code {layer}_code", "polygons")
+        usable_shapes(boundaries, layer).selectExpr(
+            f"feature_id {layer}_feature_id", f"area_code {layer}_code", "polygons"
+        )
         for layer in ("lsoa", "la")
     )
     within = containing_shapes(centroids(small_areas), authorities)
@@ -68,7 +70,11 @@ def fill_authority_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("new_code").alias("la_code"), "metric")
         .agg(F.expr("sum(given * lsoa_count) / sum(lsoa_count)").alias("inherited"))
     )
-    origin = F.when(F.col("given").isNotNull(), "given").when(F.col("inherited").isNotNull(), "predecessors").otherwise("missing")
+    origin = (
+        F.when(F.col("given").isNotNull(), "given")
+        .when(F.col("inherited").isNotNull(), "predecessors")
+        .otherwise("missing")
+    )
     return (
         layer_codes(read_table(spark, data_dir, "boundary_features"), "la")
         .withColumn("metric", F.explode(F.lit(list(own_measures))))

@@ -30,17 +30,25 @@ def read_shapes(spark: SparkSession, data_dir: str, *layers: str) -> DataFrame:
 def area_centres(shapes: DataFrame) -> DataFrame:
     """``(lsoa_code, longitude, latitude)`` from small-area shapes, by the first of each code that has a centre."""
     centres = centroids(shapes.selectExpr("feature_id", "area_code AS lsoa_code", "polygons"))
-    return centres.groupBy("lsoa_code").agg(*(F.min_by(axis, "feature_id").alias(axis) for axis in ("longitude", "latitude")))
+    return centres.groupBy("lsoa_code").agg(
+        *(F.min_by(axis, "feature_id").alias(axis) for axis in ("longitude", "latitude"))
+    )
 
 
 def read_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(lsoa_code, imd_decile)``, taking the most deprived where a code has several."""
-    return read_table(spark, data_dir, "lsoa_deprivation").groupBy("lsoa_code").agg(F.min("imd_decile").alias("imd_decile"))
+    return (
+        read_table(spark, data_dir, "lsoa_deprivation")
+        .groupBy("lsoa_code")
+        .agg(F.min("imd_decile").alias("imd_decile"))
+    )
 
 
 def read_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(lsoa_code, population)``, taking the largest complete count where a code has several."""
-    return read_table(spark, data_dir, "lsoa_age").groupBy("lsoa_code").agg(F.max(total_population()).alias("population"))
+    return (
+        read_table(spark, data_dir, "lsoa_age").groupBy("lsoa_code").agg(F.max(total_population()).alias("population"))
+    )
 
 
 @job

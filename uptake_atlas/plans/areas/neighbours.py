@@ -31,14 +31,22 @@ def area_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def deprived_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group adjoining small areas in deciles 1 to 3 into districts, each named after its lowest code."""
-    deprived = read_deciles(spark, data_dir).where(is_deprived(F.col("imd_decile"))).select(F.col("lsoa_code").alias("area_code"))
+    deprived = (
+        read_deciles(spark, data_dir)
+        .where(is_deprived(F.col("imd_decile")))
+        .select(F.col("lsoa_code").alias("area_code"))
+    )
     features = read_table(spark, data_dir, "boundary_features").join(deprived, "area_code", "left_semi")
     shapes = materialise(coded_shapes(features, "lsoa"))
-    members = materialise(area_centres(shapes).select("lsoa_code").join(read_populations(spark, data_dir), "lsoa_code", "left"))
+    members = materialise(
+        area_centres(shapes).select("lsoa_code").join(read_populations(spark, data_dir), "lsoa_code", "left")
+    )
 
     links = border_links(shapes.join(members, shapes.area_code == members.lsoa_code, "left_semi"))
     grouped = members.join(connected_components(links).toDF("lsoa_code", "component"), "lsoa_code", "left").select(
-        "lsoa_code", F.coalesce("population", F.lit(0)).alias("population"), F.coalesce("component", "lsoa_code").alias("component")
+        "lsoa_code",
+        F.coalesce("population", F.lit(0)).alias("population"),
+        F.coalesce("component", "lsoa_code").alias("component"),
     )
     clusters = grouped.groupBy("component").agg(
         F.min("lsoa_code").alias("cluster_code"),

@@ -27,7 +27,11 @@ SMALL_AREA_TABLES = {"ethnicity": "lsoa_ethnicity", "age": "lsoa_age", "deprivat
 
 def layer_areas(boundaries: DataFrame, layer: str) -> DataFrame:
     """``(<layer>_code, <layer>_name)`` of each feature of a layer, whatever its geometry."""
-    return boundaries.where(F.col("layer") == layer).select("area_code", "area_name").toDF(f"{layer}_code", f"{layer}_name")
+    return (
+        boundaries.where(F.col("layer") == layer)
+        .select("area_code", "area_name")
+        .toDF(f"{layer}_code", f"{layer}_name")
+    )
 
 
 def layer_codes(boundaries: DataFrame, layer: str) -> DataFrame:
@@ -37,7 +41,9 @@ def layer_codes(boundaries: DataFrame, layer: str) -> DataFrame:
 
 def with_age_measures(age: DataFrame) -> DataFrame:
     """Add ``population`` and ``over_65_pct`` to rows that have the four age bands."""
-    return age.withColumn("population", total_population()).withColumn("over_65_pct", percent_share("age_65_plus", "population"))
+    return age.withColumn("population", total_population()).withColumn(
+        "over_65_pct", percent_share("age_65_plus", "population")
+    )
 
 
 def join_small_area_statistics(boundaries: DataFrame, *statistics: DataFrame) -> DataFrame:
@@ -48,7 +54,9 @@ def join_small_area_statistics(boundaries: DataFrame, *statistics: DataFrame) ->
     return areas
 
 
-def profile_small_areas(boundaries: DataFrame, ethnicity: DataFrame, age: DataFrame, deprivation: DataFrame) -> DataFrame:
+def profile_small_areas(
+    boundaries: DataFrame, ethnicity: DataFrame, age: DataFrame, deprivation: DataFrame
+) -> DataFrame:
     """The measures that the map shows for each small area."""
     joined = join_small_area_statistics(boundaries, ethnicity, with_age_measures(age), deprivation)
     return joined.select("lsoa_code", "lsoa_name", "bame_pct", "population", "over_65_pct", "imd_decile")
@@ -73,7 +81,9 @@ def without_names(authorities: DataFrame, names: Sequence[str] = EXCLUDED_AUTHOR
 def with_authority_statistics(authorities: DataFrame, statistics: DataFrame) -> DataFrame:
     """Add the measure of each of the three stacked datasets."""
     for dataset, measure in AUTHORITY_MEASURES.items():
-        authorities = authorities.join(statistics.where(F.col("dataset") == dataset).select("la_code", measure), "la_code")
+        authorities = authorities.join(
+            statistics.where(F.col("dataset") == dataset).select("la_code", measure), "la_code"
+        )
     return authorities
 
 
@@ -81,7 +91,9 @@ def profile_authorities(
     boundaries: DataFrame, statistics: DataFrame, excluded_code_prefixes: Sequence[str], excluded_names: Sequence[str]
 ) -> DataFrame:
     """The measures that the map shows for each authority in scope."""
-    in_scope = without_names(without_code_prefixes(layer_areas(boundaries, "la"), excluded_code_prefixes), excluded_names)
+    in_scope = without_names(
+        without_code_prefixes(layer_areas(boundaries, "la"), excluded_code_prefixes), excluded_names
+    )
     return with_authority_statistics(in_scope, statistics)
 
 
@@ -108,7 +120,9 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that the profile joins would lose, per dataset, and whether statistics or boundaries lack them."""
     layer = F.col("layer")
     paired_with = F.when(layer == "la", F.lit([*AUTHORITY_MEASURES])).when(layer == "lsoa", F.lit([*SMALL_AREA_TABLES]))
-    drawn = read_table(spark, data_dir, "boundary_features").select("layer", F.explode(paired_with), "area_code", F.lit(True))
+    drawn = read_table(spark, data_dir, "boundary_features").select(
+        "layer", F.explode(paired_with), "area_code", F.lit(True)
+    )
     counted = [read_table(spark, data_dir, "la_statistics").select(F.lit("la"), "dataset", "la_code", F.lit(False))] + [
         read_table(spark, data_dir, table).select(F.lit("lsoa"), F.lit(dataset), "lsoa_code", F.lit(False))
         for dataset, table in SMALL_AREA_TABLES.items()

@@ -23,7 +23,9 @@ LAYER_SHARES = {"lsoa": Decimal("0.5"), **OUTLINE_SHARES}
 
 
 @job
-def simplify_boundaries(spark: SparkSession, data_dir: str, shares: Mapping[str, Decimal] = OUTLINE_SHARES) -> DataFrame:
+def simplify_boundaries(
+    spark: SparkSession, data_dir: str, shares: Mapping[str, Decimal] = OUTLINE_SHARES
+) -> DataFrame:
     """Thin each ring of the authorities and regions on its own, by Visvalingam's method, without losing any ring."""
     shapes = _shapes_with_share(spark, data_dir, shares).withColumn("thinned", thin_rings("polygons", "share"))
     return shapes.select(
@@ -36,7 +38,9 @@ def simplify_boundaries(spark: SparkSession, data_dir: str, shares: Mapping[str,
 
 
 @job
-def simplify_shared_borders(spark: SparkSession, data_dir: str, shares: Mapping[str, Decimal] = LAYER_SHARES) -> DataFrame:
+def simplify_shared_borders(
+    spark: SparkSession, data_dir: str, shares: Mapping[str, Decimal] = LAYER_SHARES
+) -> DataFrame:
     """Thin whole layers to a share of their points so that neighbours still meet without gaps or overlaps.
 
     Returns each usable feature with its thinned GeoJSON ``geometry``. Points where borders meet always

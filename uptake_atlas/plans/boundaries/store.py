@@ -30,8 +30,12 @@ def store_boundaries(boundaries: DataFrame, out_dir: str, built_from: str | None
     The store holds each shape twice: as ``wkb`` for map tools and as ``polygons`` for this library's operators.
     """
     shapes = usable_shapes(boundaries).withColumn("wkb", to_wkb("geometry_type", "polygons"))
-    unusable = with_shapes(spread(boundaries, "feature_id").withColumn("text", F.col("geometry"))).where("status != 'ok'")
-    publish_table(unusable.select(*_PROPERTIES, "status", F.col("text").alias("geometry")), f"{out_dir}/unusable_boundaries")
+    unusable = with_shapes(
+        spread(boundaries, "feature_id").withColumn("text", F.col("geometry"))
+    ).where("status != 'ok'")
+    publish_table(
+        unusable.select(*_PROPERTIES, "status", F.col("text").alias("geometry")), f"{out_dir}/unusable_boundaries"
+    )
     return publish_table(shapes, f"{out_dir}/boundary_store", built_from=built_from)
 
 

@@ -35,14 +35,14 @@ WELL_SERVED_PROJECTS = 3
 
 @job
 def nearest_adopting_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every small area, the nearest organisation that has adopted a project, however far; ties to the lowest name."""
+    """Each small area's nearest organisation that has adopted a project, however far; ties to the lowest name."""
     centres, places = run_together(
         spark,
         lambda: materialise(area_centres(read_shapes(spark, data_dir, "lsoa"))),
         lambda: materialise(read_adopting_sites(spark, data_dir).groupBy(*PLACE).agg(F.min("name").alias("name"))),
     )
-    found = nearest(centres, places).select("lsoa_code", "name", "distance_km")
-    return centres.select("lsoa_code").join(found, "lsoa_code", "left")
+    found = nearest(centres.select(*PLACE).distinct(), places)
+    return centres.join(found, PLACE, "left").select("lsoa_code", "name", "distance_km")
 
 
 @job
@@ -57,8 +57,14 @@ def underserved_areas(
         sites.join(read_adoptions(spark, data_dir), "name").drop("name").distinct(), allowMissingColumns=True
     )
     nearby = pairs_within(areas.select("lsoa_code", *PLACE), offers, radius_km)
-    counts = nearby.groupBy("lsoa_code").agg(F.sum("sites").alias("sites"), F.count_distinct("project_name").alias("projects"))
-    served = areas.select("lsoa_code", "imd_decile", "population").join(counts, "lsoa_code", "left").fillna(0, ["sites", "projects"])
+    counts = nearby.groupBy("lsoa_code").agg(
+        F.sum("sites").alias("sites"), F.count_distinct("project_name").alias("projects")
+    )
+    served = (
+        areas.select("lsoa_code", "imd_decile", "population")
+        .join(counts, "lsoa_code", "left")
+        .fillna(0, ["sites", "projects"])
+    )
     return served.withColumn("underserved", F.col("projects") < min_projects)
 
 
@@ -78,7 +84,7 @@ def site_catchment_profile(spark: SparkSession, data_dir: str, radius_km: float
 
 @job
 def project_population_reach(spark: SparkSession, data_dir: str, radius_km: float = CATCHMENT_KM) -> DataFrame:
-    """The residents who live near a site that has adopted each project, each counted once however many sites are near."""
+    """The residents near a site that has adopted each project, each counted once however many sites are near."""
     adopting = read_sites(spark, data_dir).join(read_adoptions(spark, data_dir), "name")
     places = materialise(adopting.groupBy("project_name", *PLACE).agg(F.count("*").alias("sites")))
     reach = (
@@ -88,7 +94,9 @@ def project_population_reach(spark: SparkSession, data_dir: str, radius_km: floa
         .groupBy("project_name")
         .agg(*_residents(), _deprived_population().alias("deprived_population"))
     )
-    return places.groupBy("project_name").agg(F.sum("sites").alias("sites")).join(reach, "project_name", "left").fillna(0)
+    return (
+        places.groupBy("project_name").agg(F.sum("sites").alias("sites")).join(reach, "project_name", "left").fillna(0)
+    )
 
 
 @job
@@ -98,7 +106,9 @@ def hops_to_adopting_area(spark: SparkSession, data_dir: str) -> DataFrame:
     links, starts = run_together(
         spark,
         lambda: materialise(border_links(shapes)),
-        lambda: materialise(place_in_areas(read_adopting_sites(spark, data_dir).drop("name").distinct(), shapes).select("area_code")),
+        lambda: materialise(
+            place_in_areas(read_adopting_sites(spark, data_dir).drop("name").distinct(), shapes).select("area_code")
+        ),
     )
     routes = nearest_sources(links, starts).toDF("lsoa_code", "hops", "nearest_code")
     return layer_codes(read_table(spark, data_dir, "boundary_features"), "lsoa").join(routes, "lsoa_code", "left")

@@ -27,14 +27,20 @@ def area_project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # Sites and centres are placed together, so the outlines are indexed once.
     sites = read_sites(spark, data_dir).selectExpr("true AS is_site", "name AS member", "latitude", "longitude")
-    centres = area_centres(read_shapes(spark, data_dir, "lsoa")).selectExpr("false AS is_site", "lsoa_code AS member", "latitude", "longitude")
+    centres = area_centres(read_shapes(spark, data_dir, "lsoa")).selectExpr(
+        "false AS is_site", "lsoa_code AS member", "latitude", "longitude"
+    )
     placed = place_in_areas(sites.unionByName(centres), read_shapes(spark, data_dir, *ROLLUP_LEVELS))
     members = placed.select("is_site", "member", *_AREA).distinct()
 
     activity = read_engagements(spark, data_dir).groupBy(F.col("name").alias("member")).agg(*engagement_counts())
     residents = read_populations(spark, data_dir).withColumnRenamed("lsoa_code", "member")
-    amounts = union_by_name([activity.withColumn("is_site", F.lit(True)), residents.withColumn("is_site", F.lit(False))])
-    counted = members.join(amounts, ["is_site", "member"], "left").withColumn("organisations", F.col("is_site").cast("int"))
+    amounts = union_by_name(
+        [activity.withColumn("is_site", F.lit(True)), residents.withColumn("is_site", F.lit(False))]
+    )
+    counted = members.join(amounts, ["is_site", "member"], "left").withColumn(
+        "organisations", F.col("is_site").cast("int")
+    )
 
     boundaries = read_table(spark, data_dir, "boundary_features")
     every_area = boundaries.where(F.col("layer").isin(*ROLLUP_LEVELS)).select(*_AREA).dropna()
@@ -63,6 +69,10 @@ def adoption_by_deprivation(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(deciles, "name", "left")
         .fillna(0, ["imd_decile"])
         .groupBy("portfolio", "imd_decile")
-        .agg(F.count("*").alias("organisations"), F.sum("engagements").alias("engagements"), F.sum("adopted").alias("adopted"))
+        .agg(
+            F.count("*").alias("organisations"),
+            F.sum("engagements").alias("engagements"),
+            F.sum("adopted").alias("adopted"),
+        )
         .withColumn("adoption_rate", F.col("adopted") / F.col("engagements"))
     )

@@ -34,7 +34,9 @@ def read_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_adopting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose organisation has adopted any project."""
-    return read_sites(spark, data_dir).join(read_adoptions(spark, data_dir).select("name").distinct(), "name", "left_semi")
+    return read_sites(spark, data_dir).join(
+        read_adoptions(spark, data_dir).select("name").distinct(), "name", "left_semi"
+    )
 
 
 def place_in_areas(points: DataFrame, shapes: DataFrame) -> DataFrame:

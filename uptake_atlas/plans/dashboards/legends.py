@@ -29,7 +29,9 @@ def legend_domains(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     Organisations get every integer in their range; regions get 0 up to their largest count, capped at 8.
     """
-    boundaries, locations, organisations = read_tables(spark, data_dir, "boundary_features", "ics_locations", "organisations")
+    boundaries, locations, organisations = read_tables(
+        spark, data_dir, "boundary_features", "ics_locations", "organisations"
+    )
     counts = locate_counts(read_report(spark, data_dir), organisations, settings)
     region_copies = regions_in_scope(boundaries, locations, settings).groupBy("name").agg(F.count("*").alias("copies"))
     marks = counts.join(region_copies, "name", "left").selectExpr(
@@ -57,18 +59,28 @@ def deprivation_legend(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         scale = spark.range(1, bands + 1, numPartitions=1).select(F.col("id").cast("int").alias("band"))
         label = ordinal_label("band", deprivation_labels(bands)).alias("label")
-        return scale.join(counts, "band", "left").fillna(0).select(F.lit(level).alias("level"), "band", label, "row_count", "areas")
+        return (
+            scale.join(counts, "band", "left")
+            .fillna(0)
+            .select(F.lit(level).alias("level"), "band", label, "row_count", "areas")
+        )
 
     deciles = legend(lsoa_profile(spark, data_dir), "lsoa", "imd_decile", DECILES)
     return deciles.unionByName(legend(authority_profile(spark, data_dir), "la", "income_quintile", QUINTILES))
 
 
 @job
-def approx_layer_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = BREAK_PERCENTILES) -> DataFrame:
+def approx_layer_quantiles(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = BREAK_PERCENTILES
+) -> DataFrame:
     """Class breaks for each percentage layer, from a mergeable sketch whose rank error is at most 0.01%."""
     profiles = {"lsoa": lsoa_profile(spark, data_dir), "la": authority_profile(spark, data_dir)}
-    areas = union_by_name(profile.select(F.lit(level).alias("level"), *PERCENTAGES) for level, profile in profiles.items())
+    areas = union_by_name(
+        profile.select(F.lit(level).alias("level"), *PERCENTAGES) for level, profile in profiles.items()
+    )
     values = areas.unpivot("level", PERCENTAGES, "metric", "value").where("value IS NOT NULL")
     breaks = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], 10_000)
     layers = values.groupBy(*LAYER).agg(breaks.alias("value"), F.count("*").alias("value_count"))
-    return layers.select(*LAYER, F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "value")), "value_count")
+    return layers.select(
+        *LAYER, F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "value")), "value_count"
+    )

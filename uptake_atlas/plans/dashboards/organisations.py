@@ -10,7 +10,7 @@ from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.functions.stages import STAGE_LABELS, project_ended, status_colour
 from uptake_atlas.functions.text import LINE_BREAK, TOOLTIP_WIDTH, line_pieces, newlines_to_breaks, wrap_text
 from uptake_atlas.operators.matching import Match, matching_pairs
-from uptake_atlas.operators.ordering import join_in_order
+from uptake_atlas.operators.ordering import join_in_order, with_position
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
 from uptake_atlas.plans.report.combine import prepare, read_report, unify_regions
 from uptake_atlas.registry import job
@@ -48,12 +48,21 @@ def claimed_names(names: DataFrame, report: DataFrame, match: Match) -> DataFram
     return materialise(pairs.toDF("name", "report_name"))
 
 
+def organisation_claims(located: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The :func:`claimed_names` of all organisations, from :func:`locate_counts` and so without reading the report."""
+    return claimed_names(located, located.where("project_count > 0"), settings.organisation_match)
+
+
+def claimed_rows(claims: DataFrame, report: DataFrame) -> DataFrame:
+    """``(name, report_name, portfolio, row_seq, project_name)`` for each row with a project that a name claims."""
+    rows = unify_regions(report.select(*LISTED_COLUMNS).where("project_name IS NOT NULL"))
+    return claims.join(rows.withColumnRenamed("name", "report_name"), "report_name")
+
+
 def project_lists(claims: DataFrame, report: DataFrame) -> DataFrame:
     """``(name, projects)``: the projects of all claimed rows in report order, as one tooltip per name that has any."""
-    rows = unify_regions(report.where("project_name IS NOT NULL")).select(
-        F.col("name").alias("report_name"), "portfolio", "row_seq", newlines_to_breaks("project_name").alias("projects")
-    )
-    return join_in_order(rows.join(claims, "report_name"), "name", "portfolio", "row_seq", "projects", LINE_BREAK)
+    rows = claimed_rows(claims, report).withColumn("projects", newlines_to_breaks("project_name"))
+    return join_in_order(rows, "name", "portfolio", "row_seq", "projects", LINE_BREAK)
 
 
 def with_project_lists(df: DataFrame, lists: DataFrame) -> DataFrame:
@@ -64,8 +73,7 @@ def with_project_lists(df: DataFrame, lists: DataFrame) -> DataFrame:
 def summarise_organisations(report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each organisation's place, count and project list, from a combined report that is cheap to read again."""
     located = materialise(locate_counts(report, organisations, settings))
-    claims = claimed_names(located, located.where("project_count > 0"), settings.organisation_match)
-    return with_project_lists(located, project_lists(claims, report))
+    return with_project_lists(located, project_lists(organisation_claims(located, settings), report))
 
 
 def classify_points(summary: DataFrame) -> DataFrame:
@@ -109,6 +117,20 @@ def organisation_summary_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return organisation_summary(spark, data_dir, Settings(organisation_match=Match.EXACT, unify_names_first=True))
 
 
+@job
+def organisation_project_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The summary's project lists as one numbered row per entry, with the report name that each comes from.
+
+    A list in a single cell cannot exceed 2 GB. This form has no such limit, and a client can page through it.
+    """
+    report = materialise(read_report(spark, data_dir).select(*LISTED_COLUMNS))
+    located = materialise(locate_counts(report, read_table(spark, data_dir, "organisations"), settings))
+    rows = with_position(
+        claimed_rows(organisation_claims(located, settings), report), ["portfolio", "row_seq"], ["name"]
+    )
+    return rows.select("name", "position", "project_name", "report_name")
+
+
 @job
 def organisation_point_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The organisation points drawn over every map layer, in eleven colour classes by project count."""
@@ -140,4 +162,6 @@ def wrap_notes_whole(spark: SparkSession, data_dir: str, width: int = TOOLTIP_WI
     """Every export row's note wrapped to tooltip width, keeping the ends of lines that the dashboard drops."""
     exports = read_table(spark, data_dir, "portfolio_exports")
     cut = exports.select("row_seq", line_pieces("why_important", width, keep_tail=True).alias("cut"))
-    return cut.select("row_seq", F.array_join("cut", LINE_BREAK).alias("wrapped"), F.size("cut").cast("long").alias("pieces"))
+    return cut.select(
+        "row_seq", F.array_join("cut", LINE_BREAK).alias("wrapped"), F.size("cut").cast("long").alias("pieces")
+    )

@@ -19,6 +19,8 @@ from uptake_atlas.workspace import materialise, output_folder
 REGION_COUNT_CAP = 8
 DEFAULT_SEARCH = "^ICS: |Trust (North|South)"
 
+_SELECTIONS_PER_BLOCK = 1000
+
 
 def region_features(boundaries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The regions' boundary features, with ``area_name`` as the exports spell it."""
@@ -31,11 +33,15 @@ def regions_in_scope(boundaries: DataFrame, locations: DataFrame, settings: Sett
     return names.join(locations.select("name", "longitude", "latitude"), "name")
 
 
-def count_regions(regions: DataFrame, report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def count_regions(
+    regions: DataFrame, report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The regions in scope with their ``project_count``. Only the regions' own report rows are shuffled."""
     names = regions.select("name")
     counts = locate_counts(_rows_named(report, names), _rows_named(organisations, names), settings)
-    return regions.join(counts.select("name", "project_count"), "name").select("name", "project_count", "longitude", "latitude")
+    return regions.join(counts.select("name", "project_count"), "name").select(
+        "name", "project_count", "longitude", "latitude"
+    )
 
 
 def summarise_regions(
@@ -50,11 +56,14 @@ def summarise_regions(
 def highlight_regions(summary: DataFrame) -> DataFrame:
     """The whole region summary once per selectable region, with that region flagged.
 
-    The output is square in the regions on one map, a short hand-kept list that does not grow with the exports.
+    The output is square in the regions on one map, a short hand-kept list that does not grow with the
+    exports. The selections are counted and joined in blocks all the same, so none of this assumes a size.
     """
-    selections = summary.agg(F.collect_set("name")).scalar()
-    is_selected = (F.col("name") == F.col("selected")).cast("int").alias("is_selected")
-    return summary.withColumn("selected", F.explode(selections)).select("selected", "name", is_selected, "project_count", "projects")
+    selections = summary.select(F.col("name").alias("selected")).distinct()
+    blocks = 1 + selections.count() // _SELECTIONS_PER_BLOCK
+    per_block = summary.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows = per_block.join(selections.withColumn("block", F.pmod(F.hash("selected"), F.lit(blocks))), "block")
+    return rows.selectExpr("selected", "name", "int(name = selected) AS is_selected", "project_count", "projects")
 
 
 def read_region_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,7 +88,9 @@ def ics_highlight(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 @job
-def ics_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def ics_indicators(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the region counts with a 0/1 column per region, and return those columns joined by commas."""
     counts = materialise(read_region_counts(spark, data_dir, settings).select("name", "project_count"))
     wide = publish_table(one_hot(counts, "name"), f"{output_folder(spark, out_dir)}/ics_indicators")
@@ -90,11 +101,15 @@ def ics_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 @job
 def search_region_projects(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_SEARCH) -> DataFrame:
     """The projects of all organisations whose name contains a match of a regular expression."""
-    return prepared_report(spark, data_dir).where(F.col("name").rlike(pattern)).select("row_seq", "name", "project_name")
+    return (
+        prepared_report(spark, data_dir).where(F.col("name").rlike(pattern)).select("row_seq", "name", "project_name")
+    )
 
 
 def _region_inputs(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    boundaries, locations, organisations = read_tables(spark, data_dir, "boundary_features", "ics_locations", "organisations")
+    boundaries, locations, organisations = read_tables(
+        spark, data_dir, "boundary_features", "ics_locations", "organisations"
+    )
     return materialise(regions_in_scope(boundaries, locations, settings)), read_report(spark, data_dir), organisations
 
 

@@ -18,7 +18,7 @@ from uptake_atlas.workspace import output_folder
 
 @job
 def monthly_drop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each drop changed against the one before: engagements ``added``, ``removed``, ``advanced`` or ``regressed``."""
+    """The engagements that each drop ``added``, ``removed``, ``advanced`` or ``regressed`` since the one before."""
     stage, before, no_stage = F.col("stage_number"), F.col("stage_before"), F.lit(None).cast("int")
     added = F.col("previous_drop").isNotNull() & before.isNull()
     on_arrival = F.when(added, "added").when(stage > before, "advanced").when(stage < before, "regressed")
@@ -71,7 +71,10 @@ def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "export_history")
     by_portfolio, by_engagement = _over_time(["portfolio"]), _over_time(ENGAGEMENT)
     drops = engagement_rows(history).select("portfolio", "exported_at").distinct().withColumns(
-        {"previous_drop": F.lag("exported_at").over(by_portfolio), "next_drop": F.lead("exported_at").over(by_portfolio)}
+        {
+            "previous_drop": F.lag("exported_at").over(by_portfolio),
+            "next_drop": F.lead("exported_at").over(by_portfolio),
+        }
     )
     in_previous_drop = F.lag("exported_at").over(by_engagement) == F.col("previous_drop")
     return observations(history).join(drops, ["portfolio", "exported_at"]).withColumns(

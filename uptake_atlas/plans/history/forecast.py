@@ -53,12 +53,18 @@ def predict_adoption(spark: SparkSession, data_dir: str, cutoff: datetime = TRAI
     """
     cases = materialise(_open_engagements(read_table(spark, data_dir, "export_history"), cutoff))
     learnt_from = ~F.col("is_test")
-    groups = cases.groupBy(*_SIGNALS).agg(F.count_if(learnt_from).alias("trials"), F.count_if(learnt_from & F.col("adopted")).alias("successes"))
+    groups = cases.groupBy(*_SIGNALS).agg(
+        F.count_if(learnt_from).alias("trials"), F.count_if(learnt_from & F.col("adopted")).alias("successes")
+    )
     probability = groups.agg((F.sum("successes") + 1) / (F.sum("trials") + 2)).scalar()
     rates = groups.withColumn("probability", probability)
     for depth in range(1, len(_SIGNALS) + 1):
-        successes, trials = (F.sum(count).over(Window.partitionBy(*_SIGNALS[:depth])) for count in ("successes", "trials"))
-        rates = rates.withColumn("probability", (successes + _PRIOR_ENGAGEMENTS * F.col("probability")) / (trials + _PRIOR_ENGAGEMENTS))
+        successes, trials = (
+            F.sum(count).over(Window.partitionBy(*_SIGNALS[:depth])) for count in ("successes", "trials")
+        )
+        rates = rates.withColumn(
+            "probability", (successes + _PRIOR_ENGAGEMENTS * F.col("probability")) / (trials + _PRIOR_ENGAGEMENTS)
+        )
     return cases.join(rates, _SIGNALS).select(*ENGAGEMENT, "stage_number", "adopted", "is_test", "probability")
 
 
@@ -67,15 +73,21 @@ def _adoption_chances(transitions: DataFrame, steps: int) -> DataFrame:
 
     A portfolio's matrix, at most one entry per pair of stages, is folded within a single row.
     """
-    rows = transitions.groupBy("portfolio", "from_stage").agg(F.sort_array(F.collect_list(F.struct("to_stage", "probability"))).alias("moves"))
-    matrices = rows.groupBy("portfolio").agg(F.map_from_entries(F.collect_list(F.struct("from_stage", "moves"))).alias("matrix"))
+    rows = transitions.groupBy("portfolio", "from_stage").agg(
+        F.sort_array(F.collect_list(F.struct("to_stage", "probability"))).alias("moves")
+    )
+    matrices = rows.groupBy("portfolio").agg(
+        F.map_from_entries(F.collect_list(F.struct("from_stage", "moves"))).alias("matrix")
+    )
 
     def one_step_more(chances: Column, _: Column) -> Column:
         def add_move(total: Column, move: Column) -> Column:
             from_there = F.try_element_at(F.try_element_at(chances, move.to_stage), F.lit(-1))
             return total + move.probability * F.coalesce(from_there, _adopted_now(move.to_stage))
 
-        return F.transform_values("matrix", lambda stage, moves: F.array_append(chances[stage], F.aggregate(moves, F.lit(0.0), add_move)))
+        return F.transform_values(
+            "matrix", lambda stage, moves: F.array_append(chances[stage], F.aggregate(moves, F.lit(0.0), add_move))
+        )
 
     none_yet = F.transform_values("matrix", lambda stage, moves: F.array().cast("array<double>"))
     folded = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), none_yet, one_step_more)
@@ -103,5 +115,8 @@ def _open_engagements(history: DataFrame, cutoff: datetime) -> DataFrame:
         F.bool_or(~is_past & is_adopted(stage)).alias("adopted"),
     )
     return engagements.where(stage < ADOPTION_STAGE).join(last_drops, "portfolio").withColumns(
-        {"dropped_out": F.col("last_seen") < F.col("last_drop"), "is_test": F.crc32(F.col("name").cast("binary")) % TEST_FOLDS == 0}
+        {
+            "dropped_out": F.col("last_seen") < F.col("last_drop"),
+            "is_test": F.crc32(F.col("name").cast("binary")) % TEST_FOLDS == 0,
+        }
     )

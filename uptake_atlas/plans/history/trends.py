@@ -63,7 +63,9 @@ def drop_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = read_table(spark, data_dir, "export_history")
     deliveries = history.select("file_name", "exported_at", "received_at").distinct()
-    drops = deliveries.groupBy("file_name", "exported_at").agg(F.count("*").alias("deliveries"), F.min("received_at").alias("arrived_at"))
+    drops = deliveries.groupBy("file_name", "exported_at").agg(
+        F.count("*").alias("deliveries"), F.min("received_at").alias("arrived_at")
+    )
     first_arrival_since = F.min("arrived_at").over(Window.partitionBy("file_name").orderBy(F.desc("exported_at")))
     figures = F.struct(
         F.count("*").alias("drops"),
@@ -86,11 +88,13 @@ def drop_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_portfolio_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct organisations that each portfolio lists per month, and so far, with HyperLogLog sketches."""
+    """Estimate the distinct organisations that each portfolio lists per month, and so far, by HyperLogLog."""
     named = read_table(spark, data_dir, "export_history").where("name IS NOT NULL")
     # The sketch would skip an empty string, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64(current_spelling("name")), _SKETCH_BITS)
-    months = named.groupBy(portfolio_of("file_name").alias("portfolio"), utc_month("exported_at").alias("month")).agg(sketch.alias("sketch"))
+    months = named.groupBy(portfolio_of("file_name").alias("portfolio"), utc_month("exported_at").alias("month")).agg(
+        sketch.alias("sketch")
+    )
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("portfolio").orderBy("month"))
     return months.select(
         "portfolio",
@@ -101,8 +105,10 @@ def approx_portfolio_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _carried_forward(months: DataFrame, key: str, history: DataFrame) -> DataFrame:
-    """Repeat each row for every ``month`` from its ``drop_month`` until the key's next, or to the end of ``history``."""
+    """Repeat each row for every ``month`` from its ``drop_month`` until the key's next, or ``history`` ends."""
     last_month = history.agg(utc_month(F.max("exported_at"))).scalar()
     following = F.lead("drop_month").over(Window.partitionBy(key).orderBy("drop_month"))
-    spans = months.withColumn("following", following).withColumn("until", F.coalesce(F.col("following") - 1, last_month))
+    spans = months.withColumn("following", following).withColumn(
+        "until", F.coalesce(F.col("following") - 1, last_month)
+    )
     return spans.select(*months.columns, F.explode(F.sequence("drop_month", "until")).alias("month"))

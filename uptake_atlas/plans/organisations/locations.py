@@ -10,7 +10,7 @@ from uptake_atlas.functions.sphere import distance_km, is_on_earth
 from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import MergedTable
-from uptake_atlas.sources.tables import SCHEMAS, read_table, read_tables
+from uptake_atlas.sources.tables import SCHEMAS, read_tables
 from uptake_atlas.workspace import materialise, output_folder
 
 # Where an organisation's coordinates came from, most trusted first.
@@ -18,16 +18,27 @@ ORIGINS = ("given", "postcode", "missing")
 POSTCODE_TOLERANCE_KM = 1.0
 
 
+def named_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have a ``name``, with regions in today's spelling."""
+    return rows.where("name IS NOT NULL").withColumn("name", current_spelling("name"))
+
+
 def with_postcode_point(organisations: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Add ``postcode_point``, a struct of the directory's coordinates; of several, the lowest counts."""
     key = postcode_key("postcode").alias("postcode_key")
-    directory = postcodes.where(_is_located()).groupBy(key).agg(F.min(F.struct("latitude", "longitude")).alias("postcode_point"))
+    directory = (
+        postcodes.where(_is_located())
+        .groupBy(key)
+        .agg(F.min(F.struct("latitude", "longitude")).alias("postcode_point"))
+    )
     return organisations.select("*", key).join(directory, "postcode_key", "left").drop("postcode_key")
 
 
 def without_location(names: DataFrame, organisations: DataFrame) -> DataFrame:
     """The rows of ``names``, a table or a stream, whose organisation has no coordinates, with the ``reason``."""
-    listed = organisations.groupBy(current_spelling("name").alias("name")).agg(F.bool_or(_is_located()).alias("located"))
+    listed = organisations.groupBy(current_spelling("name").alias("name")).agg(
+        F.bool_or(_is_located()).alias("located")
+    )
     reason = F.when(F.col("located").isNull(), "unlisted").otherwise("no_coordinates")
     return names.join(listed, "name", "left").where("located IS NOT TRUE").withColumn("reason", reason).drop("located")
 
@@ -36,7 +47,7 @@ def without_location(names: DataFrame, organisations: DataFrame) -> DataFrame:
 def unlocated_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations in the exports that still need coordinates, with how many rows each keeps off the map."""
     exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
-    reported = _named(exports).groupBy("name").agg(F.count("*").alias("export_rows"))
+    reported = named_rows(exports).groupBy("name").agg(F.count("*").alias("export_rows"))
     return without_location(reported, organisations).select("name", "reason", "export_rows")
 
 
@@ -60,15 +71,16 @@ def upsert_organisations(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Only rows that differ are written, so merging again changes nothing.
     """
+    organisations, exports = read_tables(spark, data_dir, "organisations", "portfolio_exports")
     stored = organisation_list(spark, output_folder(spark, out_dir))
     if stored.versions.current() is None:
         as_typed = F.when(_is_located(), "given").otherwise("missing")
-        stored.upsert(_best_rows(read_table(spark, data_dir, "organisations").withColumn("origin", as_typed)), batch=0)
+        stored.upsert(_best_rows(organisations.withColumn("origin", as_typed)), batch=0)
 
     current = stored.rows()
     listed = _best_rows(geocode_by_postcode(spark, data_dir))
-    known = union_by_name(rows.select("name") for rows in (current, _named(read_table(spark, data_dir, "organisations"))))
-    reported = _named(read_table(spark, data_dir, "portfolio_exports")).select("name").distinct()
+    known = current.select("name").union(named_rows(organisations).select("name"))
+    reported = named_rows(exports).select("name").distinct()
     unseen = reported.join(known, "name", "left_anti").withColumn("origin", F.lit("new"))
     changes = materialise(union_by_name([listed.subtract(current), unseen]))
     if not changes.isEmpty():
@@ -98,13 +110,9 @@ def _best_rows(organisations: DataFrame) -> DataFrame:
     order = [F.array_position(F.lit(list(ORIGINS)), F.col("origin"))]
     for column in ("latitude", "longitude", "postcode"):
         order += [F.col(column).isNull(), column]
-    best = _named(organisations).groupBy("name").agg(F.min(F.struct(*order, "origin")).alias("best"))
+    best = named_rows(organisations).groupBy("name").agg(F.min(F.struct(*order, "origin")).alias("best"))
     return best.select("name", "best.postcode", "best.latitude", "best.longitude", "best.origin")
 
 
-def _named(rows: DataFrame) -> DataFrame:
-    return rows.where("name IS NOT NULL").withColumn("name", current_spelling("name"))
-
-
 def _is_located() -> Column:
     return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()

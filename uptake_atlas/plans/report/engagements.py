@@ -19,7 +19,11 @@ ENGAGEMENT = ["portfolio", "name", "project_name"]
 
 def engagement_rows(exports: DataFrame) -> DataFrame:
     """The export rows that name both an organisation and a project, with ``portfolio`` and ``stage_number``."""
-    derived = {"portfolio": portfolio_of("file_name"), "name": current_spelling("name"), "stage_number": stage_number("stage")}
+    derived = {
+        "portfolio": portfolio_of("file_name"),
+        "name": current_spelling("name"),
+        "stage_number": stage_number("stage"),
+    }
     return exports.where("name IS NOT NULL AND project_name IS NOT NULL").withColumns(derived)
 
 

@@ -31,7 +31,9 @@ def scan_export_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     inspected = _inspected_exports(spark, data_dir)
     publish_table(csv_text.rejected_files(inspected), f"{output_folder(spark, out_dir)}/rejected_exports")
     portfolio = portfolio_of("file_name").alias("portfolio")
-    return export_records(inspected).select("file_id", "record_no", "folder", portfolio, *EXPORT_HEADERS.values(), "extras")
+    return export_records(inspected).select(
+        "file_id", "record_no", "folder", portfolio, *EXPORT_HEADERS.values(), "extras"
+    )
 
 
 @job
@@ -44,7 +46,9 @@ def combine_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     records = scan_export_files(spark, data_dir, out_dir).select(
         "folder", "portfolio", "record_no", *EXPORT_HEADERS.values(), "extras"
     )
-    report = first_copies(records, "record_no").withColumn("project_name", qualified_project("portfolio", "project_name"))
+    report = first_copies(records, "record_no").withColumn(
+        "project_name", qualified_project("portfolio", "project_name")
+    )
     return publish_csv(report, f"{out_dir}/team_reports")
 
 

@@ -3,6 +3,8 @@ WITH earlier AS (
     SELECT DISTINCT portfolio, name, project_name, stage, interest, why_important FROM refresh_changed_exports
 ), later AS (
     SELECT portfolio, name, project_name, stage, interest, why_important FROM combined_report
+    UNION ALL
+    FROM earlier WHERE NOT EXISTS (FROM combined_report)
 ), counted AS (
     SELECT portfolio, count(*) FILTER (side = 'before') AS rows_before, count(*) FILTER (side = 'after') AS rows_after,
            count(*) FILTER (side = 'kept') AS rows_kept

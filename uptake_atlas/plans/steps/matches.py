@@ -12,6 +12,7 @@ from uptake_atlas.plans.dashboards.organisations import (
     classify_points,
     count_rows,
     locate_counts,
+    organisation_claims,
     project_lists,
     with_project_lists,
 )
@@ -48,8 +49,7 @@ def equal_width_class(spark: SparkSession, data_dir: str, settings: Settings = D
 @job
 def match_org_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each organisation, the report names whose projects it lists."""
-    located = materialise(join_org_counts(spark, data_dir, settings))
-    return claimed_names(located, located.where("project_count > 0"), settings.organisation_match)
+    return organisation_claims(materialise(join_org_counts(spark, data_dir, settings)), settings)
 
 
 @job
@@ -63,7 +63,9 @@ def list_projects(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def attach_project_lists(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The project list of every region location, including those that have no boundary and so are never drawn."""
     locations, report = read_table(spark, data_dir, "ics_locations"), read_report(spark, data_dir)
-    return with_project_lists(locations, project_lists(claimed_names(locations, report, settings.organisation_match), report))
+    return with_project_lists(
+        locations, project_lists(claimed_names(locations, report, settings.organisation_match), report)
+    )
 
 
 @job
@@ -81,7 +83,9 @@ def match_portfolio_projects(spark: SparkSession, data_dir: str, settings: Setti
 @job
 def recode_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each region's boundary feature under the name that the exports use."""
-    return region_features(read_table(spark, data_dir, "boundary_features"), settings).select("feature_id", "area_code", "area_name")
+    return region_features(read_table(spark, data_dir, "boundary_features"), settings).select(
+        "feature_id", "area_code", "area_name"
+    )
 
 
 @job
@@ -101,4 +105,6 @@ def join_ics_attributes(spark: SparkSession, data_dir: str, settings: Settings =
 @job
 def capped_max(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The top of the regions' colour scale."""
-    return read_region_counts(spark, data_dir, settings).agg(measures.capped_max("project_count", REGION_COUNT_CAP).alias("top"))
+    return read_region_counts(spark, data_dir, settings).agg(
+        measures.capped_max("project_count", REGION_COUNT_CAP).alias("top")
+    )

@@ -63,7 +63,9 @@ def select_published(spark: SparkSession, path: str, *values: str) -> DataFrame:
     rows = _read(spark, version)
     for name, value in zip(version.details["selector"], values, strict=True):
         rows = rows.where(F.col(name) == value)
-    return rows.where(F.col(_BUCKET) == _bucket([F.lit(value) for value in values], version.details["buckets"])).drop(_BUCKET)
+    return rows.where(
+        F.col(_BUCKET) == _bucket([F.lit(value) for value in values], version.details["buckets"])
+    ).drop(_BUCKET)
 
 
 def current_version(spark: SparkSession, path: str) -> Version:

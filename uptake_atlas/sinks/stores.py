@@ -29,26 +29,24 @@ class PartStore:
 
     def ledger(self, as_of: int | None = None) -> DataFrame:
         """One row per part in the store, now or at an earlier version."""
-        version = next((found for found in self.versions.newest_first() if as_of is None or found.number <= as_of), None)
+        version = self.versions.current(as_of)
         return _read(self._spark, self._ledger_schema, [f"{version.path}/ledger"] if version else [])
 
-    def rows(self, entries: DataFrame | None = None) -> DataFrame:
-        """The rows of the parts in the store, or just of some ledger entries; other versions are not opened."""
-        entries = self.ledger() if entries is None else entries
-        needed = {row.version for row in entries.select("version").distinct().collect()}
-        paths = [f"{version.path}/rows" for version in self.versions.newest_first() if version.number in needed]
-        rows = _read(self._spark, self._schema, paths).join(entries, self._ledger_schema.names, "left_semi")
-        return rows.select(*self._schema.names[:-1])
+    def rows(self, entries: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows of all parts, or just of some entries of the ledger, now or at an earlier version."""
+        entries = self.ledger(as_of) if entries is None else entries
+        stored = _read(self._spark, self._schema, [f"{version.path}/rows" for version in self.versions.in_use(as_of)])
+        return stored.join(entries, self._ledger_schema.names, "left_semi").select(*stored.columns).drop("version")
 
     def replace(self, withdrawn: DataFrame, rows: DataFrame) -> DataFrame:
         """In one step, take out the parts that match a row of ``withdrawn`` and put in ``rows``, which are returned."""
         kept = self.ledger().join(withdrawn, withdrawn.columns, "left_anti")
         with self.versions.writing() as version:
             stamped = rows.withColumn("version", F.lit(version.number).cast("long"))
-            stamped.select(*self._schema.names).write.parquet(f"{version.path}/rows")
-            written = _read(self._spark, self._schema, [f"{version.path}/rows"])
-            ledger = written.select(*self._ledger_schema.names).unionByName(kept).distinct()
-            ledger.write.parquet(f"{version.path}/ledger")
+            written = _write(stamped, self._schema, f"{version.path}/rows")
+            entries = written.select(*self._ledger_schema.names).unionByName(kept).distinct()
+            older = _write(entries, self._ledger_schema, f"{version.path}/ledger").where(f"version < {version.number}")
+            version.builds_on = older.agg(F.collect_set("version")).first()[0] if version.number else []
         return written.drop("version")
 
 
@@ -72,42 +70,34 @@ class MergedTable:
         batches_per_compaction: int = BATCHES_PER_COMPACTION,
     ) -> None:
         self.versions = VersionedFolder(spark, path)
+        self.keys = list(keys)
         self._spark = spark
         self._schema = StructType.fromDDL(f"{schema}, batch bigint")
         self._columns = self._schema.names[:-1]
-        self.keys = list(keys)
         self._merge = merge or [F.max_by(name, "batch").alias(name) for name in self._columns if name not in keys]
         self._keep = F.lit(True) if keep is None else keep
         self._batches_per_compaction = batches_per_compaction
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store ``changes``, one row per key. A batch that is already stored is ignored, so replays are safe."""
-        earlier = self._live_versions()
+        earlier = self.versions.in_use()
         if earlier and earlier[0].number >= batch:
             return
         stamp = F.lit(batch).cast("long").alias("batch")
         rows = changes.select(*self._columns, stamp)
-        compact = len(earlier) >= self._batches_per_compaction
-        if compact:
-            rows = self._merged(rows.unionByName(self._stored(earlier))).where(self._keep).select("*", stamp)
-        with self.versions.writing(batch, complete=compact or not earlier) as version:
+        with self.versions.writing(batch) as version:
+            if len(earlier) < self._batches_per_compaction:
+                version.builds_on = [stored.number for stored in earlier]
+            else:
+                rows = self._merged(rows.unionByName(self._stored(earlier))).where(self._keep).select("*", stamp)
             rows.write.parquet(version.path)
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
-        versions = self._live_versions(before)
+    def rows(self, as_of: int | None = None) -> DataFrame:
+        """The table now, or as it was after an earlier batch."""
+        versions = self.versions.in_use(as_of)
         stored = self._stored(versions)
         return (self._merged(stored) if len(versions) > 1 else stored.drop("batch")).where(self._keep)
 
-    def _live_versions(self, before: int | None = None) -> list[Version]:
-        live = []
-        for version in self.versions.newest_first():
-            if before is None or version.number < before:
-                live.append(version)
-                if version.details["complete"]:
-                    break
-        return live
-
     def _stored(self, versions: list[Version]) -> DataFrame:
         return _read(self._spark, self._schema, [version.path for version in versions])
 
@@ -115,7 +105,13 @@ class MergedTable:
         return rows.groupBy(*self.keys).agg(*self._merge).select(*self._columns)
 
 
+def _write(df: DataFrame, schema: StructType, path: str) -> DataFrame:
+    df.select(*schema.names).write.parquet(path)
+    return _read(df.sparkSession, schema, [path])
+
+
 def _read(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
     if not paths:
-        return spark.createDataFrame([], schema).limit(0)
+        # The filter tells the optimizer that there are no rows, so it drops the joins with them.
+        return spark.createDataFrame([], schema).where("false")
     return spark.read.schema(schema).parquet(*map(literal_path, paths))

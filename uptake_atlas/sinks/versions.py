@@ -2,17 +2,19 @@
 
 Replacing a dataset means writing the next version beside the last and then marking it finished.
 Readers take only finished versions, so they never see a half-written one, and a run that stops at
-any point can simply be started again. Older versions are left for the storage's retention rules.
+any point can simply be started again. Nothing is deleted here: :func:`superseded_under` lists what
+an operator may remove.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,13 +25,14 @@ _MARKER = "_version.json"
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Version:
-    """One version's number and folder, and the details that its writer recorded."""
+    """One version's number and folder, its writer's ``details``, and the versions whose rows it ``builds_on``."""
 
     number: int
     path: str
     details: dict[str, Any]
+    builds_on: list[int] = field(default_factory=list)
 
 
 class VersionedFolder:
@@ -39,27 +42,52 @@ class VersionedFolder:
         self._spark = spark
         self._path = path
 
-    def newest_first(self) -> Iterator[Version]:
-        """The finished versions."""
-        for name in sorted(filesystem.child_names(self._spark, self._path), reverse=True):
-            path = f"{self._path}/{name}"
-            numbered = _VERSION_NAME.fullmatch(name)
-            if numbered and (marker := filesystem.read_text(self._spark, f"{path}/{_MARKER}")):
-                yield Version(int(numbered[1]), path, json.loads(marker))
-
-    def current(self) -> Version | None:
-        """The newest finished version, if there is any."""
-        return next(self.newest_first(), None)
+    def current(self, as_of: int | None = None) -> Version | None:
+        """The newest finished version, or the newest up to a number, if there is any."""
+        return next(self._finished(as_of), None)
 
     def current_number(self) -> int:
         """The number of the newest finished version; -1 before the first."""
         current = self.current()
         return current.number if current else -1
 
+    def in_use(self, as_of: int | None = None) -> list[Version]:
+        """The :meth:`current` version, followed by those that it builds on."""
+        versions = self._finished(as_of)
+        current = next(versions, None)
+        if current is None:
+            return []
+        earlier = (version for version in versions if version.number in current.builds_on)
+        return [current, *itertools.islice(earlier, len(current.builds_on))]
+
+    def superseded(self) -> list[str]:
+        """The older folders that nothing needs. The last version but one stays, for slow readers and replays."""
+        recent = [version.number for version in itertools.islice(self._finished(), 2)]
+        needed = {version.path for number in recent for version in self.in_use(number)}
+        return [path for number, path in self._folders() if number <= max(recent, default=-1) and path not in needed]
+
     @contextmanager
     def writing(self, number: int | None = None, **details: Any) -> Iterator[Version]:
-        """Start a version, by default the next. It is finished, with its details, if the block succeeds."""
+        """Start a version, by default the next. It is marked finished if the block succeeds."""
         number = self.current_number() + 1 if number is None else number
         version = Version(number, f"{self._path}/v{number:010d}-{uuid.uuid4().hex[:8]}", details)
         yield version
-        filesystem.create_text(self._spark, f"{version.path}/{_MARKER}", json.dumps(version.details))
+        marker = json.dumps({"details": version.details, "builds_on": version.builds_on})
+        filesystem.create_text(self._spark, f"{version.path}/{_MARKER}", marker)
+
+    def _folders(self) -> list[tuple[int, str]]:
+        names = filter(None, map(_VERSION_NAME.fullmatch, filesystem.subfolders(self._spark, self._path)))
+        return sorted(((int(name[1]), f"{self._path}/{name[0]}") for name in names), reverse=True)
+
+    def _finished(self, as_of: int | None = None) -> Iterator[Version]:
+        for number, path in self._folders():
+            is_wanted = as_of is None or number <= as_of
+            if is_wanted and (marker := filesystem.read_text(self._spark, f"{path}/{_MARKER}")):
+                yield Version(number, path, **json.loads(marker))
+
+
+def superseded_under(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders anywhere under ``path`` that can be removed without changing any dataset or store."""
+    yield from VersionedFolder(spark, path).superseded()
+    for name in itertools.filterfalse(_VERSION_NAME.fullmatch, filesystem.subfolders(spark, path)):
+        yield from superseded_under(spark, f"{path}/{name}")

@@ -20,7 +20,9 @@ LAYERS = tuple(LAYER_PROPERTIES)
 
 def with_features(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``features``: the text of each, or null if the file is no readable collection."""
-    return with_costly_column(files, "features", parse_object("content", "features array<string>").features).drop("content")
+    return with_costly_column(
+        files, "features", parse_object("content", "features array<string>").features
+    ).drop("content")
 
 
 def explode_features(collections: DataFrame, layer: Column) -> DataFrame:
@@ -32,10 +34,14 @@ def explode_features(collections: DataFrame, layer: Column) -> DataFrame:
 def describe_features(features: DataFrame, layer: Column) -> DataFrame:
     """Replace the text of a ``feature`` by its ``area_code``, ``area_name`` and the text of its ``geometry``."""
     properties = ", ".join(f"{name} string" for names in LAYER_PROPERTIES.values() for name in names)
-    parsed = with_costly_column(features, "parsed", F.from_json("feature", f"properties struct<{properties}>, geometry string"))
+    parsed = with_costly_column(
+        features, "parsed", F.from_json("feature", f"properties struct<{properties}>, geometry string")
+    )
 
     def own_property(place: int) -> Column:
-        found = (F.when(layer == name, F.col("parsed.properties")[names[place]]) for name, names in LAYER_PROPERTIES.items())
+        found = (
+            F.when(layer == name, F.col("parsed.properties")[names[place]]) for name, names in LAYER_PROPERTIES.items()
+        )
         return F.coalesce(*found)
 
     described = {"area_code": own_property(0), "area_name": own_property(1), "geometry": F.col("parsed.geometry")}
@@ -58,7 +64,11 @@ def with_shapes(features: DataFrame) -> DataFrame:
         .when(F.col("polygons").isNull(), "bad_rings")
         .otherwise("ok")
     )
-    return with_costly_column(typed, "polygons", parse_polygons("geometry", kind)).withColumn("status", status).drop("geometry")
+    return (
+        with_costly_column(typed, "polygons", parse_polygons("geometry", kind))
+        .withColumn("status", status)
+        .drop("geometry")
+    )
 
 
 def usable_shapes(features: DataFrame, *layers: str) -> DataFrame:

@@ -70,7 +70,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[table])
     stored = spark.read.parquet(literal_path(path))
     require_columns(stored, schema.names, path)
-    return stored.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in schema))
+    return stored.selectExpr(
+        *(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in schema)
+    )
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.names import current_spelling
-from uptake_atlas.plans.organisations.locations import without_location
+from uptake_atlas.plans.organisations.locations import named_rows, without_location
 from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table, stream_table
 from uptake_atlas.streaming.runner import FILES_PER_BATCH, keep_current
@@ -18,8 +17,10 @@ def stream_unlocated_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep one entry per name that arrives without known coordinates, saying when and in which file it first came."""
-    arrivals = stream_table(spark, data_dir, "export_history", files_per_batch).where("name IS NOT NULL")
-    unlocated = without_location(arrivals.withColumn("name", current_spelling("name")), read_table(spark, data_dir, "organisations"))
-    earliest = unlocated.groupBy("name").agg(F.min(F.struct("received_at", "file_name", "reason")).alias("first"))
-    alerts = earliest.selectExpr("name", "first.reason", "first.received_at AS first_received", "first.file_name AS first_file")
+    arrivals = named_rows(stream_table(spark, data_dir, "export_history", files_per_batch))
+    # A stateful stream has no adaptive skew handling, so a hot name is reduced to one row before the join.
+    earliest = arrivals.groupBy("name").agg(F.min(F.struct("received_at", "file_name")).alias("first"))
+    alerts = without_location(earliest, read_table(spark, data_dir, "organisations")).selectExpr(
+        "name", "reason", "first.received_at AS first_received", "first.file_name AS first_file"
+    )
     return keep_current(alerts, f"{output_folder(spark, out_dir)}/unlocated_alerts", ["name"])

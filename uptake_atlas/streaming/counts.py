@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.dates import days_later, month_label, utc_month
-from uptake_atlas.functions.names import current_spelling
+from uptake_atlas.plans.organisations.locations import named_rows
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, observations
 from uptake_atlas.plans.report.refresh import load_drops, report_store
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import MergedTable, PartStore
 from uptake_atlas.sources.tables import SCHEMAS, stream_table
 from uptake_atlas.streaming.runner import FILES_PER_BATCH, catch_up
-from uptake_atlas.workspace import output_folder
+from uptake_atlas.workspace import materialise, output_folder
 
 LATE_AFTER_DAYS = 35
 
-_OBSERVATION = "portfolio string, name string, project_name string, exported_at timestamp, month string, stage_number int"
+_OBSERVATION = (
+    "portfolio string, name string, project_name string, exported_at timestamp, month string, stage_number int"
+)
 
 
 @job
@@ -60,15 +62,14 @@ def stream_monthly_stage_counts(
     counts = _count_table(spark, job_dir, "month string, portfolio string, stage_number int", ["engagements"])
     highest = F.max("stage_number").alias("stage_number")
     seen = MergedTable(spark, f"{job_dir}/observations", _OBSERVATION, [*ENGAGEMENT, "exported_at", "month"], [highest])
+    month = month_label(utc_month("exported_at"))
     is_late = F.col("received_at") > days_later("exported_at", LATE_AFTER_DAYS)
 
     def store_batch(batch: DataFrame, number: int) -> None:
         late.upsert(batch.where(is_late).dropDuplicates(late.keys), number)
-        seen.upsert(observations(batch.where(~is_late)).withColumn("month", month_label(utc_month("exported_at"))), number)
-        months = [row[0] for row in batch.select(month_label(utc_month("exported_at"))).distinct().collect()]
-        before, after = (_stage_counts(seen.rows(before=limit), months) for limit in (number, number + 1))
-        changes = after.unionByName(before.withColumn("engagements", -F.col("engagements")))
-        counts.upsert(changes.groupBy(*counts.keys).agg(F.sum("engagements").alias("engagements")), number)
+        observed = materialise(observations(batch.where(~is_late)).withColumn("month", month))
+        seen.upsert(observed, number)
+        counts.upsert(_stage_count_changes(seen.rows(number - 1), seen.rows(number), observed), number)
 
     catch_up(stream_table(spark, data_dir, "export_history", files_per_batch), job_dir, store_batch)
     return counts.rows()
@@ -90,18 +91,23 @@ def _count_table(spark: SparkSession, job_dir: str, key_schema: str, counts: Seq
 
 def _count_changes(report: PartStore, since: int) -> DataFrame:
     """What the files replaced after a version of the report add to, or take from, each name's counts."""
-    then, now = report.ledger(as_of=since), report.ledger()
 
-    def contributions(entries: DataFrame, sign: int) -> DataFrame:
-        named = report.rows(entries).where("name IS NOT NULL")
-        return named.groupBy(current_spelling("name").alias("name"), "file_name").agg(
-            (sign * F.count("*")).alias("project_count"), F.lit(sign).alias("files")
-        )
+    def contributions(version: int | None, other: int | None, sign: int) -> DataFrame:
+        own_files = report.ledger(version).subtract(report.ledger(other))
+        by_file = named_rows(report.rows(own_files, version)).groupBy("name", "file_name")
+        return by_file.agg((sign * F.count("*")).alias("project_count"), F.lit(sign).alias("files"))
 
-    changes = contributions(now.subtract(then), 1).unionByName(contributions(then.subtract(now), -1))
+    changes = contributions(None, since, 1).unionByName(contributions(since, None, -1))
     return changes.groupBy("name").agg(F.sum("project_count").alias("project_count"), F.sum("files").alias("files"))
 
 
-def _stage_counts(seen: DataFrame, months: list[str]) -> DataFrame:
-    engagements = seen.where(F.col("month").isin(months)).drop("exported_at").distinct()
-    return engagements.groupBy("month", "portfolio", "stage_number").agg(F.count("*").alias("engagements"))
+def _stage_count_changes(before: DataFrame, after: DataFrame, observed: DataFrame) -> DataFrame:
+    """How the counts differ between two states of the observations, in the portfolios and months just ``observed``."""
+    touched = materialise(observed.select("month", "portfolio").distinct())
+
+    def engagements(seen: DataFrame, sign: int) -> DataFrame:
+        relevant = seen.join(touched, touched.columns, "left_semi")
+        return relevant.drop("exported_at").distinct().withColumn("sign", F.lit(sign))
+
+    changes = engagements(after, 1).unionByName(engagements(before, -1))
+    return changes.groupBy("month", "portfolio", "stage_number").agg(F.sum("sign").alias("engagements"))

@@ -14,6 +14,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uptake_atlas.filesystem import literal_path, locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,11 +45,14 @@ def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and continue from there.
 
     Unlike a checkpoint, the table can be read by column, and later joins are planned on its real size.
+    It lasts until the application ends.
     """
     spark = df.sparkSession
     path = new_folder(spark, "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    system, own_table = locate(spark, path)
+    system.deleteOnExit(own_table)
+    return spark.read.schema(df.schema).parquet(literal_path(path))
 
 
 def _single_machine_folder(master: str) -> str:
