@@ -1,22 +1,14 @@
-"""Borders that shapes have in common. Neighbours are expected to share their border points exactly."""
+"""Which shapes share a border. Neighbours are expected to share their border points exactly."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.geometry import point_count, successive_pairs
-from uptake_atlas.functions.thinning import kept_indexes, removal_order, without_points
-from uptake_atlas.operators.containment import containing_shapes
-from uptake_atlas.operators.frames import with_costly_column
 from uptake_atlas.operators.outlines import explode_edges, explode_rings
-from uptake_atlas.workspace import materialise
 
 _EDGE = ["layer", "x0", "y0", "x1", "y1"]
-_RING = ["feature_id", "polygon_no", "ring_no"]
-# Significance is ranked in this many steps per doubling of area, each split at random to part ties.
-_STEPS_PER_DOUBLING = 16
-_TIE_SPLITS = 32
+_OTHER_END = {"x0": "x1", "y0": "y1", "x1": "x0", "y1": "y0"}
 
 
 def shared_edge_counts(shapes: DataFrame) -> DataFrame:
@@ -25,154 +17,12 @@ def shared_edge_counts(shapes: DataFrame) -> DataFrame:
     ``shapes`` have ``layer``, ``area_code`` and ``polygons``. Areas meet on equal edges, so no two
     shapes are ever compared.
     """
-    directed = explode_edges(explode_rings(shapes.select("layer", "area_code", "polygons"))).where(
-        "x0 != x1 OR y0 != y1"
-    )
-    undirected = F.expr("if(x0 < x1 OR x0 = x1 AND y0 < y1, array(x0, y0, x1, y1), array(x1, y1, x0, y0))")
-    ends = (F.col("edge")[place] for place in range(4))
-    edges = (
-        directed.withColumn("edge", undirected).select("layer", *ends, "area_code").toDF(*_EDGE, "code_a").distinct()
-    )
-    pairs = edges.join(edges.toDF(*_EDGE, "code_b").hint("merge"), _EDGE).where("code_a < code_b")
-    return pairs.groupBy("layer", "code_a", "code_b").agg(F.count("*").alias("shared_edges"))
-
-
-def thin_shared_borders(shapes: DataFrame) -> DataFrame:
-    """``(feature_id, polygons)`` with each layer thinned to about its ``share`` of points, neighbours still meeting.
-
-    ``shapes`` have a unique ``feature_id``, ``layer``, ``share`` and ``polygons``, and are read twice.
-    Rings are cut into arcs where borders meet or part. Each distinct arc is thinned once for all who
-    use it, least significant points of the whole layer first. A short cut is undone if it would sweep
-    over another point of the layer, so borders that did not cross still do not.
-    """
-    uses = materialise(_cut_into_arcs(materialise(_open_rings(shapes))))
-    arcs = materialise(_ranked_arcs(uses))
-    proposed = materialise(_with_removed_points(arcs, shapes))
-    undone = F.coalesce("restored", F.array())
-    thinned = proposed.join(_points_to_restore(proposed), "arc_id", "left").select(
-        "arc_id", without_points(F.col("points"), F.array_except("removed", undone)).alias("points")
-    )
-    return _assemble(uses.drop("points").join(thinned, "arc_id"))
-
-
-def _open_rings(shapes: DataFrame) -> DataFrame:
-    """One row per ring, without its closing point or points repeated in succession."""
-    ring = F.col("ring")
-    distinct = F.filter(ring, lambda point, index: point != F.get(ring, index + 1))
-    opened = F.when(F.size(distinct) >= 3, distinct).otherwise(F.slice(ring, 1, F.size(ring) - 1))
-    # Adding zero turns -0.0 into 0.0, so that equal points also hash alike.
-    normalised = F.transform(opened, lambda point: F.array(point[0] + 0.0, point[1] + 0.0))
-    return explode_rings(shapes.select("layer", "feature_id", "polygons")).withColumn("ring", normalised)
-
-
-def _junction_positions(rings: DataFrame) -> DataFrame:
-    """For each ring that has any, the positions of points that rings pass through between differing neighbours."""
-    ring, size = F.col("ring"), F.size("ring")
-    before = F.concat(F.slice(ring, -1, 1), F.slice(ring, 1, size - 1)).alias("before")
-    after = F.concat(F.slice(ring, 2, size - 1), F.slice(ring, 1, 1)).alias("after")
-    positions = F.sequence(F.lit(0), size - 1).alias("position")
-    visits = rings.select("layer", *_RING, F.inline(F.arrays_zip(positions, ring.alias("point"), before, after)))
-    visits = visits.withColumns({"x": F.col("point")[0], "y": F.col("point")[1]})
-    route = F.xxhash64(F.least("before", "after"), F.greatest("before", "after"))
-    junctions = visits.groupBy("layer", "x", "y").agg((F.min(route) != F.max(route)).alias("forks")).where("forks")
-    at_junctions = visits.join(junctions, ["layer", "x", "y"], "left_semi")
-    return at_junctions.groupBy(*_RING).agg(F.sort_array(F.collect_list("position")).alias("junctions"))
-
-
-def _cut_into_arcs(rings: DataFrame) -> DataFrame:
-    """One row per arc of each ring. ``points`` run in the direction that is the same for every user of the arc."""
-    ring, size, cuts = F.col("ring"), F.size("ring"), F.col("cuts")
-    # A ring without junctions is cut at its lowest point, which an island and the hole around it agree on.
-    lowest = F.array((F.array_position(ring, F.array_min(ring)) - 1).cast("int"))
-    cut = with_costly_column(
-        rings.join(_junction_positions(rings), _RING, "left"), "cuts", F.coalesce("junctions", lowest)
-    )
-
-    def arc(start: Column, number: Column) -> Column:
-        around_the_end = F.concat(F.slice(ring, start + 1, size), F.slice(ring, 1, cuts[0] + 1))
-        return F.coalesce(F.slice(ring, start + 1, F.get(cuts, number + 1) - start + 1), around_the_end)
-
-    points = F.least("arc", F.reverse("arc"))
-    return cut.select(
-        "layer", *_RING, F.size(cuts).alias("ring_arcs"), F.posexplode(F.transform(cuts, arc)).alias("arc_no", "arc")
-    ).select(
-        "layer",
-        *_RING,
-        "ring_arcs",
-        "arc_no",
-        F.unhex(F.md5(F.to_json(F.struct("layer", points)))).alias("arc_id"),
-        points.alias("points"),
-        (points != F.col("arc")).alias("backwards"),
-    )
-
-
-def _ranked_arcs(uses: DataFrame) -> DataFrame:
-    """One row per distinct arc, with its ``removable`` points as structs of ``index`` and rising ``rank``."""
-    arcs = uses.groupBy("arc_id", "layer", "points").agg(
-        F.count("*").alias("uses"), F.min("ring_arcs").alias("ring_arcs")
-    )
-    # A ring needs three corners, and two arcs between the same junctions must not fall on one line.
-    has_twin = F.count("*").over(Window.partitionBy("layer", F.col("points")[0], F.element_at("points", -1))) > 1
-    must_keep = F.greatest(3 - F.col("ring_arcs"), has_twin.cast("int"))
-    removable = F.slice("order", 1, F.greatest(F.size("order") - F.col("must_keep"), F.lit(0)))
-
-    def ranked(removal: Column) -> Column:
-        step = F.floor(F.log2(1 + removal.area) * _STEPS_PER_DOUBLING)
-        return F.struct(removal["index"].alias("index"), (step * _TIE_SPLITS + F.col("split")).alias("rank"))
-
-    split = F.pmod(F.xxhash64("arc_id"), F.lit(_TIE_SPLITS))
-    ordered = arcs.withColumn("must_keep", must_keep).withColumns({"order": removal_order("points"), "split": split})
-    return ordered.select("arc_id", "layer", "points", "uses", F.transform(removable, ranked).alias("removable"))
-
-
-def _with_removed_points(arcs: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The arcs with the indexes ``removed`` by the rank limit that brings their layer nearest to its target."""
-    open_target = F.sum(point_count("polygons") * F.col("share") - F.size(F.flatten("polygons")))
-    targets = shapes.groupBy("layer").agg(open_target.alias("target"))
-    present = arcs.groupBy("layer").agg(F.sum(F.col("uses") * (F.size("points") - 1)).alias("present"))
-    by_rank = (
-        arcs.select("layer", "uses", F.inline("removable")).groupBy("layer", "rank").agg(F.sum("uses").alias("points"))
-    )
-    halfway = F.sum("points").over(Window.partitionBy("layer").orderBy("rank")) - F.col("points") / 2
-    limits = (
-        by_rank.withColumn("gone", halfway)
-        .join(present.join(targets, "layer"), "layer")
-        .where("present - gone >= target")
-        .groupBy("layer")
-        .agg(F.max("rank").alias("last_rank"))
-    )
-    removed = F.filter("removable", lambda point: point["rank"] <= F.col("last_rank"))["index"]
-    return arcs.join(limits, "layer", "left").select("arc_id", "layer", "points", removed.alias("removed"))
-
-
-def _points_to_restore(arcs: DataFrame) -> DataFrame:
-    """``(arc_id, restored)``: the indexes under short cuts that would pass another point of their layer."""
-    points, start, end = F.col("points"), F.col("start"), F.col("end")
-    short_cuts = arcs.select(
-        "*", F.inline(successive_pairs(kept_indexes(points, F.col("removed"))))
-    ).where(end - start > 1)
-    outline = F.array_append(F.slice(points, start + 1, end - start + 1), points[start])
-    swept = short_cuts.select("arc_id", "start", "end", "layer", F.array(F.array(outline)).alias("polygons"))
-    corners = arcs.select("layer", F.explode(points).alias("point")).selectExpr(
-        "layer AS point_layer", "point[0] AS longitude", "point[1] AS latitude"
-    )
-    hits = containing_shapes(corners.distinct(), swept).where("layer = point_layer")
-    is_own_point = F.array_contains(F.col("polygons")[0][0], F.array("longitude", "latitude"))
-    blocked = (
-        hits.join(swept, ["arc_id", "start", "end", "layer"]).where(~is_own_point).select("arc_id", "start", "end")
-    )
-    return blocked.distinct().groupBy("arc_id").agg(F.flatten(F.collect_list(F.sequence(start, end))).alias("restored"))
-
-
-def _assemble(uses: DataFrame) -> DataFrame:
-    """Put each feature's rings and polygons back together from their arcs."""
-
-    def in_order(number: str, part: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(number, part.alias("part")))).part
-
-    forwards = F.when(F.col("backwards"), F.reverse("points")).otherwise(F.col("points"))
-    opened = F.flatten(in_order("arc_no", F.slice(forwards, 1, F.size("points") - 1)))
-    rings = uses.repartition("feature_id").groupBy(*_RING).agg(opened.alias("ring"))
-    closed = F.array_append("ring", F.col("ring")[0])
-    polygons = rings.groupBy("feature_id", "polygon_no").agg(in_order("ring_no", closed).alias("rings"))
-    return polygons.groupBy("feature_id").agg(in_order("polygon_no", F.col("rings")).alias("polygons"))
+    directed = explode_edges(explode_rings(shapes.select("layer", "area_code", "polygons")))
+    lower_end_first = {
+        end: F.expr(f"if(x0 < x1 OR x0 = x1 AND y0 < y1, {end}, {other})") for end, other in _OTHER_END.items()
+    }
+    undirected = directed.where("x0 != x1 OR y0 != y1").withColumns(lower_end_first)
+    edges = undirected.select(*_EDGE, "area_code").distinct()
+    # The edges far outnumber the shapes from which Spark would estimate their size for a broadcast.
+    pairs = edges.toDF(*_EDGE, "code_a").join(edges.toDF(*_EDGE, "code_b").hint("merge"), _EDGE)
+    return pairs.where("code_a < code_b").groupBy("layer", "code_a", "code_b").agg(F.count("*").alias("shared_edges"))

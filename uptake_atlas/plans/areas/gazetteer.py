@@ -6,49 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.measures import total_population
-from uptake_atlas.operators.frames import first_copies
 from uptake_atlas.operators.outlines import centroids
 from uptake_atlas.registry import job
-from uptake_atlas.sources.geojson import usable_shapes
+from uptake_atlas.sources.geojson import coded_shapes
 from uptake_atlas.sources.tables import read_table
 
 
-def coded_shapes(boundaries: DataFrame, *layers: str) -> DataFrame:
-    """The features that have a code and usable polygons, of the given layers or else of all.
-
-    Exact copies of an area's feature tell nothing new, so only the first is parsed and kept.
-    """
-    coded = boundaries.where("area_code IS NOT NULL").drop("area_name")
-    return usable_shapes(first_copies(coded, "feature_id"), *layers).drop("geometry_type")
-
-
 def read_shapes(spark: SparkSession, data_dir: str, *layers: str) -> DataFrame:
-    """The :func:`coded_shapes` of a data folder."""
+    """The boundary features that have a code and usable polygons, of the given layers or else of all."""
     return coded_shapes(read_table(spark, data_dir, "boundary_features"), *layers)
 
 
 def area_centres(shapes: DataFrame) -> DataFrame:
     """``(lsoa_code, longitude, latitude)`` from small-area shapes, by the first of each code that has a centre."""
     centres = centroids(shapes.selectExpr("feature_id", "area_code AS lsoa_code", "polygons"))
-    return centres.groupBy("lsoa_code").agg(
-        *(F.min_by(axis, "feature_id").alias(axis) for axis in ("longitude", "latitude"))
-    )
+    first = (F.min_by(axis, "feature_id").alias(axis) for axis in ("longitude", "latitude"))
+    return centres.groupBy("lsoa_code").agg(*first)
 
 
 def read_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(lsoa_code, imd_decile)``, taking the most deprived where a code has several."""
-    return (
-        read_table(spark, data_dir, "lsoa_deprivation")
-        .groupBy("lsoa_code")
-        .agg(F.min("imd_decile").alias("imd_decile"))
-    )
+    deprivation = read_table(spark, data_dir, "lsoa_deprivation")
+    return deprivation.groupBy("lsoa_code").agg(F.min("imd_decile").alias("imd_decile"))
 
 
 def read_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(lsoa_code, population)``, taking the largest complete count where a code has several."""
-    return (
-        read_table(spark, data_dir, "lsoa_age").groupBy("lsoa_code").agg(F.max(total_population()).alias("population"))
-    )
+    age = read_table(spark, data_dir, "lsoa_age")
+    return age.groupBy("lsoa_code").agg(F.max(total_population()).alias("population"))
 
 
 @job

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.measures import is_deprived
 from uptake_atlas.operators.borders import shared_edge_counts
 from uptake_atlas.operators.graphs import connected_components
-from uptake_atlas.plans.areas.gazetteer import area_centres, coded_shapes, read_deciles, read_populations, read_shapes
+from uptake_atlas.plans.areas.gazetteer import area_centres, read_deciles, read_populations, read_shapes
 from uptake_atlas.registry import job
+from uptake_atlas.sources.geojson import coded_shapes
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
 
@@ -31,22 +32,18 @@ def area_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def deprived_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group adjoining small areas in deciles 1 to 3 into districts, each named after its lowest code."""
-    deprived = (
-        read_deciles(spark, data_dir)
-        .where(is_deprived(F.col("imd_decile")))
-        .select(F.col("lsoa_code").alias("area_code"))
-    )
-    features = read_table(spark, data_dir, "boundary_features").join(deprived, "area_code", "left_semi")
+    deprived = read_deciles(spark, data_dir).where(is_deprived(F.col("imd_decile")))
+    same_area = F.col("area_code") == F.col("lsoa_code")
+    features = read_table(spark, data_dir, "boundary_features").join(deprived, same_area, "left_semi")
     shapes = materialise(coded_shapes(features, "lsoa"))
-    members = materialise(
-        area_centres(shapes).select("lsoa_code").join(read_populations(spark, data_dir), "lsoa_code", "left")
-    )
-
-    links = border_links(shapes.join(members, shapes.area_code == members.lsoa_code, "left_semi"))
-    grouped = members.join(connected_components(links).toDF("lsoa_code", "component"), "lsoa_code", "left").select(
-        "lsoa_code",
-        F.coalesce("population", F.lit(0)).alias("population"),
-        F.coalesce("component", "lsoa_code").alias("component"),
+    members = materialise(area_centres(shapes).select("lsoa_code"))
+
+    components = connected_components(border_links(shapes.join(members, same_area, "left_semi")))
+    grouped = (
+        members.join(components.toDF("lsoa_code", "component"), "lsoa_code", "left")
+        .withColumn("component", F.coalesce("component", "lsoa_code"))
+        .join(read_populations(spark, data_dir), "lsoa_code", "left")
+        .fillna(0, ["population"])
     )
     clusters = grouped.groupBy("component").agg(
         F.min("lsoa_code").alias("cluster_code"),

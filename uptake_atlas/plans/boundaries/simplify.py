@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.geometry import point_count, to_geojson
 from uptake_atlas.functions.thinning import thin_rings
 from uptake_atlas.functions.wkb import to_wkb
-from uptake_atlas.operators.borders import thin_shared_borders
+from uptake_atlas.operators.topology import thin_shared_borders
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table

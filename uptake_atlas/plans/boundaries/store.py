@@ -30,12 +30,9 @@ def store_boundaries(boundaries: DataFrame, out_dir: str, built_from: str | None
     The store holds each shape twice: as ``wkb`` for map tools and as ``polygons`` for this library's operators.
     """
     shapes = usable_shapes(boundaries).withColumn("wkb", to_wkb("geometry_type", "polygons"))
-    unusable = with_shapes(
-        spread(boundaries, "feature_id").withColumn("text", F.col("geometry"))
-    ).where("status != 'ok'")
-    publish_table(
-        unusable.select(*_PROPERTIES, "status", F.col("text").alias("geometry")), f"{out_dir}/unusable_boundaries"
-    )
+    checked = with_shapes(spread(boundaries, "feature_id"))
+    unusable = checked.where("status != 'ok'").select(*_PROPERTIES, "status", "geometry")
+    publish_table(unusable, f"{out_dir}/unusable_boundaries")
     return publish_table(shapes, f"{out_dir}/boundary_store", built_from=built_from)
 
 
@@ -61,25 +58,17 @@ def validate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feature: what is wrong with its geometry or else its size and extent, and whether its code repeats."""
     boundaries = read_table(spark, data_dir, "boundary_features")
     repeated = boundaries.groupBy("layer", "area_code").count().where("count > 1")
-    polygons = F.array_size("polygons").cast("long")
-    xs, ys = longitudes(all_points("polygons")), latitudes(all_points("polygons"))
-    return (
-        with_shapes(spread(boundaries, "feature_id"))
-        .select(
-            "feature_id",
-            "layer",
-            "area_code",
-            "status",
-            F.struct(
-                polygons.alias("polygons"),
-                (F.array_size(F.flatten("polygons")) - polygons).alias("holes"),
-                point_count("polygons").alias("points"),
-                F.array_min(xs).alias("min_longitude"),
-                F.array_min(ys).alias("min_latitude"),
-                F.array_max(xs).alias("max_longitude"),
-                F.array_max(ys).alias("max_latitude"),
-            ).alias("size"),
-        )
-        .join(repeated, ["layer", "area_code"], "left")
-        .select("feature_id", "layer", "status", "size.*", F.col("count").isNotNull().alias("code_repeated"))
-    )
+    checked = with_shapes(spread(boundaries, "feature_id")).withColumnRenamed("polygons", "shape")
+    polygons = F.array_size("shape").cast("long")
+    xs, ys = longitudes(all_points("shape")), latitudes(all_points("shape"))
+    sizes = {
+        "polygons": polygons,
+        "holes": F.array_size(F.flatten("shape")) - polygons,
+        "points": point_count("shape"),
+        "min_longitude": F.array_min(xs),
+        "min_latitude": F.array_min(ys),
+        "max_longitude": F.array_max(xs),
+        "max_latitude": F.array_max(ys),
+    }
+    measured = checked.withColumns(sizes).join(repeated, ["layer", "area_code"], "left")
+    return measured.select("feature_id", "layer", "status", *sizes, F.col("count").isNotNull().alias("code_repeated"))

@@ -12,17 +12,18 @@ from uptake_atlas.functions.text import LINE_BREAK, TOOLTIP_WIDTH, line_pieces,
 from uptake_atlas.operators.matching import Match, matching_pairs
 from uptake_atlas.operators.ordering import join_in_order, with_position
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
-from uptake_atlas.plans.report.combine import prepare, read_report, unify_regions
+from uptake_atlas.plans.report.combine import combine, prepare, read_report, unify_regions
 from uptake_atlas.registry import job
+from uptake_atlas.session import run_together
 from uptake_atlas.sinks.datasets import publish_table, select_published
-from uptake_atlas.sources.tables import read_table
+from uptake_atlas.sources.tables import read_table, read_tables
 from uptake_atlas.workspace import materialise, output_folder
 
 POINT_CLASSES = 11
 DEFAULT_ORGANISATION = "ICS: Cambridge and Peterborough"
 
 # All that the counts and project lists need of the combined report.
-LISTED_COLUMNS = ("row_seq", "portfolio", "name", "project_name")
+_LISTED_COLUMNS = ("row_seq", "portfolio", "name", "project_name")
 
 
 def count_rows(report: DataFrame) -> DataFrame:
@@ -48,14 +49,26 @@ def claimed_names(names: DataFrame, report: DataFrame, match: Match) -> DataFram
     return materialise(pairs.toDF("name", "report_name"))
 
 
-def organisation_claims(located: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The :func:`claimed_names` of all organisations, from :func:`locate_counts` and so without reading the report."""
-    return claimed_names(located, located.where("project_count > 0"), settings.organisation_match)
+def organisation_claims(rows: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The :func:`claimed_names` of all organisations. The ``rows`` need not be combined, as repeats add no names."""
+    reported = rows.select(current_spelling("name").alias("name"), F.lit(True).alias("reported"))
+    listed = organisations.select(current_spelling("name"), F.lit(False))
+    names = materialise(reported.union(listed).groupBy("name").agg(F.bool_or("reported").alias("reported")))
+    return claimed_names(names, names.where("reported"), settings.organisation_match)
+
+
+def match_and_combine(exports: DataFrame, organisations: DataFrame, settings: Settings) -> list[DataFrame]:
+    """The :func:`organisation_claims` and what the lists need of the combined report, computed side by side."""
+    return run_together(
+        exports.sparkSession,
+        lambda: organisation_claims(exports, organisations, settings),
+        lambda: materialise(combine(exports).select(*_LISTED_COLUMNS)),
+    )
 
 
 def claimed_rows(claims: DataFrame, report: DataFrame) -> DataFrame:
     """``(name, report_name, portfolio, row_seq, project_name)`` for each row with a project that a name claims."""
-    rows = unify_regions(report.select(*LISTED_COLUMNS).where("project_name IS NOT NULL"))
+    rows = unify_regions(report.select(*_LISTED_COLUMNS).where("project_name IS NOT NULL"))
     return claims.join(rows.withColumnRenamed("name", "report_name"), "report_name")
 
 
@@ -70,12 +83,6 @@ def with_project_lists(df: DataFrame, lists: DataFrame) -> DataFrame:
     return df.join(lists, "name", "left").fillna("", ["projects"])
 
 
-def summarise_organisations(report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each organisation's place, count and project list, from a combined report that is cheap to read again."""
-    located = materialise(locate_counts(report, organisations, settings))
-    return with_project_lists(located, project_lists(organisation_claims(located, settings), report))
-
-
 def classify_points(summary: DataFrame) -> DataFrame:
     """The summary's rows that have coordinates, each with its colour class on the whole summary's range."""
     count = F.col("project_count")
@@ -107,8 +114,9 @@ def organisation_summary(spark: SparkSession, data_dir: str, settings: Settings
     The count goes by the exact name, while the list treats the name as a regular expression. So
     ``Ash`` also lists the projects of ``Ash North``, and ``Elm (East)`` does not list its own.
     """
-    report = materialise(read_report(spark, data_dir).select(*LISTED_COLUMNS))
-    return summarise_organisations(report, read_table(spark, data_dir, "organisations"), settings)
+    exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
+    claims, report = match_and_combine(exports, organisations, settings)
+    return with_project_lists(locate_counts(report, organisations, settings), project_lists(claims, report))
 
 
 @job
@@ -123,18 +131,19 @@ def organisation_project_rows(spark: SparkSession, data_dir: str, settings: Sett
 
     A list in a single cell cannot exceed 2 GB. This form has no such limit, and a client can page through it.
     """
-    report = materialise(read_report(spark, data_dir).select(*LISTED_COLUMNS))
-    located = materialise(locate_counts(report, read_table(spark, data_dir, "organisations"), settings))
-    rows = with_position(
-        claimed_rows(organisation_claims(located, settings), report), ["portfolio", "row_seq"], ["name"]
-    )
-    return rows.select("name", "position", "project_name", "report_name")
+    exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
+    rows = claimed_rows(*match_and_combine(exports, organisations, settings))
+    numbered = with_position(rows, ["portfolio", "row_seq"], groups=["name"])
+    return numbered.select("name", "position", "project_name", "report_name")
 
 
 @job
 def organisation_point_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The organisation points drawn over every map layer, in eleven colour classes by project count."""
-    return classify_points(organisation_summary(spark, data_dir, settings))
+    exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
+    claims, report = match_and_combine(exports, organisations, settings)
+    located = materialise(locate_counts(report, organisations, settings))
+    return classify_points(with_project_lists(located, project_lists(claims, report)))
 
 
 @job

@@ -17,6 +17,7 @@ from uptake_atlas.workspace import materialise, output_folder
 
 # The regions' colour scale has no step beyond this many projects.
 REGION_COUNT_CAP = 8
+REGION_COLUMNS = ("name", "project_count", "longitude", "latitude")
 DEFAULT_SEARCH = "^ICS: |Trust (North|South)"
 
 _SELECTIONS_PER_BLOCK = 1000
@@ -39,9 +40,7 @@ def count_regions(
     """The regions in scope with their ``project_count``. Only the regions' own report rows are shuffled."""
     names = regions.select("name")
     counts = locate_counts(_rows_named(report, names), _rows_named(organisations, names), settings)
-    return regions.join(counts.select("name", "project_count"), "name").select(
-        "name", "project_count", "longitude", "latitude"
-    )
+    return regions.join(counts.select("name", "project_count"), "name").select(*REGION_COLUMNS)
 
 
 def summarise_regions(

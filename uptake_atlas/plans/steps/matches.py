@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions import measures
 from uptake_atlas.plans.dashboards.organisations import (
-    LISTED_COLUMNS,
     claimed_names,
     classify_points,
     count_rows,
     locate_counts,
+    match_and_combine,
     organisation_claims,
     project_lists,
     with_project_lists,
 )
-from uptake_atlas.plans.dashboards.projects import portfolio_projects, read_markers
+from uptake_atlas.plans.dashboards.projects import read_markers, read_portfolio_projects
 from uptake_atlas.plans.dashboards.regions import REGION_COUNT_CAP, read_region_counts, region_features
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
 from uptake_atlas.plans.report.combine import read_report
@@ -49,23 +49,22 @@ def equal_width_class(spark: SparkSession, data_dir: str, settings: Settings = D
 @job
 def match_org_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each organisation, the report names whose projects it lists."""
-    return organisation_claims(materialise(join_org_counts(spark, data_dir, settings)), settings)
+    return organisation_claims(*read_tables(spark, data_dir, "portfolio_exports", "organisations"), settings)
 
 
 @job
 def list_projects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The project list of every organisation that has one."""
-    report = read_report(spark, data_dir).select(*LISTED_COLUMNS)
-    return project_lists(match_org_reports(spark, data_dir, settings), report)
+    exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
+    return project_lists(*match_and_combine(exports, organisations, settings))
 
 
 @job
 def attach_project_lists(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The project list of every region location, including those that have no boundary and so are never drawn."""
     locations, report = read_table(spark, data_dir, "ics_locations"), read_report(spark, data_dir)
-    return with_project_lists(
-        locations, project_lists(claimed_names(locations, report, settings.organisation_match), report)
-    )
+    claims = claimed_names(locations, report, settings.organisation_match)
+    return with_project_lists(locations, project_lists(claims, report))
 
 
 @job
@@ -77,7 +76,7 @@ def match_project_sites(spark: SparkSession, data_dir: str, settings: Settings =
 @job
 def match_portfolio_projects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each portfolio, the projects that it claims."""
-    return portfolio_projects(read_report(spark, data_dir), settings.portfolio_match)
+    return read_portfolio_projects(spark, data_dir, settings)
 
 
 @job

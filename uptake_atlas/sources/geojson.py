@@ -7,49 +7,45 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.geometry import MULTIPOLYGON, POLYGON, declared_type, parse_polygons
 from uptake_atlas.functions.json_text import parse_object
-from uptake_atlas.operators.frames import spread, with_costly_column
+from uptake_atlas.operators.frames import first_copies, spread, with_costly_column
 
 # The feature properties that hold an area's code and name in each layer's boundary file.
-LAYER_PROPERTIES = {
-    "lsoa": ("LSOA11CD", "LSOA11NM"),
-    "la": ("LAD21CD", "LAD21NM"),
-    "ics": ("STP21CD", "STP21NM"),
-}
-LAYERS = tuple(LAYER_PROPERTIES)
+CODE_PROPERTIES = {"lsoa": "LSOA11CD", "la": "LAD21CD", "ics": "STP21CD"}
+NAME_PROPERTIES = {"lsoa": "LSOA11NM", "la": "LAD21NM", "ics": "STP21NM"}
+LAYERS = tuple(CODE_PROPERTIES)
+
+_PROPERTIES = ", ".join(f"{name} string" for name in (*CODE_PROPERTIES.values(), *NAME_PROPERTIES.values()))
+_FEATURE = f"properties struct<{_PROPERTIES}>, geometry string"
 
 
 def with_features(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``features``: the text of each, or null if the file is no readable collection."""
-    return with_costly_column(
-        files, "features", parse_object("content", "features array<string>").features
-    ).drop("content")
+    features = parse_object("content", "features array<string>").features
+    return with_costly_column(files, "features", features).drop("content")
 
 
 def explode_features(collections: DataFrame, layer: Column) -> DataFrame:
     """Replace ``features`` by one row each, with ``feature_no`` from 1 and the columns of :func:`describe_features`."""
     features = collections.select("*", F.posexplode("features").alias("feature_no", "feature")).drop("features")
-    return describe_features(features.withColumn("feature_no", F.col("feature_no").cast("long") + 1), layer)
+    return describe_features(spread(features).withColumn("feature_no", F.col("feature_no").cast("long") + 1), layer)
 
 
 def describe_features(features: DataFrame, layer: Column) -> DataFrame:
     """Replace the text of a ``feature`` by its ``area_code``, ``area_name`` and the text of its ``geometry``."""
-    properties = ", ".join(f"{name} string" for names in LAYER_PROPERTIES.values() for name in names)
-    parsed = with_costly_column(
-        features, "parsed", F.from_json("feature", f"properties struct<{properties}>, geometry string")
-    )
 
-    def own_property(place: int) -> Column:
-        found = (
-            F.when(layer == name, F.col("parsed.properties")[names[place]]) for name, names in LAYER_PROPERTIES.items()
-        )
-        return F.coalesce(*found)
+    def own_property(by_layer: dict[str, str]) -> Column:
+        return F.coalesce(*(F.when(layer == name, F.col("parsed.properties")[key]) for name, key in by_layer.items()))
 
-    described = {"area_code": own_property(0), "area_name": own_property(1), "geometry": F.col("parsed.geometry")}
-    return parsed.withColumns(described).drop("feature", "parsed")
+    return (
+        with_costly_column(features, "parsed", F.from_json("feature", _FEATURE))
+        .withColumns({"area_code": own_property(CODE_PROPERTIES), "area_name": own_property(NAME_PROPERTIES)})
+        .withColumn("geometry", F.col("parsed.geometry"))
+        .drop("feature", "parsed")
+    )
 
 
 def with_shapes(features: DataFrame) -> DataFrame:
-    """Replace the text of a ``geometry`` by ``geometry_type``, ``polygons`` and ``status``.
+    """Add ``geometry_type``, ``polygons`` and ``status``, from the text of each ``geometry``.
 
     The status is the first that applies of ``missing``, ``not_json``, ``wrong_type``, ``bad_rings``
     and ``ok``. Only ``ok`` features have polygons: a Polygon or MultiPolygon without empty arrays
@@ -64,14 +60,26 @@ def with_shapes(features: DataFrame) -> DataFrame:
         .when(F.col("polygons").isNull(), "bad_rings")
         .otherwise("ok")
     )
-    return (
-        with_costly_column(typed, "polygons", parse_polygons("geometry", kind))
-        .withColumn("status", status)
-        .drop("geometry")
-    )
+    return with_costly_column(typed, "polygons", parse_polygons("geometry", kind)).withColumn("status", status)
+
+
+def usable_shapes(boundaries: DataFrame, *layers: str) -> DataFrame:
+    """The features that have usable ``polygons`` in place of their text, of the given layers or else of all."""
+    return _usable(spread(_of_layers(boundaries, layers), "feature_id"))
+
+
+def coded_shapes(boundaries: DataFrame, *layers: str) -> DataFrame:
+    """``(feature_id, layer, area_code, polygons)`` of the :func:`usable_shapes` that have a code.
+
+    Exact copies of an area's feature tell nothing new about it, so only the first is parsed and kept.
+    """
+    coded = _of_layers(boundaries, layers).where("area_code IS NOT NULL").drop("area_name")
+    return _usable(first_copies(spread(coded, "area_code"), "feature_id")).drop("geometry_type")
+
+
+def _of_layers(boundaries: DataFrame, layers: tuple[str, ...]) -> DataFrame:
+    return boundaries.where(F.col("layer").isin(*layers)) if layers else boundaries
 
 
-def usable_shapes(features: DataFrame, *layers: str) -> DataFrame:
-    """The boundary features that have usable polygons, of the given layers or else of all."""
-    chosen = features.where(F.col("layer").isin(*layers)) if layers else features
-    return with_shapes(spread(chosen, "feature_id")).where(F.col("polygons").isNotNull()).drop("status")
+def _usable(features: DataFrame) -> DataFrame:
+    return with_shapes(features).where("polygons IS NOT NULL").drop("geometry", "status")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from uptake_atlas.filesystem import literal_path
+from uptake_atlas.session import run_together
 from uptake_atlas.sources.folders import fingerprint
 
 _CELLS = "name string, project_name string, stage string, interest string, why_important string"
@@ -67,17 +68,15 @@ def require_columns(df: DataFrame, required: Iterable[str], source: str) -> None
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table's declared columns, in their declared types."""
     path = table_path(data_dir, table)
-    schema = StructType.fromDDL(SCHEMAS[table])
+    types = dict(column.split() for column in SCHEMAS[table].split(", "))
     stored = spark.read.parquet(literal_path(path))
-    require_columns(stored, schema.names, path)
-    return stored.selectExpr(
-        *(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in schema)
-    )
+    require_columns(stored, types, path)
+    return stored.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items()))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Several input tables, in the order asked for."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    """Several input tables, in the order asked for. Their files are listed and checked side by side."""
+    return run_together(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
