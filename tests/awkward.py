@@ -165,13 +165,13 @@ RESPONSES = [
 
 _HEADER = "Name,ProjectName,Stage,Interest,WhyImportant"
 EXPORT_FILES = [
-    f'﻿\r\n{_HEADER}\r\nAsh,Flo,3,"N/A","two\r\nlines, ""quoted"""\r\n\r\n Ash ,Flo\r\n Ash ,"Flo",,\r\n',
+    f'\ufeff\r\n{_HEADER}\r\nAsh,Flo,3,"N/A","two\r\nlines, ""quoted"""\r\n\r\n Ash ,Flo\r\n Ash ,"Flo",,\r\n',
     'Team,ProjectName,Portfolio,Name,Area\nJade,Flo,Other,5" pipe\\,North\n,,,,\n""\nnan,"a"b,x,😀',
     "Name,ProjectName",
     "Name,Project Title\nAsh,Flo\n",
     'Name,ProjectName\nAsh,"never closed\nElm,Flo\n',
     "Name,ProjectName\nAsh,Flo,\n",
-    "﻿\n\r\n",
+    "\ufeff\n\r\n",
     None,
 ]
 ORGANISATION_FILES = [

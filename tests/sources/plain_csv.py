@@ -13,7 +13,7 @@ _END = "end of file"
 def read_csv(content: str | None, required: list[str]) -> tuple[str, list[str], list[list[str | None]]]:
     """A file's status, header and records."""
     # An open quote swallows the extra last line.
-    text = (content or "").removeprefix("﻿") + f"\n{_END}"
+    text = (content or "").removeprefix("\ufeff") + f"\n{_END}"
     *lines, last = (line for line in csv.reader(io.StringIO(text, newline="")) if line)
     if last != [_END]:
         return "open_quote", [], []

@@ -22,7 +22,7 @@ FILES = {
     "downloads/Heart + Lung 100%.csv": (
         "Name,ProjectName,Stage,Team\nAsh,Zed,5,Jade\nAsh,Flo,3,Jade\nAsh,Flo,3,Amber\nAsh,Zed,5,Jade\n"
     ),
-    "downloads/Local": '﻿Interest,ProjectName,Name\r\nN/A,"Echo, ""new""",STP: BLMK\r\n',
+    "downloads/Local": '\ufeffInterest,ProjectName,Name\r\nN/A,"Echo, ""new""",STP: BLMK\r\n',
     "organisations.csv": "Name,Latitude,Longitude\nAsh,52.5,0.5\nSTP: BLMK,52.1,0.1\n",
     "ics_locations.csv": "Name,Longitude,Latitude\nICS: BLMK,0.2,52.2\n",
     "lsoa_ethnicity.csv": "LSOA_CODE,BAME %,Population\nE01,12.5,99\n",

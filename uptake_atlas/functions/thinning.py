@@ -33,10 +33,11 @@ def thin_rings(shapes: pa.Array, shares: pa.Array) -> pa.Array:
         removed = {index for index, _ in _removals(ring)[:surplus]}
         return [point for index, point in enumerate(ring) if index not in removed]
 
-    described = zip(shapes.to_pylist(), shares.to_pylist())
-    return pa.array(
-        [[[thinned(ring, share) for ring in rings] for rings in shape] for shape, share in described], shapes.type
-    )
+    results = [
+        [[thinned(ring, share) for ring in rings] for rings in shape]
+        for shape, share in zip(shapes.to_pylist(), shares.to_pylist())
+    ]
+    return pa.array(results, shapes.type)
 
 
 def kept_indexes(line: Column, removed: Column) -> Column:

@@ -13,9 +13,11 @@ from uptake_atlas.workspace import materialise
 # A ring is cut into horizontal bands, each as tall as this many of its average edges.
 _EDGES_PER_BAND = 8
 
-_CROSSES_RAY = (
-    "(y0 > latitude) != (y1 > latitude) AND longitude < x0 + try_divide((latitude - y0) * (x1 - x0), y1 - y0)"
-)
+# Whether an edge crosses the ray that runs east from a point.
+_CROSSES_RAY = """
+    (y0 > latitude) != (y1 > latitude)
+    AND longitude < x0 + try_divide((latitude - y0) * (x1 - x0), y1 - y0)
+"""
 
 
 def containing_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -35,9 +37,8 @@ def containing_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     crossings = candidates.join(_banded_edges(rings).hint("merge"), ["ring_id", "band"]).where(_CROSSES_RAY)
 
     # One shuffle by point serves all three steps: rings around it, polygons around it, distinct shapes.
-    enclosing = (
-        crossings.repartition(*points.columns).groupBy(*pair, "polygon_no", "ring_no").count().where("count % 2 = 1")
-    )
+    counts = crossings.repartition(*points.columns).groupBy(*pair, "polygon_no", "ring_no").count()
+    enclosing = counts.where("count % 2 = 1")
     polygons = enclosing.groupBy(*pair, "polygon_no").agg(F.max("ring_no").alias("last_ring"))
     return polygons.where("last_ring = 0").select(*pair).distinct()
 

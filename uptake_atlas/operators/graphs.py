@@ -20,6 +20,9 @@ from uptake_atlas.workspace import materialise
 
 LINKS_PER_CHUNK = 1_000_000
 
+# Whether a step from ``a`` offers ``b`` a better route than it has.
+_IS_SHORTCUT = "hops IS NOT NULL AND (b_hops IS NULL OR struct(hops + 1, source) < struct(b_hops, b_source))"
+
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
     """``(node, component)`` for every linked node; the component is named after an arbitrary member.
@@ -35,10 +38,9 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
         proposals = chunks.applyInArrow(_leaders, "node string, draw long, leader string")
         leaders = materialise(proposals.groupBy("node").agg(F.min(F.struct("draw", "leader")).leader.alias("leader")))
         merges.append(leaders)
-        merged = (
-            links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b").where("new_a != new_b")
-        )
-        links = materialise(merged.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
+        renamed = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+        between_leaders = renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        links = materialise(between_leaders.where("a != b").distinct())
 
     components = (merges.pop() if merges else links).toDF("node", "component")
     for leaders in reversed(merges):
@@ -54,9 +56,6 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_chunk: int =
     """
     routes = materialise(sources.toDF("node").dropna().distinct().selectExpr("node", "0 AS hops", "node AS source"))
     steps = _with_chunk(links.selectExpr("stack(2, a, b, b, a) AS (a, b)"), links_per_chunk)
-    is_shortcut = (
-        "hops IS NOT NULL AND (b_hops IS NULL OR hops + 1 < b_hops OR hops + 1 = b_hops AND source < b_source)"
-    )
     for passes in itertools.count():
         # A route no longer than the number of passes is final, so steps into its node are spent.
         steps = materialise(
@@ -65,7 +64,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_chunk: int =
             .where(f"b_hops IS NULL OR b_hops > {passes}")
             .join(routes.toDF("a", "hops", "source"), "a", "left")
         )
-        if steps.where(is_shortcut).isEmpty():
+        if steps.where(_IS_SHORTCUT).isEmpty():
             return routes
         found = steps.drop("b_hops", "b_source").groupBy("chunk").applyInArrow(_routes, routes.schema)
         best = found.unionByName(routes).groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best"))
@@ -110,9 +109,8 @@ def _routes(chunk: pa.Table) -> pa.Table:
     # One integer orders routes by hops, then by source.
     hop, unreached = max(len(sources), 1), np.iinfo(np.int64).max
     cost = np.full(len(nodes), unreached)
-    cost[a[is_known.to_numpy()]] = (
-        known["hops"].to_numpy() * np.int64(hop) + pc.index_in(known["source"], sources).to_numpy()
-    )
+    source_ranks = pc.index_in(known["source"], sources).to_numpy()
+    cost[a[is_known.to_numpy()]] = known["hops"].to_numpy() * np.int64(hop) + source_ranks
     changed = cost != unreached
     while changed.any():
         active, previous = changed[a], cost.copy()

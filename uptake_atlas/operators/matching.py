@@ -75,9 +75,8 @@ def regex_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _telling_literals(expressions: DataFrame) -> DataFrame:
     """For each alternative of each pattern, the required literal that the fewest other patterns share."""
-    branches = expressions.select(
-        "pattern", F.posexplode(required_literals(F.col("pattern"))).alias("branch", "options")
-    )
+    numbered = F.posexplode(required_literals(F.col("pattern"))).alias("branch", "options")
+    branches = expressions.select("pattern", numbered)
     options = branches.select("pattern", "branch", F.explode("options").alias("literal"))
     sharing = options.groupBy("literal").agg(F.count("*").alias("patterns"))
     cost = F.struct(F.col("literal") == "", "patterns", -F.length("literal"), "literal")

@@ -54,9 +54,8 @@ def suggest_projects(known: DataFrame, suggestions: int = SUGGESTIONS) -> DataFr
     candidates = places.join(rankings, ["cohort", "position"]).join(known, ["name", "project_name"], "left_anti")
     scored = candidates.groupBy("name", "project_name").agg(score.alias("score"))
     position = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("score"), "project_name"))
-    return scored.select("name", position.alias("position"), "project_name", "score").where(
-        F.col("position") <= suggestions
-    )
+    ranked = scored.select("name", position.alias("position"), "project_name", "score")
+    return ranked.where(F.col("position") <= suggestions)
 
 
 @job
@@ -68,11 +67,10 @@ def recommend_projects(spark: SparkSession, data_dir: str, suggestions: int = SU
     """
     memberships = materialise(read_memberships(spark, data_dir))
     checksum = F.crc32(F.concat_ws("|", "name", "project_name").cast("binary"))
+    drawn = F.min(F.struct(checksum, "project_name")).project_name
     hidden = materialise(
         memberships.groupBy("name")
-        .agg(
-            F.count("*").alias("projects"), F.min(F.struct(checksum, "project_name")).project_name.alias("project_name")
-        )
+        .agg(F.count("*").alias("projects"), drawn.alias("project_name"))
         .where(F.col("projects") >= MIN_PROJECTS_TO_HIDE_ONE)
         .select("name", "project_name", F.lit(True).alias("is_hidden"))
     )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.functions.stages import DECISION_STAGE, LAST_STAGE, NO_MARKER, STAGE_LABELS, YES_MARKER
 from uptake_atlas.operators.frames import with_total
-from uptake_atlas.plans.report.combine import prepared_report
+from uptake_atlas.plans.report.combine import named_rows, prepared_report
 from uptake_atlas.plans.report.engagements import PROJECT, engagement_counts, read_engagements
 from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
@@ -66,9 +65,7 @@ def organisation_stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("total"),
         F.count_distinct("portfolio").alias("portfolios"),
     )
-    listed = (
-        read_table(spark, data_dir, "organisations").select(current_spelling("name").alias("name")).dropna().distinct()
-    )
+    listed = named_rows(read_table(spark, data_dir, "organisations")).select("name").distinct()
     return counts.join(listed, "name", "full").fillna(0)
 
 

@@ -20,13 +20,12 @@ _AVERAGED_DATASETS = ("population", "ethnicity")
 def areas_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crop the small areas to the authorities on the map: one row per small area and authority holding its centre."""
     boundaries = read_table(spark, data_dir, "boundary_features")
-    small_areas, authorities = (
-        usable_shapes(boundaries, layer).selectExpr(
-            f"feature_id {layer}_feature_id", f"area_code {layer}_code", "polygons"
-        )
-        for layer in ("lsoa", "la")
-    )
-    within = containing_shapes(centroids(small_areas), authorities)
+
+    def shapes(layer: str) -> DataFrame:
+        features = usable_shapes(boundaries, layer).select("feature_id", "area_code", "polygons")
+        return features.toDF(f"{layer}_feature_id", f"{layer}_code", "polygons")
+
+    within = containing_shapes(centroids(shapes("lsoa")), shapes("la"))
     return within.select("lsoa_feature_id", "la_feature_id", "lsoa_code", "la_code", "longitude", "latitude")
 
 

@@ -14,5 +14,6 @@ WITH own AS (
     FROM boundary_features WHERE layer = 'la' AND area_code IS NOT NULL
 )
 SELECT la_code, metric, coalesce(given, inherited) AS value,
-       CASE WHEN given IS NOT NULL THEN 'given' WHEN inherited IS NOT NULL THEN 'predecessors' ELSE 'missing' END AS origin
+       CASE WHEN given IS NOT NULL THEN 'given' WHEN inherited IS NOT NULL THEN 'predecessors'
+                  ELSE 'missing' END AS origin
 FROM wanted LEFT JOIN own USING (la_code, metric) LEFT JOIN estimates USING (la_code, metric)

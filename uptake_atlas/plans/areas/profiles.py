@@ -14,7 +14,7 @@ from uptake_atlas.functions.measures import percent_share, total_population
 from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.operators.joins import join_with_suffixes
 from uptake_atlas.registry import job
-from uptake_atlas.sources.tables import read_table, read_tables
+from uptake_atlas.sources.tables import read_tables
 
 # Authorities outside the mapped region: the London boroughs by code, and five neighbours by name.
 EXCLUDED_CODE_PREFIXES = ("E09",)
@@ -27,11 +27,8 @@ SMALL_AREA_TABLES = {"ethnicity": "lsoa_ethnicity", "age": "lsoa_age", "deprivat
 
 def layer_areas(boundaries: DataFrame, layer: str) -> DataFrame:
     """``(<layer>_code, <layer>_name)`` of each feature of a layer, whatever its geometry."""
-    return (
-        boundaries.where(F.col("layer") == layer)
-        .select("area_code", "area_name")
-        .toDF(f"{layer}_code", f"{layer}_name")
-    )
+    features = boundaries.where(F.col("layer") == layer)
+    return features.selectExpr(f"area_code AS {layer}_code", f"area_name AS {layer}_name")
 
 
 def layer_codes(boundaries: DataFrame, layer: str) -> DataFrame:
@@ -41,9 +38,8 @@ def layer_codes(boundaries: DataFrame, layer: str) -> DataFrame:
 
 def with_age_measures(age: DataFrame) -> DataFrame:
     """Add ``population`` and ``over_65_pct`` to rows that have the four age bands."""
-    return age.withColumn("population", total_population()).withColumn(
-        "over_65_pct", percent_share("age_65_plus", "population")
-    )
+    population = total_population()
+    return age.withColumns({"population": population, "over_65_pct": percent_share("age_65_plus", population)})
 
 
 def join_small_area_statistics(boundaries: DataFrame, *statistics: DataFrame) -> DataFrame:
@@ -81,9 +77,8 @@ def without_names(authorities: DataFrame, names: Sequence[str] = EXCLUDED_AUTHOR
 def with_authority_statistics(authorities: DataFrame, statistics: DataFrame) -> DataFrame:
     """Add the measure of each of the three stacked datasets."""
     for dataset, measure in AUTHORITY_MEASURES.items():
-        authorities = authorities.join(
-            statistics.where(F.col("dataset") == dataset).select("la_code", measure), "la_code"
-        )
+        values = statistics.where(F.col("dataset") == dataset).select("la_code", measure)
+        authorities = authorities.join(values, "la_code")
     return authorities
 
 
@@ -91,10 +86,8 @@ def profile_authorities(
     boundaries: DataFrame, statistics: DataFrame, excluded_code_prefixes: Sequence[str], excluded_names: Sequence[str]
 ) -> DataFrame:
     """The measures that the map shows for each authority in scope."""
-    in_scope = without_names(
-        without_code_prefixes(layer_areas(boundaries, "la"), excluded_code_prefixes), excluded_names
-    )
-    return with_authority_statistics(in_scope, statistics)
+    authorities = without_code_prefixes(layer_areas(boundaries, "la"), excluded_code_prefixes)
+    return with_authority_statistics(without_names(authorities, excluded_names), statistics)
 
 
 @job
@@ -118,17 +111,20 @@ def authority_profile(
 @job
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that the profile joins would lose, per dataset, and whether statistics or boundaries lack them."""
-    layer = F.col("layer")
-    paired_with = F.when(layer == "la", F.lit([*AUTHORITY_MEASURES])).when(layer == "lsoa", F.lit([*SMALL_AREA_TABLES]))
-    drawn = read_table(spark, data_dir, "boundary_features").select(
-        "layer", F.explode(paired_with), "area_code", F.lit(True)
+    boundaries, authorities, *small_areas = read_tables(
+        spark, data_dir, "boundary_features", "la_statistics", *SMALL_AREA_TABLES.values()
     )
-    counted = [read_table(spark, data_dir, "la_statistics").select(F.lit("la"), "dataset", "la_code", F.lit(False))] + [
-        read_table(spark, data_dir, table).select(F.lit("lsoa"), F.lit(dataset), "lsoa_code", F.lit(False))
-        for dataset, table in SMALL_AREA_TABLES.items()
+    layer = F.col("layer")
+    datasets = F.when(layer == "la", F.lit([*AUTHORITY_MEASURES])).when(layer == "lsoa", F.lit([*SMALL_AREA_TABLES]))
+    sides = [
+        boundaries.select("layer", F.explode(datasets), "area_code", F.lit(True)),
+        authorities.where(F.col("dataset").isin(*AUTHORITY_MEASURES)).selectExpr("'la'", "dataset", "la_code", "false"),
     ]
+    for dataset, table in zip(SMALL_AREA_TABLES, small_areas):
+        sides.append(table.select(F.lit("lsoa"), F.lit(dataset), "lsoa_code", F.lit(False)))
+
     key = ["level", "dataset", "area_code"]
-    codes = union_by_name(side.toDF(*key, "drawn") for side in (drawn, *counted)).dropna()
-    sides = codes.groupBy(*key).agg(F.bool_and("drawn").alias("only_drawn"), F.bool_or("drawn").alias("drawn"))
+    codes = union_by_name(side.toDF(*key, "is_boundary") for side in sides).dropna()
+    found = codes.groupBy(*key).agg(F.expr("any(is_boundary) AS drawn"), F.expr("any(NOT is_boundary) AS counted"))
     missing_from = F.when(F.col("drawn"), "statistics").otherwise("boundaries")
-    return sides.where("only_drawn OR NOT drawn").select(*key, missing_from.alias("missing_from"))
+    return found.where("drawn != counted").select(*key, missing_from.alias("missing_from"))

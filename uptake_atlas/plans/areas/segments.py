@@ -25,9 +25,8 @@ def area_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS,
     """Cluster small areas by k-means on ethnicity, age and deprivation, each standardised so that they weigh alike."""
     complete = lsoa_profile(spark, data_dir).dropna(subset=MEASURES)
     areas = materialise(complete.groupBy("lsoa_code").agg(*(F.avg(measure).alias(measure) for measure in MEASURES)))
-    count, *moments = areas.agg(
-        F.count("*"), *(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in MEASURES)
-    ).first()
+    summaries = (F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in MEASURES)
+    count, *moments = areas.agg(F.count("*"), *summaries).first()
     if count == 0:
         return areas.withColumn("segment", F.lit(0))
 
@@ -37,7 +36,5 @@ def area_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS,
     features = F.array(*(standardised(measure, *moment) for measure, moment in zip(MEASURES, moments)))
     points = areas.withColumn("features", array_to_vector(features))
     # Unlike the block solver, the row solver accepts fewer distinct points than segments.
-    model = KMeans(
-        k=segments, seed=seed, solver="row", maxIter=100, tol=_TOLERANCE, predictionCol="segment"
-    ).fit(points)
-    return model.transform(points).drop("features")
+    kmeans = KMeans(k=segments, seed=seed, solver="row", maxIter=100, tol=_TOLERANCE, predictionCol="segment")
+    return kmeans.fit(points).transform(points).drop("features")

@@ -48,14 +48,12 @@ def refresh_boundary_files(spark: SparkSession, data_dir: str, out_dir: str | No
     stale = is_stale(F.col("modified_at"), F.col("target_time"))
     sources = source_files(spark, data_dir, *LAYERS).join(targets, ["folder", "dataset"])
     outcome = F.when(~stale, "up_to_date").when(F.col("features").isNull(), "unreadable").otherwise("updated")
-    files = materialise(
-        with_features(sources.withColumn("content", F.when(stale, F.col("content")))).withColumn("outcome", outcome)
-    )
+    parsed = with_features(sources.withColumn("content", F.when(stale, F.col("content"))))
+    files = materialise(parsed.withColumn("outcome", outcome))
 
     updated, log = files.where("outcome = 'updated'"), files.drop("features")
-    features = with_shapes(explode_features(updated, F.col("dataset"))).withColumn(
-        "wkb", to_wkb("geometry_type", "polygons")
-    )
+    shapes = with_shapes(explode_features(updated, F.col("dataset")))
+    features = shapes.withColumn("wkb", to_wkb("geometry_type", "polygons"))
     stored = feature_store(spark, out_dir).replace(updated.select(*_FILE), features)
     run_together(
         spark,

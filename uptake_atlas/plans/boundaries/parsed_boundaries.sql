@@ -8,7 +8,8 @@ WITH objects AS MATERIALIZED (
 ), nested AS MATERIALIZED (
     SELECT *,
            CASE WHEN regexp_full_match(
-               regexp_replace(regexp_replace(coordinates, '\[[-+0-9.eE]+,[-+0-9.eE]+\]', 'p', 'g'), '\[p(,p){3,}\]', 'r', 'g'),
+               regexp_replace(regexp_replace(coordinates, '\[[-+0-9.eE]+,[-+0-9.eE]+\]', 'p', 'g'), '\[p(,p){3,}\]',
+                      'r', 'g'),
                '\[\[r(,r)*\](,\[r(,r)*\])*\]'
            ) THEN coordinates::JSON::DOUBLE[][][][] END AS polygons
     FROM typed

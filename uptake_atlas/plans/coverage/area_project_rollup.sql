@@ -19,6 +19,7 @@ WITH members AS (
 SELECT level, area_code, coalesce(names, 0) AS organisations, coalesce(total, 0) AS engagements,
        coalesce(in_use, 0) AS adopted, coalesce(people, 0) AS population,
        100000 * coalesce(total, 0) / nullif(people, 0) AS per_100k
-FROM (SELECT DISTINCT layer AS level, area_code FROM boundary_features WHERE layer IN ('la', 'ics') AND area_code IS NOT NULL)
+FROM (SELECT DISTINCT layer AS level, area_code FROM boundary_features
+WHERE layer IN ('la', 'ics') AND area_code IS NOT NULL)
 LEFT JOIN activity USING (level, area_code)
 LEFT JOIN residents USING (level, area_code)

@@ -53,9 +53,9 @@ def underserved_areas(
     areas = materialise(lsoa_gazetteer(spark, data_dir).where(is_deprived(F.col("imd_decile"))))
     sites = read_sites(spark, data_dir)
     # A place offers one row for its sites, whose project is null, and one for each adopted project.
-    offers = sites.groupBy(*PLACE).agg(F.count("*").alias("sites")).unionByName(
-        sites.join(read_adoptions(spark, data_dir), "name").drop("name").distinct(), allowMissingColumns=True
-    )
+    site_counts = sites.groupBy(*PLACE).agg(F.count("*").alias("sites"))
+    adopted = sites.join(read_adoptions(spark, data_dir), "name").drop("name").distinct()
+    offers = site_counts.unionByName(adopted, allowMissingColumns=True)
     nearby = pairs_within(areas.select("lsoa_code", *PLACE), offers, radius_km)
     counts = nearby.groupBy("lsoa_code").agg(
         F.sum("sites").alias("sites"), F.count_distinct("project_name").alias("projects")
@@ -94,21 +94,19 @@ def project_population_reach(spark: SparkSession, data_dir: str, radius_km: floa
         .groupBy("project_name")
         .agg(*_residents(), _deprived_population().alias("deprived_population"))
     )
-    return (
-        places.groupBy("project_name").agg(F.sum("sites").alias("sites")).join(reach, "project_name", "left").fillna(0)
-    )
+    site_counts = places.groupBy("project_name").agg(F.sum("sites").alias("sites"))
+    return site_counts.join(reach, "project_name", "left").fillna(0)
 
 
 @job
 def hops_to_adopting_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold spots: how many borders lie between each small area and the nearest where a project has been adopted."""
     shapes = materialise(read_shapes(spark, data_dir, "lsoa"))
+    places = read_adopting_sites(spark, data_dir).select(*PLACE).distinct()
     links, starts = run_together(
         spark,
         lambda: materialise(border_links(shapes)),
-        lambda: materialise(
-            place_in_areas(read_adopting_sites(spark, data_dir).drop("name").distinct(), shapes).select("area_code")
-        ),
+        lambda: materialise(place_in_areas(places, shapes).select("area_code")),
     )
     routes = nearest_sources(links, starts).toDF("lsoa_code", "hops", "nearest_code")
     return layer_codes(read_table(spark, data_dir, "boundary_features"), "lsoa").join(routes, "lsoa_code", "left")

@@ -1,6 +1,7 @@
 -- uses: assign_sites_to_areas, adoptions, small_area_links
 WITH RECURSIVE routes (lsoa_code, hops, nearest_code) USING KEY (lsoa_code) AS (
-    SELECT DISTINCT lsoa_code, 0, lsoa_code FROM assign_sites_to_areas JOIN adoptions USING (name) WHERE lsoa_code IS NOT NULL
+    SELECT DISTINCT lsoa_code, 0, lsoa_code
+    FROM assign_sites_to_areas JOIN adoptions USING (name) WHERE lsoa_code IS NOT NULL
     UNION ALL
     SELECT b, min(hops) + 1, min(nearest_code)
     FROM routes JOIN small_area_links ON a = lsoa_code

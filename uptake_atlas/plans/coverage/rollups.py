@@ -15,6 +15,7 @@ from uptake_atlas.sources.tables import read_table
 ROLLUP_LEVELS = ("la", "ics")
 
 _AREA = ["layer", "area_code"]
+_MEMBER = ["is_organisation", "member"]
 _TOTALS = ("organisations", "engagements", "adopted", "population")
 
 
@@ -25,22 +26,10 @@ def area_project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     An organisation counts once in every area where it has a site. A small area's residents count
     where its centre lies.
     """
-    # Sites and centres are placed together, so the outlines are indexed once.
-    sites = read_sites(spark, data_dir).selectExpr("true AS is_site", "name AS member", "latitude", "longitude")
-    centres = area_centres(read_shapes(spark, data_dir, "lsoa")).selectExpr(
-        "false AS is_site", "lsoa_code AS member", "latitude", "longitude"
-    )
-    placed = place_in_areas(sites.unionByName(centres), read_shapes(spark, data_dir, *ROLLUP_LEVELS))
-    members = placed.select("is_site", "member", *_AREA).distinct()
-
-    activity = read_engagements(spark, data_dir).groupBy(F.col("name").alias("member")).agg(*engagement_counts())
-    residents = read_populations(spark, data_dir).withColumnRenamed("lsoa_code", "member")
-    amounts = union_by_name(
-        [activity.withColumn("is_site", F.lit(True)), residents.withColumn("is_site", F.lit(False))]
-    )
-    counted = members.join(amounts, ["is_site", "member"], "left").withColumn(
-        "organisations", F.col("is_site").cast("int")
-    )
+    members = _members(spark, data_dir)
+    activity = read_engagements(spark, data_dir).groupBy("name").agg(*engagement_counts())
+    amounts = _as_members(activity, read_populations(spark, data_dir))
+    counted = members.join(amounts, _MEMBER, "left").withColumn("organisations", F.col("is_organisation").cast("int"))
 
     boundaries = read_table(spark, data_dir, "boundary_features")
     every_area = boundaries.where(F.col("layer").isin(*ROLLUP_LEVELS)).select(*_AREA).dropna()
@@ -76,3 +65,16 @@ def adoption_by_deprivation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("adoption_rate", F.col("adopted") / F.col("engagements"))
     )
+
+
+def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organisations and small areas in each area. Both are placed together, so the outlines are indexed once."""
+    points = _as_members(read_sites(spark, data_dir), area_centres(read_shapes(spark, data_dir, "lsoa")))
+    return place_in_areas(points, read_shapes(spark, data_dir, *ROLLUP_LEVELS)).select(*_MEMBER, *_AREA).distinct()
+
+
+def _as_members(organisations: DataFrame, small_areas: DataFrame) -> DataFrame:
+    """Rows by ``name`` and rows by ``lsoa_code`` under one key."""
+    by_name = organisations.withColumnRenamed("name", "member").withColumn("is_organisation", F.lit(True))
+    by_code = small_areas.withColumnRenamed("lsoa_code", "member").withColumn("is_organisation", F.lit(False))
+    return union_by_name([by_name, by_code])

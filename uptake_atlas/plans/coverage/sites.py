@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.functions.sphere import is_on_earth
 from uptake_atlas.functions.stages import is_adopted
 from uptake_atlas.operators.containment import containing_shapes
 from uptake_atlas.plans.areas.gazetteer import read_shapes
+from uptake_atlas.plans.report.combine import named_rows
 from uptake_atlas.plans.report.engagements import engagement_rows
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import LAYERS
@@ -21,9 +21,8 @@ SITE = ["name", *PLACE]
 
 def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ``(name, latitude, longitude)`` of named organisations whose coordinates are in range."""
-    organisations = read_table(spark, data_dir, "organisations")
-    placed = organisations.where(F.col("name").isNotNull() & is_on_earth(F.col("latitude"), F.col("longitude")))
-    return placed.select(current_spelling("name").alias("name"), *PLACE).distinct()
+    organisations = named_rows(read_table(spark, data_dir, "organisations"))
+    return organisations.where(is_on_earth(F.col("latitude"), F.col("longitude"))).select(*SITE).distinct()
 
 
 def read_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +33,8 @@ def read_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_adopting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose organisation has adopted any project."""
-    return read_sites(spark, data_dir).join(
-        read_adoptions(spark, data_dir).select("name").distinct(), "name", "left_semi"
-    )
+    adopters = read_adoptions(spark, data_dir).select("name").distinct()
+    return read_sites(spark, data_dir).join(adopters, "name", "left_semi")
 
 
 def place_in_areas(points: DataFrame, shapes: DataFrame) -> DataFrame:

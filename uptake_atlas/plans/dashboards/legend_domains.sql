@@ -1,6 +1,7 @@
 -- uses: ics_summary, organisation_summary
 WITH ticks AS (
-    SELECT 'ics' AS legend, unnest(generate_series(0, least(coalesce(max(project_count), 0), 8))) AS tick FROM ics_summary
+    SELECT 'ics' AS legend, unnest(generate_series(0, least(coalesce(max(project_count), 0), 8))) AS tick
+    FROM ics_summary
     UNION ALL
     SELECT 'organisation', unnest(generate_series(min(project_count), max(project_count))) FROM organisation_summary
 ), marks AS (

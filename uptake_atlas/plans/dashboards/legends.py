@@ -34,6 +34,7 @@ def legend_domains(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
     counts = locate_counts(read_report(spark, data_dir), organisations, settings)
     region_copies = regions_in_scope(boundaries, locations, settings).groupBy("name").agg(F.count("*").alias("copies"))
+    # Every summary row marks the organisations' legend once, and the regions' once per region of its name.
     marks = counts.join(region_copies, "name", "left").selectExpr(
         f"stack(2, 'organisation', project_count, 1L, 'ics', least(project_count, {REGION_COUNT_CAP}), copies)"
         " AS (legend, tick, copies)"
@@ -59,11 +60,8 @@ def deprivation_legend(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         scale = spark.range(1, bands + 1, numPartitions=1).select(F.col("id").cast("int").alias("band"))
         label = ordinal_label("band", deprivation_labels(bands)).alias("label")
-        return (
-            scale.join(counts, "band", "left")
-            .fillna(0)
-            .select(F.lit(level).alias("level"), "band", label, "row_count", "areas")
-        )
+        filled = scale.join(counts, "band", "left").fillna(0)
+        return filled.select(F.lit(level).alias("level"), "band", label, "row_count", "areas")
 
     deciles = legend(lsoa_profile(spark, data_dir), "lsoa", "imd_decile", DECILES)
     return deciles.unionByName(legend(authority_profile(spark, data_dir), "la", "income_quintile", QUINTILES))
@@ -81,6 +79,5 @@ def approx_layer_quantiles(
     values = areas.unpivot("level", PERCENTAGES, "metric", "value").where("value IS NOT NULL")
     breaks = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], 10_000)
     layers = values.groupBy(*LAYER).agg(breaks.alias("value"), F.count("*").alias("value_count"))
-    return layers.select(
-        *LAYER, F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "value")), "value_count"
-    )
+    numbered = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "value")
+    return layers.select(*LAYER, F.inline(numbered), "value_count")

@@ -171,6 +171,5 @@ def wrap_notes_whole(spark: SparkSession, data_dir: str, width: int = TOOLTIP_WI
     """Every export row's note wrapped to tooltip width, keeping the ends of lines that the dashboard drops."""
     exports = read_table(spark, data_dir, "portfolio_exports")
     cut = exports.select("row_seq", line_pieces("why_important", width, keep_tail=True).alias("cut"))
-    return cut.select(
-        "row_seq", F.array_join("cut", LINE_BREAK).alias("wrapped"), F.size("cut").cast("long").alias("pieces")
-    )
+    wrapped, pieces = F.array_join("cut", LINE_BREAK), F.size("cut").cast("long")
+    return cut.select("row_seq", wrapped.alias("wrapped"), pieces.alias("pieces"))

@@ -100,9 +100,8 @@ def ics_indicators(
 @job
 def search_region_projects(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_SEARCH) -> DataFrame:
     """The projects of all organisations whose name contains a match of a regular expression."""
-    return (
-        prepared_report(spark, data_dir).where(F.col("name").rlike(pattern)).select("row_seq", "name", "project_name")
-    )
+    matching = prepared_report(spark, data_dir).where(F.col("name").rlike(pattern))
+    return matching.select("row_seq", "name", "project_name")
 
 
 def _region_inputs(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:

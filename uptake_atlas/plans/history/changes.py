@@ -70,19 +70,19 @@ def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations with the drops on either side, ``stage_before`` in the previous one and ``in_next_drop``."""
     history = read_table(spark, data_dir, "export_history")
     by_portfolio, by_engagement = _over_time(["portfolio"]), _over_time(ENGAGEMENT)
-    drops = engagement_rows(history).select("portfolio", "exported_at").distinct().withColumns(
-        {
-            "previous_drop": F.lag("exported_at").over(by_portfolio),
-            "next_drop": F.lead("exported_at").over(by_portfolio),
-        }
+    drops = (
+        engagement_rows(history)
+        .select("portfolio", "exported_at")
+        .distinct()
+        .withColumn("previous_drop", F.lag("exported_at").over(by_portfolio))
+        .withColumn("next_drop", F.lead("exported_at").over(by_portfolio))
     )
     in_previous_drop = F.lag("exported_at").over(by_engagement) == F.col("previous_drop")
-    return observations(history).join(drops, ["portfolio", "exported_at"]).withColumns(
-        {
-            "stage_before": F.when(in_previous_drop, F.lag("stage_number").over(by_engagement)),
-            "in_next_drop": F.lead("exported_at").over(by_engagement).eqNullSafe(F.col("next_drop")),
-        }
-    )
+    neighbours = {
+        "stage_before": F.when(in_previous_drop, F.lag("stage_number").over(by_engagement)),
+        "in_next_drop": F.lead("exported_at").over(by_engagement).eqNullSafe(F.col("next_drop")),
+    }
+    return observations(history).join(drops, ["portfolio", "exported_at"]).withColumns(neighbours)
 
 
 def _over_time(keys: list[str]) -> WindowSpec:

@@ -52,20 +52,8 @@ def predict_adoption(spark: SparkSession, data_dir: str, cutoff: datetime = TRAI
     ``is_test``, so the test rows measure it fairly.
     """
     cases = materialise(_open_engagements(read_table(spark, data_dir, "export_history"), cutoff))
-    learnt_from = ~F.col("is_test")
-    groups = cases.groupBy(*_SIGNALS).agg(
-        F.count_if(learnt_from).alias("trials"), F.count_if(learnt_from & F.col("adopted")).alias("successes")
-    )
-    probability = groups.agg((F.sum("successes") + 1) / (F.sum("trials") + 2)).scalar()
-    rates = groups.withColumn("probability", probability)
-    for depth in range(1, len(_SIGNALS) + 1):
-        successes, trials = (
-            F.sum(count).over(Window.partitionBy(*_SIGNALS[:depth])) for count in ("successes", "trials")
-        )
-        rates = rates.withColumn(
-            "probability", (successes + _PRIOR_ENGAGEMENTS * F.col("probability")) / (trials + _PRIOR_ENGAGEMENTS)
-        )
-    return cases.join(rates, _SIGNALS).select(*ENGAGEMENT, "stage_number", "adopted", "is_test", "probability")
+    predicted = cases.join(_smoothed_rates(cases), _SIGNALS)
+    return predicted.select(*ENGAGEMENT, "stage_number", "adopted", "is_test", "probability")
 
 
 def _adoption_chances(transitions: DataFrame, steps: int) -> DataFrame:
@@ -85,9 +73,10 @@ def _adoption_chances(transitions: DataFrame, steps: int) -> DataFrame:
             from_there = F.try_element_at(F.try_element_at(chances, move.to_stage), F.lit(-1))
             return total + move.probability * F.coalesce(from_there, _adopted_now(move.to_stage))
 
-        return F.transform_values(
-            "matrix", lambda stage, moves: F.array_append(chances[stage], F.aggregate(moves, F.lit(0.0), add_move))
-        )
+        def extended(stage: Column, moves: Column) -> Column:
+            return F.array_append(chances[stage], F.aggregate(moves, F.lit(0.0), add_move))
+
+        return F.transform_values("matrix", extended)
 
     none_yet = F.transform_values("matrix", lambda stage, moves: F.array().cast("array<double>"))
     folded = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), none_yet, one_step_more)
@@ -114,9 +103,23 @@ def _open_engagements(history: DataFrame, cutoff: datetime) -> DataFrame:
         F.max(past_time).alias("last_seen"),
         F.bool_or(~is_past & is_adopted(stage)).alias("adopted"),
     )
-    return engagements.where(stage < ADOPTION_STAGE).join(last_drops, "portfolio").withColumns(
-        {
-            "dropped_out": F.col("last_seen") < F.col("last_drop"),
-            "is_test": F.crc32(F.col("name").cast("binary")) % TEST_FOLDS == 0,
-        }
+    return (
+        engagements.where(stage < ADOPTION_STAGE)
+        .join(last_drops, "portfolio")
+        .withColumn("dropped_out", F.col("last_seen") < F.col("last_drop"))
+        .withColumn("is_test", F.crc32(F.col("name").cast("binary")) % TEST_FOLDS == 0)
+    )
+
+
+def _smoothed_rates(cases: DataFrame) -> DataFrame:
+    """The ``probability`` for each of the few dozen combinations of signals, learnt without the test rows."""
+    is_trial = ~F.col("is_test")
+    groups = cases.groupBy(*_SIGNALS).agg(
+        F.count_if(is_trial).alias("trials"), F.count_if(is_trial & F.col("adopted")).alias("successes")
     )
+    rates = groups.withColumn("probability", groups.agg((F.sum("successes") + 1) / (F.sum("trials") + 2)).scalar())
+    for depth in range(1, len(_SIGNALS) + 1):
+        alike = Window.partitionBy(*_SIGNALS[:depth])
+        successes = F.sum("successes").over(alike) + _PRIOR_ENGAGEMENTS * F.col("probability")
+        rates = rates.withColumn("probability", successes / (F.sum("trials").over(alike) + _PRIOR_ENGAGEMENTS))
+    return rates

@@ -7,7 +7,8 @@ WITH RECURSIVE amounts (portfolio, project_name, step, stage_number, amount) AS
     WHERE step < 12
     GROUP BY 1, 2, 3, 4
 )
-SELECT portfolio, project_name, step, coalesce(sum(amount) FILTER (stage_number BETWEEN 5 AND 7), 0) AS expected_adopted,
+SELECT portfolio, project_name, step,
+       coalesce(sum(amount) FILTER (stage_number BETWEEN 5 AND 7), 0) AS expected_adopted,
        round(sum(amount))::BIGINT AS engagements
 FROM amounts
 WHERE step > 0

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.dates import month_label, utc_date, utc_month
-from uptake_atlas.functions.names import current_spelling, portfolio_of
+from uptake_atlas.functions.names import portfolio_of
 from uptake_atlas.functions.stages import ADOPTION_STAGE, is_adopted
+from uptake_atlas.plans.report.combine import named_rows
 from uptake_atlas.plans.report.engagements import (
     ENGAGEMENT,
     PROJECT,
@@ -89,12 +90,10 @@ def drop_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_portfolio_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct organisations that each portfolio lists per month, and so far, by HyperLogLog."""
-    named = read_table(spark, data_dir, "export_history").where("name IS NOT NULL")
+    rows = named_rows(read_table(spark, data_dir, "export_history"))
+    by_month = rows.groupBy(portfolio_of("file_name").alias("portfolio"), utc_month("exported_at").alias("month"))
     # The sketch would skip an empty string, so it is given hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64(current_spelling("name")), _SKETCH_BITS)
-    months = named.groupBy(portfolio_of("file_name").alias("portfolio"), utc_month("exported_at").alias("month")).agg(
-        sketch.alias("sketch")
-    )
+    months = by_month.agg(F.hll_sketch_agg(F.xxhash64("name"), _SKETCH_BITS).alias("sketch"))
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("portfolio").orderBy("month"))
     return months.select(
         "portfolio",
@@ -108,7 +107,5 @@ def _carried_forward(months: DataFrame, key: str, history: DataFrame) -> DataFra
     """Repeat each row for every ``month`` from its ``drop_month`` until the key's next, or ``history`` ends."""
     last_month = history.agg(utc_month(F.max("exported_at"))).scalar()
     following = F.lead("drop_month").over(Window.partitionBy(key).orderBy("drop_month"))
-    spans = months.withColumn("following", following).withColumn(
-        "until", F.coalesce(F.col("following") - 1, last_month)
-    )
+    spans = months.withColumn("until", following - 1).withColumn("until", F.coalesce("until", last_month))
     return spans.select(*months.columns, F.explode(F.sequence("drop_month", "until")).alias("month"))

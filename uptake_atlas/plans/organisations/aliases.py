@@ -23,9 +23,7 @@ def organisation_alias_groups(spark: SparkSession, data_dir: str, min_typo_lengt
     A listed name wins, then the one with the most export rows, then the lowest.
     """
     exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
-    mentions = exports.selectExpr("name", "false AS listed").unionByName(
-        organisations.selectExpr("name", "true AS listed")
-    )
+    mentions = exports.selectExpr("name", "false AS listed").union(organisations.selectExpr("name", "true"))
     form = F.lower(F.regexp_replace(current_spelling("name"), "[^A-Za-z0-9]", ""))
     names = materialise(
         mentions.where("name IS NOT NULL")

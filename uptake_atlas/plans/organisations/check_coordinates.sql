@@ -4,7 +4,8 @@ WITH measured AS (
            12742 * asin(sqrt(least(1, sin(radians(north - latitude) / 2) ** 2
                + cos(radians(latitude)) * cos(radians(north)) * sin(radians(east - longitude) / 2) ** 2).abs())) AS km,
            12742 * asin(sqrt(least(1, sin(radians(north - longitude) / 2) ** 2
-               + cos(radians(longitude)) * cos(radians(north)) * sin(radians(east - latitude) / 2) ** 2).abs())) AS swapped_km
+               + cos(radians(longitude)) * cos(radians(north))
+                   * sin(radians(east - latitude) / 2) ** 2).abs())) AS swapped_km
     FROM (SELECT DISTINCT * FROM organisations WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
     LEFT JOIN postcode_points ON postcode_key = upper(replace(postcode, ' ', ''))
 )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.names import current_spelling, postcode_key
+from uptake_atlas.functions.names import postcode_key
 from uptake_atlas.functions.sphere import distance_km, is_on_earth
 from uptake_atlas.operators.frames import union_by_name
+from uptake_atlas.plans.report.combine import named_rows
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import MergedTable
 from uptake_atlas.sources.tables import SCHEMAS, read_tables
@@ -18,11 +19,6 @@ ORIGINS = ("given", "postcode", "missing")
 POSTCODE_TOLERANCE_KM = 1.0
 
 
-def named_rows(rows: DataFrame) -> DataFrame:
-    """The rows that have a ``name``, with regions in today's spelling."""
-    return rows.where("name IS NOT NULL").withColumn("name", current_spelling("name"))
-
-
 def with_postcode_point(organisations: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Add ``postcode_point``, a struct of the directory's coordinates; of several, the lowest counts."""
     key = postcode_key("postcode").alias("postcode_key")
@@ -36,9 +32,7 @@ def with_postcode_point(organisations: DataFrame, postcodes: DataFrame) -> DataF
 
 def without_location(names: DataFrame, organisations: DataFrame) -> DataFrame:
     """The rows of ``names``, a table or a stream, whose organisation has no coordinates, with the ``reason``."""
-    listed = organisations.groupBy(current_spelling("name").alias("name")).agg(
-        F.bool_or(_is_located()).alias("located")
-    )
+    listed = named_rows(organisations).groupBy("name").agg(F.bool_or(_is_located()).alias("located"))
     reason = F.when(F.col("located").isNull(), "unlisted").otherwise("no_coordinates")
     return names.join(listed, "name", "left").where("located IS NOT TRUE").withColumn("reason", reason).drop("located")
 

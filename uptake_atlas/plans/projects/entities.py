@@ -32,9 +32,8 @@ FIELD_NAMES = {"ProjectID": "project_id", "ProjectCode": "project_code", "Projec
 
 def records_of(responses: DataFrame, entity: str) -> DataFrame:
     """Every record in the good responses of one entity."""
-    return entity_records(
-        responses.where(F.col("entity") == entity), RECORD_SCHEMAS[entity]
-    ).withColumnsRenamed(FIELD_NAMES)
+    pages = responses.where(F.col("entity") == entity)
+    return entity_records(pages, RECORD_SCHEMAS[entity]).withColumnsRenamed(FIELD_NAMES)
 
 
 def recency(*fields: str) -> Column:
@@ -51,11 +50,10 @@ def latest_records(responses: DataFrame, entity: str, *fields: str) -> DataFrame
 
 def join_entities(responses: DataFrame) -> DataFrame:
     """The winning records of both entities side by side, keeping projects found in either."""
-    projects = latest_records(responses, PROJECT_ENTITY, "project_code", "project_name").withColumn(
-        "in_project", F.lit(True)
-    )
-    extended = latest_records(responses, EXTENDED_ENTITY, "project_name", "note").withColumn("in_extended", F.lit(True))
-    joined = join_with_suffixes(projects, extended, "project_id", "full", ("_prj", "_note")).fillna(False)
+    projects = latest_records(responses, PROJECT_ENTITY, "project_code", "project_name")
+    extended = latest_records(responses, EXTENDED_ENTITY, "project_name", "note")
+    sides = projects.withColumn("in_project", F.lit(True)), extended.withColumn("in_extended", F.lit(True))
+    joined = join_with_suffixes(*sides, "project_id", "full", ("_prj", "_note")).fillna(False)
     return joined.select(
         "project_id", "project_code", "project_name_prj", "project_name_note", "note", "in_project", "in_extended"
     )
@@ -99,9 +97,8 @@ def reconcile_api_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     spellings = read_table(spark, data_dir, "portfolio_exports").groupBy("project_name").count()
     from_exports = spellings.groupBy(key).agg(F.sum("count").alias("export_rows"))
-    status = (
-        F.when(F.col("export_rows") == 0, "api_only").when(F.col("api_projects") == 0, "export_only").otherwise("both")
-    )
+    in_api, in_exports = F.col("api_projects") > 0, F.col("export_rows") > 0
+    status = F.when(in_api & in_exports, "both").when(in_api, "api_only").otherwise("export_only")
     compared = from_api.join(from_exports, "project_key", "full").where("project_key != ''")
     return compared.fillna(0, ["api_projects", "export_rows"]).withColumn("status", status)
 

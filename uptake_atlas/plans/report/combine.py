@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.names import OLD_REGION_PREFIX, REGION_PREFIX, portfolio_of, qualified_project
+from uptake_atlas.functions.names import (
+    OLD_REGION_PREFIX,
+    REGION_PREFIX,
+    current_spelling,
+    portfolio_of,
+    qualified_project,
+)
 from uptake_atlas.functions.stages import stage_number, view_stage
 from uptake_atlas.operators.frames import first_copies, replace_in_strings
 from uptake_atlas.registry import job
@@ -35,6 +41,11 @@ def unify_regions(df: DataFrame) -> DataFrame:
     return replace_in_strings(df, OLD_REGION_PREFIX, REGION_PREFIX)
 
 
+def named_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have a ``name``, with regions in today's spelling."""
+    return rows.where("name IS NOT NULL").withColumn("name", current_spelling("name"))
+
+
 def fill_blanks(report: DataFrame) -> DataFrame:
     """Say so where a row gives no stage or no interest."""
     return report.fillna(NOT_AVAILABLE, ["stage", "interest"])

@@ -10,7 +10,7 @@ from uptake_atlas.operators.frames import first_copies, spread
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_csv, publish_table
 from uptake_atlas.sources import csv_text
-from uptake_atlas.sources.exports import EXPORT_HEADERS, export_records, inspect_exports
+from uptake_atlas.sources.exports import EXPORT_COLUMNS, EXPORT_HEADERS, export_records, inspect_exports
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import output_folder
 
@@ -30,10 +30,8 @@ def scan_export_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     inspected = _inspected_exports(spark, data_dir)
     publish_table(csv_text.rejected_files(inspected), f"{output_folder(spark, out_dir)}/rejected_exports")
-    portfolio = portfolio_of("file_name").alias("portfolio")
-    return export_records(inspected).select(
-        "file_id", "record_no", "folder", portfolio, *EXPORT_HEADERS.values(), "extras"
-    )
+    records = export_records(inspected).withColumn("portfolio", portfolio_of("file_name"))
+    return records.select("file_id", "record_no", "folder", "portfolio", *EXPORT_COLUMNS)
 
 
 @job
@@ -43,13 +41,9 @@ def combine_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     Copies in different folders or portfolios stay, as do records that differ only in unknown columns.
     """
     out_dir = output_folder(spark, out_dir)
-    records = scan_export_files(spark, data_dir, out_dir).select(
-        "folder", "portfolio", "record_no", *EXPORT_HEADERS.values(), "extras"
-    )
-    report = first_copies(records, "record_no").withColumn(
-        "project_name", qualified_project("portfolio", "project_name")
-    )
-    return publish_csv(report, f"{out_dir}/team_reports")
+    records = scan_export_files(spark, data_dir, out_dir).select("folder", "portfolio", "record_no", *EXPORT_COLUMNS)
+    qualified = records.withColumn("project_name", qualified_project("portfolio", "project_name"))
+    return publish_csv(first_copies(qualified, "record_no"), f"{out_dir}/team_reports")
 
 
 @job

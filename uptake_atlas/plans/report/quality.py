@@ -27,13 +27,13 @@ def with_broken_rules(exports: DataFrame) -> DataFrame:
     digits = stage_digits("stage")
     number = digits.cast("double")
     interest = F.coalesce("interest", F.lit(""))
+    is_both_or_neither = interest.contains(YES_MARKER) == interest.contains(NO_MARKER)
     rules = {
         "no_name": _is_blank("name"),
         "no_project": _is_blank("project_name"),
         "stage_unreadable": F.col("stage").isNotNull() & digits.isNull(),
         "stage_out_of_range": number > LAST_STAGE,
-        "decision_unclear": (number == DECISION_STAGE)
-        & (interest.contains(YES_MARKER) == interest.contains(NO_MARKER)),
+        "decision_unclear": (number == DECISION_STAGE) & is_both_or_neither,
         "repeat": F.col("is_first").isNull(),
     }
     broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))

@@ -75,9 +75,8 @@ def total_population(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def percent_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the age table with its rounded share aged 65 and over."""
-    return with_age_measures(read_table(spark, data_dir, "lsoa_age")).select(
-        "lsoa_code", "age_65_plus", "population", "over_65_pct"
-    )
+    age = with_age_measures(read_table(spark, data_dir, "lsoa_age"))
+    return age.select("lsoa_code", "age_65_plus", "population", "over_65_pct")
 
 
 @job
@@ -90,7 +89,5 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_geometry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which shape each value of the map layers is drawn on."""
     shapes = keyed_shapes(read_table(spark, data_dir, "boundary_features"), settings)
-    sized = shapes.select(
-        "level", "area_key", "feature_id", "geometry_type", point_count("polygons").alias("point_count")
-    )
+    sized = shapes.withColumn("point_count", point_count("polygons")).drop("polygons")
     return read_layers(spark, data_dir, settings).drop("area_name", "value_class").join(sized, ["level", "area_key"])

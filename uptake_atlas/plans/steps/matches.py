@@ -82,9 +82,8 @@ def match_portfolio_projects(spark: SparkSession, data_dir: str, settings: Setti
 @job
 def recode_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each region's boundary feature under the name that the exports use."""
-    return region_features(read_table(spark, data_dir, "boundary_features"), settings).select(
-        "feature_id", "area_code", "area_name"
-    )
+    features = region_features(read_table(spark, data_dir, "boundary_features"), settings)
+    return features.select("feature_id", "area_code", "area_name")
 
 
 @job
@@ -104,6 +103,5 @@ def join_ics_attributes(spark: SparkSession, data_dir: str, settings: Settings =
 @job
 def capped_max(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The top of the regions' colour scale."""
-    return read_region_counts(spark, data_dir, settings).agg(
-        measures.capped_max("project_count", REGION_COUNT_CAP).alias("top")
-    )
+    top = measures.capped_max("project_count", REGION_COUNT_CAP)
+    return read_region_counts(spark, data_dir, settings).agg(top.alias("top"))

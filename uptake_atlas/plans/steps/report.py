@@ -25,9 +25,8 @@ def portfolio_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def qualify_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row's project under the name that the selectors show."""
-    return with_portfolio(read_table(spark, data_dir, "portfolio_exports")).select(
-        "row_seq", "portfolio", "project_name"
-    )
+    exports = with_portfolio(read_table(spark, data_dir, "portfolio_exports"))
+    return exports.select("row_seq", "portfolio", "project_name")
 
 
 @job
@@ -96,9 +95,8 @@ def ordinal_label(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def project_ended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each report row counts as ended, beside the stage and interest that decide it."""
-    return organisation_bars(read_report(spark, data_dir)).select(
-        "row_seq", "stage_number", "interest", "project_ended"
-    )
+    bars = organisation_bars(read_report(spark, data_dir))
+    return bars.select("row_seq", "stage_number", "interest", "project_ended")
 
 
 @job
@@ -110,14 +108,12 @@ def status_colour(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def wrap_text(spark: SparkSession, data_dir: str, width: int = text.TOOLTIP_WIDTH) -> DataFrame:
     """Each export row's note as the tooltip wraps it, in full pieces only."""
-    return read_table(spark, data_dir, "portfolio_exports").select(
-        "row_seq", text.wrap_text("why_important", width).alias("wrapped")
-    )
+    exports = read_table(spark, data_dir, "portfolio_exports")
+    return exports.select("row_seq", text.wrap_text("why_important", width).alias("wrapped"))
 
 
 @job
 def newlines_to_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row's whole note with its line feeds as HTML breaks."""
-    return read_table(spark, data_dir, "portfolio_exports").select(
-        "row_seq", text.newlines_to_breaks("why_important").alias("note")
-    )
+    exports = read_table(spark, data_dir, "portfolio_exports")
+    return exports.select("row_seq", text.newlines_to_breaks("why_important").alias("note"))

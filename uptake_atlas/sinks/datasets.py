@@ -60,12 +60,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def select_published(spark: SparkSession, path: str, *values: str) -> DataFrame:
     """The current rows of a table whose selector columns equal ``values`` exactly."""
     version = current_version(spark, path)
-    rows = _read(spark, version)
+    bucket = _bucket([F.lit(value) for value in values], version.details["buckets"])
+    rows = _read(spark, version).where(F.col(_BUCKET) == bucket).drop(_BUCKET)
     for name, value in zip(version.details["selector"], values, strict=True):
         rows = rows.where(F.col(name) == value)
-    return rows.where(
-        F.col(_BUCKET) == _bucket([F.lit(value) for value in values], version.details["buckets"])
-    ).drop(_BUCKET)
+    return rows
 
 
 def current_version(spark: SparkSession, path: str) -> Version:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.plans.organisations.locations import named_rows, without_location
+from uptake_atlas.plans.organisations.locations import without_location
+from uptake_atlas.plans.report.combine import named_rows
 from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table, stream_table
 from uptake_atlas.streaming.runner import FILES_PER_BATCH, keep_current

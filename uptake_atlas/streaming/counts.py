@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.dates import days_later, month_label, utc_month
-from uptake_atlas.plans.organisations.locations import named_rows
+from uptake_atlas.plans.report.combine import named_rows
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, observations
 from uptake_atlas.plans.report.refresh import load_drops, report_store
 from uptake_atlas.registry import job

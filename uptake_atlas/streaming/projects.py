@@ -42,13 +42,11 @@ def stream_project_upserts(
         projects.upsert(records.groupBy("project_id").agg(*merge), number)
 
     catch_up(stream_table(spark, data_dir, "api_responses", files_per_batch), job_dir, store_batch)
-    return projects.rows().select(
-        "project_id", "latest.project_code", "latest.project_name", "latest.fetched_at", "first_fetched_at"
-    )
+    latest = projects.rows().select("*", "latest.*")
+    return latest.select("project_id", "project_code", "project_name", "fetched_at", "first_fetched_at")
 
 
 def refused_pages(spark: SparkSession, out_dir: str) -> MergedTable:
     """The responses that :func:`stream_project_upserts` set aside under ``out_dir``, with status and reason."""
-    return MergedTable(
-        spark, f"{out_dir}/projects/refused", f"{SCHEMAS['api_responses']}, reason string", ["response_id"]
-    )
+    schema = f"{SCHEMAS['api_responses']}, reason string"
+    return MergedTable(spark, f"{out_dir}/projects/refused", schema, ["response_id"])

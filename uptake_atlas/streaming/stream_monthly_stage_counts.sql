@@ -1,5 +1,6 @@
 -- uses: staged_history
-SELECT strftime(exported_at, '%Y-%m') AS month, portfolio, stage_number, count(DISTINCT (name, project_name)) AS engagements
+SELECT strftime(exported_at, '%Y-%m') AS month, portfolio, stage_number,
+       count(DISTINCT (name, project_name)) AS engagements
 FROM (
     SELECT portfolio, name, project_name, exported_at, max(stage_number) AS stage_number
     FROM staged_history
