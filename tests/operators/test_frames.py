@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from uptake_atlas.operators.frames import first_copies, one_hot, replace_in_strings, spread, union_by_name
-from uptake_atlas.operators.joins import join_with_suffixes, salted_join
+from uptake_atlas.operators.joins import salted_join, skew_join, with_suffixes
 from uptake_atlas.operators.ordering import integers_between, join_in_order, with_position
 
 
@@ -49,10 +49,25 @@ def test_too_many_indicator_columns_are_refused(spark):
 
 
 def test_clashing_columns_get_suffixes(spark):
-    left = spark.createDataFrame([(1, "a", 0)], "id int, name string, own int")
-    joined = join_with_suffixes(left, spark.createDataFrame([(2, "b")], "id int, name string"), "id", "full")
-    assert joined.columns == ["id", "name_x", "own", "name_y"]
-    assert_same_rows(joined, [(1, "a", 0, None), (2, None, None, "b")])
+    sides = spark.createDataFrame([], "id int, name string, own int"), spark.createDataFrame([], "id int, name string")
+    assert [side.columns for side in with_suffixes(*sides, "id")] == [["id", "name_x", "own"], ["id", "name_y"]]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "full"])
+def test_a_skew_join_gives_the_rows_of_a_plain_join(spark, how):
+    left = spark.range(12).selectExpr("id % 10 AS a", "nullif(id % 5, 4) AS key")
+    right = spark.range(8).selectExpr("nullif(2 + id % 4, 5) AS key", "id AS b")
+    assert_same_rows(skew_join(left, right, "key", how), rows_of(left.join(right, "key", how)))
+
+
+def test_a_hot_key_is_shared_among_tasks_when_it_meets_its_own_aggregate(spark):
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    as_if_large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    as_if_large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = as_if_large.range(50_000, numPartitions=4).selectExpr("if(id % 50 = 0, id, 0) AS key", "id")
+    joined = skew_join(rows, rows.groupBy("key").count(), "key").select("*", F.spark_partition_id().alias("task"))
+    assert len({task for key, _, _, task in rows_of(joined) if key == 0}) == 4
 
 
 def test_salting_does_not_change_a_join(spark):

@@ -8,7 +8,15 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.stopping import files_under, stopped_before
-from uptake_atlas.sinks.datasets import current_version, publish_csv, publish_table, read_published, select_published
+from uptake_atlas.sinks.datasets import (
+    current_version,
+    needs_rebuild,
+    publish_csv,
+    publish_table,
+    read_published,
+    select_published,
+)
+from uptake_atlas.sources.folders import fingerprint
 
 
 def test_publishing_replaces_the_rows_and_removes_no_file(spark, out_dir):
@@ -34,6 +42,22 @@ def test_reading_before_publishing_fails_clearly(spark, out_dir):
         read_published(spark, out_dir)
 
 
+def test_a_dataset_needs_rebuilding_when_its_files_change_but_not_when_all_are_gone(spark, tmp_path, out_dir):
+    exports, empty = tmp_path / "exports", tmp_path / "empty"
+    exports.mkdir()
+    empty.mkdir()
+    (exports / "A.csv").write_text("Name")
+
+    def is_stale(folder):
+        return needs_rebuild(spark, out_dir, fingerprint(spark, str(folder)))
+
+    assert is_stale(exports)
+    publish_table(spark.range(1), out_dir, built_from=fingerprint(spark, str(exports)))
+    assert not is_stale(exports) and not is_stale(empty)
+    (exports / "B.csv").write_text("Name")
+    assert is_stale(exports)
+
+
 def test_a_selection_reads_one_bucket(spark, out_dir, capsys):
     names = ["Ash", "ash", "Ash ", "St. Ann's \"(East)\"", None]
     rows = [(name, copy) for name in names for copy in range(2)]

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from numbers import Number
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from uptake_atlas.plans.dashboards.generate import publish_dashboards
 from uptake_atlas.plans.dashboards.settings import Settings
 from uptake_atlas.registry import all_jobs
@@ -27,6 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except (argparse.ArgumentError, MissingColumnsError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"{parser.prog}: {problem.getMessageParameters()['path']} does not exist\n")
 
 
 def _parser() -> argparse.ArgumentParser:

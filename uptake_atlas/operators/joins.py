@@ -1,4 +1,4 @@
-"""Equi-joins with clashing columns or crowded keys."""
+"""Equi-joins with hot keys or clashing columns."""
 
 from __future__ import annotations
 
@@ -7,33 +7,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake_atlas.operators.frames import with_costly_column
+from uptake_atlas.workspace import materialise
+
 ROWS_PER_SALT = 1000
 
 
-def join_with_suffixes(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", suffixes: tuple[str, str] = ("_x", "_y")
-) -> DataFrame:
-    """Join on ``key``, telling the other columns that both sides have apart by a suffix."""
-    clashing = set(left.columns) & set(right.columns) - {key}
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in clashing})
-        for side, suffix in zip((left, right), suffixes)
-    )
-    return left.join(right, key, how)
+def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which a hot key is shared among tasks even if a side was just grouped or joined on the same keys.
+
+    Adaptive execution splits a hot key only when both sides come straight from a shuffle, and Spark
+    skips that shuffle for a side that is already partitioned by the keys. Passing a key through a
+    generator hides that. A full join, which Spark never splits, is run as a left join plus the rest.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if how == "full":
+        unmatched = skew_join(right, left.select(*keys).distinct(), keys, "left_anti")
+        return skew_join(left, right, keys, "left").unionByName(unmatched, allowMissingColumns=True)
+    left, right = (with_costly_column(side, keys[0], F.col(keys[0])) for side in (left, right))
+    return left.join(right, keys, how)
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner many-to-many join in which a crowded key is shared among tasks.
+    """An inner many-to-many join in which a crowded key is shared among tasks. ``left`` is read twice.
 
     Adaptive execution splits partitions that are large going in, but not those that are large coming
     out. Here a key with many left rows is cut into salts, each meeting a copy of the right rows.
     """
     keys = list(keys)
     salts = F.ceil(F.count("*") / rows_per_salt)
-    crowded = left.groupBy(*keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
+    crowded = materialise(left.groupBy(*keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1))
     count = F.coalesce("_salts", F.lit(1))
     cut = left.join(crowded, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), count))
     copied = right.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return cut.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+
+
+def with_total(df: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
+    """Add each group's sum of ``amount`` as ``total``. Unlike a window, this never brings a group into one task."""
+    return skew_join(df, df.groupBy(*groups).agg(F.sum(amount).alias("total")), groups)
+
+
+def with_suffixes(
+    left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str] = ("_x", "_y")
+) -> list[DataFrame]:
+    """The two sides of a join on ``key``, with the other columns that both have told apart by a suffix."""
+    clashing = set(left.columns) & set(right.columns) - {key}
+    return [
+        side.withColumnsRenamed({name: name + suffix for name in clashing})
+        for side, suffix in zip((left, right), suffixes)
+    ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.patterns import is_plain_text, is_valid_pattern, required_literals
 from uptake_atlas.operators.frames import spread
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.workspace import materialise
 
 
@@ -51,7 +52,7 @@ def prefix_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
         .where(F.col("length") <= F.length("text"))
         .select(F.left("text", "length").alias("pattern"), "text")
     )
-    return prefixes.join(patterns, "pattern", "left_semi")
+    return skew_join(prefixes, patterns, "pattern", "left_semi")
 
 
 def substring_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
@@ -80,7 +81,9 @@ def _telling_literals(expressions: DataFrame) -> DataFrame:
     options = branches.select("pattern", "branch", F.explode("options").alias("literal"))
     sharing = options.groupBy("literal").agg(F.count("*").alias("patterns"))
     cost = F.struct(F.col("literal") == "", "patterns", -F.length("literal"), "literal")
-    chosen = options.join(sharing, "literal").groupBy("pattern", "branch").agg(F.min(cost).literal.alias("literal"))
+    chosen = (
+        skew_join(options, sharing, "literal").groupBy("pattern", "branch").agg(F.min(cost).literal.alias("literal"))
+    )
     return chosen.drop("branch")
 
 
@@ -106,7 +109,7 @@ def _occurrences(clues: DataFrame, texts: DataFrame) -> DataFrame:
         .select("text", "start", F.xxhash64(text.substr(start, width)).alias("anchor"))
     )
     cuts = windows.join(anchors, "anchor").select("text", text.substr(start, F.col("length")).alias("literal"))
-    return cuts.join(clues, "literal")
+    return skew_join(cuts, clues, "literal")
 
 
 def _power_of_two_below(length: Column) -> Column:

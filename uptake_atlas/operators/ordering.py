@@ -24,7 +24,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str], groups: Sequence
     slices = numbered.groupBy(*slice_keys).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_rows")
     shifts = slices.select(*slice_keys, (rows_before - F.col("_first_id")).alias("_shift"))
-    return numbered.join(shifts, slice_keys).select(*df.columns, (F.col("_id") + F.col("_shift")).alias("position"))
+    shifted = numbered.join(materialise(shifts), slice_keys)
+    return shifted.select(*df.columns, (F.col("_id") + F.col("_shift")).alias("position"))
 
 
 def join_in_order(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.frames import spread
-from uptake_atlas.operators.joins import salted_join
+from uptake_atlas.operators.joins import salted_join, skew_join
 from uptake_atlas.operators.ordering import with_position
 from uptake_atlas.workspace import materialise
 
@@ -75,7 +75,7 @@ def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_size: int) -
     """
     sizes = memberships.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     popularity = memberships.groupBy("item").agg(F.count("*").alias("owners"))
-    members = memberships.join(sizes, "owner").join(popularity, "item")
+    members = skew_join(skew_join(memberships, sizes, "owner"), popularity, "item")
     ranked = materialise(with_position(members, ["owners", "item"], ["owner"]).drop("owners"))
 
     width = min(_SIGNATURE_ITEMS, math.ceil(min_jaccard * min_size))

@@ -125,7 +125,9 @@ def _with_removed_points(arcs: DataFrame, shapes: DataFrame) -> DataFrame:
         .agg(F.max("rank").alias("last_rank"))
     )
     removed = F.filter("removable", lambda point: point["rank"] <= F.col("last_rank"))["index"]
-    return arcs.join(limits, "layer", "left").select("arc_id", "layer", "points", removed.alias("removed"))
+    # Once written, the few limits are seen to be small, so the arcs are not shuffled by layer.
+    limited = arcs.join(materialise(limits), "layer", "left")
+    return limited.select("arc_id", "layer", "points", removed.alias("removed"))
 
 
 def _points_to_restore(arcs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.operators.ordering import with_position
 from uptake_atlas.plans.report.engagements import read_memberships
 from uptake_atlas.registry import job
@@ -46,7 +47,7 @@ def suggest_projects(known: DataFrame, suggestions: int = SUGGESTIONS) -> DataFr
 
     # Past an organisation's own number of projects and the suggestions, no place in a ranking can matter.
     places = (
-        organisations.join(cohorts.join(_cohort_sizes(cohorts), "cohort"), "name", "left")
+        organisations.join(skew_join(cohorts, _cohort_sizes(cohorts), "cohort"), "name", "left")
         .withColumn("cohort", F.explode(F.array("cohort", F.lit(_EVERYONE))))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("projects") + suggestions - 1)))
     )
@@ -96,13 +97,15 @@ def _refined_cohorts(known: DataFrame, projects: DataFrame, cohorts: DataFrame)
         .groupBy("project_name")
         .agg(F.max(F.struct(excess, "cohort")).alias("home"))
     )
-    votes = known.join(homes, "project_name").groupBy("name", "home.cohort").agg(F.sum("home.vote").alias("votes"))
+    votes = (
+        skew_join(known, homes, "project_name").groupBy("name", "home.cohort").agg(F.sum("home.vote").alias("votes"))
+    )
     return votes.groupBy("name").agg(F.max(F.struct("votes", "cohort")).cohort.alias("cohort"))
 
 
 def _cohort_projects(known: DataFrame, projects: DataFrame, cohorts: DataFrame) -> DataFrame:
     counts = known.join(cohorts, "name").groupBy("cohort", "project_name").agg(F.count("*").alias("members_with"))
-    return counts.join(_cohort_sizes(cohorts), "cohort").join(projects, "project_name")
+    return skew_join(counts, _cohort_sizes(cohorts), "cohort").join(projects, "project_name")
 
 
 def _cohort_sizes(cohorts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.stages import DECISION_STAGE, LAST_STAGE, NO_MARKER, STAGE_LABELS, YES_MARKER
-from uptake_atlas.operators.frames import with_total
+from uptake_atlas.operators.joins import with_total
 from uptake_atlas.plans.report.combine import named_rows, prepared_report
 from uptake_atlas.plans.report.engagements import PROJECT, engagement_counts, read_engagements
 from uptake_atlas.registry import job

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.names import portfolio_of
-from uptake_atlas.operators.frames import with_total
+from uptake_atlas.operators.joins import with_total
 from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.measures import is_deprived
 from uptake_atlas.operators.borders import shared_edge_counts
 from uptake_atlas.operators.graphs import connected_components
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.plans.areas.gazetteer import area_centres, read_deciles, read_populations, read_shapes
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import coded_shapes
@@ -32,13 +33,13 @@ def area_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def deprived_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group adjoining small areas in deciles 1 to 3 into districts, each named after its lowest code."""
-    deprived = read_deciles(spark, data_dir).where(is_deprived(F.col("imd_decile")))
-    same_area = F.col("area_code") == F.col("lsoa_code")
-    features = read_table(spark, data_dir, "boundary_features").join(deprived, same_area, "left_semi")
+    deciles = read_deciles(spark, data_dir).toDF("area_code", "imd_decile")
+    deprived = deciles.where(is_deprived(F.col("imd_decile")))
+    features = skew_join(read_table(spark, data_dir, "boundary_features"), deprived, "area_code", "left_semi")
     shapes = materialise(coded_shapes(features, "lsoa"))
     members = materialise(area_centres(shapes).select("lsoa_code"))
 
-    components = connected_components(border_links(shapes.join(members, same_area, "left_semi")))
+    components = connected_components(border_links(shapes.join(members.toDF("area_code"), "area_code", "left_semi")))
     grouped = (
         members.join(components.toDF("lsoa_code", "component"), "lsoa_code", "left")
         .withColumn("component", F.coalesce("component", "lsoa_code"))
@@ -50,4 +51,4 @@ def deprived_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("cluster_areas"),
         F.sum("population").alias("cluster_population"),
     )
-    return grouped.join(clusters, "component").drop("component", "population")
+    return skew_join(grouped, clusters, "component").drop("component", "population")

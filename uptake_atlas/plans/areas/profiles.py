@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.measures import percent_share, total_population
 from uptake_atlas.operators.frames import union_by_name
-from uptake_atlas.operators.joins import join_with_suffixes
+from uptake_atlas.operators.joins import skew_join, with_suffixes
 from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_tables
 
@@ -46,7 +46,7 @@ def join_small_area_statistics(boundaries: DataFrame, *statistics: DataFrame) ->
     """Each small area's code with all columns of the statistics tables."""
     areas = layer_areas(boundaries, "lsoa").select("lsoa_code")
     for table in statistics:
-        areas = join_with_suffixes(areas, table, "lsoa_code")
+        areas = skew_join(*with_suffixes(areas, table, "lsoa_code"), "lsoa_code")
     return areas
 
 
@@ -78,7 +78,7 @@ def with_authority_statistics(authorities: DataFrame, statistics: DataFrame) ->
     """Add the measure of each of the three stacked datasets."""
     for dataset, measure in AUTHORITY_MEASURES.items():
         values = statistics.where(F.col("dataset") == dataset).select("la_code", measure)
-        authorities = authorities.join(values, "la_code")
+        authorities = skew_join(authorities, values, "la_code")
     return authorities
 
 

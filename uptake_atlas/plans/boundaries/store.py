@@ -15,6 +15,7 @@ from uptake_atlas.functions.geometry import (
 )
 from uptake_atlas.functions.wkb import to_wkb
 from uptake_atlas.operators.frames import spread
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_lines, publish_table, read_published
 from uptake_atlas.sources.geojson import usable_shapes, with_shapes
@@ -70,5 +71,5 @@ def validate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_longitude": F.array_max(xs),
         "max_latitude": F.array_max(ys),
     }
-    measured = checked.withColumns(sizes).join(repeated, ["layer", "area_code"], "left")
+    measured = skew_join(checked.withColumns(sizes), repeated, ["layer", "area_code"], "left")
     return measured.select("feature_id", "layer", "status", *sizes, F.col("count").isNotNull().alias("code_repeated"))

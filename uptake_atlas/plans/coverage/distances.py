@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.measures import is_deprived
 from uptake_atlas.operators.graphs import nearest_sources
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.operators.proximity import nearest, pairs_within
 from uptake_atlas.plans.areas.gazetteer import area_centres, lsoa_gazetteer, read_shapes
 from uptake_atlas.plans.areas.neighbours import border_links
@@ -78,7 +79,7 @@ def site_catchment_profile(spark: SparkSession, data_dir: str, radius_km: float
         .groupBy(*PLACE)
         .agg(*_residents(), F.try_divide(_deprived_population(), with_decile).alias("deprived_share"))
     )
-    profiled = sites.join(catchments, PLACE, "left").fillna(0, ["areas", "population"])
+    profiled = skew_join(sites, catchments, PLACE, "left").fillna(0, ["areas", "population"])
     return profiled.select(*SITE, "areas", "population", "deprived_share")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.frames import union_by_name
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.plans.areas.gazetteer import area_centres, read_deciles, read_populations, read_shapes
 from uptake_atlas.plans.coverage.sites import place_in_areas, read_sites
 from uptake_atlas.plans.report.engagements import engagement_counts, read_engagements
@@ -49,13 +50,11 @@ def adoption_by_deprivation(spark: SparkSession, data_dir: str) -> DataFrame:
     An organisation takes the most deprived decile among its sites, or 0 if none is known.
     """
     placed = place_in_areas(read_sites(spark, data_dir), read_shapes(spark, data_dir, "lsoa"))
-    surroundings = placed.join(read_deciles(spark, data_dir), F.col("area_code") == F.col("lsoa_code"))
+    surroundings = skew_join(placed, read_deciles(spark, data_dir).toDF("area_code", "imd_decile"), "area_code")
     deciles = surroundings.groupBy("name").agg(F.min("imd_decile").alias("imd_decile"))
+    activity = read_engagements(spark, data_dir).groupBy("portfolio", "name").agg(*engagement_counts())
     return (
-        read_engagements(spark, data_dir)
-        .groupBy("portfolio", "name")
-        .agg(*engagement_counts())
-        .join(deciles, "name", "left")
+        skew_join(activity, deciles, "name", "left")
         .fillna(0, ["imd_decile"])
         .groupBy("portfolio", "imd_decile")
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.sphere import is_on_earth
 from uptake_atlas.functions.stages import is_adopted
 from uptake_atlas.operators.containment import containing_shapes
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.plans.areas.gazetteer import read_shapes
 from uptake_atlas.plans.report.combine import named_rows
 from uptake_atlas.plans.report.engagements import engagement_rows
@@ -34,7 +35,7 @@ def read_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_adopting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose organisation has adopted any project."""
     adopters = read_adoptions(spark, data_dir).select("name").distinct()
-    return read_sites(spark, data_dir).join(adopters, "name", "left_semi")
+    return skew_join(read_sites(spark, data_dir), adopters, "name", "left_semi")
 
 
 def place_in_areas(points: DataFrame, shapes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.measures import DECILES, QUINTILES, capped_max, deprivation_labels, ordinal_label
 from uptake_atlas.operators.frames import union_by_name
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.operators.ordering import integers_between
 from uptake_atlas.plans.areas.profiles import authority_profile, lsoa_profile
 from uptake_atlas.plans.dashboards.organisations import locate_counts
@@ -35,7 +36,7 @@ def legend_domains(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     counts = locate_counts(read_report(spark, data_dir), organisations, settings)
     region_copies = regions_in_scope(boundaries, locations, settings).groupBy("name").agg(F.count("*").alias("copies"))
     # Every summary row marks the organisations' legend once, and the regions' once per region of its name.
-    marks = counts.join(region_copies, "name", "left").selectExpr(
+    marks = skew_join(counts, region_copies, "name", "left").selectExpr(
         f"stack(2, 'organisation', project_count, 1L, 'ics', least(project_count, {REGION_COUNT_CAP}), copies)"
         " AS (legend, tick, copies)"
     )

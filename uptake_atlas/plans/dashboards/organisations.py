@@ -9,6 +9,7 @@ from uptake_atlas.functions.measures import equal_width_class, ordinal_label
 from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.functions.stages import STAGE_LABELS, project_ended, status_colour
 from uptake_atlas.functions.text import LINE_BREAK, TOOLTIP_WIDTH, line_pieces, newlines_to_breaks, wrap_text
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.operators.matching import Match, matching_pairs
 from uptake_atlas.operators.ordering import join_in_order, with_position
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
@@ -40,7 +41,7 @@ def locate_counts(report: DataFrame, organisations: DataFrame, settings: Setting
     listed = organisations.where("name IS NOT NULL").select("name", "latitude", "longitude")
     if settings.unify_names_first:
         listed, report = unify_regions(listed), unify_regions(report)
-    return unify_regions(listed.join(count_rows(report), "name", "full")).fillna(0, ["project_count"])
+    return unify_regions(skew_join(listed, count_rows(report), "name", "full")).fillna(0, ["project_count"])
 
 
 def claimed_names(names: DataFrame, report: DataFrame, match: Match) -> DataFrame:
@@ -80,7 +81,7 @@ def project_lists(claims: DataFrame, report: DataFrame) -> DataFrame:
 
 def with_project_lists(df: DataFrame, lists: DataFrame) -> DataFrame:
     """Add each name's ``projects``; empty where it lists none."""
-    return df.join(lists, "name", "left").fillna("", ["projects"])
+    return skew_join(df, lists, "name", "left").fillna("", ["projects"])
 
 
 def classify_points(summary: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.stages import ADOPTION_STAGE, NO_MARKER, is_adopted
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.plans.history.changes import stage_transition_matrix
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, PROJECT, engagement_rows, read_engagements
 from uptake_atlas.registry import job
@@ -52,7 +53,7 @@ def predict_adoption(spark: SparkSession, data_dir: str, cutoff: datetime = TRAI
     ``is_test``, so the test rows measure it fairly.
     """
     cases = materialise(_open_engagements(read_table(spark, data_dir, "export_history"), cutoff))
-    predicted = cases.join(_smoothed_rates(cases), _SIGNALS)
+    predicted = cases.join(materialise(_smoothed_rates(cases)), _SIGNALS)
     return predicted.select(*ENGAGEMENT, "stage_number", "adopted", "is_test", "probability")
 
 
@@ -104,8 +105,7 @@ def _open_engagements(history: DataFrame, cutoff: datetime) -> DataFrame:
         F.bool_or(~is_past & is_adopted(stage)).alias("adopted"),
     )
     return (
-        engagements.where(stage < ADOPTION_STAGE)
-        .join(last_drops, "portfolio")
+        skew_join(engagements.where(stage < ADOPTION_STAGE), last_drops, "portfolio")
         .withColumn("dropped_out", F.col("last_seen") < F.col("last_drop"))
         .withColumn("is_test", F.crc32(F.col("name").cast("binary")) % TEST_FOLDS == 0)
     )

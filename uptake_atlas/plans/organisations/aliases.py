@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.operators.graphs import connected_components
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.operators.similarity import one_edit_links
 from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_tables
@@ -39,4 +40,4 @@ def organisation_alias_groups(spark: SparkSession, data_dir: str, min_typo_lengt
     grouped = names.join(components, "form", "left").withColumn("group", group)
     best = F.min(F.struct(~F.col("listed"), -F.col("export_rows"), "name"))["name"]
     groups = grouped.groupBy("group").agg(best.alias("canonical_name"), F.count("*").alias("group_size"))
-    return grouped.join(groups, "group").select("name", "canonical_name", "group_size", "listed")
+    return skew_join(grouped, groups, "group").select("name", "canonical_name", "group_size", "listed")

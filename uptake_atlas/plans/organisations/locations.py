@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.functions.names import postcode_key
 from uptake_atlas.functions.sphere import distance_km, is_on_earth
 from uptake_atlas.operators.frames import union_by_name
+from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.plans.report.combine import named_rows
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.stores import MergedTable
@@ -27,7 +28,7 @@ def with_postcode_point(organisations: DataFrame, postcodes: DataFrame) -> DataF
         .groupBy(key)
         .agg(F.min(F.struct("latitude", "longitude")).alias("postcode_point"))
     )
-    return organisations.select("*", key).join(directory, "postcode_key", "left").drop("postcode_key")
+    return skew_join(organisations.select("*", key), directory, "postcode_key", "left").drop("postcode_key")
 
 
 def without_location(names: DataFrame, organisations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.frames import spread
-from uptake_atlas.operators.joins import join_with_suffixes
+from uptake_atlas.operators.joins import with_suffixes
 from uptake_atlas.registry import job
 from uptake_atlas.session import run_together
 from uptake_atlas.sinks.datasets import publish_table
@@ -53,7 +53,8 @@ def join_entities(responses: DataFrame) -> DataFrame:
     projects = latest_records(responses, PROJECT_ENTITY, "project_code", "project_name")
     extended = latest_records(responses, EXTENDED_ENTITY, "project_name", "note")
     sides = projects.withColumn("in_project", F.lit(True)), extended.withColumn("in_extended", F.lit(True))
-    joined = join_with_suffixes(*sides, "project_id", "full", ("_prj", "_note")).fillna(False)
+    left, right = with_suffixes(*sides, "project_id", ("_prj", "_note"))
+    joined = left.join(right, "project_id", "full").fillna(False)
     return joined.select(
         "project_id", "project_code", "project_name_prj", "project_name_note", "note", "in_project", "in_extended"
     )

@@ -23,7 +23,7 @@ def publish_table(df: DataFrame, path: str, selector: Sequence[str] = (), built_
 
     With ``selector`` columns, the rows are bucketed and sorted on them, so that :func:`select_published`
     reads a single bucket; a hot value's bucket is still written by many tasks. ``built_from``
-    describes the inputs for :func:`is_built_from`.
+    describes the inputs for :func:`needs_rebuild`.
     """
     spark = df.sparkSession
     buckets = spark.sparkContext.defaultParallelism
@@ -75,10 +75,10 @@ def current_version(spark: SparkSession, path: str) -> Version:
     return version
 
 
-def is_built_from(spark: SparkSession, path: str, inputs: str) -> bool:
-    """Whether the dataset exists and was last published from inputs with this description."""
+def needs_rebuild(spark: SparkSession, path: str, sources: str | None) -> bool:
+    """Whether a dataset is absent or was not built from ``sources``. One whose sources are all gone is kept."""
     version = VersionedFolder(spark, path).current()
-    return version is not None and version.details["built_from"] == inputs
+    return version is None or sources not in (None, version.details["built_from"])
 
 
 def _details(file_format: str, df: DataFrame, built_from: str | None) -> dict:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.filesystem import literal_path
+from uptake_atlas.operators.frames import union_by_name
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +24,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes when a file under ``path`` is added, removed or rewritten."""
-    summary = read_files(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modified_at", "length")))
-    return "{}:{}".format(*summary.first())
+def fingerprint(spark: SparkSession, *paths: str) -> str | None:
+    """A short text that changes when a file under the paths is added, removed or rewritten; ``None`` without files."""
+    files = union_by_name(read_files(spark, path) for path in paths)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "modified_at", "length")))).first()[0]

@@ -48,7 +48,7 @@ class TableFolder:
         """One input table."""
         return read_table(self.spark, self.path, name)
 
-    def fingerprint(self, name: str) -> str:
+    def fingerprint(self, name: str) -> str | None:
         """A text that changes whenever a file behind the table does."""
         return fingerprint(self.spark, table_path(self.path, name))
 

@@ -4,4 +4,6 @@ Each job takes ``(spark, data_dir, out_dir)``, works through the files that have
 last run with that ``out_dir``, stops, and returns the stored table. Progress is checkpointed and
 every write is tied to its batch, so a stop at any point neither loses nor doubles rows. Results do
 not depend on how rows are cut into batches or on their order, so no watermark discards anything.
+
+A job's checkpoint and its tables belong together: to start afresh, use a new ``out_dir``.
 """
