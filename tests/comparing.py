@@ -36,6 +36,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*columns))
 
 
+def plan_of(result: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order; doubles may differ by rounding."""
     actual, wanted = sorted(rows_of(result), key=_order), sorted(map(tuple, expected), key=_order)

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        # An accidental join without a condition fails instead of passing on small tables.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.log.level": "OFF",
     }
     session = build_session("local[*]", settings)

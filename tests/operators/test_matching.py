@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from uptake_atlas.functions.patterns import is_valid_pattern
 from uptake_atlas.operators.matching import Match, matching_pairs
 from uptake_atlas.workspace import materialise
@@ -49,7 +49,6 @@ def test_names_with_a_long_common_prefix_are_not_compared_pairwise(spark):
 
 
 @pytest.mark.parametrize("match", Match)
-def test_no_match_is_planned_as_a_nested_loop(spark, match, capsys):
-    matching_pairs(column(spark, ["a.", "b"]), column(spark, ["ab"]), match).explain()
-    plan = capsys.readouterr().out
+def test_no_match_is_planned_as_a_nested_loop(spark, match):
+    plan = plan_of(matching_pairs(column(spark, ["a.", "b"]), column(spark, ["ab"]), match))
     assert "NestedLoop" not in plan and "Cartesian" not in plan

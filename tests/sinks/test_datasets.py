@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.stopping import files_under, stopped_before
 from uptake_atlas.sinks.datasets import (
     current_version,
@@ -58,14 +58,14 @@ def test_a_dataset_needs_rebuilding_when_its_files_change_but_not_when_all_are_g
     assert is_stale(exports)
 
 
-def test_a_selection_reads_one_bucket(spark, out_dir, capsys):
+def test_a_selection_reads_one_bucket(spark, out_dir):
     names = ["Ash", "ash", "Ash ", "St. Ann's \"(East)\"", None]
     rows = [(name, copy) for name in names for copy in range(2)]
     publish_table(spark.createDataFrame(rows, "name string, copy int"), out_dir, selector=["name"])
     for name in [*names[:-1], "unknown"]:
         assert_same_rows(select_published(spark, out_dir, name), [row for row in rows if row[0] == name])
-    select_published(spark, out_dir, "Ash").explain("formatted")
-    assert re.search(r"PartitionFilters: .*selector_bucket#\d+ = \d.*\n.*EqualTo\(name,Ash\)", capsys.readouterr().out)
+    plan = plan_of(select_published(spark, out_dir, "Ash"))
+    assert re.search(r"PartitionFilters: .*selector_bucket#\d+ = \d.*\n.*EqualTo\(name,Ash\)", plan)
 
 
 def test_csv_keeps_every_character_for_spark_and_for_other_readers(spark, out_dir):

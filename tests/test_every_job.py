@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from uptake_atlas.registry import all_jobs
 from uptake_atlas.sqlspec import has_sql, sql_for
 
@@ -17,6 +19,7 @@ FOLDERS = ("awkward_dir", "sample_dir", "empty_dir")
 
 def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
     if has_sql(name):
         assert_matches_sql(result, data_dir, sql_for(name))
     else:
@@ -43,3 +46,24 @@ def test_job_runs_and_agrees_with_its_sql(checks, name, folder):
 
 def test_every_job_says_what_it_does():
     assert all(inspect.getdoc(job) for job in JOBS.values())
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
+@pytest.mark.parametrize(
+    ("name", "unread_column", "pushed_filter"),
+    [
+        ("lsoa_profile", "geometry", "EqualTo(layer,lsoa)"),
+        ("authority_profile", "geometry", "Not(StringStartsWith(area_code,E09))"),
+        ("source_freshness", "content", "In(dataset"),
+        ("stage_funnel", "why_important", "IsNotNull(project_name)"),
+        ("reconcile_api_projects", "why_important", "EqualTo(entity,Project)"),
+    ],
+)
+def test_scans_read_only_what_the_job_needs(spark, sample_dir, name, unread_column, pushed_filter):
+    plan = plan_of(JOBS[name](spark, sample_dir))
+    assert pushed_filter in plan
+    assert unread_column not in plan

@@ -20,7 +20,7 @@ from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_lines, publish_table, read_published
 from uptake_atlas.sources.geojson import usable_shapes, with_shapes
 from uptake_atlas.sources.tables import read_table
-from uptake_atlas.workspace import output_folder
+from uptake_atlas.workspace import materialise, output_folder
 
 _PROPERTIES = ("feature_id", "layer", "area_code", "area_name")
 
@@ -30,10 +30,12 @@ def store_boundaries(boundaries: DataFrame, out_dir: str, built_from: str | None
 
     The store holds each shape twice: as ``wkb`` for map tools and as ``polygons`` for this library's operators.
     """
-    shapes = usable_shapes(boundaries).withColumn("wkb", to_wkb("geometry_type", "polygons"))
-    checked = with_shapes(spread(boundaries, "feature_id"))
-    unusable = checked.where("status != 'ok'").select(*_PROPERTIES, "status", "geometry")
+    is_usable = F.col("status") == "ok"
+    parsed = with_shapes(spread(boundaries, "feature_id"))
+    checked = materialise(parsed.withColumn("geometry", F.when(~is_usable, F.col("geometry"))))
+    unusable = checked.where(~is_usable).select(*_PROPERTIES, "status", "geometry")
     publish_table(unusable, f"{out_dir}/unusable_boundaries")
+    shapes = checked.where(is_usable).drop("status", "geometry").withColumn("wkb", to_wkb("geometry_type", "polygons"))
     return publish_table(shapes, f"{out_dir}/boundary_store", built_from=built_from)
 
 
