@@ -1,7 +1,7 @@
 """Connected components and shortest hop counts over a frame of links ``(a, b)`` between string nodes.
 
 Both work in passes. In a pass each task solves the problem for a bounded chunk of neighbouring links,
-and Spark reconciles the chunks by node. News therefore crosses a whole chunk per pass instead of one
+and Spark reconciles the chunks by node. A label therefore crosses a whole chunk per pass instead of one
 link, and a node with very many links is simply shared among chunks. Every pass ends in a written
 table, and there is no limit on the number of passes.
 """

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.geometry import point_count
 from uptake_atlas.functions.wkb import to_wkb
-from uptake_atlas.plans.report.files import source_files
 from uptake_atlas.plans.report.freshness import is_stale, source_freshness
 from uptake_atlas.registry import job
 from uptake_atlas.session import run_together
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sinks.stores import PartStore
 from uptake_atlas.sources.geojson import LAYERS, explode_features, with_features, with_shapes
+from uptake_atlas.sources.tables import source_files
 from uptake_atlas.workspace import materialise, output_folder
 
 _FEATURE = ("file_id", "feature_no", "folder", "dataset", "area_code", "area_name")

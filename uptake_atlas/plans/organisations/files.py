@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake_atlas.functions.text import decimal_number
-from uptake_atlas.plans.report.files import source_files
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sources.csv_text import accepted_records, cell, inspect_files, rejected_files
+from uptake_atlas.sources.tables import source_files
 from uptake_atlas.workspace import output_folder
 
 

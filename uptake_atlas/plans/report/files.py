@@ -6,21 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.names import portfolio_of, qualified_project
-from uptake_atlas.operators.frames import first_copies, spread
+from uptake_atlas.operators.frames import first_copies
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_csv, publish_table
 from uptake_atlas.sources import csv_text
 from uptake_atlas.sources.exports import EXPORT_COLUMNS, EXPORT_HEADERS, export_records, inspect_exports
-from uptake_atlas.sources.tables import read_table
+from uptake_atlas.sources.tables import source_files
 from uptake_atlas.workspace import output_folder
 
 
-def source_files(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
-    """The unparsed source files of some datasets, from all teams' folders."""
-    files = read_table(spark, data_dir, "data_files")
-    return spread(files.where(F.col("dataset").isin(*datasets) & (F.col("kind") == "source")).drop("kind"), "file_id")
-
-
 @job
 def scan_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read exports with differing headers into one table, tagging each record with its portfolio.
