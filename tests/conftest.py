@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests import awkward
+from tests.random_tables import RandomTables
 from tests.tables import write_tables
 from uptake_atlas.session import build_session
 
@@ -48,6 +49,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
 
 
+@pytest.fixture(scope="session")
+def random_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("random"), **RandomTables(seed=3).rows())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -11,6 +11,7 @@ from tests.awkward import collection
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import polygon, square
 from uptake_atlas.cli import main
+from uptake_atlas.plans.report.combine import prepared_report
 from uptake_atlas.sinks.datasets import read_published
 from uptake_atlas.sqlspec import sql_for
 
@@ -79,6 +80,8 @@ def test_imported_tables_serve_any_job(spark, raw, tmp_path, out_dir):
     result = read_published(spark, f"{out_dir}/results/assign_sites_to_areas")
     assert_matches_sql(result, data_dir, sql_for("assign_sites_to_areas"))
     assert_same_rows(result.select("lsoa_code", "la_code").distinct(), [("E01", "E07")])
+    teams = prepared_report(spark, data_dir).where("name = 'Ash'").select("extras")
+    assert_same_rows(teams, [("Team=Jade",), ("Team=Jade",), ("Team=Amber",)])
 
 
 @pytest.mark.parametrize(
@@ -98,6 +101,14 @@ def test_a_missing_header_ends_with_one_clear_line(raw, out_dir, capsys):
     assert "la_ethnicity.csv lacks the required column(s) BAME %" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("setting", ['project_match = "fuzzy"', "fuzzy = true"])
+def test_a_mistaken_setting_is_named_before_any_work(raw, out_dir, capsys, setting):
+    (raw / "atlas.toml").write_text(f"[dashboards]\n{setting}\n")
+    with pytest.raises(SystemExit):
+        main(["generate", str(raw), out_dir, "--raw", "--config", str(raw / "atlas.toml")])
+    assert "fuzzy" in capsys.readouterr().err
+
+
 def test_a_job_takes_its_own_parameters(spark, awkward_dir, out_dir):
     main(["run", "top_projects_per_portfolio", awkward_dir, out_dir, "top=1"])
     result = read_published(spark, f"{out_dir}/results/top_projects_per_portfolio")

@@ -1,4 +1,4 @@
-"""Every job, on the sample tables, on awkward ones and on empty ones."""
+"""Every job, on awkward, random, sample and empty tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from uptake_atlas.registry import all_jobs
 from uptake_atlas.sqlspec import has_sql, sql_for
 
 JOBS = all_jobs()
-FOLDERS = ("awkward_dir", "sample_dir", "empty_dir")
+FOLDERS = ("awkward_dir", "random_dir", "sample_dir", "empty_dir")
 
 
 def check(spark, name, data_dir):
@@ -30,7 +30,7 @@ def check(spark, name, data_dir):
 def checks(request, spark):
     """The selected checks, started side by side because small jobs leave most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(8)
     yield {
         (case["name"], case["folder"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["folder"]))
         for case in selected

@@ -106,5 +106,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _configuration(path: Path | None) -> tuple[Settings, Layout]:
-    sections = tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
-    return Settings(**sections.get("dashboards", {})), Layout(**sections.get("files", {}))
+    try:
+        sections = tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
+        return Settings(**sections.get("dashboards", {})), Layout(**sections.get("files", {}))
+    except (TypeError, ValueError) as problem:
+        raise argparse.ArgumentError(None, f"{path}: {problem}") from problem

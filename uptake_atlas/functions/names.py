@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 OLD_REGION_PREFIX = "STP: "
 REGION_PREFIX = "ICS: "
 
+# An export file is named after its portfolio, and the selectors put that name in front of each project's.
 EXPORT_EXTENSION = ".csv"
 PROJECT_SEPARATOR = " - "
 

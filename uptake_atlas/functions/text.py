@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tooltips are HTML, wrapped at this many characters.
 LINE_BREAK = "<br>"
 TOOLTIP_WIDTH = 50
 

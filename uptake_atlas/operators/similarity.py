@@ -78,17 +78,12 @@ def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_size: int) -
     members = skew_join(skew_join(memberships, sizes, "owner"), popularity, "item")
     ranked = materialise(with_position(members, ["owners", "item"], ["owner"]).drop("owners"))
 
-    width = min(_SIGNATURE_ITEMS, math.ceil(min_jaccard * min_size))
+    signatures = materialise(_signatures(ranked, min_jaccard, min(_SIGNATURE_ITEMS, math.ceil(min_jaccard * min_size))))
+    as_smaller = signatures.where("fits_smaller").select("owner", "size", "signature")
+    as_larger = signatures.selectExpr("owner AS partner", "size AS partner_size", "signature")
     size = F.col("size")
-    share_of_smaller = 2 * min_jaccard / (1 + min_jaccard)
-    as_smaller = _signatures(ranked.where(size <= _SMALL_SET), share_of_smaller, width).unionByName(
-        _signatures(ranked.where(size > _SMALL_SET), share_of_smaller, 1)
-    )
-    as_larger = _signatures(ranked.where(size <= int(_SMALL_SET / min_jaccard)), min_jaccard, width).unionByName(
-        _signatures(ranked.where(size > _SMALL_SET), min_jaccard, 1)
-    )
     candidates = (
-        salted_join(as_smaller, as_larger.toDF("partner", "partner_size", "signature"), ["signature"])
+        salted_join(as_smaller, as_larger, ["signature"])
         .where("size < partner_size OR size = partner_size AND owner < partner")
         .where(size >= _share_of(F.col("partner_size"), min_jaccard))
         .drop("signature")
@@ -109,19 +104,35 @@ def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_size: int) -
     )
 
 
-def _signatures(ranked: DataFrame, shared_part: Fraction, width: int) -> DataFrame:
-    """A hash for each choice of ``width`` items that could be the first ones a set shares with a partner."""
+def _signatures(ranked: DataFrame, min_jaccard: Fraction, width: int) -> DataFrame:
+    """A hash for each choice of items that could be the first ones that a set shares with a partner.
+
+    A pair is matched on ``width`` items if its smaller set is small, else on one. The smaller set
+    shares a greater part of itself, so for that role only the choices marked ``fits_smaller`` count.
+    """
     size = F.col("size")
-    prefix = ranked.where(F.col("position") < size - _share_of(size, shared_part) + width)
-    hashed = prefix.select("owner", "size", F.xxhash64("item").alias("signature"))
-    if width == 1:
-        return hashed
-    chosen = hashed.groupBy("owner", "size").agg(F.collect_list("signature").alias("rest"), F.lit(0).alias("signature"))
+
+    def prefix(items: int, is_own_class: Column) -> DataFrame:
+        def within(shared_part: Fraction) -> Column:
+            return F.col("position") < size - _share_of(size, shared_part) + items
+
+        fits_smaller = is_own_class & within(2 * min_jaccard / (1 + min_jaccard))
+        hashed = {"signature": F.xxhash64("item"), "fits_smaller": fits_smaller}
+        return ranked.where(within(min_jaccard)).withColumns(hashed).select("owner", "size", *hashed)
+
+    singles = prefix(1, F.lit(True)).where(size > _SMALL_SET)
+    small = prefix(width, size <= _SMALL_SET).where(size <= int(_SMALL_SET / min_jaccard))
+    chosen = small.groupBy("owner", "size").agg(F.collect_list(F.struct("signature", "fits_smaller")).alias("rest"))
+    chosen = chosen.withColumns({"signature": F.lit(0), "fits_smaller": F.lit(True)})
     for _ in range(width):
         chosen = chosen.selectExpr("*", "posexplode(rest) AS (place, next)").selectExpr(
-            "owner", "size", "signature ^ next AS signature", "slice(rest, place + 2, size(rest)) AS rest"
+            "owner",
+            "size",
+            "signature ^ next.signature AS signature",
+            "fits_smaller AND next.fits_smaller AS fits_smaller",
+            "slice(rest, place + 2, size(rest)) AS rest",
         )
-    return chosen.drop("rest")
+    return chosen.drop("rest").unionByName(singles)
 
 
 def _share_of(count: Column, share: Fraction) -> Column:

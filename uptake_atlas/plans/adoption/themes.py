@@ -8,6 +8,7 @@ little. Each note is then given the theme nearest to its own words.
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -55,8 +56,7 @@ def note_themes(
 
 def _note_words(exports: DataFrame) -> DataFrame:
     """The distinct words of each distinct note of each project, and how many rows have that note."""
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    words = F.array_except(F.regexp_extract_all(F.lower("why_important"), F.lit(_WORD), 0), stop_words)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("why_important"), F.lit(_WORD), 0))
     return (
         exports.where("why_important IS NOT NULL")
         .groupBy(portfolio_of("file_name").alias("portfolio"), "project_name", "why_important")
@@ -66,11 +66,12 @@ def _note_words(exports: DataFrame) -> DataFrame:
 
 
 def _word_weights(notes: DataFrame, vocabulary_size: int) -> dict[str, float]:
-    """The words that most projects use, each with its inverse project frequency."""
+    """The words that most projects use, commonest first, each with its inverse project frequency."""
     usage = notes.select("project", F.explode("words").alias("word")).distinct().groupBy("word").count()
-    projects = notes.agg(F.count_distinct("project")).scalar()
-    vocabulary = usage.orderBy(F.desc("count"), "word").limit(vocabulary_size)
-    return dict(sorted(vocabulary.select("word", F.log((projects + 1) / F.col("count"))).collect()))
+    meaningful = usage.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    vocabulary = meaningful.orderBy(F.desc("count"), "word").take(vocabulary_size)
+    projects = notes.select("project").distinct().count()
+    return {word: math.log((projects + 1) / users) for word, users in vocabulary}
 
 
 def _assign_themes(notes: DataFrame, weights: dict[str, float], themes: int, seed: int) -> tuple[DataFrame, list[str]]:
@@ -80,7 +81,7 @@ def _assign_themes(notes: DataFrame, weights: dict[str, float], themes: int, see
     weigher = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weighted")
     normaliser = Normalizer(inputCol="weighted", outputCol="features")
 
-    has_words = F.arrays_overlap("words", F.lit(list(weights)))
+    has_words = F.arrays_overlap("words", F.split(F.lit(" ".join(weights)), " "))
     vectors = weigher.transform(counter.transform(notes))
     pooled = vectors.where(has_words).groupBy("project").agg(Summarizer.sum(F.col("weighted")).alias("weighted"))
     projects = materialise(normaliser.transform(pooled).select("features"))

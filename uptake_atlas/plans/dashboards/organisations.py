@@ -20,6 +20,7 @@ from uptake_atlas.sinks.datasets import publish_table, select_published
 from uptake_atlas.sources.tables import read_table, read_tables
 from uptake_atlas.workspace import materialise, output_folder
 
+# The number of colours on the organisation points' scale.
 POINT_CLASSES = 11
 DEFAULT_ORGANISATION = "ICS: Cambridge and Peterborough"
 

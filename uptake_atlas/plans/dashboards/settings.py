@@ -39,5 +39,10 @@ class Settings:
     tooltip_width: int = TOOLTIP_WIDTH
     keep_line_tails: bool = False
 
+    def __post_init__(self) -> None:
+        for rule in (self.organisation_match, self.project_match, self.portfolio_match):
+            if rule not in tuple(Match):
+                raise ValueError(f"Unknown matching rule {rule!r}; choose from {', '.join(Match)}")
+
 
 DEFAULTS = Settings()

@@ -20,6 +20,7 @@ from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import output_folder
 
 CELLS = ("name", "project_name", "stage", "interest", "why_important")
+# What the dashboards show for a missing stage or interest.
 NOT_AVAILABLE = "Not Available"
 
 

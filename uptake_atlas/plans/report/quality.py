@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.stages import DECISION_STAGE, LAST_STAGE, NO_MARKER, YES_MARKER, stage_digits
-from uptake_atlas.operators.frames import first_copies, union_by_name
+from uptake_atlas.operators.frames import first_copies, union_by_name, with_costly_column
 from uptake_atlas.operators.matching import Match, matching_pairs
 from uptake_atlas.plans.report.combine import prepared_report
 from uptake_atlas.plans.report.engagements import ENGAGEMENT, engagement_rows
@@ -37,7 +37,7 @@ def with_broken_rules(exports: DataFrame) -> DataFrame:
         "repeat": F.col("is_first").isNull(),
     }
     broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
-    return exports.join(firsts, "row_seq", "left").select(*exports.columns, broken.alias("rules"))
+    return with_costly_column(exports.join(firsts, "row_seq", "left"), "rules", broken).drop("is_first")
 
 
 def selectable_values(prepared: DataFrame) -> DataFrame:

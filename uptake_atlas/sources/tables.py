@@ -33,6 +33,8 @@ SCHEMAS = {
     "la_statistics": "la_code string, dataset string, income_quintile int, over_65_pct double, bame_pct double",
     "api_responses": "response_id bigint, entity string, fetched_at timestamp, status int, body string",
 }
+# Exports that were imported from CSV keep their unknown columns here, which tells otherwise equal rows apart.
+EXTRAS = "extras"
 
 
 class MissingColumnsError(ValueError):
@@ -68,12 +70,13 @@ def require_columns(df: DataFrame, required: Iterable[str], source: str) -> None
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table's declared columns, in their declared types."""
+    """An input table's declared columns in their declared types, and its ``extras`` if it has any."""
     path = table_path(data_dir, table)
     types = dict(column.split() for column in SCHEMAS[table].split(", "))
     stored = spark.read.parquet(literal_path(path))
     require_columns(stored, types, path)
-    return stored.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items()))
+    declared = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items()]
+    return stored.selectExpr(*declared, *{EXTRAS}.intersection(stored.columns))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
