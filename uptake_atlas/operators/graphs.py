@@ -1,4 +1,4 @@
-"""Connected components and shortest hop counts over a frame of links ``(a, b)`` between string nodes.
+"""Connected components and shortest hop counts over a frame of links ``(a, b)`` between nodes.
 
 Both work in passes. In a pass each task solves the problem for a bounded chunk of neighbouring links,
 and Spark reconciles the chunks by node. A label therefore crosses a whole chunk per pass instead of one
@@ -31,11 +31,12 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     graph geometrically (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     links = materialise(links.select("a", "b").where("a != b"))
+    node_type = links.schema["a"].dataType.simpleString()
     merges = []
     while not links.isEmpty():
         draws = {f"draw_{end}": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
         chunks = _with_chunk(links, links_per_chunk).withColumns(draws).groupBy("chunk")
-        proposals = chunks.applyInArrow(_leaders, "node string, draw long, leader string")
+        proposals = chunks.applyInArrow(_leaders, f"node {node_type}, draw long, leader {node_type}")
         leaders = materialise(proposals.groupBy("node").agg(F.min(F.struct("draw", "leader")).leader.alias("leader")))
         merges.append(leaders)
         renamed = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")

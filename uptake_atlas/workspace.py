@@ -9,7 +9,12 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +23,11 @@ from uptake_atlas.filesystem import literal_path, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's own folder under ``spark.checkpoint.dir``."""
@@ -45,16 +55,57 @@ def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and continue from there.
 
     Unlike a checkpoint, the table can be read by column, and later joins are planned on its real size.
-    It lasts until the application ends.
+    It lasts until the application ends, or the enclosing ``scratch_scope``.
     """
     spark = df.sparkSession
     path = new_folder(spark, "table")
-    df.write.parquet(path)
-    system, own_table = locate(spark, path)
-    system.deleteOnExit(own_table)
+    with _shuffle_cleanup(spark):
+        df.write.parquet(path)
+    if (scope := _scoped_tables.get()) is None:
+        system, own_table = locate(spark, path)
+        system.deleteOnExit(own_table)
+    else:
+        scope.append(path)
     return spark.read.schema(df.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the tables that this thread materialises inside the block when the block ends."""
+    own_tables: list[str] = []
+    outer = _scoped_tables.set(own_tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for path in own_tables:
+            system, own_table = locate(spark, path)
+            system.delete(own_table, True)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, unless the session has its own choice.
+
+    Nothing reads them once their result is a table, yet by default they fill the executors' disks until a
+    garbage collection happens to find them.
+    """
+    with _cleanup_lock:
+        is_ours = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _cleanup_lock:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def _single_machine_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach.")
