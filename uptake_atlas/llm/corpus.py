@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
 
@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from uptake_atlas.llm.arrays import offsets_of, run_starts
 
@@ -89,7 +89,20 @@ def map_texts(
     return df.mapInArrow(run, StructType([*df.drop("text").schema, *added]))
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_udf(
+    compute: Callable[[list[str]], Any], result: str, block_bytes: int = BLOCK_BYTES
+) -> Callable[[Column], Column]:
+    """A function of a non-null text column whose values, of type ``result``, are computed a block at a time."""
+    result_type = to_arrow_type(DataType.fromDDL(result))
+
+    def run(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts})], block_bytes)
+        return pa.concat_arrays([pa.array(compute(block["text"].to_pylist()), result_type) for block in blocks])
+
+    return F.arrow_udf(run, result)
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of ``block_bytes`` of text plus at most one document, to bound a task's memory."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)[:-1]

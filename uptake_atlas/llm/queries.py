@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake_atlas.filesystem import literal_path
+from uptake_atlas.llm.chats import format_chats
+from uptake_atlas.llm.decontamination import contamination_report, split_items
 from uptake_atlas.llm.jaccard import jaccard_groups
+from uptake_atlas.llm.licences import fit_licences, licence_report
 from uptake_atlas.llm.line_dedup import dedupe_lines
+from uptake_atlas.llm.mixing import mix_schedule
+from uptake_atlas.llm.quality import fit_quality, score_quality
+from uptake_atlas.llm.token_counts import count_tokens
+from uptake_atlas.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +22,31 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``(doc_id, label)`` from the ``quality`` or the ``toxic`` column of the folder's labels."""
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the documents are ``held_out`` of training, to measure accuracy on."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _is_in_fold(1, folds=3)
+    model = fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _with_held_out(score_toxicity(docs, model), held_out)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. A fifth of the documents are ``held_out`` of training, to measure accuracy on."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _is_in_fold(0, folds=5)
+    model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out))
+    return _with_held_out(score_quality(docs, model), held_out)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and which."""
+    items = split_items(read_corpus_table(spark, data_dir, "benchmark"))
+    return contamination_report(read_corpus_table(spark, data_dir, "documents"), items)
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 85% similarity of four-word shingles."""
     return jaccard_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
@@ -22,3 +55,33 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line within two edits."""
     return dedupe_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that are no snapshot of a longer one, rendered as ChatML."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The family of licences that each document states."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return licence_report(docs, fit_licences(docs))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has over 2,048 tokens."""
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"))
+
+
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and where each document is read in a mix of the corpus's own size that evens out its sources."""
+    return mix_schedule(read_corpus_table(spark, data_dir, "documents"))
+
+
+def _is_in_fold(fold: int, folds: int) -> Column:
+    """Folds go by the CRC-32 of an id's digits, which any tool can repeat. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _with_held_out(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
