@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from uptake_atlas.operators.frames import first_copies, one_hot, replace_in_strings, spread, union_by_name
+from uptake_atlas.operators.frames import first_copies, one_hot, replace_in_strings, union_by_name
 from uptake_atlas.operators.joins import salted_join, skew_join, with_suffixes
 from uptake_atlas.operators.ordering import integers_between, join_in_order, with_position
 
@@ -31,23 +31,12 @@ def test_replacement_reaches_every_string_column(spark):
     assert_same_rows(replace_in_strings(rows, "x.y", "-"), [("- -", "xzy", 1)])
 
 
-def test_only_small_inputs_are_spread(spark):
-    small, large = spark.range(10, numPartitions=1), spark.range(10**9)
-    assert spread(small).select(F.spark_partition_id()).distinct().count() > 1
-    assert spread(large) is large
-
-
 def test_indicator_columns_are_sorted_and_never_clash(spark):
     wide = one_hot(spark.createDataFrame([("b.",), ("B.",), ("name",), ("b.",), (None,)], "name string"), "name")
     assert wide.columns == ["name", "B.", "b._", "name_"]
     assert_same_rows(wide, [("b.", 0, 1, 0), ("b.", 0, 1, 0), ("B.", 1, 0, 0), ("name", 0, 0, 1), (None, 0, 0, 0)])
 
 
-def test_too_many_indicator_columns_are_refused(spark):
-    with pytest.raises(ValueError, match="over 3 values"):
-        one_hot(spark.range(4), "id", max_values=3)
-
-
 def test_clashing_columns_get_suffixes(spark):
     sides = spark.createDataFrame([], "id int, name string, own int"), spark.createDataFrame([], "id int, name string")
     assert [side.columns for side in with_suffixes(*sides, "id")] == [["id", "name_x", "own"], ["id", "name_y"]]

@@ -73,7 +73,8 @@ def test_scanning_lists_the_features_of_all_readable_files(spark, data_dir):
 def test_unusable_features_are_set_aside_with_their_fault(spark, awkward_dir, out_dir):
     build_boundary_store(spark, awkward_dir, out_dir)
     faulty = [row for row in stated_rows(awkward_dir, "parsed_boundaries") if row["status"] != "ok"]
-    set_aside = read_published(spark, f"{out_dir}/unusable_boundaries").select("feature_id", "status", "geometry")
+    store = read_published(spark, f"{out_dir}/boundary_store")
+    set_aside = store.where("status != 'ok'").select("feature_id", "status", "geometry")
     assert_same_rows(set_aside, [(row["feature_id"], row["status"], row["geometry"]) for row in faulty])
 
 

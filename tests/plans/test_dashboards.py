@@ -12,12 +12,13 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, state
 from tests.stopping import files_under, stopped_before
 from tests.tables import arrow_table, numbered, table_rows
 from uptake_atlas.operators.matching import Match
-from uptake_atlas.plans.dashboards.generate import DATASETS, generate_dashboards
+from uptake_atlas.plans.dashboards.generate import generate_dashboards
 from uptake_atlas.plans.dashboards.organisations import organisation_summary, organisation_view, select_organisation
 from uptake_atlas.plans.dashboards.overall import export_map_layers
 from uptake_atlas.plans.dashboards.projects import portfolio_view, select_project
 from uptake_atlas.plans.dashboards.regions import ics_indicators
 from uptake_atlas.plans.dashboards.settings import Settings
+from uptake_atlas.plans.dashboards.views import DATASETS
 from uptake_atlas.sinks.datasets import current_version, read_published
 from uptake_atlas.sources.tables import MissingColumnsError, table_path
 from uptake_atlas.sqlspec import sql_for

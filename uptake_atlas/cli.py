@@ -11,12 +11,14 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
+from uptake_atlas.plans.boundaries.store import build_boundary_store
 from uptake_atlas.plans.dashboards.generate import publish_dashboards
 from uptake_atlas.plans.dashboards.settings import Settings
 from uptake_atlas.registry import all_jobs
 from uptake_atlas.session import build_session
 from uptake_atlas.sinks.datasets import current_version, publish_table
 from uptake_atlas.sinks.versions import superseded_under
+from uptake_atlas.sources.folders import SkippedFilesError
 from uptake_atlas.sources.raw_folder import Layout, RawFolder
 from uptake_atlas.sources.tables import MissingColumnsError, TableFolder
 
@@ -27,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (argparse.ArgumentError, MissingColumnsError, FileNotFoundError) as problem:
+    except (argparse.ArgumentError, MissingColumnsError, SkippedFilesError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
@@ -76,7 +78,9 @@ def _generate(options: argparse.Namespace) -> None:
 
 def _import(options: argparse.Namespace) -> None:
     _, layout = _configuration(options.config)
-    RawFolder(build_session(), options.raw_dir, layout).write_tables(options.data_dir)
+    spark = build_session()
+    RawFolder(spark, options.raw_dir, layout).write_tables(options.data_dir)
+    build_boundary_store(spark, options.data_dir, out_dir=options.data_dir)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -89,7 +93,10 @@ def _run(options: argparse.Namespace) -> None:
     for name, _, text in (assignment.partition("=") for assignment in options.parameters):
         if name not in parameters or not isinstance(parameters[name].default, str | Number):
             raise argparse.ArgumentError(None, f"{options.job} has no text or number parameter {name}")
-        arguments[name] = type(parameters[name].default)(text)
+        kind = type(parameters[name].default)
+        if kind is bool and text not in ("true", "false"):
+            raise argparse.ArgumentError(None, f"{name} must be true or false")
+        arguments[name] = text == "true" if kind is bool else kind(text)
     path = f"{options.out_dir}/results/{options.job}"
     publish_table(job(spark, options.data_dir, **arguments), path)
     print(current_version(spark, path).path)

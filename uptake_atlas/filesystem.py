@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -21,6 +22,21 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location) if status.isDirectory()]
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files there are at or under a path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
+def list_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The files at or under a path, each with the rest of its own path and its length."""
+    system, location = locate(spark, path)
+    root, files = system.makeQualified(location).toString(), system.listFiles(location, True)
+    while files.hasNext():
+        status = files.next()
+        yield status.getPath().toString().removeprefix(root), status.getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or ``None`` if it is absent."""
     system, location = locate(spark, path)

@@ -17,18 +17,35 @@ MULTIPOLYGON = "MultiPolygon"
 _POLYGON_TYPE = "array<array<array<double>>>"
 
 
-def declared_type(geometry: Column | str) -> Column:
-    """The ``type`` of a GeoJSON geometry: empty if it has none, null if the text is no JSON object."""
-    parsed = F.array(parse_object(geometry, "type string"))
-    return F.transform(parsed, lambda found: F.when(found.isNotNull(), F.coalesce(found.type, F.lit(""))))[0]
-
-
-def parse_polygons(geometry: Column | str, geometry_type: Column) -> Column:
-    """The coordinates of a GeoJSON geometry as a shape; null unless they make usable polygons."""
-    single = F.array(parse_object(geometry, f"coordinates {_POLYGON_TYPE}").coordinates)
-    several = parse_object(geometry, f"coordinates array<{_POLYGON_TYPE}>").coordinates
-    shape = F.when(geometry_type == POLYGON, single).when(geometry_type == MULTIPOLYGON, several)
-    return F.get(F.filter(F.array(shape), _is_usable), 0)
+def parse_geometry(geometry: Column) -> Column:
+    """The ``type`` and ``polygons`` of the text of a GeoJSON geometry.
+
+    The type is empty if there is none, and null if the text is no JSON object. The polygons are null unless they
+    are usable. A glance at the text tells how deep its coordinates nest, so a sound geometry is parsed once.
+    """
+
+    def read_as(kind: str) -> Column:
+        nesting = _POLYGON_TYPE if kind == POLYGON else f"array<{_POLYGON_TYPE}>"
+
+        def shaped(found: Column) -> Column:
+            shape = F.array(found.coordinates) if kind == POLYGON else found.coordinates
+            return F.when((found.type == kind) & _is_usable(shape), described(F.lit(kind), shape))
+
+        return F.transform(F.array(parse_object(geometry, f"type string, coordinates {nesting}")), shaped)[0]
+
+    def unusable(found: Column) -> Column:
+        kind = F.when(found.isNotNull(), F.coalesce(found.type, F.lit("")))
+        return described(kind, F.lit(None).cast(f"array<{_POLYGON_TYPE}>"))
+
+    def described(kind: Column, shape: Column) -> Column:
+        return F.struct(kind.alias("type"), shape.alias("polygons"))
+
+    # With an escape in it, the text may spell either type in other characters.
+    attempts = (
+        F.when(geometry.contains(f'"{kind}"') | geometry.contains("\\"), read_as(kind))
+        for kind in (POLYGON, MULTIPOLYGON)
+    )
+    return F.coalesce(*attempts, F.transform(F.array(parse_object(geometry, "type string")), unusable)[0])
 
 
 def all_points(polygons: Column | str) -> Column:

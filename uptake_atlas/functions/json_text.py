@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+# A name that no text can know, so that none can close the envelope and open a convincing one of its own.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
+STRING_MARK = "s"
+_INSIDE_STRING = r'((?:[^"\\]++|\\.)*+)'
+
+
+def mark_strings(text: Column | str) -> Column:
+    """Valid JSON with ``STRING_MARK`` in front of every string and name.
+
+    Read as text, the string ``"1"`` and the number ``1`` look alike, unless strings are marked first.
+    """
+    return F.regexp_replace(text, f'"{_INSIDE_STRING}"', f'"{STRING_MARK}$1"')
+
+
+def unmark_strings(text: Column | str) -> Column:
+    """Undo :func:`mark_strings`."""
+    return F.regexp_replace(text, f'"{STRING_MARK}{_INSIDE_STRING}"', '"$1"')
 
 
 def parse_object(text: Column | str, fields: str) -> Column:
     """The declared ``fields`` of a JSON object; null unless the text is exactly one object that fits them.
 
     ``from_json`` alone returns whatever it read before a fault and ignores anything after the object.
-    Reading the text inside an envelope exposes both.
+    Reading the text inside an envelope, followed by a seal, exposes both.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"items array<struct<{fields}>>, complete boolean, damage string", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, damage string", _STRICT)
 
     def only_item(result: Column) -> Column:
-        return F.when(result.complete & result.damage.isNull() & (F.size(result["items"]) == 1), result["items"][0])
+        item, seal = F.get(result[_SEAL], 0), F.get(result[_SEAL], 1)
+        return F.when(result.damage.isNull() & seal[_SEAL], item.dropFields(_SEAL))
 
     # Passing the result through a one-element array parses the text once instead of once per use.
     return F.transform(F.array(parsed), only_item)[0]

@@ -10,6 +10,7 @@ LINE_BREAK = "<br>"
 TOOLTIP_WIDTH = 50
 
 _DECIMAL = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_WHOLE = r"\A *([+-]?[0-9]++)(?:\.0*+)? *\z"
 
 
 def line_pieces(text: Column | str, width: int = TOOLTIP_WIDTH, keep_tail: bool = False) -> Column:
@@ -32,3 +33,8 @@ def newlines_to_breaks(text: Column | str) -> Column:
 def decimal_number(cell: Column) -> Column:
     """A cell as a double, or null unless it is plain decimal; a cast alone would accept ``1d`` and ``inf``."""
     return F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
+
+
+def whole_number(cell: Column) -> Column:
+    """A cell as an exact 64-bit integer, or null; ``12.0`` is one, and ``12.7`` is not."""
+    return F.regexp_extract(cell, _WHOLE, 1).try_cast("long")

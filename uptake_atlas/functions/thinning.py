@@ -1,9 +1,9 @@
 """Visvalingam's ranking of a line's points. Each removal depends on the last, so this runs on Arrow batches."""
 
 import heapq
-import math
-from decimal import Decimal
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,27 +19,12 @@ def removal_order(lines: pa.Array) -> pa.Array:
     Areas are compared exactly, in millionths of a degree, and ties go to the earliest point. The
     reported areas never fall, so any threshold cuts the order in one place.
     """
-    removals = [_removals(line) for line in lines.to_pylist()]
+    grid = np.rint(lines.flatten().flatten().to_numpy() * _UNITS_PER_DEGREE).reshape(-1, 2)
+    ends = np.cumsum(lines.value_lengths().to_numpy()).tolist()
+    removals = [_removals(grid[start:end]) for start, end in pairwise([0, *ends])]
     return pa.array(removals, pa.list_(pa.struct([("index", pa.int32()), ("area", pa.float64())])))
 
 
-@F.arrow_udf(ArrayType(ArrayType(ArrayType(ArrayType(DoubleType())))))
-def thin_rings(shapes: pa.Array, shares: pa.Array) -> pa.Array:
-    """Each shape with every ring cut to a decimal share of its points, rounded up: at least three, and its first."""
-
-    def thinned(ring: list[list[float]], share: Decimal) -> list[list[float]]:
-        points = len(ring) - 1
-        surplus = max(0, points - max(3, math.ceil(points * share)))
-        removed = {index for index, _ in _removals(ring)[:surplus]}
-        return [point for index, point in enumerate(ring) if index not in removed]
-
-    results = [
-        [[thinned(ring, share) for ring in rings] for rings in shape]
-        for shape, share in zip(shapes.to_pylist(), shares.to_pylist())
-    ]
-    return pa.array(results, shapes.type)
-
-
 def kept_indexes(line: Column, removed: Column) -> Column:
     """The indexes of a line's points that are not among ``removed``, in order."""
     return F.array_except(F.sequence(F.lit(0), F.size(line) - 1), removed)
@@ -50,8 +35,8 @@ def without_points(line: Column, removed: Column) -> Column:
     return F.transform(kept_indexes(line, removed), lambda index: line[index])
 
 
-def _removals(line: list[list[float]]) -> list[tuple[int, float]]:
-    points = [(round(x * _UNITS_PER_DEGREE), round(y * _UNITS_PER_DEGREE)) for x, y in line]
+def _removals(line: np.ndarray) -> list[tuple[int, float]]:
+    points = [(int(x), int(y)) for x, y in line.tolist()]
     before = list(range(-1, len(points) - 1))
     after = list(range(1, len(points) + 1))
 

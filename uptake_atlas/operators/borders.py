@@ -11,6 +11,13 @@ _EDGE = ["layer", "x0", "y0", "x1", "y1"]
 _OTHER_END = {"x0": "x1", "y0": "y1", "x1": "x0", "y1": "y0"}
 
 
+def undirected_edges(directed: DataFrame) -> DataFrame:
+    """The edges between different points, each with its lower end first, and whether that ``turned`` it round."""
+    turned = F.expr("x0 > x1 OR x0 = x1 AND y0 > y1")
+    ends = {end: F.when(turned, F.col(other)).otherwise(F.col(end)) for end, other in _OTHER_END.items()}
+    return directed.where("x0 != x1 OR y0 != y1").withColumns({"turned": turned, **ends})
+
+
 def shared_edge_counts(shapes: DataFrame) -> DataFrame:
     """``(layer, code_a, code_b, shared_edges)`` for the codes of a layer that have edges in common.
 
@@ -18,11 +25,7 @@ def shared_edge_counts(shapes: DataFrame) -> DataFrame:
     shapes are ever compared.
     """
     directed = explode_edges(explode_rings(shapes.select("layer", "area_code", "polygons")))
-    lower_end_first = {
-        end: F.expr(f"if(x0 < x1 OR x0 = x1 AND y0 < y1, {end}, {other})") for end, other in _OTHER_END.items()
-    }
-    undirected = directed.where("x0 != x1 OR y0 != y1").withColumns(lower_end_first)
-    edges = undirected.select(*_EDGE, "area_code").distinct()
+    edges = undirected_edges(directed).select(*_EDGE, "area_code").distinct()
     # The edges far outnumber the shapes from which Spark would estimate their size for a broadcast.
     pairs = edges.toDF(*_EDGE, "code_a").join(edges.toDF(*_EDGE, "code_b").hint("merge"), _EDGE)
     return pairs.where("code_a < code_b").groupBy("layer", "code_a", "code_b").agg(F.count("*").alias("shared_edges"))

@@ -9,10 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-MAX_INDICATORS = 1000
-
-# Below this much input per core, a scan has too few splits to keep the cores busy.
-_SMALL_INPUT_BYTES_PER_CORE = 2 * 1024 * 1024
+# Frames with this column hold the rows of many teams' folders, each of which stands alone.
+FOLDER = "folder"
 
 
 def column_named(name: str) -> Column:
@@ -21,13 +19,31 @@ def column_named(name: str) -> Column:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among all cores before costly work, by ``keys`` if it will be grouped on them.
+    """Deal rows evenly among tasks, by ``keys`` if given, before work that costs far more than moving them."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
-    A large input has enough splits already and is left as it is, to be aggregated before any shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, *keys) if estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE else df
+
+def scope_of(df: DataFrame) -> list[str]:
+    """The columns within which a frame's rows are joined and counted: its ``FOLDER``, if it has one."""
+    return [FOLDER] if FOLDER in df.columns else []
+
+
+def with_overall(df: DataFrame, name: str, source: DataFrame, aggregate: Column) -> DataFrame:
+    """Add a small ``aggregate`` of all rows of ``source``, or of those in the same folder."""
+    if scope := scope_of(df):
+        return df.join(source.groupBy(*scope).agg(aggregate.alias(name)), scope)
+    return df.withColumn(name, source.agg(aggregate).scalar())
+
+
+def unclashing(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """The names as further columns of a frame, with underscores added where Spark would see a clash."""
+    seen, columns = {name.lower() for name in taken}, []
+    for name in names:
+        while not name or name.lower() in seen:
+            name += "_"
+        seen.add(name.lower())
+        columns.append(name)
+    return columns
 
 
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -51,25 +67,13 @@ def first_copies(df: DataFrame, order: str) -> DataFrame:
 
 
 def replace_in_strings(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Replace a piece of text wherever it occurs in any string column."""
-    strings = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    """Replace a piece of text wherever it occurs in any string column but the ``FOLDER``."""
+    strings = [field.name for field in df.schema if isinstance(field.dataType, StringType) and field.name != FOLDER]
     return df.withColumns({name: F.replace(column_named(name), F.lit(old), F.lit(new)) for name in strings})
 
 
-def one_hot(df: DataFrame, column: str, max_values: int = MAX_INDICATORS) -> DataFrame:
-    """Append a 0/1 column for each distinct non-null value of ``column``, in sorted order.
-
-    A column is named after its value, with underscores added where Spark would see a clash.
-    """
-    found = df.select(column).dropna().distinct().orderBy(column).take(max_values + 1)
-    if len(found) > max_values:
-        raise ValueError(f"{column} has over {max_values} values, too many for one column each; keep them as rows.")
-    taken = {name.lower() for name in df.columns}
-    indicators = []
-    for (value,) in found:
-        name = str(value)
-        while not name or name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        indicators.append(F.col(column).eqNullSafe(value).cast("int").alias(name))
-    return df.select("*", *indicators)
+def one_hot(df: DataFrame, column: str) -> DataFrame:
+    """Append a 0/1 column for each distinct non-null value of ``column``, in sorted order and named after it."""
+    values = [value for (value,) in df.select(column).dropna().distinct().orderBy(column).collect()]
+    names = unclashing(map(str, values), df.columns)
+    return df.select("*", *(F.col(column).eqNullSafe(own).cast("int").alias(name) for own, name in zip(values, names)))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.frames import with_costly_column
 from uptake_atlas.workspace import materialise
 
 ROWS_PER_SALT = 1000
+# The most rows that a Bloom filter has: one for each of its 64-bit words.
+FILTER_WORDS = 1 << 20
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,6 +47,24 @@ def salted_join(
     return cut.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")
 
 
+def likely_among(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted`` and perhaps some others, without shuffling ``df``.
+
+    Use it before an exact join. The Bloom filter that it broadcasts has at most ``FILTER_WORDS`` rows; beyond
+    some ten million keys it fills up and merely leaves more to the join.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
+    mask = one_bit(hashed).bitwiseOR(one_bit(F.shiftright(hashed, 6))).bitwiseOR(one_bit(F.shiftright(hashed, 12)))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return df.join(words, (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "left_semi")
+
+
+def one_bit(position: Column) -> Column:
+    """The 64-bit word that has only bit ``position`` modulo 64 set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+
+
 def with_total(df: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
     """Add each group's sum of ``amount`` as ``total``. Unlike a window, this never brings a group into one task."""
     return skew_join(df, df.groupBy(*groups).agg(F.sum(amount).alias("total")), groups)

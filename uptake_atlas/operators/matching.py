@@ -3,7 +3,7 @@
 Spark would plan these conditions as nested loops. Here each text offers pieces of itself as join
 keys, so the work grows with the texts and the matches, never with patterns times texts. Every
 operator takes a frame of distinct ``pattern`` and one of distinct ``text`` and returns each matching
-``(pattern, text)`` once. Nulls match nothing.
+``(pattern, text)`` once. Nulls match nothing. If the frames have a ``folder``, matches stay within it.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.patterns import is_plain_text, is_valid_pattern, required_literals
-from uptake_atlas.operators.frames import spread
-from uptake_atlas.operators.joins import skew_join
+from uptake_atlas.operators.frames import scope_of, spread
+from uptake_atlas.operators.joins import likely_among, skew_join
 from uptake_atlas.workspace import materialise
 
+# A pattern that requires no literal meets every text, so the texts are dealt among this many copies of it.
+_COPIES_OF_OPEN_PATTERNS = 256
+
 
 class Match(StrEnum):
     """How a pattern is compared with a text. Case always matters."""
@@ -29,35 +32,38 @@ class Match(StrEnum):
 
 
 def matching_pairs(patterns: DataFrame, texts: DataFrame, match: Match) -> DataFrame:
-    """The distinct ``(pattern, text)`` that match, from two one-column frames that may hold repeats."""
+    """The distinct ``(pattern, text)`` that match, from the last columns of two frames that may hold repeats."""
     operators = {
         Match.EXACT: equal_pairs,
         Match.PREFIX: prefix_pairs,
         Match.CONTAINS: substring_pairs,
         Match.REGEX: regex_pairs,
     }
-    return operators[Match(match)](patterns.toDF("pattern").dropna().distinct(), texts.toDF("text").dropna().distinct())
+    scope = scope_of(texts)
+    sides = (side.toDF(*scope, name).dropna().distinct() for side, name in ((patterns, "pattern"), (texts, "text")))
+    return operators[Match(match)](*sides).select(*scope, "pattern", "text")
 
 
 def equal_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose text is the pattern."""
-    return patterns.join(texts, F.col("pattern") == F.col("text"))
+    return patterns.withColumn("text", F.col("pattern")).join(texts, texts.columns)
 
 
 def prefix_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose text starts with the pattern: a text offers one prefix per pattern length in use."""
     lengths = patterns.agg(F.collect_set(F.length("pattern"))).scalar()
     prefixes = (
-        texts.select("text", F.explode(lengths).alias("length"))
+        texts.select("*", F.explode(lengths).alias("length"))
         .where(F.col("length") <= F.length("text"))
-        .select(F.left("text", "length").alias("pattern"), "text")
+        .select(F.left("text", "length").alias("pattern"), *texts.columns)
     )
-    return skew_join(prefixes, patterns, "pattern", "left_semi")
+    return skew_join(prefixes, patterns, patterns.columns, "left_semi")
 
 
 def substring_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose text contains the pattern literally."""
-    return _occurrences(patterns.withColumn("literal", F.col("pattern")), texts).select("pattern", "text").distinct()
+    clues = patterns.withColumn("literal", F.col("pattern"))
+    return _occurrences(clues, texts).select(*patterns.columns, "text").distinct()
 
 
 def regex_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
@@ -67,23 +73,21 @@ def regex_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     nothing, and one that requires nothing, such as ``.*``, is tried on every text.
     """
     pattern = F.col("pattern")
-    plain = patterns.where(is_plain_text(pattern)).select("pattern", pattern.alias("literal"))
+    plain = patterns.where(is_plain_text(pattern)).withColumn("literal", pattern)
     expressions = patterns.where(~is_plain_text(pattern)).where(is_valid_pattern(pattern))
     clues = materialise(plain.unionByName(_telling_literals(expressions)).withColumn("plain", is_plain_text(pattern)))
     candidates = _occurrences(clues, texts)
-    return candidates.where(F.col("plain") | F.rlike("text", pattern)).select("pattern", "text").distinct()
+    return candidates.where(F.col("plain") | F.rlike("text", pattern)).select(*patterns.columns, "text").distinct()
 
 
 def _telling_literals(expressions: DataFrame) -> DataFrame:
     """For each alternative of each pattern, the required literal that the fewest other patterns share."""
     numbered = F.posexplode(required_literals(F.col("pattern"))).alias("branch", "options")
-    branches = expressions.select("pattern", numbered)
-    options = branches.select("pattern", "branch", F.explode("options").alias("literal"))
+    branch = [*expressions.columns, "branch"]
+    options = expressions.select("*", numbered).select(*branch, F.explode("options").alias("literal"))
     sharing = options.groupBy("literal").agg(F.count("*").alias("patterns"))
     cost = F.struct(F.col("literal") == "", "patterns", -F.length("literal"), "literal")
-    chosen = (
-        skew_join(options, sharing, "literal").groupBy("pattern", "branch").agg(F.min(cost).literal.alias("literal"))
-    )
+    chosen = skew_join(options, sharing, "literal").groupBy(*branch).agg(F.min(cost).literal.alias("literal"))
     return chosen.drop("branch")
 
 
@@ -92,7 +96,8 @@ def _occurrences(clues: DataFrame, texts: DataFrame) -> DataFrame:
 
     A literal is anchored by its longest prefix whose length is a power of two, so a text has only a
     few widths of window to offer. An anchor stands for the lengths of its literals, not the literals:
-    however many share it, a window leads to one cut per length, and a cut to one literal.
+    however many share it, a window leads to one cut per length, and a cut to one literal. Windows
+    carry their text, so those without an anchor are dropped before any shuffle.
     """
     length = F.length("literal")
     widths = clues.agg(F.collect_set(_power_of_two_below(length))).scalar()
@@ -102,14 +107,17 @@ def _occurrences(clues: DataFrame, texts: DataFrame) -> DataFrame:
     text, start, width = F.col("text"), F.col("start"), F.col("width")
     last_start = F.when(width == 0, 1).otherwise(F.length(text) - width + 1)
     windows = (
-        spread(texts)
-        .select("text", F.explode(widths).alias("width"))
+        spread(texts, *texts.columns)
+        .withColumn("width", F.explode(widths))
         .where(last_start >= 1)
-        .select("text", "width", F.explode(F.sequence(F.lit(1), last_start)).alias("start"))
-        .select("text", "start", F.xxhash64(text.substr(start, width)).alias("anchor"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("anchor", F.xxhash64(text.substr(start, width)))
     )
-    cuts = windows.join(anchors, "anchor").select("text", text.substr(start, F.col("length")).alias("literal"))
-    return skew_join(cuts, clues, "literal")
+    anchored = likely_among(windows, clues.select(anchor.alias("anchor")), "anchor").join(anchors, "anchor")
+    own_copy = F.when(width == 0, F.pmod(F.hash(text), F.lit(_COPIES_OF_OPEN_PATTERNS))).otherwise(0).alias("copy")
+    cuts = anchored.select(*texts.columns, text.substr(start, F.col("length")).alias("literal"), own_copy)
+    copies = F.sequence(F.lit(0), F.when(length == 0, _COPIES_OF_OPEN_PATTERNS - 1).otherwise(0))
+    return skew_join(cuts, clues.withColumn("copy", F.explode(copies)), ["literal", "copy", *scope_of(texts)])
 
 
 def _power_of_two_below(length: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake_atlas.operators.frames import scope_of
 from uptake_atlas.workspace import materialise
 
 BLOCK_SIZE = 100_000
@@ -41,8 +42,8 @@ def join_in_order(
         pieces = F.sort_array(F.collect_list(F.struct(*order, text)))
         return F.array_join(pieces[text], separator).alias(text)
 
-    block = F.floor(F.col(sequence) / block_size).alias("_block")
-    return df.groupBy(key, section, block).agg(joined(sequence)).groupBy(key).agg(joined(section, "_block"))
+    keys, block = [*scope_of(df), key], F.floor(F.col(sequence) / block_size).alias("_block")
+    return df.groupBy(*keys, section, block).agg(joined(sequence)).groupBy(*keys).agg(joined(section, "_block"))
 
 
 def integers_between(df: DataFrame, lowest: str, highest: str, name: str, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -5,13 +5,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.geometry import successive_pairs
 
-# In square degrees, about a square centimetre: anything less is rounding noise from a flat shape.
-_LEAST_AREA = 1e-14
+# The most area that rounding an edge's coordinates to doubles can give to a flat shape.
+_ROUNDING_AREA = "(abs(x1 - x0) * greatest(abs(y0), abs(y1)) + abs(y1 - y0) * greatest(abs(x0), abs(x1))) / pow(2, 51)"
 
 
 def shape_columns(shapes: DataFrame) -> list[str]:
@@ -26,6 +26,17 @@ def explode_rings(shapes: DataFrame) -> DataFrame:
     return polygons.select(*keys, "polygon_no", F.posexplode("rings").alias("ring_no", "ring"))
 
 
+def gather_rings(rings: DataFrame) -> DataFrame:
+    """Undo :func:`explode_rings`."""
+
+    def in_order(number: str, part: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(number, part)))[part]
+
+    keys = rings.drop("polygon_no", "ring_no", "ring").columns
+    polygons = rings.repartition(*keys).groupBy(*keys, "polygon_no").agg(in_order("ring_no", "ring").alias("rings"))
+    return polygons.groupBy(*keys).agg(in_order("polygon_no", "rings").alias("polygons"))
+
+
 def explode_edges(rings: DataFrame) -> DataFrame:
     """Replace ``ring`` by one row per edge, from ``(x0, y0)`` to ``(x1, y1)``."""
     kept = [name for name in rings.columns if name != "ring"]
@@ -46,8 +57,9 @@ def centroids(shapes: DataFrame) -> DataFrame:
         F.sum("area").alias("area"),
         F.expr("sum(area * (x + x0 + x1) / 3)").alias("moment_x"),
         F.expr("sum(area * (y + y0 + y1) / 3)").alias("moment_y"),
+        F.expr(f"sum({_ROUNDING_AREA})").alias("noise"),
     )
     sign = F.expr("signum(area) * if(ring_no = 0, 1, -1)")
     sums = (F.sum(sign * F.col(name)).alias(name) for name in ("area", "moment_x", "moment_y"))
-    totals = rings.groupBy(*keys).agg(*sums).where(F.col("area") > _LEAST_AREA)
+    totals = rings.groupBy(*keys).agg(*sums, F.sum("noise").alias("noise")).where("area > noise")
     return totals.selectExpr(*keys, "try_divide(moment_x, area) AS longitude", "try_divide(moment_y, area) AS latitude")

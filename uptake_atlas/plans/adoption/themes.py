@@ -2,98 +2,116 @@
 
 A single note is too short to reveal a topic, but the notes of one project share theirs. So themes are
 learnt by clustering the projects' pooled words, weighted by TF-IDF so that stock phrases count for
-little. Each note is then given the theme nearest to its own words.
+little. Each note is then given the theme nearest to its own words. Every word takes part, however many there
+are: weights and themes stay in tables, and only the clustering sees words hashed into a vector.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from uptake_atlas.functions.names import portfolio_of
-from uptake_atlas.operators.joins import with_total
+from uptake_atlas.operators.joins import skew_join, with_total
 from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
 
 THEMES = 12
-VOCABULARY_SIZE = 4096
 NO_THEME = -1
 
 # K-means can split one theme and fuse two others. Fitting spare clusters and then merging avoids both.
 _CLUSTERS_PER_THEME = 3
 _TERMS_PER_LABEL = 6
-_WORD = r"\p{L}{3,}"
+_WORD = r"\p{L}{2,}"
+_HASHED_DIMENSIONS = 1024
+# The fit ends when its centres settle, so it is given no limit that could come first.
+_UNLIMITED_ITERATIONS = 2**31 - 1
 
 
 @job
-def note_themes(
-    spark: SparkSession, data_dir: str, themes: int = THEMES, vocabulary_size: int = VOCABULARY_SIZE, seed: int = 1
-) -> DataFrame:
+def note_themes(spark: SparkSession, data_dir: str, themes: int = THEMES, seed: int = 1) -> DataFrame:
     """``(portfolio, theme, terms, notes, weight)``: each theme's telling words and its share of a portfolio's notes.
 
-    Every note is read whole and counted once. Those with no word of the vocabulary fall under theme -1.
+    Every note is read whole and counted once. Those with only stop words, or none, fall under theme -1.
     """
     notes = materialise(_note_words(read_table(spark, data_dir, "portfolio_exports")))
-    weights = _word_weights(notes, vocabulary_size)
-    if weights:
-        themed, labels = _assign_themes(notes, weights, themes, seed)
+    uses = notes.select("note", "project", "copies", F.explode("words").alias("word"))
+    if uses.isEmpty():
+        themed = notes.withColumns({"theme": F.lit(NO_THEME), "terms": F.lit("")})
     else:
-        themed, labels = notes.withColumn("theme", F.lit(NO_THEME)), [""]
-    counts = themed.groupBy("portfolio", "theme").agg(F.sum("copies").alias("notes"))
-    terms = F.coalesce(F.get(F.lit(labels), "theme"), F.lit("")).alias("terms")
-    weight = (F.col("notes") / F.col("total")).alias("weight")
-    return with_total(counts, ["portfolio"], "notes").select("portfolio", "theme", terms, "notes", weight)
+        pooled = materialise(uses.groupBy("project", "word").agg(F.sum("copies").alias("uses")))
+        rarity = F.log((notes.select("project").distinct().count() + 1) / F.count("*")).alias("rarity")
+        rarities = materialise(pooled.groupBy("word").agg(rarity))
+        centres = _theme_centres(pooled.join(rarities, "word"), themes, seed)
+        nearest = _nearest_themes(uses, rarities, centres).join(_labels(centres), "theme")
+        themed = notes.join(nearest, "note", "left").fillna({"theme": NO_THEME, "terms": ""})
+    counts = materialise(themed.groupBy("portfolio", "theme", "terms").agg(F.sum("copies").alias("notes")))
+    return with_total(counts, ["portfolio"], "notes").selectExpr(*counts.columns, "notes / total AS weight")
 
 
 def _note_words(exports: DataFrame) -> DataFrame:
-    """The distinct words of each distinct note of each project, and how many rows have that note."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("why_important"), F.lit(_WORD), 0))
+    """The distinct meaningful words of each distinct note of each project, and how many rows have that note."""
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    words = F.array_except(F.regexp_extract_all(F.lower("why_important"), F.lit(_WORD), 0), stop_words).alias("words")
+    note, project = F.monotonically_increasing_id().alias("note"), F.xxhash64("portfolio", "project_name")
     return (
         exports.where("why_important IS NOT NULL")
         .groupBy(portfolio_of("file_name").alias("portfolio"), "project_name", "why_important")
         .agg(F.count("*").alias("copies"))
-        .select("portfolio", F.xxhash64("portfolio", "project_name").alias("project"), words.alias("words"), "copies")
+        .select(note, "portfolio", project.alias("project"), words, "copies")
     )
 
 
-def _word_weights(notes: DataFrame, vocabulary_size: int) -> dict[str, float]:
-    """The words that most projects use, commonest first, each with its inverse project frequency."""
-    usage = notes.select("project", F.explode("words").alias("word")).distinct().groupBy("word").count()
-    meaningful = usage.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-    vocabulary = meaningful.orderBy(F.desc("count"), "word").take(vocabulary_size)
-    projects = notes.select("project").distinct().count()
-    return {word: math.log((projects + 1) / users) for word, users in vocabulary}
-
-
-def _assign_themes(notes: DataFrame, weights: dict[str, float], themes: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """The notes with a ``theme`` each, and a label for every theme."""
-    counter = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts")
-    scaling = Vectors.dense(list(weights.values()))
-    weigher = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weighted")
-    normaliser = Normalizer(inputCol="weighted", outputCol="features")
-
-    has_words = F.arrays_overlap("words", F.split(F.lit(" ".join(weights)), " "))
-    vectors = weigher.transform(counter.transform(notes))
-    pooled = vectors.where(has_words).groupBy("project").agg(Summarizer.sum(F.col("weighted")).alias("weighted"))
-    projects = materialise(normaliser.transform(pooled).select("features"))
-    model = KMeans(k=themes * _CLUSTERS_PER_THEME, seed=seed, solver="row", tol=0.01, maxIter=10).fit(projects)
-    centres, theme_of_cluster = _merge_clusters(np.array(model.clusterCenters()), model.summary.clusterSizes, themes)
-
-    theme = F.when(has_words, F.lit(theme_of_cluster)[F.col("prediction")]).otherwise(NO_THEME)
-    return model.transform(normaliser.transform(vectors)).withColumn("theme", theme), _labels(centres, list(weights))
-
-
-def _merge_clusters(centres: np.ndarray, sizes: list[int], wanted: int) -> tuple[np.ndarray, list[int]]:
-    """Merge clusters by Ward's rule until ``wanted`` are left; return their centres and where each cluster went."""
+def _theme_centres(pooled: DataFrame, themes: int, seed: int) -> DataFrame:
+    """``(theme, word, strength)``: the mean of the unit vectors of each theme's projects."""
+    weighted = pooled.selectExpr("project", "word", "uses * rarity AS weight", "pow(uses * rarity, 2) AS square")
+    units = with_total(weighted, ["project"], "square").selectExpr("project", "word", "weight / sqrt(total) AS weight")
+    units, hashed = materialise(units), F.xxhash64("word")
+    # With a sign from the hash, words that share a dimension cancel rather than add up.
+    slots = units.groupBy("project", F.pmod(hashed, F.lit(_HASHED_DIMENSIONS)).alias("slot"))
+    sums = slots.agg(F.sum(F.signum(hashed) * F.col("weight")).alias("weight")).groupBy("project")
+    vectors = materialise(sums.agg(_dense(F.collect_list(F.struct("slot", "weight"))).alias("features")))
+    vectors = vectors.withColumn("features", array_to_vector("features"))
+
+    clusters = themes * _CLUSTERS_PER_THEME
+    model = KMeans(k=clusters, seed=seed, solver="row", tol=0.01, maxIter=_UNLIMITED_ITERATIONS).fit(vectors)
+    theme_of_cluster = _merge_clusters(np.array(model.clusterCenters()), model.summary.clusterSizes, themes)
+    members = model.transform(vectors).select("project", F.lit(theme_of_cluster)[F.col("prediction")].alias("theme"))
+    sizes = F.lit(np.bincount(theme_of_cluster, model.summary.clusterSizes[: len(theme_of_cluster)]).tolist())
+    strength = (F.sum("weight") / sizes[F.col("theme")]).alias("strength")
+    return materialise(units.join(members, "project").groupBy("theme", "word").agg(strength))
+
+
+@F.arrow_udf(ArrayType(FloatType()))
+def _dense(entries: pa.Array) -> pa.Array:
+    vectors, (slots, weights) = np.zeros((len(entries), _HASHED_DIMENSIONS), np.float32), entries.flatten().flatten()
+    vectors[entries.value_parent_indices().to_numpy(), slots.to_numpy()] = weights.to_numpy()
+    return pa.array(list(vectors), pa.list_(pa.float32()))
+
+
+def _nearest_themes(uses: DataFrame, rarities: DataFrame, centres: DataFrame) -> DataFrame:
+    """``(note, theme)``: the theme whose centre is at the smallest angle to the note's weighted words."""
+    lengths = dict(sorted(centres.groupBy("theme").agg(F.sqrt(F.sum(F.pow("strength", 2)))).collect()))
+    theme, strength = F.col("theme"), F.col("strength")
+    pulls = F.array(*(F.sum(F.when(theme == own, strength / length).otherwise(0)) for own, length in lengths.items()))
+    words = materialise(centres.groupBy("word").agg(pulls.alias("pulls")).join(rarities, "word"))
+    sums = F.array(*(F.sum(F.col("rarity") * F.col("pulls")[place]) for place in range(len(lengths))))
+    scored = uses.join(words, "word").groupBy("note").agg(sums.alias("pulls"))
+    best = F.array_position("pulls", F.array_max("pulls")).cast("int")
+    return scored.select("note", F.element_at(F.lit(list(lengths)), best).alias("theme"))
+
+
+def _merge_clusters(centres: np.ndarray, sizes: list[int], wanted: int) -> list[int]:
+    """Merge clusters by Ward's rule until ``wanted`` are left; return where each cluster went."""
     weights = np.maximum(sizes, 1)
     destinations = np.arange(len(centres))
 
@@ -106,12 +124,12 @@ def _merge_clusters(centres: np.ndarray, sizes: list[int], wanted: int) -> tuple
         centres[kept] = np.average(centres[[kept, absorbed]], axis=0, weights=weights[[kept, absorbed]])
         weights[kept] += weights[absorbed]
         destinations[destinations == absorbed] = kept
-    left, numbers = np.unique(destinations, return_inverse=True)
-    return centres[left], numbers.tolist()
+    return np.unique(destinations, return_inverse=True)[1].tolist()
 
 
-def _labels(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each centre, the words that are both strong in it and rare in the others."""
-    telling = centres**2 / centres.sum(axis=0).clip(min=np.finfo(float).tiny)
-    best = np.argsort(-telling, axis=1, kind="stable")[:, :_TERMS_PER_LABEL]
-    return [", ".join(vocabulary[word] for word in words if centre[word] > 0) for centre, words in zip(centres, best)]
+def _labels(centres: DataFrame) -> DataFrame:
+    """``(theme, terms)``: the words that are both strong in a theme and rare in the others."""
+    telling = Window.partitionBy("theme").orderBy(F.expr("strength * strength / total").desc(), "word")
+    ranked = with_total(centres, ["word"], "strength").withColumn("rank", F.row_number().over(telling))
+    terms = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, ", ").alias("terms")
+    return materialise(ranked.where(F.col("rank") <= _TERMS_PER_LABEL).groupBy("theme").agg(terms))

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.containment import containing_shapes
+from uptake_atlas.operators.dissolving import dissolve
 from uptake_atlas.operators.outlines import centroids
+from uptake_atlas.plans.areas.gazetteer import read_shapes
 from uptake_atlas.plans.areas.profiles import AUTHORITY_MEASURES, layer_codes
+from uptake_atlas.plans.boundaries.store import read_boundaries
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table
+from uptake_atlas.workspace import materialise
 
 # Percentages can be averaged over predecessors; a quintile cannot.
 _AVERAGED_DATASETS = ("population", "ethnicity")
@@ -19,7 +23,7 @@ _AVERAGED_DATASETS = ("population", "ethnicity")
 @job
 def areas_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crop the small areas to the authorities on the map: one row per small area and authority holding its centre."""
-    boundaries = read_table(spark, data_dir, "boundary_features")
+    boundaries = read_boundaries(spark, data_dir)
 
     def shapes(layer: str) -> DataFrame:
         features = usable_shapes(boundaries, layer).select("feature_id", "area_code", "polygons")
@@ -29,6 +33,22 @@ def areas_within(spark: SparkSession, data_dir: str) -> DataFrame:
     return within.select("lsoa_feature_id", "la_feature_id", "lsoa_code", "la_code", "longitude", "latitude")
 
 
+@job
+def dissolve_old_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge small areas into the outlines of the former authorities, on which older statistics can be mapped.
+
+    A code's first usable feature is its shape, and it belongs to the lowest authority code that the deprivation
+    table gives it. ``geometry`` is a GeoJSON MultiPolygon, or null if the members' edges all cancel out.
+    """
+    shapes = read_shapes(spark, data_dir, "lsoa").groupBy(F.col("area_code").alias("lsoa_code"))
+    deprivation = read_table(spark, data_dir, "lsoa_deprivation").where("la_code IS NOT NULL")
+    authorities = deprivation.groupBy("lsoa_code").agg(F.min("la_code").alias("la_code"))
+    members = shapes.agg(F.min_by("polygons", "feature_id").alias("polygons")).join(authorities, "lsoa_code")
+    members = materialise(members.select("la_code", "polygons"))
+    counts = members.groupBy("la_code").agg(F.count("*").alias("lsoa_count"))
+    return counts.join(dissolve(members, "la_code"), "la_code", "left").fillna(0, ["outline_edges", "outline_km"])
+
+
 @job
 def authority_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the statistics' old authority codes to today's through the small areas that they share.

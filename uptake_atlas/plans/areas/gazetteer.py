@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.measures import total_population
 from uptake_atlas.operators.outlines import centroids
+from uptake_atlas.plans.boundaries.store import read_boundaries
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import coded_shapes
 from uptake_atlas.sources.tables import read_table
@@ -14,7 +15,7 @@ from uptake_atlas.sources.tables import read_table
 
 def read_shapes(spark: SparkSession, data_dir: str, *layers: str) -> DataFrame:
     """The boundary features that have a code and usable polygons, of the given layers or else of all."""
-    return coded_shapes(read_table(spark, data_dir, "boundary_features"), *layers)
+    return coded_shapes(read_boundaries(spark, data_dir), *layers)
 
 
 def area_centres(shapes: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from uptake_atlas.operators.borders import shared_edge_counts
 from uptake_atlas.operators.graphs import connected_components
 from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.plans.areas.gazetteer import area_centres, read_deciles, read_populations, read_shapes
+from uptake_atlas.plans.boundaries.store import read_boundaries
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import coded_shapes
-from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
 
 
@@ -35,7 +35,7 @@ def deprived_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group adjoining small areas in deciles 1 to 3 into districts, each named after its lowest code."""
     deciles = read_deciles(spark, data_dir).toDF("area_code", "imd_decile")
     deprived = deciles.where(is_deprived(F.col("imd_decile")))
-    features = skew_join(read_table(spark, data_dir, "boundary_features"), deprived, "area_code", "left_semi")
+    features = skew_join(read_boundaries(spark, data_dir), deprived, "area_code", "left_semi")
     shapes = materialise(coded_shapes(features, "lsoa"))
     members = materialise(area_centres(shapes).select("lsoa_code"))
 

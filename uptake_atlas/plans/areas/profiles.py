@@ -1,6 +1,7 @@
 """Boundaries joined to their census statistics.
 
 The joins are inner and on exact codes: an area that any table lacks gives no row, and repeated codes multiply.
+``identity`` names the columns of the boundaries to carry along, such as what tells their features apart.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.measures import percent_share, total_population
 from uptake_atlas.operators.frames import union_by_name
-from uptake_atlas.operators.joins import skew_join, with_suffixes
+from uptake_atlas.operators.joins import with_suffixes
 from uptake_atlas.registry import job
 from uptake_atlas.sources.tables import read_tables
 
@@ -25,10 +26,10 @@ AUTHORITY_MEASURES = {"deprivation": "income_quintile", "ethnicity": "bame_pct",
 SMALL_AREA_TABLES = {"ethnicity": "lsoa_ethnicity", "age": "lsoa_age", "deprivation": "lsoa_deprivation"}
 
 
-def layer_areas(boundaries: DataFrame, layer: str) -> DataFrame:
+def layer_areas(boundaries: DataFrame, layer: str, identity: Sequence[str] = ()) -> DataFrame:
     """``(<layer>_code, <layer>_name)`` of each feature of a layer, whatever its geometry."""
     features = boundaries.where(F.col("layer") == layer)
-    return features.selectExpr(f"area_code AS {layer}_code", f"area_name AS {layer}_name")
+    return features.selectExpr(*identity, f"area_code AS {layer}_code", f"area_name AS {layer}_name")
 
 
 def layer_codes(boundaries: DataFrame, layer: str) -> DataFrame:
@@ -42,20 +43,23 @@ def with_age_measures(age: DataFrame) -> DataFrame:
     return age.withColumns({"population": population, "over_65_pct": percent_share("age_65_plus", population)})
 
 
-def join_small_area_statistics(boundaries: DataFrame, *statistics: DataFrame) -> DataFrame:
+def join_small_area_statistics(
+    boundaries: DataFrame, *statistics: DataFrame, identity: Sequence[str] = ()
+) -> DataFrame:
     """Each small area's code with all columns of the statistics tables."""
-    areas = layer_areas(boundaries, "lsoa").select("lsoa_code")
+    areas = layer_areas(boundaries, "lsoa", identity).drop("lsoa_name")
     for table in statistics:
-        areas = skew_join(*with_suffixes(areas, table, "lsoa_code"), "lsoa_code")
+        areas, table = with_suffixes(areas, table, "lsoa_code")
+        areas = areas.join(table, "lsoa_code")
     return areas
 
 
 def profile_small_areas(
-    boundaries: DataFrame, ethnicity: DataFrame, age: DataFrame, deprivation: DataFrame
+    boundaries: DataFrame, ethnicity: DataFrame, age: DataFrame, deprivation: DataFrame, identity: Sequence[str] = ()
 ) -> DataFrame:
     """The measures that the map shows for each small area."""
-    joined = join_small_area_statistics(boundaries, ethnicity, with_age_measures(age), deprivation)
-    return joined.select("lsoa_code", "lsoa_name", "bame_pct", "population", "over_65_pct", "imd_decile")
+    joined = join_small_area_statistics(boundaries, ethnicity, with_age_measures(age), deprivation, identity=identity)
+    return joined.select(*identity, "lsoa_code", "lsoa_name", "bame_pct", "population", "over_65_pct", "imd_decile")
 
 
 def without_code_prefixes(authorities: DataFrame, prefixes: Sequence[str] = EXCLUDED_CODE_PREFIXES) -> DataFrame:
@@ -78,15 +82,19 @@ def with_authority_statistics(authorities: DataFrame, statistics: DataFrame) ->
     """Add the measure of each of the three stacked datasets."""
     for dataset, measure in AUTHORITY_MEASURES.items():
         values = statistics.where(F.col("dataset") == dataset).select("la_code", measure)
-        authorities = skew_join(authorities, values, "la_code")
+        authorities = authorities.join(values, "la_code")
     return authorities
 
 
 def profile_authorities(
-    boundaries: DataFrame, statistics: DataFrame, excluded_code_prefixes: Sequence[str], excluded_names: Sequence[str]
+    boundaries: DataFrame,
+    statistics: DataFrame,
+    excluded_code_prefixes: Sequence[str],
+    excluded_names: Sequence[str],
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """The measures that the map shows for each authority in scope."""
-    authorities = without_code_prefixes(layer_areas(boundaries, "la"), excluded_code_prefixes)
+    authorities = without_code_prefixes(layer_areas(boundaries, "la", identity), excluded_code_prefixes)
     return with_authority_statistics(without_names(authorities, excluded_names), statistics)
 
 

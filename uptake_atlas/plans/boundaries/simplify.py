@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.geometry import point_count, to_geojson
-from uptake_atlas.functions.thinning import thin_rings
+from uptake_atlas.functions.thinning import removal_order, without_points
 from uptake_atlas.functions.wkb import to_wkb
+from uptake_atlas.operators.frames import spread, with_costly_column
+from uptake_atlas.operators.outlines import explode_rings, gather_rings
 from uptake_atlas.operators.topology import thin_shared_borders
+from uptake_atlas.plans.boundaries.store import read_boundaries
 from uptake_atlas.registry import job
 from uptake_atlas.sources.geojson import usable_shapes
-from uptake_atlas.sources.tables import read_table
 from uptake_atlas.workspace import materialise
 
 # The share of its points that each layer keeps on the dashboards.
@@ -27,13 +29,19 @@ def simplify_boundaries(
     spark: SparkSession, data_dir: str, shares: Mapping[str, Decimal] = OUTLINE_SHARES
 ) -> DataFrame:
     """Thin each ring of the authorities and regions on its own, by Visvalingam's method, without losing any ring."""
-    shapes = _shapes_with_share(spark, data_dir, shares).withColumn("thinned", thin_rings("polygons", "share"))
-    return shapes.select(
+    shapes = _shapes_with_share(spark, data_dir, shares).drop("area_code", "area_name")
+    rings = spread(explode_rings(shapes), "feature_id", "polygon_no", "ring_no")
+    ranked = with_costly_column(rings, "order", removal_order("ring")["index"])
+    # A ring keeps its share of its points, rounded up: at least three, and always its first.
+    points = F.size("ring") - 1
+    surplus = F.greatest(points - F.greatest(F.ceil(points * F.col("share")), F.lit(3)), F.lit(0)).cast("int")
+    thinned = ranked.withColumn("ring", without_points(F.col("ring"), F.slice("order", 1, surplus)))
+    return gather_rings(thinned.drop("order", "share")).select(
         "feature_id",
         "layer",
         "points_before",
-        point_count("thinned").alias("points_after"),
-        F.hex(to_wkb("geometry_type", "thinned")).alias("wkb_hex"),
+        point_count("polygons").alias("points_after"),
+        F.hex(to_wkb("geometry_type", "polygons")).alias("wkb_hex"),
     )
 
 
@@ -62,5 +70,5 @@ def simplify_shared_borders(
 
 def _shapes_with_share(spark: SparkSession, data_dir: str, shares: Mapping[str, Decimal]) -> DataFrame:
     share = F.coalesce(*(F.when(F.col("layer") == layer, Decimal(str(kept))) for layer, kept in shares.items()))
-    shapes = usable_shapes(read_table(spark, data_dir, "boundary_features"), *shares)
+    shapes = usable_shapes(read_boundaries(spark, data_dir), *shares)
     return shapes.withColumns({"share": share, "points_before": point_count("polygons")})

@@ -17,32 +17,49 @@ from uptake_atlas.functions.wkb import to_wkb
 from uptake_atlas.operators.frames import spread
 from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.registry import job
-from uptake_atlas.sinks.datasets import publish_lines, publish_table, read_published
+from uptake_atlas.sinks.datasets import is_built_from, publish_lines, publish_table, read_published
 from uptake_atlas.sources.geojson import usable_shapes, with_shapes
-from uptake_atlas.sources.tables import read_table
-from uptake_atlas.workspace import materialise, output_folder
+from uptake_atlas.sources.tables import TableFolder, read_table
+from uptake_atlas.workspace import output_folder
 
 _PROPERTIES = ("feature_id", "layer", "area_code", "area_name")
 
 
 def store_boundaries(boundaries: DataFrame, out_dir: str, built_from: str | None = None) -> DataFrame:
-    """Publish usable features as ``boundary_store`` and the others as ``unusable_boundaries``; return the store.
+    """Publish ``boundary_store`` and return its :func:`stored_shapes`.
 
-    The store holds each shape twice: as ``wkb`` for map tools and as ``polygons`` for this library's operators.
+    A usable feature's shape is held twice: as ``wkb`` for map tools and as ``polygons`` for this library's operators.
+    The other features are set aside in a subfolder for each ``status``, with their ``geometry`` as it came.
     """
-    is_usable = F.col("status") == "ok"
-    parsed = with_shapes(spread(boundaries, "feature_id"))
-    checked = materialise(parsed.withColumn("geometry", F.when(~is_usable, F.col("geometry"))))
-    unusable = checked.where(~is_usable).select(*_PROPERTIES, "status", "geometry")
-    publish_table(unusable, f"{out_dir}/unusable_boundaries")
-    shapes = checked.where(is_usable).drop("status", "geometry").withColumn("wkb", to_wkb("geometry_type", "polygons"))
-    return publish_table(shapes, f"{out_dir}/boundary_store", built_from=built_from)
+    kept = {"geometry": F.when(F.col("status") != "ok", F.col("geometry")), "wkb": to_wkb("geometry_type", "polygons")}
+    parsed = with_shapes(spread(boundaries, "feature_id")).withColumns(kept)
+    publish_table(parsed, f"{out_dir}/boundary_store", built_from=built_from, folders=["status"])
+    return stored_shapes(boundaries.sparkSession, out_dir)
+
+
+def stored_shapes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The usable features of the boundary store under ``out_dir``."""
+    return read_published(spark, f"{out_dir}/boundary_store").where("status = 'ok'").drop("status", "geometry")
+
+
+def read_boundaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The features for a job that needs shapes: parsed, if either folder has an up-to-date store, or else as text."""
+    inputs = TableFolder(spark, data_dir)
+    for folder in filter(None, (out_dir, data_dir)):
+        if is_built_from(spark, f"{folder}/boundary_store", lambda: inputs.fingerprint("boundary_features")):
+            return stored_shapes(spark, folder).drop("wkb")
+    return inputs.table("boundary_features")
 
 
 @job
 def build_boundary_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert the boundaries of all layers into a stored table with binary geometry, and load it again."""
-    store = store_boundaries(read_table(spark, data_dir, "boundary_features"), output_folder(spark, out_dir))
+    """Convert the boundaries of all layers into a stored table with binary geometry, and load it again.
+
+    Built into the data folder itself, the store serves every job that needs shapes until the boundaries change.
+    """
+    inputs = TableFolder(spark, data_dir)
+    sources = inputs.fingerprint("boundary_features")
+    store = store_boundaries(inputs.table("boundary_features"), output_folder(spark, out_dir), sources)
     return store.select(*_PROPERTIES, "geometry_type", F.hex("wkb").alias("wkb_hex"))
 
 
@@ -51,7 +68,7 @@ def export_geojson_features(spark: SparkSession, data_dir: str, out_dir: str | N
     """Publish the usable boundaries of each layer as clean GeoJSON, one feature per line, and return the lines."""
     path = f"{output_folder(spark, out_dir)}/boundary_lines"
     feature = to_geojson_feature(F.struct(*_PROPERTIES), to_geojson(F.col("geometry_type"), F.col("polygons")))
-    shapes = usable_shapes(read_table(spark, data_dir, "boundary_features"))
+    shapes = usable_shapes(read_boundaries(spark, data_dir, out_dir))
     publish_lines(shapes.withColumn("feature", feature), path, "feature", ["layer"])
     return read_published(spark, path)
 

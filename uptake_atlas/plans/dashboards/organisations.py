@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from uptake_atlas.functions.measures import equal_width_class, ordinal_label
 from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.functions.stages import STAGE_LABELS, project_ended, status_colour
 from uptake_atlas.functions.text import LINE_BREAK, TOOLTIP_WIDTH, line_pieces, newlines_to_breaks, wrap_text
+from uptake_atlas.operators.frames import scope_of, with_overall
 from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.operators.matching import Match, matching_pairs
 from uptake_atlas.operators.ordering import join_in_order, with_position
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
-from uptake_atlas.plans.report.combine import combine, prepare, read_report, unify_regions
+from uptake_atlas.plans.report.combine import combine, named_rows, prepare, read_report, unify_regions
 from uptake_atlas.registry import job
 from uptake_atlas.session import run_together
 from uptake_atlas.sinks.datasets import publish_table, select_published
@@ -25,37 +28,42 @@ POINT_CLASSES = 11
 DEFAULT_ORGANISATION = "ICS: Cambridge and Peterborough"
 
 # All that the counts and project lists need of the combined report.
-_LISTED_COLUMNS = ("row_seq", "portfolio", "name", "project_name")
+LISTED_COLUMNS = ("row_seq", "portfolio", "name", "project_name")
 
 
 def count_rows(report: DataFrame) -> DataFrame:
     """``(name, project_count)``: each name's report rows, whether or not their projects differ or have ended."""
-    return report.where("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("project_count"))
+    return report.where("name IS NOT NULL").groupBy(*scope_of(report), "name").agg(F.count("*").alias("project_count"))
 
 
-def locate_counts(report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``(name, latitude, longitude, project_count)`` for each listed organisation and each unlisted name.
+def locate_counts(
+    report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS, details: Sequence[str] = ()
+) -> DataFrame:
+    """``(name, latitude, longitude, *details, project_count)`` for each listed organisation and each unlisted name.
 
     Unless names are unified first, a region spelt one way in the list and the other in the report
     appears twice: once with its place and once with its count.
     """
-    listed = organisations.where("name IS NOT NULL").select("name", "latitude", "longitude")
+    key = [*scope_of(report), "name"]
+    listed = organisations.where("name IS NOT NULL").select(*key, "latitude", "longitude", *details)
     if settings.unify_names_first:
-        listed, report = unify_regions(listed), unify_regions(report)
-    return unify_regions(skew_join(listed, count_rows(report), "name", "full")).fillna(0, ["project_count"])
+        listed, report = named_rows(listed), named_rows(report)
+    return named_rows(listed.join(count_rows(report), key, "full")).fillna(0, ["project_count"])
 
 
 def claimed_names(names: DataFrame, report: DataFrame, match: Match) -> DataFrame:
     """``(name, report_name)``: the names in a combined report whose projects each of ``names`` lists."""
-    pairs = matching_pairs(names.select("name"), report.select(current_spelling("name")), match)
-    return materialise(pairs.toDF("name", "report_name"))
+    scope = scope_of(report)
+    pairs = matching_pairs(names.select(*scope, "name"), report.select(*scope, current_spelling("name")), match)
+    return materialise(pairs.toDF(*scope, "name", "report_name"))
 
 
 def organisation_claims(rows: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The :func:`claimed_names` of all organisations. The ``rows`` need not be combined, as repeats add no names."""
-    reported = rows.select(current_spelling("name").alias("name"), F.lit(True).alias("reported"))
-    listed = organisations.select(current_spelling("name"), F.lit(False))
-    names = materialise(reported.union(listed).groupBy("name").agg(F.bool_or("reported").alias("reported")))
+    scope = scope_of(rows)
+    reported = rows.select(*scope, current_spelling("name").alias("name"), F.lit(True).alias("reported"))
+    listed = organisations.select(*scope, current_spelling("name"), F.lit(False))
+    names = materialise(reported.union(listed).groupBy(*scope, "name").agg(F.bool_or("reported").alias("reported")))
     return claimed_names(names, names.where("reported"), settings.organisation_match)
 
 
@@ -64,39 +72,47 @@ def match_and_combine(exports: DataFrame, organisations: DataFrame, settings: Se
     return run_together(
         exports.sparkSession,
         lambda: organisation_claims(exports, organisations, settings),
-        lambda: materialise(combine(exports).select(*_LISTED_COLUMNS)),
+        lambda: materialise(combine(exports).select(*LISTED_COLUMNS)),
     )
 
 
 def claimed_rows(claims: DataFrame, report: DataFrame) -> DataFrame:
     """``(name, report_name, portfolio, row_seq, project_name)`` for each row with a project that a name claims."""
-    rows = unify_regions(report.select(*_LISTED_COLUMNS).where("project_name IS NOT NULL"))
-    return claims.join(rows.withColumnRenamed("name", "report_name"), "report_name")
+    scope = scope_of(report)
+    rows = unify_regions(report.select(*scope, *LISTED_COLUMNS).where("project_name IS NOT NULL"))
+    return claims.join(rows.withColumnRenamed("name", "report_name"), ["report_name", *scope])
 
 
 def project_lists(claims: DataFrame, report: DataFrame) -> DataFrame:
     """``(name, projects)``: the projects of all claimed rows in report order, as one tooltip per name that has any."""
-    rows = claimed_rows(claims, report).withColumn("projects", newlines_to_breaks("project_name"))
-    return join_in_order(rows, "name", "portfolio", "row_seq", "projects", LINE_BREAK)
+    return list_by_name(claimed_rows(claims, report))
+
+
+def list_by_name(rows: DataFrame) -> DataFrame:
+    """``(name, projects)`` from rows that are already under the names that list them."""
+    lists = join_in_order(rows, "name", "portfolio", "row_seq", "project_name", LINE_BREAK)
+    return lists.withColumn("projects", newlines_to_breaks("project_name")).drop("project_name")
 
 
 def with_project_lists(df: DataFrame, lists: DataFrame) -> DataFrame:
     """Add each name's ``projects``; empty where it lists none."""
-    return skew_join(df, lists, "name", "left").fillna("", ["projects"])
+    return skew_join(df, lists, [*scope_of(df), "name"], "left").fillna("", ["projects"])
 
 
 def classify_points(summary: DataFrame) -> DataFrame:
     """The summary's rows that have coordinates, each with its colour class on the whole summary's range."""
-    count = F.col("project_count")
-    lowest, highest = (summary.agg(extreme(count)).scalar() for extreme in (F.min, F.max))
+    count, extremes = F.col("project_count"), F.col("extremes")
     located = summary.where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    return located.withColumn("count_class", equal_width_class(count, lowest, highest, POINT_CLASSES))
+    ranged = with_overall(located, "extremes", summary, F.array(F.min(count), F.max(count)))
+    colour = equal_width_class(count, extremes[0], extremes[1], POINT_CLASSES)
+    return ranged.select(*summary.columns, colour.alias("count_class"))
 
 
 def organisation_bars(report: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One bar per row of a combined report: its stage, its colour and its wrapped note."""
     ended = project_ended(F.col("stage_number"), F.col("interest"))
     return prepare(report).select(
+        *scope_of(report),
         "row_seq",
         "name",
         "project_name",

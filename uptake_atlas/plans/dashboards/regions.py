@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.functions.names import current_spelling
-from uptake_atlas.operators.frames import column_named, one_hot
-from uptake_atlas.plans.dashboards.organisations import claimed_names, locate_counts, project_lists, with_project_lists
+from uptake_atlas.functions.patterns import is_plain_text, is_valid_pattern
+from uptake_atlas.operators.frames import one_hot, scope_of, with_overall
+from uptake_atlas.operators.matching import Match
+from uptake_atlas.plans.dashboards.organisations import LISTED_COLUMNS, list_by_name, locate_counts, with_project_lists
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
-from uptake_atlas.plans.report.combine import prepared_report, read_report
+from uptake_atlas.plans.report.combine import combine, prepared_report, unify_regions
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sources.tables import read_tables
@@ -20,7 +24,7 @@ REGION_COUNT_CAP = 8
 REGION_COLUMNS = ("name", "project_count", "longitude", "latitude")
 DEFAULT_SEARCH = "^ICS: |Trust (North|South)"
 
-_SELECTIONS_PER_BLOCK = 1000
+_INPUTS = ("boundary_features", "ics_locations", "portfolio_exports", "organisations")
 
 
 def region_features(boundaries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,46 +32,45 @@ def region_features(boundaries: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return boundaries.where("layer = 'ics'").replace(dict(settings.region_aliases), subset=["area_name"])
 
 
-def regions_in_scope(boundaries: DataFrame, locations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``(name, longitude, latitude)`` for each pair of a region's feature and its location."""
-    names = region_features(boundaries, settings).select(F.col("area_name").alias("name"))
+def regions_in_scope(
+    boundaries: DataFrame, locations: DataFrame, settings: Settings = DEFAULTS, identity: Sequence[str] = ()
+) -> DataFrame:
+    """``(name, longitude, latitude)`` for each pair of a region's feature and its location, with its ``identity``."""
+    names = region_features(boundaries, settings).select(F.col("area_name").alias("name"), *identity)
     return names.join(locations.select("name", "longitude", "latitude"), "name")
 
 
-def count_regions(
-    regions: DataFrame, report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS
+def place_regions(
+    summary: DataFrame, boundaries: DataFrame, locations: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The regions in scope with their ``project_count``. Only the regions' own report rows are shuffled."""
-    names = regions.select("name")
-    counts = locate_counts(_rows_named(report, names), _rows_named(organisations, names), settings)
-    return regions.join(counts.select("name", "project_count"), "name").select(*REGION_COLUMNS)
+    """The rows of an organisation summary that are regions in scope, at the regions' own map positions."""
+    scope = scope_of(summary)
+    regions = regions_in_scope(boundaries, locations, settings, scope)
+    placed = summary.drop("latitude", "longitude").join(regions, ["name", *scope])
+    return placed.select(*scope, *REGION_COLUMNS, *{"projects"}.intersection(summary.columns))
 
 
-def summarise_regions(
-    regions: DataFrame, report: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS
+def count_locations(
+    locations: DataFrame, exports: DataFrame, organisations: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The regions in scope with the count and the project list that the organisation summary gives their names."""
-    claims = claimed_names(regions, report, settings.organisation_match)
-    lists = project_lists(claims, _rows_named(report, claims.select("report_name")))
-    return with_project_lists(count_regions(regions, report, organisations, settings), lists)
+    """The organisation summary, without lists, of the located regions. Only their own export rows are shuffled."""
+    return locate_counts(combine(_rows_named(exports, locations)), _rows_named(organisations, locations), settings)
 
 
 def highlight_regions(summary: DataFrame) -> DataFrame:
     """The whole region summary once per selectable region, with that region flagged.
 
-    The output is square in the regions on one map, a short hand-kept list that does not grow with the
-    exports. The selections are counted and joined in blocks all the same, so none of this assumes a size.
+    The output is square in the regions on one map, a short hand-kept list that does not grow with the exports.
     """
-    selections = summary.select(F.col("name").alias("selected")).distinct()
-    blocks = 1 + selections.count() // _SELECTIONS_PER_BLOCK
-    per_block = summary.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    rows = per_block.join(selections.withColumn("block", F.pmod(F.hash("selected"), F.lit(blocks))), "block")
-    return rows.selectExpr("selected", "name", "int(name = selected) AS is_selected", "project_count", "projects")
+    rows = with_overall(summary, "names", summary, F.collect_set("name")).withColumn("selected", F.explode("names"))
+    flag = "int(name = selected) AS is_selected"
+    return rows.selectExpr(*scope_of(summary), "selected", "name", flag, "project_count", "projects")
 
 
 def read_region_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The region summary without its project lists."""
-    return count_regions(*_region_inputs(spark, data_dir, settings), settings)
+    boundaries, locations, exports, organisations = read_tables(spark, data_dir, *_INPUTS)
+    return place_regions(count_locations(locations, exports, organisations, settings), boundaries, locations, settings)
 
 
 @job
@@ -75,9 +78,21 @@ def ics_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Each health region's project count, project list and map position.
 
     These concern the rows filed under the region's own name; ``area_project_rollup`` covers the
-    organisations inside it.
+    organisations inside it. The exports are read once, against the short list of located regions.
     """
-    return summarise_regions(*_region_inputs(spark, data_dir, settings), settings)
+    boundaries, locations, exports, organisations = read_tables(spark, data_dir, *_INPUTS)
+    match, name = Match(settings.organisation_match), current_spelling("name")
+    patterns = locations.dropna(subset="name").select(_as_pattern(F.col("name")).alias("pattern"))
+    regions = patterns.agg(F.collect_set("pattern")).scalar()
+    concerns = F.exists("regions", lambda region: (region["name"] == name) | _lists(region, name, match))
+    relevant = exports.withColumn("regions", regions).where(concerns).drop("regions")
+    report = materialise(combine(relevant).select(*LISTED_COLUMNS))
+
+    listing = F.filter("regions", lambda region: _lists(region, F.col("name"), match))["name"]
+    entries = unify_regions(report).where("project_name IS NOT NULL").withColumn("regions", regions)
+    lists = list_by_name(entries.withColumn("name", F.explode(listing)))
+    counts = locate_counts(report, _rows_named(organisations, locations), settings)
+    return with_project_lists(place_regions(counts, boundaries, locations, settings), lists)
 
 
 @job
@@ -92,9 +107,11 @@ def ics_indicators(
 ) -> DataFrame:
     """Publish the region counts with a 0/1 column per region, and return those columns joined by commas."""
     counts = materialise(read_region_counts(spark, data_dir, settings).select("name", "project_count"))
-    wide = publish_table(one_hot(counts, "name"), f"{output_folder(spark, out_dir)}/ics_indicators")
-    indicators = [column_named(name).cast("string") for name in wide.columns if name not in counts.columns]
-    return wide.select(*counts.columns, F.concat_ws(",", *indicators).alias("indicators"))
+    publish_table(one_hot(counts, "name"), f"{output_folder(spark, out_dir)}/ics_indicators")
+    named = with_overall(counts, "names", counts, F.sort_array(F.collect_set("name")))
+    place = F.array_position("names", F.col("name")).cast("int")
+    digits = F.concat(F.repeat(F.lit("0,"), place - 1), F.lit("1"), F.repeat(F.lit(",0"), F.size("names") - place))
+    return named.select(*counts.columns, digits.alias("indicators"))
 
 
 @job
@@ -104,13 +121,24 @@ def search_region_projects(spark: SparkSession, data_dir: str, pattern: str = DE
     return matching.select("row_seq", "name", "project_name")
 
 
-def _region_inputs(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    boundaries, locations, organisations = read_tables(
-        spark, data_dir, "boundary_features", "ics_locations", "organisations"
-    )
-    return materialise(regions_in_scope(boundaries, locations, settings)), read_report(spark, data_dir), organisations
+def _as_pattern(name: Column) -> Column:
+    return F.struct(name.alias("name"), is_plain_text(name).alias("plain"), is_valid_pattern(name).alias("valid"))
+
+
+def _lists(region: Column, report_name: Column, match: Match) -> Column:
+    """Whether a region lists the rows of a name."""
+    pattern = region["name"]
+    searched = F.when(region.plain, report_name.contains(pattern)).when(region.valid, F.rlike(report_name, pattern))
+    tests = {
+        Match.EXACT: report_name == pattern,
+        Match.PREFIX: report_name.startswith(pattern),
+        Match.CONTAINS: report_name.contains(pattern),
+        Match.REGEX: searched,
+    }
+    return tests[match]
 
 
-def _rows_named(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """The rows whose name, in today's spelling, is in the one-column ``names``."""
-    return rows.join(names.toDF("wanted"), current_spelling("name") == F.col("wanted"), "left_semi")
+def _rows_named(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows whose name, in today's spelling, is that of a location."""
+    wanted = locations.select(F.col("name").alias("wanted"))
+    return rows.join(wanted, current_spelling("name") == F.col("wanted"), "left_semi")

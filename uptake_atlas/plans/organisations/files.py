@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from uptake_atlas.functions.names import current_spelling
 from uptake_atlas.functions.text import decimal_number
 from uptake_atlas.registry import job
 from uptake_atlas.sinks.datasets import publish_table
-from uptake_atlas.sources.csv_text import accepted_records, cell, inspect_files, rejected_files
+from uptake_atlas.sources.csv_text import accepted_records, cell, inspect_files, other_cells, rejected_files
 from uptake_atlas.sources.tables import source_files
 from uptake_atlas.workspace import output_folder
 
+_HEADERS = ("Name", "Postcode", "Latitude", "Longitude")
+
 
 @job
 def scan_organisation_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -18,18 +22,22 @@ def scan_organisation_files(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Damaged files are published as ``rejected_organisation_files`` with the reason.
     """
+    return read_organisation_files(spark, data_dir, output_folder(spark, out_dir)).drop("extras")
+
+
+def read_organisation_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The rows of :func:`scan_organisation_files` with their other cells, in today's spelling, as ``extras``."""
     inspected = inspect_files(source_files(spark, data_dir, "organisations"), ["Name"])
-    publish_table(rejected_files(inspected), f"{output_folder(spark, out_dir)}/rejected_organisation_files")
+    publish_table(rejected_files(inspected), f"{out_dir}/rejected_organisation_files")
     typed_latitude, typed_longitude = cell("Latitude"), cell("Longitude")
     latitude, longitude = decimal_number(typed_latitude), decimal_number(typed_longitude)
     bad_number = (typed_latitude.isNotNull() & latitude.isNull()) | (typed_longitude.isNotNull() & longitude.isNull())
-    return accepted_records(inspected).select(
-        "file_id",
-        "record_no",
-        "folder",
-        cell("Name").alias("name"),
-        cell("Postcode").alias("postcode"),
-        latitude.alias("latitude"),
-        longitude.alias("longitude"),
-        bad_number.alias("bad_number"),
-    )
+    typed = {
+        "name": cell("Name"),
+        "postcode": cell("Postcode"),
+        "latitude": latitude,
+        "longitude": longitude,
+        "bad_number": bad_number,
+    }
+    records = accepted_records(inspected).withColumns(typed).withColumn("cells", F.transform("cells", current_spelling))
+    return records.select("file_id", "record_no", "folder", *typed, other_cells(_HEADERS).alias("extras"))

@@ -6,6 +6,8 @@ in an entity its latest record wins, whole: by fetch time, then response, then p
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ RECORD_SCHEMAS = {
 FIELD_NAMES = {"ProjectID": "project_id", "ProjectCode": "project_code", "ProjectName": "project_name", "Note": "note"}
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses, dealt evenly among tasks for parsing."""
+    return spread(read_table(spark, data_dir, "api_responses"), "response_id")
+
+
+def entity_folder(out_dir: str, entity: str) -> str:
+    """Where an entity's own datasets go. Its name is escaped, so that none leads out of ``out_dir``."""
+    escaped = re.sub(r"[^A-Za-z0-9]", lambda found: f"_{ord(found[0]):x}_", entity)
+    return f"{out_dir}/entities/entity-{escaped}"
+
+
 def records_of(responses: DataFrame, entity: str) -> DataFrame:
     """Every record in the good responses of one entity."""
     pages = responses.where(F.col("entity") == entity)
@@ -61,11 +74,23 @@ def join_entities(responses: DataFrame) -> DataFrame:
 
 
 @job
-def load_project_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every project record as a typed table, and the failed or malformed responses as ``refused_responses``."""
+def load_project_entities(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    entity: str = PROJECT_ENTITY,
+    schema: str = RECORD_SCHEMAS[PROJECT_ENTITY],
+    strict: bool = False,
+) -> DataFrame:
+    """Publish every project record as a typed table, and the failed or malformed responses as ``refused_responses``.
+
+    Any other ``entity`` can be loaded with its own record ``schema``. With ``strict``, a failed request fails the job.
+    """
     out_dir = output_folder(spark, out_dir)
-    responses = _read_responses(spark, data_dir).where(F.col("entity") == PROJECT_ENTITY)
-    records = records_of(responses, PROJECT_ENTITY).drop("entity", "fetched_at")
+    if entity != PROJECT_ENTITY:
+        out_dir = entity_folder(out_dir, entity)
+    responses = read_responses(spark, data_dir).where(F.col("entity") == entity)
+    records = entity_records(responses.drop("entity", "fetched_at"), schema, strict).withColumnsRenamed(FIELD_NAMES)
     stored, _ = run_together(
         spark,
         lambda: publish_table(records, f"{out_dir}/project_records"),
@@ -77,7 +102,7 @@ def load_project_entities(spark: SparkSession, data_dir: str, out_dir: str | Non
 @job
 def join_project_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each project with its extension record, publishing the failed or malformed responses as ``refused_responses``."""
-    responses = _read_responses(spark, data_dir)
+    responses = read_responses(spark, data_dir)
     publish_table(refused_responses(responses), f"{output_folder(spark, out_dir)}/refused_responses")
     return join_entities(responses)
 
@@ -85,7 +110,7 @@ def join_project_entities(spark: SparkSession, data_dir: str, out_dir: str | Non
 @job
 def lookup_project_code(spark: SparkSession, data_dir: str, project_code: str = DEFAULT_PROJECT_CODE) -> DataFrame:
     """The projects that now have exactly this code, with their notes."""
-    found = join_entities(_read_responses(spark, data_dir)).where(F.col("project_code") == project_code)
+    found = join_entities(read_responses(spark, data_dir)).where(F.col("project_code") == project_code)
     return found.select("project_id", "project_code", F.col("project_name_prj").alias("project_name"), "note")
 
 
@@ -93,7 +118,7 @@ def lookup_project_code(spark: SparkSession, data_dir: str, project_code: str =
 def reconcile_api_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which project names are known to the API, to the exports or to both, ignoring case and outer spaces."""
     key = F.lower(F.trim("project_name")).alias("project_key")
-    from_api = latest_records(_read_responses(spark, data_dir), PROJECT_ENTITY, "project_name").groupBy(key).agg(
+    from_api = latest_records(read_responses(spark, data_dir), PROJECT_ENTITY, "project_name").groupBy(key).agg(
         F.min("project_id").alias("project_id"), F.count("*").alias("api_projects")
     )
     spellings = read_table(spark, data_dir, "portfolio_exports").groupBy("project_name").count()
@@ -102,7 +127,3 @@ def reconcile_api_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     status = F.when(in_api & in_exports, "both").when(in_api, "api_only").otherwise("export_only")
     compared = from_api.join(from_exports, "project_key", "full").where("project_key != ''")
     return compared.fillna(0, ["api_projects", "export_rows"]).withColumn("status", status)
-
-
-def _read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "api_responses"), "response_id")

@@ -5,10 +5,12 @@ A *drop* is one monthly export of one file: a full snapshot that supersedes the
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.measures import equal_width_class
 from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.plans.report.combine import CELLS, with_portfolio
 from uptake_atlas.registry import job
@@ -24,7 +26,10 @@ _DROP = ["file_name", "exported_at"]
 
 
 def report_store(spark: SparkSession, out_dir: str) -> PartStore:
-    """The stored report under ``out_dir``. Its ledger is the record of which drop of each file is loaded."""
+    """The stored report under ``out_dir``. Its ledger is the record of which drop of each file is loaded.
+
+    An entry without a portfolio has no rows. It says that a sync has overruled the file's drops up to that time.
+    """
     return PartStore(spark, f"{out_dir}/report_store", _SCHEMA, part=("file_name", "portfolio", "exported_at"))
 
 
@@ -32,12 +37,14 @@ def load_drops(store: PartStore, delivered: DataFrame) -> None:
     """Load delivered rows, however they are cut into runs.
 
     A newer drop replaces its file's rows and further rows of the loaded drop are added to them. Older
-    drops and rows delivered again change nothing, and if nothing changes nothing is written.
+    drops, overruled drops and rows delivered again change nothing, and if nothing changes nothing is written.
     """
     ledger = store.ledger()
-    drops = union_by_name([delivered.select(*_DROP), ledger.selectExpr("file_name", "exported_at AS loaded")])
-    newest = drops.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"), F.max("loaded").alias("loaded"))
-    due = materialise(newest.where("exported_at >= coalesce(loaded, exported_at)").select(*_DROP))
+    known = ledger.selectExpr("file_name", "exported_at AS loaded", "if(portfolio IS NULL, exported_at, NULL) AS closed")
+    latest = (F.max(name).alias(name) for name in ("exported_at", "loaded", "closed"))
+    newest = union_by_name([delivered.select(*_DROP), known]).groupBy("file_name").agg(*latest)
+    is_due = "exported_at >= coalesce(loaded, exported_at) AND exported_at IS DISTINCT FROM closed"
+    due = materialise(newest.where(is_due).select(*_DROP))
 
     incoming = with_portfolio(delivered.join(due, _DROP, "left_semi"))
     loaded = store.rows(ledger.join(due, _DROP, "left_semi"))
@@ -47,11 +54,12 @@ def load_drops(store: PartStore, delivered: DataFrame) -> None:
         store.replace(changed, rows.join(changed, "file_name", "left_semi"))
 
 
-def merge_folder(store: PartStore, exports: DataFrame) -> DataFrame:
+def merge_folder(store: PartStore, exports: DataFrame, synced_at: datetime | None = None) -> DataFrame:
     """Make the store hold the combined report of ``exports``, and describe what that did to each portfolio.
 
-    Only portfolios that differ are rewritten, as a drop made now. An empty folder is taken for a failed
-    download and leaves the store alone.
+    Only portfolios that differ are rewritten. Their rows belong to no drop, and overrule the drops loaded for
+    their files and any exported up to ``synced_at``. An empty folder is taken for a failed download and leaves
+    the store alone.
     """
     stored, folder_is_empty = store.rows(), exports.isEmpty()
     wanted = stored if folder_is_empty else with_portfolio(exports)
@@ -61,7 +69,14 @@ def merge_folder(store: PartStore, exports: DataFrame) -> DataFrame:
         changed = materialise(differing.select("portfolio").distinct())
         first_copies = rows.join(changed, "portfolio", "left_semi").selectExpr("offered_seq AS row_seq")
         new_rows = wanted.join(first_copies, "row_seq", "left_semi")
-        store.replace(changed, new_rows.withColumn("exported_at", F.current_timestamp()))
+        files = union_by_name([store.ledger(), wanted.select("file_name", "portfolio").distinct()])
+        until = F.greatest(F.max("exported_at"), F.lit(synced_at).cast("timestamp")).alias("exported_at")
+        overruled = files.join(changed, "portfolio", "left_semi").groupBy("file_name").agg(until).dropna()
+        store.replace(
+            changed,
+            new_rows.withColumn("exported_at", F.lit(None).cast("timestamp")),
+            entered=overruled.withColumn("portfolio", F.lit(None).cast("string")),
+        )
 
     before = rows.groupBy("portfolio").agg(
         F.count("stored_seq").alias("rows_before"), F.expr("count(offered_seq, stored_seq)").alias("rows_kept")
@@ -81,23 +96,27 @@ def refresh_changed_exports(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     history = read_table(spark, data_dir, "export_history")
     store = report_store(spark, output_folder(spark, out_dir))
-    arrival = F.unix_seconds("received_at")
-    first, last = (F.lit(second).cast("long") for second in history.agg(F.min(arrival), F.max(arrival)).first())
-    for run in range(runs):
-        load_drops(store, history.where(equal_width_class(arrival, first, last, runs) == run))
+    arrival = F.col("received_at")
+    first, last = history.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    cuts = [] if first is None else [first + (last + 1 - first) * run // runs for run in range(runs + 1)]
+    for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts):
+        load_drops(store, history.where((arrival >= start) & (arrival < end)))
     return store.rows()
 
 
 @job
-def sync_report_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sync_report_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, synced_at: datetime | None = None
+) -> DataFrame:
     """Bring the stored report in line with the report folder, adding new portfolios and deleting vanished ones.
 
-    A store that does not exist yet is first started from the export history.
+    A store that does not exist yet is first started from the export history. A later refresh cannot undo the
+    sync: it loads only drops newer than those loaded before, and than ``synced_at`` if that is given.
     """
     store = report_store(spark, output_folder(spark, out_dir))
     if store.versions.current() is None:
         load_drops(store, read_table(spark, data_dir, "export_history"))
-    return merge_folder(store, read_table(spark, data_dir, "portfolio_exports"))
+    return merge_folder(store, read_table(spark, data_dir, "portfolio_exports"), synced_at)
 
 
 def _compare(offered: DataFrame, stored: DataFrame, within: list[str]) -> DataFrame:

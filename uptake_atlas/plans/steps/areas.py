@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptake_atlas.functions.geometry import point_count
 from uptake_atlas.functions.measures import AGE_BANDS
 from uptake_atlas.plans.areas.profiles import (
     AUTHORITY_MEASURES,
@@ -17,9 +16,11 @@ from uptake_atlas.plans.areas.profiles import (
     without_code_prefixes,
     without_names,
 )
-from uptake_atlas.plans.dashboards.overall import keyed_shapes, read_layers
+from uptake_atlas.plans.boundaries.store import read_boundaries
+from uptake_atlas.plans.dashboards.overall import layer_features, read_layers
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
 from uptake_atlas.registry import job
+from uptake_atlas.sources.geojson import usable_shapes
 from uptake_atlas.sources.tables import read_table, read_tables
 
 
@@ -88,6 +89,5 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def attach_geometry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which shape each value of the map layers is drawn on."""
-    shapes = keyed_shapes(read_table(spark, data_dir, "boundary_features"), settings)
-    sized = shapes.withColumn("point_count", point_count("polygons")).drop("polygons")
-    return read_layers(spark, data_dir, settings).drop("area_name", "value_class").join(sized, ["level", "area_key"])
+    shapes = usable_shapes(read_boundaries(spark, data_dir))
+    return layer_features(read_layers(spark, data_dir, settings), shapes).drop("feature")

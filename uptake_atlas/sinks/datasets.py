@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +12,27 @@ from pyspark.sql.types import StructType
 from uptake_atlas.filesystem import literal_path
 from uptake_atlas.sinks.versions import Version, VersionedFolder
 
+BUCKETS_SETTING = "spark.uptakeAtlas.selectorBuckets"
+DEFAULT_BUCKETS = 8
+
 _BUCKET = "selector_bucket"
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 # CSV with quoted line breaks cannot be split among tasks, so each file stays a task's size.
 _CSV_RECORDS_PER_FILE = 1_000_000
 
 
-def publish_table(df: DataFrame, path: str, selector: Sequence[str] = (), built_from: str | None = None) -> DataFrame:
+def publish_table(
+    df: DataFrame, path: str, selector: Sequence[str] = (), built_from: str | None = None, folders: Sequence[str] = ()
+) -> DataFrame:
     """Store ``df`` as Parquet and return the stored rows.
 
-    With ``selector`` columns, the rows are bucketed and sorted on them, so that :func:`select_published`
-    reads a single bucket; a hot value's bucket is still written by many tasks. ``built_from``
-    describes the inputs for :func:`needs_rebuild`.
+    With ``selector`` columns, the rows are sorted on them into as many buckets as ``BUCKETS_SETTING`` says, so that
+    :func:`select_published` reads a single one; a hot value's bucket is still written by many tasks. Without, the few
+    values of ``folders`` may have a subfolder each. ``built_from`` describes the inputs for :func:`needs_rebuild`.
     """
     spark = df.sparkSession
-    buckets = spark.sparkContext.defaultParallelism
-    writer = df.write
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    writer = df.write.partitionBy(*folders)
     if selector:
         bucketed = df.withColumn(_BUCKET, _bucket([F.col(name) for name in selector], buckets))
         writer = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *selector).write.partitionBy(_BUCKET)
@@ -81,6 +86,12 @@ def needs_rebuild(spark: SparkSession, path: str, sources: str | None) -> bool:
     return version is None or sources not in (None, version.details["built_from"])
 
 
+def is_built_from(spark: SparkSession, path: str, sources: Callable[[], str | None]) -> bool:
+    """Whether a dataset exists and was built from what ``sources``, called only then, describes."""
+    version = VersionedFolder(spark, path).current()
+    return version is not None and version.details["built_from"] == sources()
+
+
 def _details(file_format: str, df: DataFrame, built_from: str | None) -> dict:
     return {"format": file_format, "schema": df.schema.jsonValue(), "built_from": built_from}
 

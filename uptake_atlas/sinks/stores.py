@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from uptake_atlas.filesystem import literal_path
+from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.sinks.versions import Version, VersionedFolder
 
 BATCHES_PER_COMPACTION = 16
@@ -36,14 +37,20 @@ class PartStore:
         """The rows of all parts, or just of some entries of the ledger, now or at an earlier version."""
         entries = self.ledger(as_of) if entries is None else entries
         stored = _read(self._spark, self._schema, [f"{version.path}/rows" for version in self.versions.in_use(as_of)])
-        return stored.join(entries, self._ledger_schema.names, "left_semi").select(*stored.columns).drop("version")
+        same_part = [stored[name].eqNullSafe(entries[name]) for name in self._ledger_schema.names]
+        return stored.join(entries, same_part, "left_semi").drop("version")
 
-    def replace(self, withdrawn: DataFrame, rows: DataFrame) -> DataFrame:
-        """In one step, take out the parts that match a row of ``withdrawn`` and put in ``rows``, which are returned."""
+    def replace(self, withdrawn: DataFrame, rows: DataFrame, entered: DataFrame | None = None) -> DataFrame:
+        """In one step, take out the parts that match a row of ``withdrawn`` and put in ``rows``, which are returned.
+
+        The parts in ``entered`` go into the ledger even if they have no rows.
+        """
         kept = self.ledger().join(withdrawn, withdrawn.columns, "left_anti")
         with self.versions.writing() as version:
-            stamped = rows.withColumn("version", F.lit(version.number).cast("long"))
-            written = _write(stamped, self._schema, f"{version.path}/rows")
+            stamp = F.lit(version.number).cast("long")
+            written = _write(rows.withColumn("version", stamp), self._schema, f"{version.path}/rows")
+            if entered is not None:
+                kept = kept.unionByName(entered.withColumn("version", stamp))
             entries = written.select(*self._ledger_schema.names).unionByName(kept).distinct()
             older = _write(entries, self._ledger_schema, f"{version.path}/ledger").where(f"version < {version.number}")
             version.builds_on = older.agg(F.collect_set("version")).first()[0] if version.number else []
@@ -56,7 +63,7 @@ class MergedTable:
     A batch is stored as it comes and merged with earlier ones on reading. By default the latest row
     of a key wins; ``merge`` gives other aggregates, named after their columns. Keys whose merged row
     fails ``keep`` are deleted. Every few batches the merged rows are written out, which bounds the
-    cost of a read.
+    cost of a read. With ``partition``, a key that has few values, a filter on it reads only their files.
     """
 
     def __init__(
@@ -68,6 +75,7 @@ class MergedTable:
         merge: Sequence[Column] = (),
         keep: Column | None = None,
         batches_per_compaction: int = BATCHES_PER_COMPACTION,
+        partition: Sequence[str] = (),
     ) -> None:
         self.versions = VersionedFolder(spark, path)
         self.keys = list(keys)
@@ -77,6 +85,7 @@ class MergedTable:
         self._merge = merge or [F.max_by(name, "batch").alias(name) for name in self._columns if name not in keys]
         self._keep = F.lit(True) if keep is None else keep
         self._batches_per_compaction = batches_per_compaction
+        self._partition = partition
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store ``changes``, one row per key. A batch that is already stored is ignored, so replays are safe."""
@@ -90,7 +99,7 @@ class MergedTable:
                 version.builds_on = [stored.number for stored in earlier]
             else:
                 rows = self._merged(rows.unionByName(self._stored(earlier))).where(self._keep).select("*", stamp)
-            rows.write.parquet(version.path)
+            rows.write.partitionBy(*self._partition).parquet(version.path)
 
     def rows(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after an earlier batch."""
@@ -99,7 +108,10 @@ class MergedTable:
         return (self._merged(stored) if len(versions) > 1 else stored.drop("batch")).where(self._keep)
 
     def _stored(self, versions: list[Version]) -> DataFrame:
-        return _read(self._spark, self._schema, [version.path for version in versions])
+        paths = [version.path for version in versions]
+        # Spark finds partitions under one root at a time.
+        roots = [[path] for path in paths] if paths and self._partition else [paths]
+        return union_by_name(_read(self._spark, self._schema, root) for root in roots).select(*self._schema.names)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self._merge).select(*self._columns)

@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.filesystem import literal_path
+from uptake_atlas.filesystem import count_files, list_files, literal_path
 from uptake_atlas.operators.frames import union_by_name
 
+# What Spark and Hadoop leave beside the files that they write.
+_BOOKKEEPING = re.compile(r".*/(_SUCCESS|\.[^/]*\.crc)")
+
+
+class SkippedFilesError(ValueError):
+    """An input has files that Spark's readers would pass over without a word."""
+
+
+def require_all_readable(spark: SparkSession, path: str) -> None:
+    """Fail, naming them, if files at or under ``path`` are empty or have a name that starts with ``.`` or ``_``."""
+    if read_files(spark, path).count() == count_files(spark, path):
+        return
+    own_name = "/" + path.rpartition("/")[2]
+    skipped = [
+        path + rest
+        for rest, length in list_files(spark, path)
+        if (not length or re.search("/[._]", rest or own_name)) and not _BOOKKEEPING.fullmatch(rest)
+    ]
+    if skipped:
+        raise SkippedFilesError(f"Cannot read empty files or names starting with . or _: {', '.join(sorted(skipped))}")
+
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """``(path, file_name, modified_at, length, content)`` for a UTF-8 file, or for all those under a folder.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.geometry import MULTIPOLYGON, POLYGON, declared_type, parse_polygons
+from uptake_atlas.functions.geometry import MULTIPOLYGON, POLYGON, parse_geometry
 from uptake_atlas.functions.json_text import parse_object
 from uptake_atlas.operators.frames import first_copies, spread, with_costly_column
 
@@ -31,7 +31,7 @@ def explode_features(collections: DataFrame, layer: Column) -> DataFrame:
 
 
 def describe_features(features: DataFrame, layer: Column) -> DataFrame:
-    """Replace the text of a ``feature`` by its ``area_code``, ``area_name`` and the text of its ``geometry``."""
+    """Replace the text of a ``feature`` by its ``area_code`` and ``area_name``, ``geometry`` and ``properties``."""
 
     def own_property(by_layer: dict[str, str]) -> Column:
         return F.coalesce(*(F.when(layer == name, F.col("parsed.properties")[key]) for name, key in by_layer.items()))
@@ -39,7 +39,7 @@ def describe_features(features: DataFrame, layer: Column) -> DataFrame:
     return (
         with_costly_column(features, "parsed", F.from_json("feature", _FEATURE))
         .withColumns({"area_code": own_property(CODE_PROPERTIES), "area_name": own_property(NAME_PROPERTIES)})
-        .withColumn("geometry", F.col("parsed.geometry"))
+        .withColumns({"geometry": F.col("parsed.geometry"), "properties": F.get_json_object("feature", "$.properties")})
         .drop("feature", "parsed")
     )
 
@@ -52,7 +52,7 @@ def with_shapes(features: DataFrame) -> DataFrame:
     whose rings are all closed, with four or more points of two numbers.
     """
     kind = F.col("geometry_type")
-    typed = with_costly_column(features, "geometry_type", declared_type("geometry"))
+    parsed = F.inline(F.array(parse_geometry(F.col("geometry")))).alias("geometry_type", "polygons")
     status = (
         F.when(F.col("geometry").isNull(), "missing")
         .when(kind.isNull(), "not_json")
@@ -60,12 +60,16 @@ def with_shapes(features: DataFrame) -> DataFrame:
         .when(F.col("polygons").isNull(), "bad_rings")
         .otherwise("ok")
     )
-    return with_costly_column(typed, "polygons", parse_polygons("geometry", kind)).withColumn("status", status)
+    return features.select("*", parsed).withColumn("status", status)
 
 
 def usable_shapes(boundaries: DataFrame, *layers: str) -> DataFrame:
-    """The features that have usable ``polygons`` in place of their text, of the given layers or else of all."""
-    return _usable(spread(_of_layers(boundaries, layers), "feature_id"))
+    """The features that have usable ``polygons`` in place of their text, of the given layers or else of all.
+
+    Features from a boundary store have their polygons already, and are not parsed again.
+    """
+    features = _of_layers(boundaries, layers)
+    return features if "polygons" in features.columns else _usable(spread(features, "feature_id"))
 
 
 def coded_shapes(boundaries: DataFrame, *layers: str) -> DataFrame:
@@ -74,7 +78,8 @@ def coded_shapes(boundaries: DataFrame, *layers: str) -> DataFrame:
     Exact copies of an area's feature tell nothing new about it, so only the first is parsed and kept.
     """
     coded = _of_layers(boundaries, layers).where("area_code IS NOT NULL").drop("area_name")
-    return _usable(first_copies(spread(coded, "area_code"), "feature_id")).drop("geometry_type")
+    firsts = first_copies(coded, "feature_id")
+    return (firsts if "polygons" in firsts.columns else _usable(firsts)).drop("geometry_type")
 
 
 def _of_layers(boundaries: DataFrame, layers: tuple[str, ...]) -> DataFrame:

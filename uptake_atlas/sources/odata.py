@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake_atlas.functions.json_text import parse_object
+from uptake_atlas.functions.json_text import STRING_MARK, mark_strings, parse_object, unmark_strings
 from uptake_atlas.operators.frames import with_costly_column
 
 HTTP_OK = 200
@@ -19,15 +19,49 @@ def entity_records(responses: DataFrame, record_schema: str, strict: bool = Fals
     """One row per record of each good page, with ``record_no`` from 1, ``context`` and the declared fields.
 
     A good page has status 200 and a body with a text context and an array ``value``. Other pages give
-    no rows, or with ``strict`` fail the job.
+    no rows, and with ``strict`` any other status fails the job. A record that is no object has null fields.
     """
-    pages = _pages(responses)
-    failure = F.raise_error(F.format_string("Unusable response (%s), HTTP status %s", "reason", "status"))
-    accepted = F.when(F.col("reason").isNull(), F.col("records")).otherwise(failure if strict else None)
-    kept = [name for name in responses.columns if name not in ("status", "body")]
-    records = pages.select(*kept, "context", F.posexplode(accepted).alias("index", "record"))
-    record_no = (F.col("index").cast("long") + 1).alias("record_no")
-    return records.select(*kept, record_no, "context", F.inline_outer(F.array(F.from_json("record", record_schema))))
+    # Only a body with escapes can have a string that reads like an object with fields.
+    objects = F.zip_with("records", _marked_records(), lambda record, twin: F.when(twin.startswith("{"), record))
+    records = _records(responses, F.when(F.col("body").contains("\\"), objects).otherwise(F.col("records")), strict)
+    return records.select("*", F.inline_outer(F.array(F.from_json("record", record_schema)))).drop("record")
+
+
+def untyped_records(responses: DataFrame, strict: bool = False) -> DataFrame:
+    """Like :func:`entity_records`, but only the objects, each with a map of all its ``fields`` for :func:`typed_value`.
+
+    Of a name that a record repeats, the last counts.
+    """
+    objects = _records(responses, _marked_records(), strict).where(F.col("record").startswith("{"))
+    last_first = F.reverse(F.map_entries(F.from_json("record", "map<string, string>")))
+    names, values = F.col("entries.key"), F.col("entries.value")
+
+    def last_of(name: Column) -> Column:
+        return F.struct(_unmarked(name), F.element_at(values, F.array_position(names, name).cast("int")))
+
+    fields = F.map_from_entries(F.transform(F.array_distinct(names), last_of))
+    return with_costly_column(objects, "entries", last_first).withColumn("fields", fields).drop("record", "entries")
+
+
+def typed_value(value: Column) -> dict[str, Column]:
+    """The ``value_type`` of one of a record's ``fields``, and a column for each type, filled only for that one."""
+    kind = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(STRING_MARK), "text")
+        .when(value.startswith("{") | value.startswith("["), "json")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?[0-9]+\z") & value.try_cast("long").isNotNull(), "integer")
+        .otherwise("number")
+    )
+    readings = {
+        "text": _unmarked(value),
+        "integer": value.try_cast("long"),
+        # A number beyond a double's range comes back as a quoted infinity.
+        "number": F.btrim(value, F.lit('"')).try_cast("double"),
+        "boolean": value == "true",
+        "json": unmark_strings(value),
+    }
+    return {"value_type": kind, **{f"{name}_value": F.when(kind == name, read) for name, read in readings.items()}}
 
 
 def refused_responses(responses: DataFrame) -> DataFrame:
@@ -35,6 +69,23 @@ def refused_responses(responses: DataFrame) -> DataFrame:
     return _pages(responses).where(F.col("reason").isNotNull()).select(*responses.columns, "reason")
 
 
+def _marked_records() -> Column:
+    return F.from_json(mark_strings("body"), f"{STRING_MARK}value array<string>")[f"{STRING_MARK}value"]
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(STRING_MARK) + 1))
+
+
+def _records(responses: DataFrame, texts: Column, strict: bool) -> DataFrame:
+    failure = F.raise_error(F.format_string("A request failed with HTTP status %s", "status"))
+    reason = F.col("reason")
+    accepted = F.when(reason.isNull(), texts).when(reason == FAILED_REQUEST, failure if strict else None)
+    kept = [name for name in responses.columns if name not in ("status", "body")]
+    records = _pages(responses).select(*kept, "context", F.posexplode(accepted).alias("index", "record"))
+    return records.select(*kept, (F.col("index").cast("long") + 1).alias("record_no"), "context", "record")
+
+
 def _pages(responses: DataFrame) -> DataFrame:
     succeeded = F.col("status").eqNullSafe(HTTP_OK)
     page = F.when(succeeded, parse_object("body", f"`{_CONTEXT}` variant, value array<string>"))

@@ -60,8 +60,8 @@ def stream_monthly_stage_counts(
     job_dir = f"{out_dir}/monthly_stage_counts"
     late = late_rows(spark, out_dir)
     counts = _count_table(spark, job_dir, "month string, portfolio string, stage_number int", ["engagements"])
-    highest = F.max("stage_number").alias("stage_number")
-    seen = MergedTable(spark, f"{job_dir}/observations", _OBSERVATION, [*ENGAGEMENT, "exported_at", "month"], [highest])
+    keys, highest = [*ENGAGEMENT, "exported_at", "month"], F.max("stage_number").alias("stage_number")
+    seen = MergedTable(spark, f"{job_dir}/observations", _OBSERVATION, keys, [highest], partition=["month"])
     month = month_label(utc_month("exported_at"))
     is_late = F.col("received_at") > days_later("exported_at", LATE_AFTER_DAYS)
 
@@ -104,9 +104,11 @@ def _count_changes(report: PartStore, since: int) -> DataFrame:
 def _stage_count_changes(before: DataFrame, after: DataFrame, observed: DataFrame) -> DataFrame:
     """How the counts differ between two states of the observations, in the portfolios and months just ``observed``."""
     touched = materialise(observed.select("month", "portfolio").distinct())
+    # The calendar bounds the months, and as literals they spare the files of all others.
+    months = [month for (month,) in touched.select("month").distinct().collect()]
 
     def engagements(seen: DataFrame, sign: int) -> DataFrame:
-        relevant = seen.join(touched, touched.columns, "left_semi")
+        relevant = seen.where(F.col("month").isin(months)).join(touched, touched.columns, "left_semi")
         return relevant.drop("exported_at").distinct().withColumn("sign", F.lit(sign))
 
     changes = engagements(after, 1).unionByName(engagements(before, -1))

@@ -7,15 +7,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from uptake_atlas.sinks.stores import MergedTable
+from uptake_atlas.workspace import scratch_scope
 
 FILES_PER_BATCH = 1000
 
 
 def catch_up(stream: DataFrame, job_dir: str, store_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass each batch of new or updated rows to ``store_batch``, which must tolerate seeing the last one again."""
+
+    def store_and_release(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store_batch(batch, number)
+
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
+        .foreachBatch(store_and_release)
         .option("checkpointLocation", f"{job_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
