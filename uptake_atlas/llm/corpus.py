@@ -16,8 +16,6 @@ from pyspark.sql.types import DataType, StructType
 from uptake_atlas.llm.arrays import offsets_of, run_starts
 
 BLOCK_BYTES = 1 << 18
-# The most rows that a Bloom filter has: one for each of its 64-bit words.
-FILTER_WORDS = 1 << 20
 
 Columns = Mapping[str, Any]
 
@@ -48,24 +46,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def likely_among(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted`` and perhaps some others, without shuffling ``df``.
-
-    Use it before an exact join. The Bloom filter that it broadcasts has at most ``FILTER_WORDS`` rows; beyond
-    some ten million keys it fills up and merely leaves more to the join.
-    """
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
-    mask = one_bit(hashed).bitwiseOR(one_bit(F.shiftright(hashed, 6))).bitwiseOR(one_bit(F.shiftright(hashed, 12)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return df.join(F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "left_semi")
-
-
-def one_bit(position: Column) -> Column:
-    """The 64-bit word that has only bit ``position`` modulo 64 set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
-
-
 def map_texts(
     df: DataFrame, compute: Callable[[list[str]], Columns], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

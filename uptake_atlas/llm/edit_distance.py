@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from uptake_atlas.llm.corpus import let, one_bit
+from uptake_atlas.llm.corpus import let
+from uptake_atlas.operators.joins import one_bit
 
 # The band of 2 * max_edits + 1 diagonals, and a carry, must fit a signed 64-bit word.
 MOST_EDITS = 30

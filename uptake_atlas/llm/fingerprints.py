@@ -45,9 +45,8 @@ def fingerprint(text: Column, seed: int = 0) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of cells in which two fingerprints agree: 1 for equal texts, under about 0.1 for unrelated ones."""
-    one = F.lit(1)
-    agreeing = F.filter(F.sequence(one, F.lit(CELLS)), lambda at: F.substr(left, at, one) == F.substr(right, at, one))
-    return F.size(agreeing) / CELLS
+    cells = (F.split(F.decode(side, "ISO-8859-1"), "") for side in (left, right))
+    return F.size(F.array_remove(F.zip_with(*cells, lambda own, other: own == other), False)) / CELLS
 
 
 def near_copy_classes(

@@ -16,10 +16,11 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake_atlas.llm.corpus import keyed_texts, let, likely_among
+from uptake_atlas.llm.corpus import keyed_texts, let
 from uptake_atlas.llm.fitting import fit_sigmoid
 from uptake_atlas.llm.licence_texts import FAMILIES, UNKNOWN, labelled_paragraphs
 from uptake_atlas.operators.frames import with_costly_column
+from uptake_atlas.operators.joins import likely_among
 from uptake_atlas.workspace import materialise
 
 MAX_ORDINARY = 2000

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptake_atlas.llm.corpus import keyed_rows, keyed_texts, let, likely_among
+from uptake_atlas.llm.corpus import keyed_rows, keyed_texts, let
 from uptake_atlas.llm.edit_distance import MOST_EDITS, pair_parities, parities_allow, within_edits
 from uptake_atlas.operators.frames import with_costly_column
-from uptake_atlas.operators.joins import salted_join
+from uptake_atlas.operators.joins import likely_among, salted_join
 from uptake_atlas.workspace import materialise
 
 MAX_EDITS = 2

@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from uptake_atlas.llm.arrays import run_starts
-from uptake_atlas.llm.corpus import Columns, keyed_texts, likely_among
+from uptake_atlas.llm.corpus import Columns, keyed_texts
 from uptake_atlas.operators.graphs import connected_components
-from uptake_atlas.operators.joins import skew_join
+from uptake_atlas.operators.joins import likely_among, skew_join
 from uptake_atlas.workspace import materialise
 
 PART_ROWS = 128
