@@ -20,9 +20,10 @@ from uptake_atlas.llm.linking import (
     Tile,
     class_heads,
     distinct_nodes,
+    home_guests,
+    into_tiles,
     map_tiles,
     owed_pairs,
-    tile_members,
     with_texts,
 )
 from uptake_atlas.operators.joins import skew_join
@@ -76,8 +77,8 @@ def near_copy_classes(
     nodes = distinct_nodes(sketches.drop("fingerprint"))
 
     entries = nodes.where(F.col("size") >= chars_per_edit).select(F.explode("bands").alias("key"), "node", "size")
-    members = materialise(tile_members(entries, lambda size: size - max_edits, _CHARS_PER_PART, part_rows))
-    candidates = with_texts(members, nodes, docs).join(nodes.select("node", "size", "bands"), "node")
+    guests = materialise(home_guests(entries, lambda size: size - max_edits, _CHARS_PER_PART, part_rows))
+    candidates = into_tiles(with_texts(guests, nodes, docs).join(nodes.select("node", "size", "bands"), "node"))
     links = map_tiles(candidates, partial(_verify, max_edits, chars_per_edit), "node long, leader long")
     heads = nodes.join(class_heads(nodes, links), "node", "left")
     classes = heads.select("digest", F.coalesce("head", "row_key").doc_id.alias("class_id"))

@@ -35,9 +35,10 @@ from uptake_atlas.llm.linking import (
     Tile,
     class_heads,
     distinct_nodes,
+    home_guests,
+    into_tiles,
     map_tiles,
     owed_pairs,
-    tile_members,
     with_texts,
 )
 from uptake_atlas.llm.rtree import CountTree, is_similar
@@ -101,8 +102,8 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, part_rows: i
     nodes = distinct_nodes(sketches.where("size > 0"))
 
     entries = nodes.select(F.explode("rarest").alias("key"), "node", "size")
-    members = tile_members(entries, lambda size: F.floor(size * float(exact)), _SHINGLES_PER_PART, part_rows)
-    points = members.join(nodes.select("node", "size", "counts"), "node")
+    guests = home_guests(entries, lambda size: F.floor(size * float(exact)), _SHINGLES_PER_PART, part_rows)
+    points = into_tiles(guests.join(nodes.select("node", "size", "counts"), "node"))
     survivors = materialise(map_tiles(points, partial(_search, exact), "tile long, node long, partners binary"))
     verify = partial(_verify, shingle_words, exact)
     links = materialise(map_tiles(with_texts(survivors, nodes, docs), verify, "node long, leader long, links long"))

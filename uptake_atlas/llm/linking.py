@@ -40,10 +40,10 @@ def distinct_nodes(sketches: DataFrame) -> DataFrame:
     return materialise(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def tile_members(
+def home_guests(
     entries: DataFrame, least_partner: Callable[[Column], Column], part_size: int, part_rows: int = PART_ROWS
 ) -> DataFrame:
-    """``(tile, node, resident, side)`` from distinct ``(key, node, size)``; ``owed_pairs`` says how to read it.
+    """``(home, node, resident, parts)`` from distinct ``(key, node, size)``, for homes with anything to compare.
 
     ``least_partner`` gives the smallest size that can match a size. A part has about ``part_rows`` nodes,
     or fewer whose sizes add up to ``part_size``.
@@ -64,17 +64,15 @@ def tile_members(
 
     load = F.sum(F.least(F.greatest(size, F.lit(part_size // part_rows)), F.lit(part_size)))
     cuts = guests.groupBy("home").agg(F.ceil(load / part_size).alias("parts"), F.count("*").alias("guests"))
+    return skew_join(guests, cuts.where("guests > 1"), "home").select("home", "node", "resident", "parts")
+
+
+def into_tiles(guests: DataFrame) -> DataFrame:
+    """Copy each of the :func:`home_guests`, with whatever it carries, into every ``tile`` of its part."""
     own, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other")
-    return (
-        skew_join(guests, cuts.where("guests > 1"), "home")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            F.xxhash64("home", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            "node",
-            "resident",
-            F.signum(own - other).cast("byte").alias("side"),
-        )
-    )
+    tile, side = F.xxhash64("home", F.least(own, other), F.greatest(own, other)), F.signum(own - other).cast("byte")
+    copies = guests.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return copies.withColumns({"tile": tile, "side": side}).drop("home", "parts", "other")
 
 
 def owed_pairs(tile: Tile, guests: np.ndarray, residents: np.ndarray) -> np.ndarray:
@@ -84,7 +82,7 @@ def owed_pairs(tile: Tile, guests: np.ndarray, residents: np.ndarray) -> np.ndar
 
 
 def with_texts(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` and ``copies`` to a written table of tile members."""
+    """Add ``text`` and ``copies`` to a written table that has ``node``."""
     wanted = materialise(nodes.select("node", "row_key", "copies").join(members, "node", "left_semi"))
     texts = likely_among(keyed_texts(docs), wanted, "row_key").distinct().join(wanted, "row_key")
     return members.join(texts.drop("row_key"), "node")
