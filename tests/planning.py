@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,12 +13,14 @@ from tests.comparing import plan_of
 
 
 @contextmanager
-def plans_written() -> Iterator[list[str]]:
-    """The plans of all frames that any thread writes during the block."""
+def plans_written(forbidden: str | None = None) -> Iterator[list[str]]:
+    """The plans of all frames that any thread writes during the block. One that matches ``forbidden`` fails."""
     plans, start_writing = [], DataFrameWriter.__init__
 
     def record(writer: DataFrameWriter, df: DataFrame) -> None:
-        plans.append(plan_of(df))
+        plan = plan_of(df)
+        assert forbidden is None or not re.search(forbidden, plan), plan
+        plans.append(plan)
         start_writing(writer, df)
 
     with pytest.MonkeyPatch.context() as patch:

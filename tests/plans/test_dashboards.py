@@ -15,8 +15,9 @@ from uptake_atlas.operators.matching import Match
 from uptake_atlas.plans.dashboards.generate import generate_dashboards
 from uptake_atlas.plans.dashboards.organisations import organisation_summary, organisation_view, select_organisation
 from uptake_atlas.plans.dashboards.overall import export_map_layers
-from uptake_atlas.plans.dashboards.projects import portfolio_view, select_project
+from uptake_atlas.plans.dashboards.projects import portfolio_view, select_portfolio, select_project
 from uptake_atlas.plans.dashboards.regions import ics_indicators
+from uptake_atlas.plans.dashboards.selections import select_map_layer, select_region
 from uptake_atlas.plans.dashboards.settings import Settings
 from uptake_atlas.plans.dashboards.views import DATASETS
 from uptake_atlas.sinks.datasets import current_version, read_published
@@ -115,8 +116,10 @@ def test_a_stopped_build_is_finished_by_the_next_run(spark, awkward_dir, out_dir
         assert_matches_sql(read_published(spark, f"{out_dir}/{dataset}"), awkward_dir, sql_for(dataset))
 
     unread = "selections need no input tables"
-    assert_matches_sql(select_organisation(spark, unread, out_dir), awkward_dir, sql_for("select_organisation"))
-    assert_matches_sql(select_project(spark, unread, out_dir), awkward_dir, sql_for("select_project"))
+    for select in (select_organisation, select_project, select_portfolio, select_map_layer, select_region):
+        assert_matches_sql(select(spark, unread, out_dir), awkward_dir, sql_for(select.__name__))
+    assert select_map_layer(spark, unread, out_dir, "la", "imd_decile").isEmpty()
+    assert select_region(spark, unread, out_dir, "ICS: .*").isEmpty()
 
 
 def test_the_report_and_the_boundaries_are_rebuilt_only_when_their_source_changes(spark, worked_example, out_dir):

@@ -62,6 +62,25 @@ def test_a_synced_store_holds_the_combined_report_and_then_stays_as_it_is(spark,
         assert files_under(out_dir) == files
 
 
+def test_a_refresh_does_not_undo_a_sync_but_a_newer_drop_still_loads(spark, tables, out_dir):
+    history = [("Gone.csv", at(1), at(1), 1, "Ash"), ("Kept.csv", at(3), at(3), 1, "Elm")]
+    data_dir = tables(export_history=history, portfolio_exports=[(1, "Kept.csv", "Oak"), (2, "New.csv", "Yew")])
+    sync_report_store(spark, data_dir, out_dir)
+    refreshed = refresh_changed_exports(spark, data_dir, out_dir)
+    assert_same_rows(refreshed.select("name", "exported_at"), [("Oak", None), ("Yew", None)])
+
+    store = report_store(spark, out_dir)
+    deliver(spark, store, [("Gone.csv", at(2), at(9), 1, "Fir"), ("Kept.csv", at(2), at(9), 1, "Older")])
+    assert_same_rows(store.rows().select("name"), [("Fir",), ("Oak",), ("Yew",)])
+
+
+def test_a_sync_with_a_time_overrules_every_drop_exported_until_then(spark, tables, out_dir):
+    data_dir, store = tables(portfolio_exports=[(1, "A.csv", "Ash"), (2, "B.csv", "Elm")]), report_store(spark, out_dir)
+    sync_report_store(spark, data_dir, out_dir, synced_at=at(6))
+    deliver(spark, store, [("A.csv", at(5), at(9), 1, "Before"), ("B.csv", at(7), at(9), 1, "After")])
+    assert_same_rows(store.rows().select("name"), [("Ash",), ("After",)])
+
+
 def test_the_organisation_list_changes_only_when_there_is_news(spark, tables, out_dir):
     inputs = {"organisations": [("Ash", "AB1 2CD")], "portfolio_exports": [(1, "A.csv", "Elm")]}
     upsert_organisations(spark, tables(**inputs), out_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +72,21 @@ def test_a_name_that_leaves_the_snapshots_is_deleted(spark, landing, out_dir):
     assert_same_rows(stream_organisation_counts(spark, str(landing), out_dir), [("Ash", 2, 2)])
 
 
+def test_a_batch_reads_only_its_own_months_and_leaves_no_scratch_tables(spark, landing, out_dir):
+    land(landing, "export_history", [("A.csv", at(month), at(month), 1, "Ash", "P", "1") for month in (1, 2)])
+    stream_monthly_stage_counts(spark, str(landing), out_dir)
+    # January's state is deliberately corrupted, so that any read of it would fail.
+    (january,) = Path(out_dir).glob("*/observations/*/month=2024-01/*.parquet")
+    january.write_bytes(b"spoilt")
+    checkpoints = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(checkpoints.glob("*/table-*"))
+
+    land(landing, "export_history", [("A.csv", at(2), at(2), 2, "Ash", "P", "4")])
+    counts = stream_monthly_stage_counts(spark, str(landing), out_dir)
+    assert_same_rows(counts, [("2024-01", "A", 1, 1), ("2024-02", "A", 4, 1)])
+    assert set(checkpoints.glob("*/table-*")) == scratch
+
+
 def test_rows_over_35_days_late_are_set_aside(spark, awkward_dir, out_dir):
     stream_monthly_stage_counts(spark, awkward_dir, out_dir)
     expected = [(at(4, 20), "Ash Trust"), (at(4, 20), "STP: BLMK"), (at(4, 5, 1), "New Clinic")]

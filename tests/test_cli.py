@@ -71,6 +71,7 @@ def test_dashboards_are_generated_straight_from_downloaded_files(spark, raw, out
     )
     assert_same_rows(read_published(spark, f"{out_dir}/organisation_view").select("colour").distinct(), [("green",)])
     assert read_published(spark, f"{out_dir}/boundary_store").select("feature_id").distinct().count() == 3
+    assert read_published(spark, f"{out_dir}/map_layers").count() == 7
 
 
 def test_imported_tables_serve_any_job(spark, raw, tmp_path, out_dir):
@@ -94,6 +95,15 @@ def test_a_damaged_file_fails_the_run_by_name(raw, tmp_path, name, text, fault):
         main(["import", str(raw), str(tmp_path / "tables"), "--config", str(raw / "atlas.toml")])
 
 
+@pytest.mark.parametrize(("name", "text"), [("_Pilot.csv", "Name,ProjectName\n"), (".Old.csv", "x"), ("Void.csv", "")])
+def test_a_file_that_spark_would_skip_is_named(raw, out_dir, capsys, name, text):
+    (raw / "downloads" / "_SUCCESS").touch()
+    (raw / "downloads" / name).write_text(text)
+    with pytest.raises(SystemExit):
+        main(["generate", str(raw), out_dir, "--raw", "--config", str(raw / "atlas.toml")])
+    assert capsys.readouterr().err.endswith(f": {raw}/downloads/{name}\n")
+
+
 def test_a_missing_header_ends_with_one_clear_line(raw, out_dir, capsys):
     (raw / "la_ethnicity.csv").write_text("Area code\nE07\n")
     with pytest.raises(SystemExit):

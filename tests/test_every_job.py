@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import inspect
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_matches_sql, plan_of
+from tests.planning import plans_written
 from uptake_atlas.registry import all_jobs
 from uptake_atlas.sqlspec import has_sql, sql_for
 
 JOBS = all_jobs()
 FOLDERS = ("awkward_dir", "random_dir", "sample_dir", "empty_dir")
+UNSCALABLE = "Cartesian|NestedLoop|BatchEvalPython"
 
 
 def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+    assert not re.search(UNSCALABLE, plan_of(result))
     if has_sql(name):
         assert_matches_sql(result, data_dir, sql_for(name))
     else:
@@ -31,10 +33,16 @@ def checks(request, spark):
     """The selected checks, started side by side because small jobs leave most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(8)
-    yield {
-        (case["name"], case["folder"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
+
+    def start(folders):
+        cases = [(case["name"], case["folder"]) for case in selected if case["folder"] in folders]
+        return {case: pool.submit(check, spark, case[0], request.getfixturevalue(case[1])) for case in cases}
+
+    # Planning each written step a second time is slow, so the steps are inspected on the first folder only.
+    with plans_written(forbidden=UNSCALABLE):
+        inspected = start(FOLDERS[:1])
+        wait(inspected.values())
+    yield inspected | start(FOLDERS[1:])
     pool.shutdown(cancel_futures=True)
 
 

@@ -14,6 +14,15 @@ def test_intermediate_tables_go_under_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.inputFiles())
 
 
+@pytest.mark.parametrize("choice", [None, "false"])
+def test_writing_a_table_leaves_the_session_settings_as_they_were(spark, choice):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if choice:
+        session.conf.set(setting, choice)
+    run_together(session, *[lambda: materialise(session.range(5).repartition(2))] * 3)
+    assert session.conf.get(setting, None) == choice
+
+
 def test_new_folders_never_repeat(spark):
     assert new_folder(spark, "table") != new_folder(spark, "table")
 
