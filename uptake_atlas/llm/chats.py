@@ -46,7 +46,7 @@ def format_chats(
     """
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_or_empty()
     order = _nulls_last("turn").withField("digest", F.unhex(F.md5(F.concat(F.md5(role), text))))
-    said = turns.select(_nulls_last("conv_id").alias("chat"), order.alias("order"), role.alias("role"), text.alias("text"))
+    said = turns.select(_nulls_last("conv_id"), order, role, text).toDF(*_TURN, "role", "text")
     placed = with_position(said.select(*_TURN).distinct(), ["order"], ["chat"])
     prefixes = materialise(_with_prefix_hashes(placed.withColumn("part", F.expr(f"position div {turns_per_part}"))))
     kept = skew_join(prefixes.select(*_TURN, "part"), _maximal(prefixes), "chat")

@@ -80,7 +80,7 @@ def _banded_distance(shorter: Column, longer: Column, max_edits: int) -> Column:
     gap = F.size(longer) - F.size(shorter)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.struct(rises.cast("long").alias("rises"), falls.cast("long").alias("falls"), distance.alias("distance"))
+        return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"))
 
     def neither(first: Column, second: Column) -> Column:
         return first.bitwiseOR(second).bitwiseXOR(band)
@@ -102,5 +102,5 @@ def _banded_distance(shorter: Column, longer: Column, max_edits: int) -> Column:
         is_over = (last.distance > max_edits) | (column == F.size(shorter))
         return F.when(is_over, last).otherwise(let(let(matches, free_diagonals), advance))
 
-    first = state(F.lit(band >> max_edits << max_edits), F.lit(0), gap)
+    first = state(F.lit(band >> max_edits << max_edits).cast("long"), F.lit(0).cast("long"), gap)
     return F.aggregate(F.sequence(F.lit(0), F.size(shorter)), first, step).distance

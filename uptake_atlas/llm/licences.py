@@ -163,7 +163,8 @@ def _classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
 def _template_shares(paragraphs: DataFrame, templates: DataFrame) -> DataFrame:
     """Replace ``words`` by each ``family`` and the greatest share of one of its templates' pairs that they hold."""
     keys = paragraphs.drop("words").columns
-    hits = paragraphs.select(*keys, F.explode(_pairs(F.col("words"))).alias("gram")).join(F.broadcast(templates), "gram")
+    pairs = paragraphs.select(*keys, F.explode(_pairs(F.col("words"))).alias("gram"))
+    hits = pairs.join(F.broadcast(templates), "gram")
     shares = hits.groupBy(*keys, "family", "template").agg((F.count("*") / F.max("grams")).alias("share"))
     return shares.groupBy(*keys, "family").agg(F.max("share").alias("template_share"))
 
@@ -173,8 +174,9 @@ def _ordinary_paragraphs(docs: DataFrame, templates: DataFrame, most: int) -> Da
     drawn = _paragraphs(keyed_texts(docs).orderBy(F.xxhash64("row_key")).limit(most))
     sample = drawn.orderBy(F.xxhash64("row_key", "paragraph_no")).limit(most)
     sample = materialise(sample.select(_words("paragraph").alias("words")).distinct())
-    resembling = _template_shares(sample.selectExpr("words AS whole", "words"), templates).where("template_share >= 0.5")
-    return materialise(sample.join(resembling.selectExpr("whole AS words"), "words", "left_anti").repartition(1))
+    shares = _template_shares(sample.selectExpr("words AS whole", "words"), templates)
+    resembling = shares.where("template_share >= 0.5").selectExpr("whole AS words")
+    return materialise(sample.join(resembling, "words", "left_anti").repartition(1))
 
 
 def _examples(labelled: DataFrame, ordinary: DataFrame) -> DataFrame:
@@ -195,4 +197,5 @@ def _examples(labelled: DataFrame, ordinary: DataFrame) -> DataFrame:
     made = placed.select(example.alias("example"), "family", words.alias("words"), (variant > 0).alias("is_spare"))
     found = ordinary.select(F.xxhash64("words"), F.lit(UNKNOWN), "words", F.lit(True))
     held_out = F.col("is_spare") & (F.hash("example") % _HELD_OUT_ONE_IN == 0)
-    return made.union(found).select("example", "family", _grams(F.col("words")).alias("grams"), held_out.alias("held_out"))
+    described = made.union(found).withColumns({"grams": _grams(F.col("words")), "held_out": held_out})
+    return described.select("example", "family", "grams", "held_out")

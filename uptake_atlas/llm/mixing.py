@@ -70,13 +70,9 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     schedule = materialise(_schedule(docs, target, tokens))
     rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
     once_each = rows.groupBy("key").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    used = once_each.join(schedule, "key")
-    own = [name for name in schedule.columns if name != "key"]
-    return used.select(*own, "row.*").toDF(*own, *(_unless_among(own, name) for name in docs.columns)).drop("")
-
-
-def _unless_among(taken: list[str], name: str) -> str:
-    return "" if name.lower() in taken else name
+    own = schedule.drop("key").columns
+    used = once_each.join(schedule, "key").withColumn("row", F.col("row").dropFields(*own))
+    return used.select(*own, "row.*")
 
 
 def _key() -> Column:
@@ -90,8 +86,8 @@ def _schedule(docs: DataFrame, target: MixTarget, tokens: Column | None) -> Data
     sized = materialise(counted.where("n_tokens > 0")).withColumn("group", F.struct("key.source"))
     sources = _quotas(sized, target)
 
-    block = F.pmod(F.xxhash64("key", F.lit(target.seed)), "blocks")
-    placed = sized.join(sources.select("group", "blocks"), "group").select("key", "n_tokens", "group", block.alias("block"))
+    block = F.pmod(F.xxhash64("key", F.lit(target.seed)), "blocks").alias("block")
+    placed = sized.join(sources.select("group", "blocks"), "group").select("key", "n_tokens", "group", block)
     blocks = placed.groupBy("group", "block").agg(F.sum("n_tokens").alias("block_tokens")).join(sources, "group")
     passes = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) div tokens"))))
     before = _sum_before("block_tokens", ["group", "epoch"], "block", target.seed)
@@ -99,9 +95,10 @@ def _schedule(docs: DataFrame, target: MixTarget, tokens: Column | None) -> Data
 
     offset = F.col("start") + _sum_before("n_tokens", ["group", "block", "epoch"], "key", target.seed)
     uses = skew_join(placed, starts, ["block", "group"]).withColumn("token_offset", offset)
-    uses = uses.withColumn("position", F.expr("(token_offset + n_tokens / 2) / quota"))
-    columns = ("n_tokens", "epoch", "token_offset", "position", "weight", "exponent")
-    return uses.where("2 * token_offset + n_tokens < 2 * quota").select("key", "key.document.doc_id", "key.source", *columns)
+    position = F.expr("(token_offset + n_tokens / 2) / quota").alias("position")
+    return uses.where("2 * token_offset + n_tokens < 2 * quota").select(
+        "key", "key.document.doc_id", "key.source", "n_tokens", "epoch", "token_offset", position, "weight", "exponent"
+    )
 
 
 def _quotas(sized: DataFrame, target: MixTarget) -> DataFrame:
