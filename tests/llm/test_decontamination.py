@@ -80,5 +80,6 @@ def test_an_empty_benchmark_condemns_nothing(spark, items):
 
 
 def test_the_last_of_several_sentences_is_the_answer(spark):
-    benchmark = spark.createDataFrame([(1, "So. Why?\nBecause. "), (2, "Only one."), (3, None)], "item_id int, text string")
+    rows = [(1, "So. Why?\nBecause. "), (2, "Only one."), (3, None)]
+    benchmark = spark.createDataFrame(rows, "item_id int, text string")
     assert_same_rows(split_items(benchmark), [(1, "So. Why?", "\nBecause. "), (2, "Only one.", ""), (3, "", "")])

@@ -44,7 +44,8 @@ def test_groups_and_links_equal_brute_force(spark, width, threshold, part_rows):
     texts = [text for words, count in sizes for text in drifting_family(rng, words, count)]
     boilerplate = prose(rng, 2)
     texts += [f"{boilerplate} {' '.join(rng.choices(WORDS, k=own))}" for own in range(40)]
-    texts += [None, "", " \t\n", "Ba", "ba\x0b", "ba ke", "BA\r\nKE", "É", "é", "ba\xa0ke", "\x00", "ba " * 9, "ba " * 7]
+    texts += [None, "", " \t\n", "Ba", "ba\x0b", "ba ke", "BA\r\nKE", "É", "é", "ba\xa0ke", "\x00"]
+    texts += ["ba " * 9, "ba " * 7]
     rng.shuffle(texts)
     groups = jaccard_groups(documents(spark, enumerate(texts)), width, float(threshold), part_rows)
     assert_same_rows(groups, brute_force(texts, width, Fraction(threshold)))

@@ -45,7 +45,8 @@ def test_new_wordings_get_their_family_and_other_texts_none(spark, model):
 def test_odd_rows_long_texts_and_several_licences(spark, model):
     rng, mit = random.Random(3), "Released under the MIT License."
     cases = [(1, None, []), (2, "", []), (None, mit, ["mit"]), *[(3, mit, ["mit"])] * 2, (3, "Nothing.", [])]
-    cases += [(4, f"{sentence(rng, 50_000)} {mit}", ["mit"]), (5, f"All rights reserved.\n{mit}", ["mit", "proprietary"])]
+    cases += [(4, f"{sentence(rng, 50_000)} {mit}", ["mit"])]
+    cases += [(5, f"All rights reserved.\n{mit}", ["mit", "proprietary"])]
     report = licence_report(documents(spark, [case[:2] for case in cases]), model).toArrow()
     assert_same_rows(report.select(["doc_id", "families"]), [(doc_id, families) for doc_id, _, families in cases])
     alike = [row["probability"] for row in report.to_pylist() if row["doc_id"] in (None, 3) and row["families"]]

@@ -31,7 +31,12 @@ def planted(tmp_path_factory):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted):
     docs = with_clashing_columns(read_corpus_table(spark, planted, "documents"))
-    removals = {"quality": [*range(40, 60), 100], "line_dedup": [101], "near_duplicates": [3, 102], "decontamination": [103]}
+    removals = {
+        "quality": [*range(40, 60), 100],
+        "line_dedup": [101],
+        "near_duplicates": [3, 102],
+        "decontamination": [103],
+    }
     left = [doc_id for (doc_id,) in rows_of(docs.select("doc_id"))]
     *filters, (_, mix) = corpus_pipeline.STAGES
     for name, stage in filters:

@@ -12,6 +12,7 @@ from tests.llm.folders import write_corpus
 from tests.planning import plans_written
 from tests.tables import table_rows
 from uptake_atlas.llm import queries
+from uptake_atlas.llm.__main__ import main
 from uptake_atlas.session import run_together
 from uptake_atlas.sqlspec import sql_for
 from uptake_atlas.workspace import materialise
@@ -51,8 +52,11 @@ def test_no_python_runs_on_the_executors(spark, sample_dir, query):
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    reports = [queries.benchmark_contamination, queries.jaccard_join, queries.line_dedup, queries.formatted_chats]
-    reports += [queries.licence_scan, queries.token_counts, queries.temperature_mix, *(row[0] for row in CLASSIFIERS)]
     empty_dir = write_corpus(tmp_path)
-    results = run_together(spark, *(partial(query, spark, empty_dir) for query in reports))
-    assert [rows_of(result) for result in results] == [[]] * len(reports)
+    results = run_together(spark, *(partial(job, spark, empty_dir) for job in queries.JOBS))
+    assert [rows_of(result) for result in results] == [[]] * len(queries.JOBS)
+
+
+def test_the_command_line_publishes_a_result(spark, sample_dir, out_dir, capsys):
+    main(["token_counts", sample_dir, out_dir])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(table_rows(sample_dir, "documents"))

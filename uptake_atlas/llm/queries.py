@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.filesystem import literal_path
 from uptake_atlas.llm.chats import format_chats
 from uptake_atlas.llm.decontamination import contamination_report, split_items
+from uptake_atlas.llm.fingerprints import near_copy_classes
 from uptake_atlas.llm.jaccard import jaccard_groups
 from uptake_atlas.llm.licences import fit_licences, licence_report
 from uptake_atlas.llm.line_dedup import dedupe_lines
@@ -27,6 +28,11 @@ def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its class of copies that lie a few edits apart."""
+    return near_copy_classes(read_corpus_table(spark, data_dir, "documents")).drop("row_key")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A third of the documents are ``held_out`` of training, to measure accuracy on."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _is_in_fold(1, folds=3)
@@ -78,6 +84,20 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_schedule(read_corpus_table(spark, data_dir, "documents"))
 
 
+JOBS = (
+    near_copies,
+    toxicity_scores,
+    quality_scores,
+    benchmark_contamination,
+    jaccard_join,
+    line_dedup,
+    formatted_chats,
+    licence_scan,
+    token_counts,
+    temperature_mix,
+)
+
+
 def _is_in_fold(fold: int, folds: int) -> Column:
     """Folds go by the CRC-32 of an id's digits, which any tool can repeat. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
