@@ -59,7 +59,8 @@ def test_indicators_have_no_limit(spark, tables):
 def test_a_tiny_shape_has_a_centre_and_a_flat_one_has_none(spark, tables):
     tiny = [[1.0, 52.0], [1.0000001, 52.0], [1.0, 52.0000001], [1.0, 52.0]]
     flat = [[0.1, 52.1], [0.2, 52.3], [0.4, 52.7], [0.1, 52.1]]
-    data_dir = tables(boundary_features=[(1, "lsoa", "tiny", None, polygon(tiny)), (2, "lsoa", "flat", None, polygon(flat))])
+    features = [(1, "lsoa", "tiny", None, polygon(tiny)), (2, "lsoa", "flat", None, polygon(flat))]
+    data_dir = tables(boundary_features=features)
     assert_same_rows(lsoa_gazetteer(spark, data_dir), [("tiny", 1 + 1e-7 / 3, 52 + 1e-7 / 3, 0, None)])
 
 
@@ -70,14 +71,16 @@ def test_a_name_that_lists_only_another_is_not_searched_row_by_row(spark, tables
         for name, shift in (("Elm (East)", 0), ("Elm East", number % 2))
     ]
     data_dir, start = tables(portfolio_exports=numbered(rows)), time.monotonic()
-    assert_same_rows(project_view(spark, data_dir).groupBy("name").count(), [("Elm (East)", 100_000), ("Elm East", 200_000)])
+    markers = project_view(spark, data_dir).groupBy("name").count()
+    assert_same_rows(markers, [("Elm (East)", 100_000), ("Elm East", 200_000)])
     # Searching a list for each row would take the better part of an hour.
     assert time.monotonic() - start < 300
 
 
 def test_a_project_may_run_across_the_break_between_two_entries(spark, tables):
     own = ["x<br>A - y", "y<br>A - x", "x<b", "z<br>w", "z\nw", "x", "q"]
-    rows = [("A.csv", "Elm (East)", name) for name in own] + [("A.csv", "Elm East", name) for name in ("x", "y", "z\nw")]
+    rows = [("A.csv", "Elm (East)", name) for name in own]
+    rows += [("A.csv", "Elm East", name) for name in ("x", "y", "z\nw")]
     data_dir = tables(portfolio_exports=numbered(rows))
     view = project_view(spark, data_dir)
     shown = view.where("name = 'Elm (East)'").select("project").distinct()
@@ -114,5 +117,5 @@ def test_text_after_a_geometry_makes_it_invalid(spark, tables):
     # Deliberately corrupt JSON, made up to look whole inside an envelope.
     shape = polygon(square(0.0, 0.0))
     texts = [shape + tail for tail in ('],"x":[1', f'],"items":[{shape}', f",{shape}", "]}")]
-    statuses = validate_boundaries(spark, tables(boundary_features=numbered(("la", None, None, text) for text in texts)))
-    assert_same_rows(statuses.select("status"), [("not_json",)] * 4)
+    data_dir = tables(boundary_features=numbered(("la", None, None, text) for text in texts))
+    assert_same_rows(validate_boundaries(spark, data_dir).select("status"), [("not_json",)] * 4)

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
-
-import pytest
 
 from tests import planar
 from tests.awkward import collection
@@ -35,7 +32,9 @@ FOLDERS = {
             "_AB": HEADER + "Ash North,Zed,7\n,Zed,1\n",
             "Broken.csv": HEADER + 'Ash,"Flo',
         },
-        "organisations": "Name,Latitude,Longitude,Postcode,STP: Lead,Beds\nAsh,52,1,AB1,STP: X,9\nSTP: BLMK,tbc,0,STP: 1\n",
+        "organisations": (
+            "Name,Latitude,Longitude,Postcode,STP: Lead,Beds\nAsh,52,1,AB1,STP: X,9\nSTP: BLMK,tbc,0,STP: 1\n"
+        ),
         "lsoa": [("a", None, WEST), ("a", None, EAST), ("b", None, None)],
         "la": [("E07", "Alpha", WEST)],
         "ics": [(None, BLMK, EAST)],

@@ -46,8 +46,8 @@ def dissolve(shapes: DataFrame, group: str) -> DataFrame:
         rows = sorted(zip(*(own[name].to_pylist() for name in (*_ENDS, "forwards"))))
         directed = [((x0, y0), (x1, y1)) if forwards else ((x1, y1), (x0, y0)) for x0, y0, x1, y1, forwards in rows]
         geometry = json.dumps({"type": MULTIPOLYGON, "coordinates": _nest(list(_rings(directed)))})
-        km = math.fsum(own["km"].to_pylist())
-        return pa.table({group: own[group][:1], "outline_edges": [len(own)], "outline_km": [km], "geometry": [geometry]})
+        sizes = {"outline_edges": [len(own)], "outline_km": [math.fsum(own["km"].to_pylist())]}
+        return pa.table({group: own[group][:1], **sizes, "geometry": [geometry]})
 
     schema = f"{group} string, outline_edges long, outline_km double, geometry string"
     return outline.groupBy(group).applyInArrow(assemble, schema)

@@ -40,7 +40,8 @@ def load_drops(store: PartStore, delivered: DataFrame) -> None:
     drops, overruled drops and rows delivered again change nothing, and if nothing changes nothing is written.
     """
     ledger = store.ledger()
-    known = ledger.selectExpr("file_name", "exported_at AS loaded", "if(portfolio IS NULL, exported_at, NULL) AS closed")
+    closed = "if(portfolio IS NULL, exported_at, NULL) AS closed"
+    known = ledger.selectExpr("file_name", "exported_at AS loaded", closed)
     latest = (F.max(name).alias(name) for name in ("exported_at", "loaded", "closed"))
     newest = union_by_name([delivered.select(*_DROP), known]).groupBy("file_name").agg(*latest)
     is_due = "exported_at >= coalesce(loaded, exported_at) AND exported_at IS DISTINCT FROM closed"

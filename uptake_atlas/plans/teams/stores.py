@@ -35,12 +35,13 @@ def team_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         inspected = inspect_exports(files)
         records = export_records(inspected).withColumn("portfolio", portfolio_of("file_name"))
         named = records.withColumn("project_name", qualified_project("portfolio", "project_name"))
-        combined = first_copies(named.select("folder", "sources", "portfolio", "record_no", *EXPORT_COLUMNS), "record_no")
-        return [combined, rejected_files(inspected)]
+        rows = named.select("folder", "sources", "portfolio", "record_no", *EXPORT_COLUMNS)
+        return [first_copies(rows, "record_no"), rejected_files(inspected)]
 
     store = PartStore(spark, f"{out_dir}/report_store", f"{_FILE}, {_REPORT_ROW}", part=["folder", "sources"])
-    rows = _refreshed(store, source_files(spark, data_dir, "report"), ["folder"], convert, f"{out_dir}/rejected_exports")
-    return rows.select("folder", "portfolio", "record_no", *EXPORT_COLUMNS)
+    exports = source_files(spark, data_dir, "report")
+    reports = _refreshed(store, exports, ["folder"], convert, f"{out_dir}/rejected_exports")
+    return reports.select("folder", "portfolio", "record_no", *EXPORT_COLUMNS)
 
 
 def team_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

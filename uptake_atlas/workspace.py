@@ -51,17 +51,17 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, scoped: bool = True) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and continue from there.
 
     Unlike a checkpoint, the table can be read by column, and later joins are planned on its real size.
-    It lasts until the application ends, or the enclosing ``scratch_scope``.
+    It lasts until the application ends, or if ``scoped`` until an enclosing :func:`scratch_scope` does.
     """
     spark = df.sparkSession
     path = new_folder(spark, "table")
     with _shuffle_cleanup(spark):
         df.write.parquet(path)
-    if (scope := _scoped_tables.get()) is None:
+    if not scoped or (scope := _scoped_tables.get()) is None:
         system, own_table = locate(spark, path)
         system.deleteOnExit(own_table)
     else:
