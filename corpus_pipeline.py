@@ -18,7 +18,7 @@ from uptake_atlas.llm.line_dedup import without_repeated_lines
 from uptake_atlas.llm.mixing import mix_sources
 from uptake_atlas.llm.quality import fit_quality, without_low_quality
 from uptake_atlas.llm.queries import read_corpus_table, read_labels
-from uptake_atlas.workspace import materialise
+from uptake_atlas.workspace import materialise, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents."""
+    """The training mix of the folder's documents. A stage's working tables are released once its result is written."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = materialise(stage(spark, docs, sf_dir), scoped=False)
     return docs
