@@ -58,6 +58,10 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 
 def _plain(data_type: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(data_type):
+        return pa.list_(_plain(data_type.value_type))
+    if pa.types.is_struct(data_type):
+        return pa.struct([(field.name, _plain(field.type)) for field in data_type])
     return pa.timestamp("us") if pa.types.is_timestamp(data_type) else data_type
 
 
