@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from uptake_atlas.operators.frames import with_costly_column
 from uptake_atlas.workspace import materialise
 
+SALT = "_salt"
 ROWS_PER_SALT = 1000
 # The most rows that a Bloom filter has: one for each of its 64-bit words.
 FILTER_WORDS = 1 << 20
@@ -33,7 +34,15 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner many-to-many join in which a crowded key is shared among tasks. ``left`` is read twice.
+    """An inner many-to-many join in which a crowded key is shared among tasks. ``left`` is read twice."""
+    cut, copied = salted_sides(left, right, keys, rows_per_salt)
+    return cut.join(copied, [*keys, SALT]).drop(SALT)
+
+
+def salted_sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a join with a ``SALT`` to add to its keys.
 
     Adaptive execution splits partitions that are large going in, but not those that are large coming
     out. Here a key with many left rows is cut into salts, each meeting a copy of the right rows.
@@ -42,9 +51,9 @@ def salted_join(
     salts = F.ceil(F.count("*") / rows_per_salt)
     crowded = materialise(left.groupBy(*keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1))
     count = F.coalesce("_salts", F.lit(1))
-    cut = left.join(crowded, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), count))
-    copied = right.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return cut.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    cut = left.join(crowded, keys, "left").withColumn(SALT, F.pmod(F.xxhash64(*left.columns), count))
+    copied = right.join(crowded, keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1)))
+    return cut.drop("_salts"), copied.drop("_salts")
 
 
 def likely_among(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
