@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -12,6 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.texts import CLASHING, WORDS, documents, prose, smallest_connected
 from uptake_atlas.llm.jaccard import jaccard_groups, without_near_duplicates
 from uptake_atlas.llm.rtree import CountTree
+from uptake_atlas.workspace import materialise
 
 
 def shingles(text, width):
@@ -24,7 +27,8 @@ def brute_force(texts, width, threshold):
     pairs = combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
     components = smallest_connected(range(len(sets)), links)
-    return [(at, len(sets[at]), components[at], sum(at in link for link in links)) for at in range(len(sets))]
+    degrees = Counter(end for link in links for end in link)
+    return [(at, len(sets[at]), components[at], degrees[at]) for at in range(len(sets))]
 
 
 def drifting_family(rng, words, count):
@@ -69,6 +73,22 @@ def test_one_document_of_each_group_stays_with_its_own_columns(spark):
     assert_same_rows(kept, [(3, text + " more", "b", *mine), (8, None, None, *mine), (9, "", None, *mine)])
 
 
+def test_a_flood_of_different_near_copies_is_not_compared_pair_by_pair(spark):
+    words = random.Random(1).choices(WORDS, k=150)
+    texts = [" ".join([*words[: at % 150], f"own{at}", *words[at % 150 + 1 :]]) for at in range(60_000)]
+    docs, start = materialise(documents(spark, enumerate(texts))), time.monotonic()
+    assert_same_rows(jaccard_groups(docs).groupBy("component_id", "n_links").count(), [(0, 59_999, 60_000)])
+    assert_same_rows(without_near_duplicates(docs).select("doc_id"), [(0,)])
+    # The 1.8 billion pairs would take far longer.
+    assert time.monotonic() - start < 300
+
+
+def test_the_documents_that_stay_equal_brute_force_in_a_crowded_family(spark):
+    texts = drifting_family(random.Random(1), 50, 900) + drifting_family(random.Random(2), 150, 600)
+    heads = {(component,) for _, _, component, _ in brute_force(texts, 5, Fraction(4, 5))}
+    assert_same_rows(without_near_duplicates(documents(spark, enumerate(texts))).select("doc_id"), heads)
+
+
 def test_the_tree_returns_exactly_the_points_within_the_bound():
     rng = np.random.default_rng(1)
     points = (rng.poisson(3, (12, 16)).repeat(50, axis=0) + rng.poisson(0.3, (600, 16))).astype(np.uint8)

@@ -17,13 +17,18 @@ from uptake_atlas.llm.corpus import Columns, keyed_texts, map_texts, text_udf
 from uptake_atlas.llm.edit_embedding import CELLS, EditEmbedding, is_within_edits
 from uptake_atlas.llm.linking import (
     PART_ROWS,
+    PartLimit,
     Tile,
     class_heads,
+    connected_to_probe,
+    core_links,
     distinct_nodes,
+    home_cores,
     home_guests,
     into_tiles,
     map_tiles,
     owed_pairs,
+    seat_guests,
     with_texts,
 )
 from uptake_atlas.operators.joins import skew_join
@@ -76,10 +81,15 @@ def near_copy_classes(
     sketches = materialise(map_texts(texts, sketch, "fingerprint binary, bands array<long>", _BLOCK_BYTES))
     nodes = distinct_nodes(sketches.drop("fingerprint"))
 
+    def fetch(members: DataFrame) -> DataFrame:
+        return with_texts(members.drop("size"), nodes, docs, "size", "bands")
+
     entries = nodes.where(F.col("size") >= chars_per_edit).select(F.explode("bands").alias("key"), "node", "size")
-    guests = materialise(home_guests(entries, lambda size: size - max_edits, _CHARS_PER_PART, part_rows))
-    candidates = into_tiles(with_texts(guests, nodes, docs).join(nodes.select("node", "size", "bands"), "node"))
-    links = map_tiles(candidates, partial(_verify, max_edits, chars_per_edit), "node long, leader long")
+    guests, limit = home_guests(entries, lambda size: size - max_edits), PartLimit(_CHARS_PER_PART, part_rows)
+    verify = partial(_verify, max_edits, chars_per_edit)
+    cores = home_cores(guests, limit, fetch, partial(connected_to_probe, verify))
+    candidates = into_tiles(fetch(materialise(seat_guests(guests, cores, limit))))
+    links = map_tiles(candidates, verify, "node long, leader long").unionByName(core_links(cores).drop("links"))
     heads = nodes.join(class_heads(nodes, links), "node", "left")
     classes = heads.select("digest", F.coalesce("head", "row_key").doc_id.alias("class_id"))
     rows = skew_join(sketches.drop("bands"), classes, "digest")

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,18 @@ from uptake_atlas.llm.arrays import (
 from uptake_atlas.llm.corpus import Columns, keyed_rows, keyed_texts, map_texts, text_blocks
 from uptake_atlas.llm.linking import (
     PART_ROWS,
+    PartLimit,
     Tile,
     class_heads,
+    connected_to_probe,
+    core_links,
     distinct_nodes,
+    home_cores,
     home_guests,
     into_tiles,
     map_tiles,
     owed_pairs,
+    seat_guests,
     with_texts,
 )
 from uptake_atlas.llm.rtree import CountTree, is_similar
@@ -65,15 +70,19 @@ def jaccard_groups(
     ``threshold`` or more, so repeated rows link too. ``component_id`` is the smallest id that links lead to, or
     null if all are null. A text without words links with nothing. Shingles are compared by 64-bit hashes.
     """
-    grouped = _grouped(docs, shingle_words, threshold, part_rows)
+    grouped = _grouped(docs, shingle_words, threshold, part_rows, count_links=True)
     return grouped.selectExpr("row_key.doc_id", "size AS n_shingles", "head.doc_id AS component_id", "n_links")
 
 
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The first document of each of the ``jaccard_groups``. Of rows with the same id and text, one stays."""
-    heads = materialise(_grouped(docs, shingle_words, threshold, PART_ROWS).where("row_key = head").select("row_key"))
+    """The first document of each of the ``jaccard_groups``. Of rows with the same id and text, one stays.
+
+    Links need no counting here, which makes this the cheaper of the two on very large groups.
+    """
+    grouped = _grouped(docs, shingle_words, threshold, PART_ROWS, count_links=False)
+    heads = materialise(grouped.where("row_key = head").select("row_key"))
     rows = keyed_rows(docs).withColumn("rest", F.to_json(F.col("row").dropFields("text")))
     firsts = rows.groupBy("row_key").agg(F.min_by("row", "rest").alias("row"))
     return firsts.join(heads.distinct(), "row_key", "left_semi").select("row.*")
@@ -92,7 +101,7 @@ def shingle_sets(texts: Sequence[str], shingle_words: int) -> list[np.ndarray]:
     ]
 
 
-def _grouped(docs: DataFrame, shingle_words: int, threshold: float, part_rows: int) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, threshold: float, part_rows: int, count_links: bool) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -102,11 +111,15 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, part_rows: i
     nodes = distinct_nodes(sketches.where("size > 0"))
 
     entries = nodes.select(F.explode("rarest").alias("key"), "node", "size")
-    guests = home_guests(entries, lambda size: F.floor(size * float(exact)), _SHINGLES_PER_PART, part_rows)
-    points = into_tiles(guests.join(nodes.select("node", "size", "counts"), "node"))
+    guests = home_guests(entries, lambda size: F.floor(size * float(exact)))
+    limit, fetch = PartLimit(_SHINGLES_PER_PART, part_rows), partial(with_texts, nodes=nodes, docs=docs)
+    connected = partial(connected_to_probe, partial(_search_and_verify, shingle_words, exact))
+    cores = home_cores(guests, limit, fetch, partial(_all_linked, shingle_words, exact) if count_links else connected)
+
+    points = into_tiles(seat_guests(guests, cores, limit).join(nodes.select("node", "size", "counts"), "node"))
     survivors = materialise(map_tiles(points, partial(_search, exact), "tile long, node long, partners binary"))
-    verify = partial(_verify, shingle_words, exact)
-    links = materialise(map_tiles(with_texts(survivors, nodes, docs), verify, "node long, leader long, links long"))
+    verified = map_tiles(fetch(survivors), partial(_verify, shingle_words, exact), "node long, leader long, links long")
+    links = materialise(verified.unionByName(core_links(cores)))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = nodes.join(degrees, "node", "left").join(class_heads(nodes, links), "node", "left")
@@ -157,22 +170,25 @@ def _commonness(texts: DataFrame, shingle_words: int) -> np.ndarray:
 
 def _sketch(shingle_words: int, threshold: Fraction, commonness: np.ndarray, texts: list[str]) -> Columns:
     sets = shingle_sets(texts, shingle_words)
-    counts, rarest = [], []
+    rarest = []
     for shingles in sets:
-        # Groups must grow with the set to tell strangers apart. As powers of two they can be folded to fewer.
-        groups = max(16, 1 << ((len(shingles) - 1) // _SHINGLES_PER_GROUP).bit_length())
-        counts.append(_clipped(np.bincount(_cells(shingles, groups), minlength=groups)).tobytes())
         most_unshared = len(shingles) * (threshold.denominator - threshold.numerator) // threshold.denominator
         order = np.argsort(commonness[_cells(shingles, _COMMONNESS_CELLS)], kind="stable")
         rarest.append(shingles[order[: most_unshared + 1]].view(np.int64))
     return {
         "digest": [blake2b(shingles.tobytes(), digest_size=16).digest() for shingles in sets],
         "size": list(map(len, sets)),
-        "counts": counts,
+        "counts": list(map(_count_vector, sets)),
         "rarest": list_array(np.concatenate(rarest), list(map(len, rarest))),
     }
 
 
+def _count_vector(shingles: np.ndarray) -> bytes:
+    """Groups must grow with the set to tell strangers apart. As powers of two they can be folded to fewer."""
+    groups = max(16, 1 << ((len(shingles) - 1) // _SHINGLES_PER_GROUP).bit_length())
+    return _clipped(np.bincount(_cells(shingles, groups), minlength=groups)).tobytes()
+
+
 def _clipped(counts: np.ndarray) -> np.ndarray:
     return np.minimum(counts, 255).astype(np.uint8)
 
@@ -210,6 +226,25 @@ def _verify(shingle_words: int, threshold: Fraction, tile: Tile) -> Columns:
     return {"node": tile["node"][rows], "leader": tile["node"][leaders[rows]], "links": linked[rows] @ tile["copies"]}
 
 
+def _search_and_verify(shingle_words: int, threshold: Fraction, tile: Tile) -> Columns:
+    counts = list(map(_count_vector, shingle_sets(tile["text"], shingle_words)))
+    survivors = _search(threshold, {**tile, "counts": counts})
+    rows = np.isin(tile["node"], survivors["node"])
+    if not rows.any():
+        return {"node": survivors["node"], "leader": survivors["node"]}
+    return _verify(shingle_words, threshold, {**survivors, "text": tile["text"][rows], "copies": tile["copies"][rows]})
+
+
+def _all_linked(shingle_words: int, threshold: Fraction, tile: Tile) -> np.ndarray:
+    """The sets so close to the probes' consensus that any two link, even if their departures from it differ."""
+    sets, is_probe = shingle_sets(tile["text"], shingle_words), tile["probe"] > 0
+    shingles, votes = np.unique(np.concatenate(list(compress(sets, is_probe))), return_counts=True)
+    consensus = shingles[2 * votes > is_probe.sum()]
+    shared = np.array([np.isin(own, consensus, assume_unique=True).sum() for own in sets])
+    departure = (len(consensus) - shared) * threshold.denominator + (tile["size"] - shared) * threshold.numerator
+    return 2 * departure <= len(consensus) * (threshold.denominator - threshold.numerator)
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The sizes of the intersections of different sets, as products of their incidence matrix."""
     _, shingles, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

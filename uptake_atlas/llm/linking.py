@@ -5,17 +5,21 @@ most of their keys, so comparing key by key would repeat the work many times. In
 *home*, named after its most crowded key, and visits the higher-ranking homes whose residents it shares a key
 with. Every such pair then meets in exactly one home. A crowded home is cut into parts, and each two parts
 form a *tile*, which is all that a task ever holds.
+
+Tiles grow with the square of a home. So a crowded home is first searched, in one linear pass, for a *core* of guests
+that need no comparing with each other. A flood of near copies then costs little more than its outliers do.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,11 +32,26 @@ from uptake_atlas.workspace import materialise
 
 PART_ROWS = 128
 
+_PROBES = 5
 _OUTPUT_ROWS = 4096
+_CORE_FIELDS = {"home": "long", "node": "long", "resident": "boolean", "copies": "long"}
 
 Tile = dict[str, np.ndarray]
 
 
+@dataclass(frozen=True)
+class PartLimit:
+    """A part has about ``rows`` nodes, or fewer whose sizes add up to ``size``."""
+
+    size: int
+    rows: int = PART_ROWS
+
+    def parts(self, among: Column | None = None) -> Column:
+        """Aggregate: how many parts the guests need, or those ``among`` them."""
+        load = F.least(F.greatest("size", F.lit(self.size // self.rows)), F.lit(self.size))
+        return F.ceil(F.sum(load if among is None else F.when(among, load).otherwise(0)) / self.size)
+
+
 def distinct_nodes(sketches: DataFrame) -> DataFrame:
     """One row for each ``digest``: a ``node`` number, its ``copies``, its first ``row_key`` and its other columns."""
     content = [F.first(name).alias(name) for name in sketches.columns if name not in ("digest", "row_key")]
@@ -40,13 +59,10 @@ def distinct_nodes(sketches: DataFrame) -> DataFrame:
     return materialise(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def home_guests(
-    entries: DataFrame, least_partner: Callable[[Column], Column], part_size: int, part_rows: int = PART_ROWS
-) -> DataFrame:
-    """``(home, node, resident, parts)`` from distinct ``(key, node, size)``, for homes with anything to compare.
+def home_guests(entries: DataFrame, least_partner: Callable[[Column], Column]) -> DataFrame:
+    """``(home, node, size, resident)`` from distinct ``(key, node, size)``.
 
-    ``least_partner`` gives the smallest size that can match a size. A part has about ``part_rows`` nodes,
-    or fewer whose sizes add up to ``part_size``.
+    ``least_partner`` gives the smallest size that can match a size.
     """
     crowds = materialise(entries.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     shared = materialise(likely_among(entries, crowds, "key").join(crowds, "key"))
@@ -60,19 +76,66 @@ def home_guests(
     may_match = (size >= least_partner(F.col("smallest"))) & (F.col("largest") >= least_partner(size))
     visits = skew_join(housed, hosts, "key").where((F.col("host") > F.col("home")) & may_match)
     visitors = visits.selectExpr("node", "size", "host AS home", "false AS resident").distinct()
-    guests = materialise(homes.withColumn("resident", F.lit(True)).unionByName(visitors))
+    guests = homes.withColumn("resident", F.lit(True)).unionByName(visitors)
+    return materialise(guests.withColumn("home", F.xxhash64("home")))
 
-    load = F.sum(F.least(F.greatest(size, F.lit(part_size // part_rows)), F.lit(part_size)))
-    cuts = guests.groupBy("home").agg(F.ceil(load / part_size).alias("parts"), F.count("*").alias("guests"))
-    return skew_join(guests, cuts.where("guests > 1"), "home").select("home", "node", "resident", "parts")
 
+def home_cores(
+    guests: DataFrame, limit: PartLimit, fetch: Callable[[DataFrame], DataFrame], in_core: Callable[[Tile], np.ndarray]
+) -> DataFrame:
+    """``(home, node, resident, copies)`` of the guests of crowded homes that are ``in_core``.
 
-def into_tiles(guests: DataFrame) -> DataFrame:
-    """Copy each of the :func:`home_guests`, with whatever it carries, into every ``tile`` of its part."""
-    own, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other")
+    Each part is judged beside the same few residents, numbered from 1 in ``probe``, with what ``fetch`` adds.
+    """
+    crowded = skew_join(guests, guests.groupBy("home").agg(limit.parts().alias("parts")).where("parts > 2"), "home")
+    drawn = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("node", "home")))
+    probes = crowded.where("resident").withColumn("probe", drawn).where(F.col("probe") <= _PROBES)
+    lent = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    own = crowded.withColumns({"probe": F.lit(0), "part": F.pmod(F.xxhash64("node"), "parts")})
+    members = materialise(own.unionByName(lent).withColumn("tile", F.xxhash64("home", "part")))
+    if members.isEmpty():
+        return members.withColumn("copies", F.lit(0)).select(*_CORE_FIELDS).limit(0)
+
+    def core(tile: Tile) -> Columns:
+        rows = in_core(tile) & (tile["probe"] == 0)
+        return {name: tile[name][rows] for name in _CORE_FIELDS}
+
+    return materialise(map_tiles(fetch(members), core, ", ".join(map(" ".join, _CORE_FIELDS.items()))))
+
+
+def connected_to_probe(compare: Callable[[Tile], Columns], tile: Tile) -> np.ndarray:
+    """A core for when only classes matter: the rows that ``compare``, over all pairs, leads to the first probe."""
+    leaders = np.arange(len(tile["node"]))
+    links = compare({**tile, "node": leaders, "resident": np.ones(len(leaders), bool), "side": np.zeros_like(leaders)})
+    leaders[links["node"]] = links["leader"]
+    return leaders == leaders[tile["probe"] == 1]
+
+
+def core_links(cores: DataFrame) -> DataFrame:
+    """``(node, leader, links)`` for each core; ``links`` counts the rows it is owed, if all its pairs are links."""
+    rows = F.sum("copies").alias("guests"), F.expr("sum(if(resident, copies, 0))").alias("residents")
+    totals = skew_join(cores, cores.groupBy("home").agg(F.min("node").alias("leader"), *rows), "home")
+    return totals.selectExpr("node", "leader", "if(resident, guests - copies, residents) AS links")
+
+
+def seat_guests(guests: DataFrame, cores: DataFrame, limit: PartLimit) -> DataFrame:
+    """Give each guest with anything left to compare its ``part``, and the ``others`` that it meets, from part 0 on."""
+    marked = guests.join(cores.selectExpr("home", "node", "true AS core"), ["node", "home"], "left").fillna(False)
+    core, rim = F.col("core"), F.col("rim_parts")
+    counts = limit.parts(~core).alias("rim_parts"), limit.parts(core).alias("core_parts"), F.count("*").alias("guests")
+    seated = skew_join(marked, marked.groupBy("home").agg(*counts).where("guests > 1 AND rim_parts > 0"), "home")
+    draw = F.xxhash64("node")
+    part = F.when(core, rim + F.pmod(draw, "core_parts")).otherwise(F.pmod(draw, rim))
+    others = F.when(core, rim).otherwise(rim + F.col("core_parts"))
+    return seated.select("home", "node", "resident", part.alias("part"), others.alias("others"))
+
+
+def into_tiles(seated: DataFrame) -> DataFrame:
+    """Copy each seated guest, with whatever it carries, into a ``tile`` with each part that it meets."""
+    own, other = F.col("part"), F.col("other")
     tile, side = F.xxhash64("home", F.least(own, other), F.greatest(own, other)), F.signum(own - other).cast("byte")
-    copies = guests.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return copies.withColumns({"tile": tile, "side": side}).drop("home", "parts", "other")
+    copies = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+    return copies.withColumns({"tile": tile, "side": side}).drop("home", "part", "others", "other")
 
 
 def owed_pairs(tile: Tile, guests: np.ndarray, residents: np.ndarray) -> np.ndarray:
@@ -81,9 +144,9 @@ def owed_pairs(tile: Tile, guests: np.ndarray, residents: np.ndarray) -> np.ndar
     return in_turn & (tile["side"][guests] == -tile["side"][residents])
 
 
-def with_texts(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` and ``copies`` to a written table that has ``node``."""
-    wanted = materialise(nodes.select("node", "row_key", "copies").join(members, "node", "left_semi"))
+def with_texts(members: DataFrame, nodes: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
+    """Add ``text``, ``copies`` and further ``columns`` of the nodes to a written table that has ``node``."""
+    wanted = materialise(nodes.select("node", "row_key", "copies", *columns).join(members, "node", "left_semi"))
     texts = likely_among(keyed_texts(docs), wanted, "row_key").distinct().join(wanted, "row_key")
     return members.join(texts.drop("row_key"), "node")
 
