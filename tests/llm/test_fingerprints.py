@@ -20,7 +20,7 @@ def test_the_verifier_agrees_with_the_full_matrix():
 
 
 def test_a_fingerprint_does_not_depend_on_the_texts_beside_it():
-    texts = ["", "a", "\n", "ÿ😀", *(prose(random.Random(lines), lines) for lines in (1, 9, 3))]
+    texts = ["", "a", "\n", "ÿ😀", *(prose(random.Random(lines), lines) for lines in range(1, 30))]
     embedding = EditEmbedding()
     together = embedding.fingerprints(texts)
     assert np.array_equal(together, np.vstack([embedding.fingerprints([text]) for text in texts]))

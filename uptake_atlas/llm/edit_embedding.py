@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import count
+from functools import cached_property
+from itertools import accumulate, count
 
 import numpy as np
 
@@ -27,6 +28,8 @@ _END = 255
 _COIN_STEPS = 4096
 _MOST_DRAWS, _MOST_STEPS = 64, 1 << 33
 _STEPS_PER_SWEEP = 64
+# For this few texts, stepping all walks together costs more than finishing each on its own, with the same result.
+_STRAGGLERS = 8
 
 
 class EditEmbedding:
@@ -42,13 +45,13 @@ class EditEmbedding:
         self._coins = random(_COIN_STEPS, 256).astype(np.uint8)
         self._coins[:, _END] = 0
         # A reservoir that holds step s next changes at step (s + 1) / u, for u uniform between 0 and 1.
-        cells_at = defaultdict(list)
-        for cell, uniforms in enumerate((random(CELLS, _MOST_DRAWS) / 2.0**64).tolist()):
-            step = 0
-            while uniforms and step < _MOST_STEPS:
-                cells_at[step].append(cell)
-                step = int((step + 1) / uniforms.pop())
-        self._cells_at = {step: np.array(cells) for step, cells in cells_at.items()}
+        draws = [np.zeros(CELLS)]
+        for uniform in random(_MOST_DRAWS, CELLS) / 2.0**64:
+            draws.append(np.minimum(np.floor((draws[-1] + 1) / uniform), _MOST_STEPS))
+        self._draws = np.column_stack(draws).astype(np.int64)
+        self._cells_at = defaultdict(list)
+        for (cell, _), step in np.ndenumerate(self._draws):
+            self._cells_at[int(step)].append(cell)
         shuffled = np.argsort(random(WALKS, BANDS_PER_WALK, CELLS_PER_WALK))[..., :CELLS_PER_BAND]
         self._bands = (shuffled + CELLS_PER_WALK * np.arange(WALKS)[:, None, None]).reshape(-1, CELLS_PER_BAND)
         self._band_multipliers = random(*self._bands.shape)
@@ -64,19 +67,43 @@ class EditEmbedding:
                 is_walking = (symbols.take(places) != _END).reshape(-1, WALKS).any(axis=1)
                 rows, places = rows[is_walking], places[is_walking.repeat(WALKS)]
                 walks = walks[: len(places)]
-                if not len(rows):
+                if len(rows) <= _STRAGGLERS:
+                    for row, walk, place in zip(rows.repeat(WALKS), walks, places):
+                        self._finish(prints[row], walk, step, symbols[place : starts[row] + len(texts[row])])
                     return prints
             seen = symbols.take(places)
-            if (cells := self._cells_at.get(step)) is not None:
+            if step in self._cells_at:
+                cells = np.array(self._cells_at[step])
                 sampled, where = seen.reshape(-1, WALKS)[:, cells // CELLS_PER_WALK], np.ix_(rows, cells)
-                # Mixed with its step, a character does not match the same character sampled elsewhere.
-                prints[where] = np.where(sampled == _END, prints[where], (sampled + np.int64(step)) % 255 + 1)
+                prints[where] = np.where(sampled == _END, prints[where], _cell_value(sampled, step))
             places += self._coins[step % _COIN_STEPS].take(seen) >> walks & 1
 
     def band_keys(self, prints: np.ndarray) -> np.ndarray:
         """For each fingerprint, a hash of each band: a few cells sampled from one walk."""
         return scramble(((prints[:, self._bands] + np.uint64(1)) * self._band_multipliers).sum(axis=2)).view(np.int64)
 
+    def _finish(self, cells: np.ndarray, walk: int, step: int, rest: np.ndarray) -> None:
+        """Take one walk from ``step`` over the ``rest`` of its text, a character at a time."""
+        stays = self._stays[walk]
+        arrivals = accumulate(rest.tobytes(), lambda at, symbol: at + stays[at % _COIN_STEPS][symbol], initial=step)
+        arrivals = np.fromiter(arrivals, np.int64, len(rest) + 1)
+        own = np.arange(CELLS_PER_WALK) + int(walk) * CELLS_PER_WALK
+        last = np.where(self._draws[own] < arrivals[-1], self._draws[own], -1).max(axis=1)
+        own, last = own[last >= step], last[last >= step]
+        cells[own] = _cell_value(rest[np.searchsorted(arrivals, last, side="right") - 1], last)
+
+    @cached_property
+    def _stays(self) -> list[list[bytes]]:
+        """By walk, step and symbol: how many steps the walk spends on that symbol if it arrives there then."""
+        stays = np.ones((WALKS, _COIN_STEPS, 256), np.uint8)
+        waits = ~self._coins >> np.arange(WALKS, dtype=np.uint8)[:, None, None] & 1
+        waits[..., _END] = 0
+        waiting = waits.copy()
+        while waiting.any():
+            stays += waiting
+            waiting = waits & np.roll(waiting, -1, axis=1)
+        return [list(map(bytes, rows)) for rows in stays]
+
 
 def is_within_edits(left: str, right: str, max_edits: int) -> bool:
     """Whether the edit distance is at most ``max_edits``, by following the farthest reach on each diagonal."""
@@ -104,6 +131,11 @@ def _slide(left: str, right: str, place: int, shift: int) -> int:
     return place
 
 
+def _cell_value(symbols: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+    """Mixed with its step, a character does not match the same character sampled elsewhere."""
+    return (symbols.astype(np.int64) + steps) % 255 + 1
+
+
 def _symbols(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """A byte for each character with an end mark after each text, and where the texts start."""
     points, offsets = code_points(texts)
