@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import CLASHING, documents, edit_distance, mistyped, sentence
 from uptake_atlas.llm.edit_distance import pair_parities, parities_allow, within_edits
 from uptake_atlas.llm.line_dedup import dedupe_lines, without_repeated_lines
+from uptake_atlas.workspace import materialise
 
 
 def brute_force(texts, max_edits, min_chars):
@@ -41,8 +44,9 @@ def test_the_banded_distance_and_its_filter_agree_with_the_full_matrix(spark, ma
     assert max_edits > 2 or not all(is_candidate for *_, is_candidate in rows)
 
 
-@pytest.mark.parametrize(("max_edits", "min_chars"), [(2, 20), (3, 4)])
-def test_removed_lines_equal_brute_force(spark, max_edits, min_chars):
+@pytest.mark.parametrize(("max_edits", "min_chars", "crowd"), [(2, 20, 200), (2, 3, 1), (3, 4, 4), (0, 1, 1)])
+def test_removed_lines_equal_brute_force(spark, monkeypatch, max_edits, min_chars, crowd):
+    monkeypatch.setattr("uptake_atlas.llm.line_dedup.CROWD_LINES", crowd)
     rng = random.Random(max_edits)
     # The lengths lie where the width of the segments changes, and around the shortest fuzzy line.
     stock = ["".join(rng.choices("abé ", k=length)) for length in (0, 3, 5, 19, 21, 24, 47, 54, 64, 72, 96)]
@@ -52,6 +56,17 @@ def test_removed_lines_equal_brute_force(spark, max_edits, min_chars):
     assert_same_rows(cleaned, brute_force(texts, max_edits, min_chars))
 
 
+def test_a_flood_of_lines_from_one_template_is_not_compared_pair_by_pair(spark):
+    # Made-up footers. Each counter is one digit from an earlier one, while no two stamps are close.
+    stamps = (hashlib.md5(b"%d" % number).hexdigest()[:14] for number in range(60_000))
+    texts = [f"Served by {stamp}, with our thanks for your patience" for stamp in stamps]
+    texts += [f"You are visitor number {number:04} to this site" for number in range(10_000)]
+    docs, start = materialise(documents(spark, enumerate(texts))), time.monotonic()
+    assert_same_rows(dedupe_lines(docs).groupBy("removed_lines").count(), [([], 60_001), ([0], 9_999)])
+    # The billions of pairs would take far longer.
+    assert time.monotonic() - start < 300
+
+
 def test_odd_rows_and_long_texts(spark):
     long = sentence(random.Random(1), 30_000)
     many = "\n".join(["again"] * 20_000)

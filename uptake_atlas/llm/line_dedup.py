@@ -3,6 +3,9 @@
 The search is a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join"). Of ``max_edits + 1`` segments of a
 line, one survives ``max_edits`` edits, close to its old place. So segments are indexed, each line probes the index
 with a few substrings, and only the pairs that meet are verified. The result is exact.
+
+Lines made from one template share most segments. Such a crowd is partitioned once more, where its lines differ, and
+each line stops at its first match, so pairs never become rows.
 """
 
 from __future__ import annotations
@@ -13,15 +16,17 @@ from pyspark.sql import functions as F
 from uptake_atlas.llm.corpus import keyed_rows, keyed_texts, let
 from uptake_atlas.llm.edit_distance import MOST_EDITS, pair_parities, parities_allow, within_edits
 from uptake_atlas.operators.frames import with_costly_column
-from uptake_atlas.operators.joins import likely_among, salted_join
+from uptake_atlas.operators.joins import SALT, likely_among, salted_sides
 from uptake_atlas.workspace import materialise
 
 MAX_EDITS = 2
 MIN_CHARS = 20
+CROWD_LINES = 200
 
 _BLANKS = " \t\r\n"
 # Two hashes of a line stand for it wherever its text is not needed.
 _DIGEST = ["hash", "rehash"]
+_LINES_PER_SALT = 4000
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -33,13 +38,16 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     """
     if not 0 <= max_edits <= MOST_EDITS or min_chars <= max_edits:
         raise ValueError(f"max_edits must lie between 0 and {MOST_EDITS}, and below min_chars.")
-    lines = _lines(docs)
-    keys = F.when(F.col("length") >= min_chars, _probe_keys(max_edits, min_chars))
+    # A line's matches of its own length or less have segments of one of these two widths.
+    shortest_match = F.greatest(F.col("length") - max_edits, F.lit(min_chars))
+    widths = {"width": F.col("length"), "least_width": shortest_match}
+    lines = _lines(docs).withColumns({name: _segment_width(length, max_edits) for name, length in widths.items()})
+    keys = F.when(F.col("length") >= min_chars, _keys(max_edits, shifted=True))
     occurrences = materialise(lines.select("place", *_DIGEST, keys.alias("keys")))
-    contested = _sharing_a_key(occurrences)
-    suspects = likely_among(lines, contested, "hash").groupBy(*_DIGEST, "line", "length").agg(_first_place())
+    shared, contested = _shared_keys(occurrences)
+    suspects = likely_among(lines, contested, "hash").groupBy(*_DIGEST, "line", "length", *widths).agg(_first_place())
     suspects = suspects.join(contested, "hash", "left_semi").withColumn("parities", pair_parities(F.col("line")))
-    echoes = _echoes(materialise(suspects.withColumn("id", F.monotonically_increasing_id())), max_edits, min_chars)
+    echoes = _echoes(materialise(suspects), shared, max_edits)
 
     # A copied line is spared in its first place, and the echo of another line nowhere.
     copied = occurrences.groupBy(*_DIGEST).agg(_first_place(), F.count("*").alias("copies")).where("copies > 1")
@@ -95,37 +103,65 @@ def _first_place() -> Column:
     return F.min("place").alias("first")
 
 
-def _sharing_a_key(occurrences: DataFrame) -> DataFrame:
-    """The hashes of the lines that have a key in common with another line. Most have none, and never move."""
+def _shared_keys(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that different lines have in common, and those lines' hashes. Most lines have none, and never move."""
     entries = occurrences.select("hash", F.explode("keys").alias("key"))
     shared = materialise(entries.groupBy("key").agg((F.min("hash") != F.max("hash")).alias("shared")).where("shared"))
-    return materialise(likely_among(entries, shared, "key").join(shared, "key", "left_semi").select("hash").distinct())
+    holders = likely_among(entries, shared, "key").join(shared, "key", "left_semi")
+    return shared, materialise(holders.select("hash").distinct())
 
 
-def _echoes(suspects: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _echoes(suspects: DataFrame, shared: DataFrame, max_edits: int) -> DataFrame:
     """The digests of the distinct lines that lie within ``max_edits`` of one that appeared earlier."""
 
-    def named(side: str, *columns: str) -> list[Column]:
-        return [F.col(column).alias(f"{side}_{column}") for column in columns]
+    def keyed(shifted: bool) -> DataFrame:
+        keys = F.explode(_keys(max_edits, shifted)).alias("key")
+        return likely_among(suspects.select(keys, *_DIGEST, "line", "length", "parities", "first"), shared, "key")
+
+    def refined(shifted: bool) -> DataFrame:
+        keys = F.when(F.col("cuts").isNull(), F.array("key")).otherwise(_piece_keys(max_edits, shifted))
+        return keyed(shifted).join(cuts, "key", "left").withColumn("key", F.explode_outer(keys)).drop("cuts")
+
+    cuts = _crowd_cuts(keyed(shifted=False), max_edits)
+    probes, index = salted_sides(refined(shifted=True), refined(shifted=False), ["key"], _LINES_PER_SALT)
+    own, other = F.col("own.line"), F.col("other.line")
+    growth = F.col("own.length") - F.col("other.length")
+    shorter, longer = F.when(growth < 0, own).otherwise(other), F.when(growth < 0, other).otherwise(own)
+    is_candidate = (
+        (F.abs(growth) <= max_edits)
+        & parities_allow(F.col("own.parities"), F.col("other.parities"), F.abs(growth), max_edits)
+        & (F.col("other.first") < F.col("own.first"))
+    )
+    meets = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("key", SALT)]
+    repeats = F.when(is_candidate, within_edits(shorter, longer, max_edits))
+    echoes = probes.alias("own").join(index.alias("other").hint("merge"), [*meets, repeats], "left_semi")
+    return echoes.select(*_DIGEST, F.lit(True).alias("is_echo")).distinct()
+
 
-    def keyed(side: str, keys: Column) -> DataFrame:
-        return suspects.select(*named(side, "id", "length", "parities"), F.explode(keys).alias("key"))
+def _crowd_cuts(index: DataFrame, max_edits: int) -> DataFrame:
+    """``(key, cuts)``: positions that divide evenly the places where a crowded key's lines differ.
 
-    index = keyed("short", _segment_keys(_segment_width(F.col("length"), max_edits), max_edits, shifted=False))
-    gap = F.col("long_length") - F.col("short_length")
-    candidates = (
-        salted_join(keyed("long", _probe_keys(max_edits, min_chars)), index, ["key"])
-        .where(gap.between(0, max_edits) & ((gap > 0) | (F.col("short_id") < F.col("long_id"))))
-        .where(parities_allow(F.col("short_parities"), F.col("long_parities"), gap, max_edits))
-        .select("short_id", "long_id")
-        .distinct()
-    )
-    lines = suspects.withColumn("origin", F.struct("first", *_DIGEST))
-    for side in ("short", "long"):
-        candidates = candidates.join(lines.select(*named(side, "id", "line", "origin")), f"{side}_id")
-    verified = candidates.where(within_edits(F.col("short_line"), F.col("long_line"), max_edits))
-    later = F.greatest("short_origin", "long_origin")
-    return verified.select(*(later[name].alias(name) for name in _DIGEST), F.lit(True).alias("is_echo")).distinct()
+    Any cuts give the same result, so they are judged from a few of the lines.
+    """
+    crowds = index.groupBy("key").agg(F.count("*").alias("lines"), F.min_by("line", "hash").alias("model"))
+    crowds = materialise(crowds.where(F.col("lines") > CROWD_LINES))
+    members = likely_among(index, crowds, "key").join(crowds, "key").where("length = length(model)")
+    drawn = members.where(F.pmod("rehash", "lines") < CROWD_LINES)
+    differs = F.zip_with(F.split("line", ""), F.split("model", ""), lambda own, other: own != other)
+    places = drawn.select("key", F.posexplode(differs).alias("place", "differs")).where("differs")
+    shares = [piece / (max_edits + 1) for piece in range(max_edits + 1)]
+    return materialise(places.groupBy("key").agg(F.percentile_approx(F.col("place") + 1, shares).alias("cuts")))
+
+
+def _piece_keys(max_edits: int, shifted: bool) -> Column:
+    """Like :func:`_segment_keys`, but within one ``key``, for the pieces between its ``cuts`` from the second on."""
+    keys = []
+    for piece in range(max_edits + 1):
+        start = F.col("cuts")[piece] if piece else F.lit(0)
+        width = F.col("cuts")[piece + 1] - start if piece < max_edits else F.col("length")
+        for shift in range(-piece, piece + 1) if shifted else [0]:
+            keys.append(F.xxhash64("key", F.lit(piece), F.substr("line", start + (shift + 1), width)))
+    return F.array(*keys)
 
 
 def _segment_width(length: Column, max_edits: int) -> Column:
@@ -135,12 +171,11 @@ def _segment_width(length: Column, max_edits: int) -> Column:
     return (even_share - even_share % step).cast("int")
 
 
-def _probe_keys(max_edits: int, min_chars: int) -> Column:
-    """The keys under which a line finds every match of its own length or less. These lie in one index or two."""
-    own = _segment_width(F.col("length"), max_edits)
-    least = _segment_width(F.greatest(F.col("length") - max_edits, F.lit(min_chars)), max_edits)
-    narrower = F.when(least < own, _segment_keys(least, max_edits, shifted=True)).otherwise(F.array())
-    return F.concat(_segment_keys(own, max_edits, shifted=True), narrower)
+def _keys(max_edits: int, shifted: bool) -> Column:
+    """A line's :func:`_segment_keys` for both widths. Two lines that match meet at the width of the shorter."""
+    own, least = F.col("width"), F.col("least_width")
+    narrower = F.when(least < own, _segment_keys(least, max_edits, shifted)).otherwise(F.array())
+    return F.concat(_segment_keys(own, max_edits, shifted), narrower)
 
 
 def _segment_keys(width: Column, max_edits: int, shifted: bool) -> Column:
