@@ -43,6 +43,8 @@ def format_chats(
     Of equal conversations the smallest id stays. Only the order of turn numbers matters; nulls come last and ties go
     by a digest of the turn. Repeated rows count once. A null role is ``unknown``, a null text is empty, and rows
     without an id form one conversation. A marker inside a turn gets a space after its first character.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_or_empty()
     order = _nulls_last("turn").withField("digest", F.unhex(F.md5(F.concat(F.md5(role), text))))

@@ -118,7 +118,11 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """For each row: ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and their greatest overlaps, or 0."""
+    """For each row: ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and their greatest overlaps, or 0.
+
+    Every copy of a repeated row is reported, and a null or empty text is clean. Long texts are read whole, other
+    columns are ignored, and an empty table gives no rows.
+    """
     overlaps = ("question_overlap", "answer_overlap")
     worst = (F.max(name).alias(name) for name in overlaps)
     held = find_leaks(docs, items, rule).groupBy("row_key").agg(F.collect_set("item_id").alias("item_ids"), *worst)

@@ -67,6 +67,9 @@ def near_copy_classes(
     Two texts are near copies if at most ``max_edits`` edits lie between them, and at most one for every
     ``chars_per_edit`` characters of the shorter. A class is what such links connect. No link is false; each is found
     with high probability, and always for equal texts, which include repeated rows and null and empty texts.
+
+    A class of null ids has a null id. Long texts are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     if max_edits < 0 or chars_per_edit < 1:
         raise ValueError("max_edits must be at least 0 and chars_per_edit at least 1.")

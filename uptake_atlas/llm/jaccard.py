@@ -69,6 +69,8 @@ def jaccard_groups(
     ``shingle_words`` words, or all its words as one if it has fewer. Two rows link if their sets' similarity is
     ``threshold`` or more, so repeated rows link too. ``component_id`` is the smallest id that links lead to, or
     null if all are null. A text without words links with nothing. Shingles are compared by 64-bit hashes.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, threshold, part_rows, count_links=True)
     return grouped.selectExpr("row_key.doc_id", "size AS n_shingles", "head.doc_id AS component_id", "n_links")

@@ -61,6 +61,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = M
     """For each row: ``doc_id``, ``text`` without its ``repeated_lines``, ``n_removed`` and ``removed_lines``.
 
     A text that loses no line comes back unchanged, even if null; one that loses all becomes empty.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _cleaned(docs, max_edits, min_chars).select(
         "row_key.doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines"

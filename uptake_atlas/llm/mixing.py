@@ -61,6 +61,8 @@ def mix_schedule(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Colum
     ``tokens`` is a column of token counts; by default words are counted. A document is used if its middle lies
     within the quota, so a source misses its quota by at most half a document. A null source is a source. Documents
     without tokens, null counts included, are left out, and rows with the same id, text and source count once.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _schedule(docs, target, tokens).drop("key")
 

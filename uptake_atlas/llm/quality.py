@@ -82,6 +82,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
     The score is the mean of the lines' probabilities of being good, weighted by their visible characters. A blank
     line offers no evidence and follows its neighbours; a null or empty text is one blank line.
+
+    Null and repeated ids pass through as they are. Long texts are read whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     scored = map_texts(texts, model.assess, "score double, n_lines long, n_bad_lines long")

@@ -32,6 +32,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, limit: int
 
     The count is the ``tokenizers`` library's without added tokens; the string of a special token counts as one.
     Null and empty texts have none. The file is read by the submitting process, by default from ``TOKENIZER_DIR``.
+
+    Null and repeated ids pass through as they are. Long texts are read whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
     check_definition(definition)
