@@ -6,7 +6,7 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake_atlas.llm.corpus import text_or_empty
@@ -15,6 +15,16 @@ from uptake_atlas.workspace import materialise
 _REMEMBERED_STEPS = 10
 
 
+def lowest_draws(df: DataFrame, draw: Column, most: int) -> DataFrame:
+    """The ``most`` rows with the lowest 64-bit hash ``draw``.
+
+    A sort with a limit would send that many rows from every partition to one task. Only the draws low enough to
+    have a chance are let through to it.
+    """
+    share = min((2 * most + 100) / max(df.count(), 1), 1)
+    return df.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(most)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """The distinct ``(label, text)`` of at most ``max_labelled`` documents, drawn by a hash of their ids.
 
@@ -24,7 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> Da
     usable = labels.selectExpr("cast(doc_id AS long) AS doc_id", "cast(label AS int) AS label").where("label IN (0, 1)")
     agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     present = agreed.where("label = highest").join(texts, "doc_id", "left_semi")
-    drawn = materialise(present.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    drawn = materialise(lowest_draws(present, F.xxhash64("doc_id"), max_labelled))
     return materialise(texts.join(F.broadcast(drawn), "doc_id").select("label", "text").distinct())
 
 

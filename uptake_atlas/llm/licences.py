@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake_atlas.llm.corpus import keyed_texts, let
-from uptake_atlas.llm.fitting import fit_sigmoid
+from uptake_atlas.llm.fitting import fit_sigmoid, lowest_draws
 from uptake_atlas.llm.licence_texts import FAMILIES, UNKNOWN, labelled_paragraphs
 from uptake_atlas.operators.frames import with_costly_column
 from uptake_atlas.operators.joins import likely_among
@@ -29,6 +29,8 @@ MIN_TEMPLATE_SHARE = 0.6
 
 # A line feed ends a paragraph unless it only wraps a sentence, which then goes on in lower case.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|(?![^\p{L}\n]*\p{Ll}))"
+# Every paragraph has this gram once. It carries the intercepts, and counts the copies of a repeated row.
+_BIAS = ""
 _NOTICE_WORDS, _NOTICE_VARIANTS, _STATEMENT_VARIANTS = 20, 16, 3
 _SETTINGS = 512
 _HELD_OUT_ONE_IN = 4
@@ -36,7 +38,7 @@ _HELD_OUT_ONE_IN = 4
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Two tables whose size is fixed by the templates, whatever the corpus, and the classifier's constants.
+    """Two tables whose size is fixed by the templates, whatever the corpus, and the calibration's line.
 
     ``weights`` has each ``gram`` and what it adds to every family's log-odds against ``unknown``. ``templates`` has
     each ``template`` with its ``family``, every ``gram`` of two words in it, and their number as ``grams``.
@@ -44,7 +46,6 @@ class LicenceModel:
 
     weights: DataFrame
     templates: DataFrame
-    intercepts: list[float]
     calibration: tuple[float, float] = (1.0, 0.0)
 
 
@@ -64,13 +65,14 @@ def fit_licences(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> LicenceMo
     fitted = LogisticRegression(family="multinomial", regParam=2e-5, standardization=False, tol=1e-3).fit(training)
 
     coefficients, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    bias = (intercepts[1:] - intercepts[0]).round(4).tolist()
     by_gram = zip(vocabulary.vocabulary, (coefficients[1:] - coefficients[0]).T.round(4).tolist())
-    rows = [{"gram": gram, "weights": weights} for gram, weights in by_gram]
+    rows = [{"gram": gram, "weights": weights} for gram, weights in [*by_gram, (_BIAS, bias)]]
     weights = _table(docs.sparkSession, rows, "gram string, weights array<double>")
-    raw = LicenceModel(weights, templates, (intercepts[1:] - intercepts[0]).tolist())
+    raw = LicenceModel(weights, templates)
     held_out = examples.where("held_out").select("example", (F.col("family") != UNKNOWN).alias("known"), "grams")
     margins = _classify(held_out, raw).select("margin", F.col("known").cast("double")).collect()
-    return LicenceModel(weights, templates, raw.intercepts, fit_sigmoid(*np.array(sorted(margins)).T))
+    return LicenceModel(weights, templates, fit_sigmoid(*np.array(sorted(margins)).T))
 
 
 def find_licences(
@@ -86,9 +88,7 @@ def find_licences(
     ``min_template_share``. Case and punctuation do not matter. Repeated rows count once.
     """
     place, texts = ["row_key", "paragraph_no"], keyed_texts(docs)
-    # Numbering the rows keeps a repeated row from counting its evidence twice; the numbers decide nothing.
-    paragraphs = _paragraphs(texts.withColumn("row", F.monotonically_increasing_id()))
-    classified = _classify(paragraphs.select(*place, "row", let(_words("paragraph"), _grams).alias("grams")), model)
+    classified = _classify(_paragraphs(texts).select(*place, let(_words("paragraph"), _grams).alias("grams")), model)
     likely = classified.where(F.col("known_probability") >= min_probability)
     predicted = materialise(likely.select(*place, "family", "probability").dropDuplicates(place))
 
@@ -104,6 +104,9 @@ def licence_report(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
     ``licence`` is the family of the likeliest confirmed finding, the first on a tie. Without one, as in a null or
     empty text, it is ``unknown`` and the probability is null.
+
+    Null and repeated ids pass through as they are. Long texts are read whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     confirmed = F.col("confirmed")
     rank = F.when(confirmed, F.struct("probability", -F.col("paragraph_no"), "family"))
@@ -147,10 +150,10 @@ def _grams(words: Column) -> Column:
 
 
 def _classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Replace ``grams`` by the classifier's verdict. A paragraph without any gram that it knows gets no row."""
-    keys = paragraphs.drop("grams").columns
-    hits = paragraphs.select(*keys, F.explode_outer("grams").alias("gram")).join(F.broadcast(model.weights), "gram")
-    sums = (F.sum(F.col("weights")[at]) + intercept for at, intercept in enumerate(model.intercepts))
+    """Replace ``grams`` by the classifier's verdict."""
+    keys, grams = paragraphs.drop("grams").columns, F.explode_outer(F.concat("grams", F.lit([_BIAS]))).alias("gram")
+    hits = paragraphs.select(*keys, grams).join(F.broadcast(model.weights), "gram")
+    sums = (F.sum(F.col("weights")[at]) / F.count_if(F.col("gram") == _BIAS) for at in range(len(FAMILIES)))
     scored = with_costly_column(hits.groupBy(*keys).agg(F.array(*sums).alias("odds")), "top", F.array_max("odds"))
     rivals = F.aggregate("odds", F.lit(0.0), lambda total, odds: total + F.exp(odds - F.col("top")))
     margins = with_costly_column(scored, "rivals", rivals).withColumn("margin", F.col("top") + F.log("rivals"))
@@ -171,7 +174,7 @@ def _template_shares(paragraphs: DataFrame, templates: DataFrame) -> DataFrame:
 
 def _ordinary_paragraphs(docs: DataFrame, templates: DataFrame, most: int) -> DataFrame:
     """The ``words`` of a sample of the corpus's paragraphs, without those that resemble a template."""
-    drawn = _paragraphs(keyed_texts(docs).orderBy(F.xxhash64("row_key")).limit(most))
+    drawn = _paragraphs(lowest_draws(keyed_texts(docs), F.xxhash64("row_key"), most))
     sample = drawn.orderBy(F.xxhash64("row_key", "paragraph_no")).limit(most)
     sample = materialise(sample.select(_words("paragraph").alias("words")).distinct())
     shares = _template_shares(sample.selectExpr("words AS whole", "words"), templates)
@@ -182,17 +185,17 @@ def _ordinary_paragraphs(docs: DataFrame, templates: DataFrame, most: int) -> Da
 def _examples(labelled: DataFrame, ordinary: DataFrame) -> DataFrame:
     """``(example, family, grams, held_out)``: ordinary paragraphs, and each labelled one as it is and in variants.
 
-    A variant is set inside an ordinary paragraph, and a long notice also loses a tenth of its words.
+    Every other variant is set inside an ordinary paragraph, and one of a long notice loses a tenth of its words.
     """
     is_notice, variant = F.size("words") >= _NOTICE_WORDS, F.col("variant")
     count = F.when(is_notice, _NOTICE_VARIANTS).otherwise(_STATEMENT_VARIANTS)
     variants = labelled.withColumn("variant", F.explode(F.sequence(F.lit(0), count - 1)))
     example = F.xxhash64("template", "variant")
     settings = ordinary.groupBy(F.pmod(F.xxhash64("words"), F.lit(_SETTINGS)).alias("slot"))
-    slot = F.when(variant % 2 == 1, F.pmod(example, F.lit(_SETTINGS)))
+    slot = F.pmod(example, F.lit(_SETTINGS))
     placed = variants.withColumn("slot", slot).join(settings.agg(F.min("words").alias("setting")), "slot", "left")
     spared = F.filter("words", lambda _, at: ~is_notice | (variant == 0) | (F.xxhash64(example, at) % 10 != 0))
-    words = F.concat(F.coalesce("setting", F.array()), spared)
+    words = F.concat(F.coalesce(F.when(variant % 2 == 1, F.col("setting")), F.array()), spared)
 
     made = placed.select(example.alias("example"), "family", words.alias("words"), (variant > 0).alias("is_spare"))
     found = ordinary.select(F.xxhash64("words"), F.lit(UNKNOWN), "words", F.lit(True))
