@@ -87,12 +87,15 @@ def home_cores(
 
     Each part is judged beside the same few residents, numbered from 1 in ``probe``, with what ``fetch`` adds.
     """
-    crowded = skew_join(guests, guests.groupBy("home").agg(limit.parts().alias("parts")).where("parts > 2"), "home")
-    drawn = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("node", "home")))
-    probes = crowded.where("resident").withColumn("probe", drawn).where(F.col("probe") <= _PROBES)
+    founder, tile_of = F.expr("min(if(resident, node, NULL))").alias("founder"), F.xxhash64("home", "part")
+    crowded = guests.groupBy("home").agg(limit.parts().alias("parts"), founder).where("parts > 2")
+    own = skew_join(guests, crowded, "home").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    # The probes all come from one part that is sure to have a resident, so no window holds a whole home.
+    drawn = F.row_number().over(Window.partitionBy(tile_of).orderBy(F.xxhash64("node", "home")))
+    pool = own.where("resident AND part = pmod(xxhash64(founder), parts)")
+    probes = pool.withColumn("probe", drawn).where(F.col("probe") <= _PROBES)
     lent = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    own = crowded.withColumns({"probe": F.lit(0), "part": F.pmod(F.xxhash64("node"), "parts")})
-    members = materialise(own.unionByName(lent).withColumn("tile", F.xxhash64("home", "part")))
+    members = materialise(own.withColumn("probe", F.lit(0)).unionByName(lent).withColumn("tile", tile_of))
     if members.isEmpty():
         return members.withColumn("copies", F.lit(0)).select(*_CORE_FIELDS).limit(0)
 
