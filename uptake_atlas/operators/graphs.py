@@ -33,9 +33,11 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     links = materialise(links.select("a", "b").where("a != b"))
     node_type = links.schema["a"].dataType.simpleString()
     merges = []
-    while not links.isEmpty():
+    while count := links.count():
         draws = {f"draw_{end}": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
-        chunks = _with_chunk(links, links_per_chunk).withColumns(draws).groupBy("chunk")
+        # A chunk never spans partitions, so thin partitions are merged; each extra cut would cost passes.
+        merged = links.orderBy("a", "b").coalesce(-(-count // links_per_chunk))
+        chunks = _with_chunk(merged, links_per_chunk).withColumns(draws).groupBy("chunk")
         proposals = chunks.applyInArrow(_leaders, f"node {node_type}, draw long, leader {node_type}")
         leaders = materialise(proposals.groupBy("node").agg(F.min(F.struct("draw", "leader")).leader.alias("leader")))
         merges.append(leaders)
@@ -56,7 +58,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_chunk: int =
     Of equally near sources the lowest wins.
     """
     routes = materialise(sources.toDF("node").dropna().distinct().selectExpr("node", "0 AS hops", "node AS source"))
-    steps = _with_chunk(links.selectExpr("stack(2, a, b, b, a) AS (a, b)"), links_per_chunk)
+    steps = _with_chunk(links.selectExpr("stack(2, a, b, b, a) AS (a, b)").orderBy("a", "b"), links_per_chunk)
     for passes in itertools.count():
         # A route no longer than the number of passes is final, so steps into its node are spent.
         steps = materialise(
@@ -74,7 +76,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_chunk: int =
 
 def _with_chunk(links: DataFrame, size: int) -> DataFrame:
     """Cut the sorted links into chunks. Similar codes tend to be linked, so a chunk holds whole neighbourhoods."""
-    return links.orderBy("a", "b").withColumn("chunk", F.expr(f"monotonically_increasing_id() div {size}"))
+    return links.withColumn("chunk", F.expr(f"monotonically_increasing_id() div {size}"))
 
 
 def _numbered_ends(chunk: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
