@@ -150,7 +150,7 @@ def _grams(words: Column) -> Column:
 
 
 def _classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Replace ``grams`` by the classifier's verdict."""
+    """Replace ``grams`` by the likeliest ``family``, its ``probability`` and the ``margin`` over unknown."""
     keys, grams = paragraphs.drop("grams").columns, F.explode_outer(F.concat("grams", F.lit([_BIAS]))).alias("gram")
     hits = paragraphs.select(*keys, grams).join(F.broadcast(model.weights), "gram")
     sums = (F.sum(F.col("weights")[at]) / F.count_if(F.col("gram") == _BIAS) for at in range(len(FAMILIES)))
