@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from typing import Any
+from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -18,6 +19,21 @@ from uptake_atlas.llm.arrays import offsets_of, run_starts
 BLOCK_BYTES = 1 << 18
 
 Columns = Mapping[str, Any]
+_Model = TypeVar("_Model")
+
+
+class PerWorker(Generic[_Model]):
+    """A model of bounded size that each Python worker unpacks once, however many tasks it runs."""
+
+    def __init__(self, spark: SparkSession, model: _Model) -> None:
+        self._shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(model)})
+
+    def get(self) -> _Model:
+        """This worker's copy."""
+        held = self._shared.value
+        if "packed" in held:
+            held["model"] = cloudpickle.loads(held.pop("packed"))
+        return held["model"]
 
 
 def text_or_empty() -> Column:
