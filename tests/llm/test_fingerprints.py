@@ -1,14 +1,33 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_left
+from functools import partial
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.texts import documents, edit_distance, mistyped, prose
+from tests.llm.texts import WORDS, documents, edit_distance, mistyped, prose
+from uptake_atlas.llm.edit_bands import band_keys
 from uptake_atlas.llm.edit_embedding import CELLS, EditEmbedding, is_within_edits
-from uptake_atlas.llm.fingerprints import CHARS_PER_EDIT, MAX_EDITS, fingerprint, likeness, near_copy_classes
+from uptake_atlas.llm.edit_sieve import may_be_within_edits
+from uptake_atlas.llm.fingerprints import CHARS_PER_EDIT, fingerprint, likeness, near_copy_classes
+
+
+def reworded(rng, text, edits):
+    """The text with as many words replaced by made-up ones as ``edits`` allows."""
+    words = text.split(" ")
+    for at in rng.sample(range(len(words)), len(words)):
+        other = rng.choice(WORDS)
+        if edits and (cost := edit_distance(words[at], other)) <= edits:
+            words[at], edits = other, edits - cost
+    return " ".join(words)
+
+
+def with_header(rng, text, edits):
+    return "#" * edits + text
 
 
 def test_the_verifier_agrees_with_the_full_matrix():
@@ -19,19 +38,43 @@ def test_the_verifier_agrees_with_the_full_matrix():
         assert is_within_edits(left, right, limit) == (edit_distance(left, right) <= limit), (left, right, limit)
 
 
+def test_the_verifier_is_exact_at_large_limits():
+    rng = random.Random(1)
+    for _ in range(100):
+        left = "".join(rng.choices("ab😀 ", k=rng.randint(50, 250)))
+        right = mistyped(rng, left[rng.randint(0, 20) :] + "b" * rng.randint(0, 20), rng.randint(1, 40))
+        distance = edit_distance(left, right)
+        assert is_within_edits(left, right, distance) and not is_within_edits(right, left, distance - 1), (left, right)
+
+
+def test_the_sieve_keeps_every_pair_within_its_limit_and_few_others():
+    rng, texts, distances = random.Random(1), [], []
+    for _ in range(200):
+        text = prose(rng, 10)[: rng.randint(900, 1000)]
+        copy = mistyped(rng, text[rng.randint(0, 80) :] + "b" * rng.randint(0, 80), rng.randint(20, 60))
+        texts += [text, copy]
+        distances.append(bisect_left(range(300), True, key=partial(is_within_edits, text, copy)))
+    pairs, limits = np.arange(400).reshape(-1, 2), np.array(distances)
+    assert may_be_within_edits(texts, pairs, limits).all()
+    assert may_be_within_edits(texts, pairs, limits // 2).mean() < 0.1
+
+
 def test_a_fingerprint_does_not_depend_on_the_texts_beside_it():
     texts = ["", "a", "\n", "ÿ😀", *(prose(random.Random(lines), lines) for lines in range(1, 30))]
     embedding = EditEmbedding()
     together = embedding.fingerprints(texts)
     assert np.array_equal(together, np.vstack([embedding.fingerprints([text]) for text in texts]))
     assert len(set(map(bytes, together))) == len(texts)
+    assert np.array_equal(band_keys(texts), np.vstack([band_keys([text]) for text in texts]))
 
 
-def test_bands_find_nine_in_ten_of_the_most_distant_near_copies():
-    rng, embedding = random.Random(1), EditEmbedding()
-    texts = [prose(rng, rng.randint(1, 20)) for _ in range(400)]
-    copies = [mistyped(rng, text, min(MAX_EDITS, len(text) // CHARS_PER_EDIT)) for text in texts]
-    own, copied = (embedding.band_keys(embedding.fingerprints(side)) for side in (texts, copies))
+@pytest.mark.parametrize("edited", [mistyped, reworded, with_header])
+@pytest.mark.parametrize(("count", "lines", "chars"), [(400, (1, 1), 40), (400, (1, 20), None), (50, (60, 70), None)])
+def test_bands_find_nine_in_ten_of_the_most_distant_near_copies(edited, count, lines, chars):
+    rng = random.Random(1)
+    texts = [prose(rng, rng.randint(*lines))[:chars] for _ in range(count)]
+    copies = [edited(rng, text, len(text) // CHARS_PER_EDIT) for text in texts]
+    own, copied = band_keys(texts), band_keys(copies)
     assert (own == copied).any(axis=1).mean() >= 0.9
     assert not (own == np.roll(own, 1, axis=0)).any()
 
@@ -47,11 +90,22 @@ def test_likeness_follows_the_share_of_a_text_that_is_unchanged(spark):
 
 def test_planted_copies_form_classes_and_nothing_else_does(spark):
     rng = random.Random(1)
-    crowded, chained, short = prose(rng, 12), prose(rng, 30), "Too short to allow any edit."
+    crowded, chained, short = prose(rng, 12), prose(rng, 30), "Too short to edit."
     rows = [(100 + number, mistyped(rng, crowded, number % 3), 100) for number in range(60)]
-    rows += [(1, chained, 1), (2, chained + "x" * 8, 1), (3, chained + "x" * 16, 1), (4, chained + "x" * 25, 4)]
+    for doc_id, class_id, excess in [(1, 1, 0), (2, 1, 0), (3, 1, 1), (4, 4, 0)]:
+        rows.append((doc_id, chained, class_id))
+        chained += "x" * (len(chained) // CHARS_PER_EDIT + excess)
     rows += [(5, short, 5), (5, short, 5), (None, short, 5), (6, short + "!", 6), (8, None, 7), (7, "", 7)]
     rows += [(None, "nameless", None), *((200 + number, prose(rng), 200 + number) for number in range(20))]
     classes = near_copy_classes(documents(spark, [row[:2] for row in rows]), part_rows=8)
     found = classes.select("doc_id", "n_chars", F.length("fingerprint"), "class_id")
     assert_same_rows(found, [(doc_id, len(text or ""), CELLS, class_id) for doc_id, text, class_id in rows])
+
+
+def test_the_edits_allowed_grow_with_the_text(spark):
+    rng = random.Random(2)
+    long, short = prose(rng, 80)[:10_000], prose(rng, 1)[:60]
+    rows = [(1, long, 1), (2, long + " Read on.", 1), (3, reworded(rng, long, 480), 1)]
+    rows += [(4, reworded(rng, long, 1500), 4), (5, short, 5), (6, mistyped(rng, short, 2), 5), (7, "#" * 9 + short, 7)]
+    classes = near_copy_classes(documents(spark, [row[:2] for row in rows]))
+    assert_same_rows(classes.select("doc_id", "class_id"), [(doc_id, class_id) for doc_id, _, class_id in rows])

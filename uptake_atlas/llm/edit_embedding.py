@@ -21,8 +21,6 @@ from uptake_atlas.llm.arrays import code_points, scramble
 WALKS = 6
 CELLS_PER_WALK = 32
 CELLS = WALKS * CELLS_PER_WALK
-BANDS_PER_WALK = 5
-CELLS_PER_BAND = 10
 
 _END = 255
 _COIN_STEPS = 4096
@@ -30,6 +28,7 @@ _MOST_DRAWS, _MOST_STEPS = 64, 1 << 33
 _STEPS_PER_SWEEP = 64
 # For this few texts, stepping all walks together costs more than finishing each on its own, with the same result.
 _STRAGGLERS = 8
+_LEAST_COLUMNS = 16
 
 
 class EditEmbedding:
@@ -52,9 +51,6 @@ class EditEmbedding:
         self._cells_at = defaultdict(list)
         for (cell, _), step in np.ndenumerate(self._draws):
             self._cells_at[int(step)].append(cell)
-        shuffled = np.argsort(random(WALKS, BANDS_PER_WALK, CELLS_PER_WALK))[..., :CELLS_PER_BAND]
-        self._bands = (shuffled + CELLS_PER_WALK * np.arange(WALKS)[:, None, None]).reshape(-1, CELLS_PER_BAND)
-        self._band_multipliers = random(*self._bands.shape)
 
     def fingerprints(self, texts: Sequence[str]) -> np.ndarray:
         """A row of ``CELLS`` bytes for each text; all zero for an empty one. All walks advance together."""
@@ -78,10 +74,6 @@ class EditEmbedding:
                 prints[where] = np.where(sampled == _END, prints[where], _cell_value(sampled, step))
             places += self._coins[step % _COIN_STEPS].take(seen) >> walks & 1
 
-    def band_keys(self, prints: np.ndarray) -> np.ndarray:
-        """For each fingerprint, a hash of each band: a few cells sampled from one walk."""
-        return scramble(((prints[:, self._bands] + np.uint64(1)) * self._band_multipliers).sum(axis=2)).view(np.int64)
-
     def _finish(self, cells: np.ndarray, walk: int, step: int, rest: np.ndarray) -> None:
         """Take one walk from ``step`` over the ``rest`` of its text, a character at a time."""
         stays = self._stays[walk]
@@ -106,25 +98,58 @@ class EditEmbedding:
 
 
 def is_within_edits(left: str, right: str, max_edits: int) -> bool:
-    """Whether the edit distance is at most ``max_edits``, by following the farthest reach on each diagonal."""
-    goal, unreached = len(right) - len(left), -len(left) - 2
-    reach = {0: _slide(left, right, 0, 0)}
-    for edits in range(1, max_edits + 1):
-        if reach.get(goal) == len(left):
-            break
-        before, reach, spare = reach.get, {}, max_edits - edits
-        for shift in range(max(-edits, goal - spare, -len(left)), min(edits, goal + spare, len(right)) + 1):
-            place = max(before(shift - 1, unreached), before(shift, unreached) + 1, before(shift + 1, unreached) + 1)
-            reach[shift] = _slide(left, right, min(place, len(left), len(right) - shift), shift)
-    return reach.get(goal) == len(left)
-
-
-def _slide(left: str, right: str, place: int, shift: int) -> int:
-    """The first place from ``place`` on at which ``left`` ends or differs from ``right`` shifted."""
-    stride = 1
+    """Whether the edit distance is at most ``max_edits``.
+
+    This is Myers's bit-vector recurrence: ``rises`` and ``falls`` say how each cell of a column of the distance matrix
+    differs from the one above it. Only the rows from ``top`` to ``bottom``, which a path within the limit can cross,
+    are kept, and ``corner`` is the distance at ``top``. They move down after each stride of columns.
+    """
+    shorter, longer = sorted((left, right), key=len)
+    gap = len(longer) - len(shorter)
+    if gap > max_edits:
+        return False
+    # A common beginning or end costs no edits.
+    for _ in range(2):
+        common = _common_start(shorter, longer)
+        shorter, longer = shorter[common:][::-1], longer[common:][::-1]
+
+    slack, stride = (max_edits - gap) // 2, _LEAST_COLUMNS + max_edits // 2
+    top = bottom = corner = rises = falls = 0
+    places = {}
+    for start in range(0, len(shorter), stride):
+        end, passed = min(start + stride, len(shorter)), max(start - slack, 0) - top
+        corner += _climb(rises, falls, passed) + end - start
+        top, rises, falls = top + passed, rises >> passed, falls >> passed
+        places = defaultdict(int, {char: kept for char, bits in places.items() if (kept := bits >> passed)})
+        entering = longer[bottom : end + gap + slack]
+        for row, char in enumerate(entering, bottom - top):
+            places[char] |= 1 << row
+        rises |= ((1 << len(entering)) - 1) << (bottom - top)
+        bottom += len(entering)
+        rows = (1 << (bottom - top)) - 1
+        for char in shorter[start:end]:
+            matches = places[char]
+            free = (((matches & rises) + rises) ^ rises) | matches | falls
+            grows = (falls | ((free | rises) ^ rows)) << 1 | 1
+            rises, falls = ((free & rises) << 1 | ((free | grows) ^ rows)) & rows, grows & free & rows
+        # Distances never fall along the diagonal that leads to the last cell.
+        if corner + _climb(rises, falls, end + gap - top) > max_edits:
+            return False
+    return True
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """How much the distance grows down the first ``rows`` of a column."""
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _common_start(left: str, right: str) -> int:
+    """The first place at which ``left`` ends or differs from ``right``."""
+    place, stride = 0, 1
     while stride and place < len(left):
         piece = left[place : place + stride]
-        if right.startswith(piece, place + shift):
+        if right.startswith(piece, place):
             place, stride = place + len(piece), stride * 2
         else:
             stride //= 2

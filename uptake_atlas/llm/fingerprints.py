@@ -1,7 +1,7 @@
 """Fingerprints that are alike when texts are few edits apart, and the classes of near copies that they reveal.
 
 This catches what word shingles miss, such as typing and scanning errors in short texts. Texts that share a band of
-their fingerprints are candidates, and the edit distance itself decides.
+sampled characters are candidates, and the edit distance itself decides.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.llm.arrays import list_array
 from uptake_atlas.llm.corpus import Columns, keyed_texts, map_texts, text_udf
+from uptake_atlas.llm.edit_bands import band_keys
 from uptake_atlas.llm.edit_embedding import CELLS, EditEmbedding, is_within_edits
+from uptake_atlas.llm.edit_sieve import may_be_within_edits
 from uptake_atlas.llm.linking import (
     PART_ROWS,
     PartLimit,
@@ -34,12 +36,12 @@ from uptake_atlas.llm.linking import (
 from uptake_atlas.operators.joins import skew_join
 from uptake_atlas.workspace import materialise
 
-MAX_EDITS = 8
-CHARS_PER_EDIT = 100
+CHARS_PER_EDIT = 20
 
 # A block takes as many steps as its longest text, so large blocks waste the least.
 _BLOCK_BYTES = 1 << 24
 _CHARS_PER_PART = 1 << 22
+_MISSES_BEFORE_SIEVE = 8
 
 
 def fingerprint(text: Column, seed: int = 0) -> Column:
@@ -57,27 +59,27 @@ def likeness(left: Column, right: Column) -> Column:
 
 def near_copy_classes(
     docs: DataFrame,
-    max_edits: int = MAX_EDITS,
     chars_per_edit: int = CHARS_PER_EDIT,
     seed: int = 0,
     part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """For each row: ``row_key``, ``doc_id``, ``n_chars``, ``fingerprint``, and ``class_id``, its class's smallest id.
 
-    Two texts are near copies if at most ``max_edits`` edits lie between them, and at most one for every
-    ``chars_per_edit`` characters of the shorter. A class is what such links connect. No link is false; each is found
-    with high probability, and always for equal texts, which include repeated rows and null and empty texts.
+    Two texts are near copies if at most one edit for every ``chars_per_edit`` characters of the shorter lies between
+    them, however long they are. A class is what such links connect. No link is false; each is found with high
+    probability, and always for equal texts, which include repeated rows and null and empty texts. The bands are sized
+    for the default: links with a greater share of edits are found less often.
 
     A class of null ids has a null id. Long texts are read whole, other columns are ignored, and an empty table gives no
     rows.
     """
-    if max_edits < 0 or chars_per_edit < 1:
-        raise ValueError("max_edits must be at least 0 and chars_per_edit at least 1.")
+    if chars_per_edit < 1:
+        raise ValueError("chars_per_edit must be at least 1.")
     embedding = EditEmbedding(seed)
 
     def sketch(texts: list[str]) -> Columns:
         prints = embedding.fingerprints(texts)
-        keys = embedding.band_keys(prints)
+        keys = band_keys(texts, seed)
         return {"fingerprint": list(map(bytes, prints)), "bands": list_array(keys.ravel(), list(map(len, keys)))}
 
     texts = keyed_texts(docs).withColumns({"digest": F.unhex(F.md5("text")), "size": F.length("text").cast("long")})
@@ -88,8 +90,8 @@ def near_copy_classes(
         return with_texts(members.drop("size"), nodes, docs, "size", "bands")
 
     entries = nodes.where(F.col("size") >= chars_per_edit).select(F.explode("bands").alias("key"), "node", "size")
-    guests, limit = home_guests(entries, lambda size: size - max_edits), PartLimit(_CHARS_PER_PART, part_rows)
-    verify = partial(_verify, max_edits, chars_per_edit)
+    guests = home_guests(entries, lambda size: size - F.floor(size / (chars_per_edit + 1)))
+    limit, verify = PartLimit(_CHARS_PER_PART, part_rows), partial(_verify, chars_per_edit)
     cores = home_cores(guests, limit, fetch, partial(connected_to_probe, verify))
     candidates = into_tiles(fetch(materialise(seat_guests(guests, cores, limit))))
     links = map_tiles(candidates, verify, "node long, leader long").unionByName(core_links(cores).drop("links"))
@@ -99,14 +101,25 @@ def near_copy_classes(
     return rows.selectExpr("row_key", "row_key.doc_id", "size AS n_chars", "fingerprint", "class_id")
 
 
-def _verify(max_edits: int, chars_per_edit: int, tile: Tile) -> Columns:
-    """Join the tile's candidates into classes. A pair that is connected already needs no verifying."""
+def _verify(chars_per_edit: int, tile: Tile) -> Columns:
+    """Join the tile's candidates into classes. A pair that is connected already needs no verifying.
+
+    Pairs that share the most bands come first. Once several have failed, the rest are sieved together.
+    """
     sizes, bands, leaders = tile["size"], np.stack(tile["bands"]), np.arange(len(tile["node"]))
-    limits = np.minimum(max_edits, np.minimum.outer(sizes, sizes) // chars_per_edit)
+    limits = np.minimum.outer(sizes, sizes) // chars_per_edit
     is_due = owed_pairs(tile, leaders[:, None], leaders) & (np.abs(sizes[:, None] - sizes) <= limits)
-    for left, right in np.argwhere(is_due & (bands[:, None] == bands).any(axis=2)).tolist():
-        texts, limit = (tile["text"][left], tile["text"][right]), int(limits[left, right])
-        if leaders[left] != leaders[right] and is_within_edits(*texts, limit):
+    shared = (bands[:, None] == bands).sum(axis=2) * is_due
+    pairs, misses = np.argwhere(shared)[np.argsort(shared[shared > 0])].tolist(), 0
+    while pairs:
+        left, right = pairs.pop()
+        if leaders[left] == leaders[right]:
+            continue
+        if is_within_edits(tile["text"][left], tile["text"][right], int(limits[left, right])):
             leaders[leaders == leaders[right]] = leaders[left]
+        elif (misses := misses + 1) == _MISSES_BEFORE_SIEVE and pairs:
+            rest = np.array(pairs)
+            rest = rest[np.not_equal(*leaders[rest.T])]
+            pairs = rest[may_be_within_edits(tile["text"], rest, limits[tuple(rest.T)])].tolist()
     followers = leaders != np.arange(len(leaders))
     return {"node": tile["node"][followers], "leader": tile["node"][leaders[followers]]}
