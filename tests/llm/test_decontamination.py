@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.texts import documents, prose, sentence, with_clashing_columns
+from tests.llm.texts import WORDS, documents, prose, sentence, with_clashing_columns
 from uptake_atlas.llm.decontamination import contamination_report, find_leaks, split_items, without_contaminated
 from uptake_atlas.llm.wand import BlockMaxIndex
 
@@ -64,6 +65,39 @@ def test_copies_are_caught_however_they_are_dressed_and_lookalikes_are_not(spark
     assert_same_rows(kept.select("doc_id", "text"), [case[:2] for case in cases if not case[2]])
 
 
+def is_plain_leak(question, answer, text):
+    def shared(part, width):
+        runs = {tuple(text[at : at + width]) for at in range(len(text) - width + 1)}
+        starts = [at for at in range(len(part) - width + 1) if tuple(part[at : at + width]) in runs]
+        return len({at + step for at in starts for step in range(width)})
+
+    counts = [(shared(part, min(4, len(part))), len(part)) for part in (question, answer) if part]
+    copied = sum(count for count, size in counts if count >= size / 2)
+    return copied >= min(10, len(question + answer) / 2) or shared(question + answer, 13) > 0
+
+
+def test_retrieval_loses_nothing_that_verifying_every_pair_finds(spark):
+    rng = random.Random(1)
+    # Made-up items whose questions use few, common words, and so weigh little beside their answers.
+    sizes = [(10, 40), (11, 60), (14, 30), (40, 10), (120, 50), (9, 1), (3, 3), (2, 0), (5, 4), (2, 12), (20, 20)] * 2
+    pairs = [(rng.choices(WORDS[:25], k=asked), rng.choices(WORDS[25:500], k=told)) for asked, told in sizes]
+
+    def amid(*pieces):
+        return [word for piece in (*pieces, []) for word in rng.choices(WORDS[500:], k=rng.randint(0, 200)) + piece]
+
+    texts = []
+    for question, answer in pairs:
+        scattered = [question[at : at + 4] for at in range(0, len(question), 5)]
+        texts += [amid(question), amid(answer), amid(question + answer), amid(*scattered)]
+        texts += [amid(question[:12]), amid(question[:13]), amid(question[-7:] + answer[:6])]
+    rows = [(at, " ".join(question), " ".join(answer)) for at, (question, answer) in enumerate(pairs)]
+    benchmark = spark.createDataFrame(rows, "item_id long, question string, answer string")
+    found = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark)
+    every_pair = product(enumerate(texts), enumerate(pairs))
+    expected = [(doc_id, item_id) for (doc_id, text), (item_id, pair) in every_pair if is_plain_leak(*pair, text)]
+    assert_same_rows(found.select("row_key.doc_id", "item_id"), expected)
+
+
 def test_evidence_is_the_same_however_the_index_is_sharded(spark, items):
     (_, question, answer), (_, other_question, _) = ITEMS[8:10]
     docs = documents(spark, [(1, f"😀 see: {question} {answer} bye"), (2, other_question)])

@@ -1,8 +1,9 @@
 """Finding the training documents that hold items of a benchmark.
 
-Items are indexed by BM25 in short segments, and every passage of every document is a query. Passages overlap so
-that a copied segment lies wholly in one. Whatever scores above a threshold is then verified by the runs of words
-that the document shares with the item's question and with its answer. No text is shuffled.
+Questions and answers are indexed by BM25 in short segments, and every passage of every document is a query. Passages
+overlap so that a copied segment lies wholly in one. What they retrieve is verified by the runs of words that the
+document shares with the item's question and with its answer. A single shared run scores enough to retrieve its
+segment, so nothing is lost that verification would accept. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from uptake_atlas.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    run_starts,
     translate,
 )
 from uptake_atlas.llm.corpus import Columns, keyed_rows, keyed_texts, map_texts, text_udf
@@ -35,7 +37,6 @@ from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.workspace import materialise
 
 SEGMENT_WORDS = 32
-PASSAGE_WORDS = 64
 INDEX_WORDS = 500_000
 
 # The usual BM25 constants for term saturation and length normalisation.
@@ -55,16 +56,23 @@ _LEAK_FIELDS = {
 class LeakRule:
     """When a document holds an item.
 
-    A passage retrieves a segment if it reaches ``min_bm25`` of the score that the segment gives itself. The overlap
-    of a question or answer is the share of its words that lie in runs of ``run_words`` found near those passages.
-    The parts with ``min_overlap`` must together share ``min_words`` words, or that share of a shorter item's, so
-    that a common answer alone condemns nothing.
+    The overlap of a question or answer is the share of its words that lie in runs of ``run_words`` which the document
+    has too. The parts with ``min_overlap`` must together share ``min_words`` words, or that share of a shorter
+    item's, so that a common answer alone condemns nothing. An unbroken copy of ``long_run_words`` words of the item
+    is a leak whatever its share.
+
+    A part shorter than a run must be found whole. If it cannot make a leak alone, it counts only near the other part.
     """
 
-    min_bm25: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
+    long_run_words: int = 13
+
+    @property
+    def segment_words(self) -> int:
+        """Segments overlap by half, and are long enough for every run to lie wholly in one."""
+        return max(SEGMENT_WORDS, 2 * self.run_words)
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -88,18 +96,22 @@ def find_leaks(
     Items are indexed in shards of about ``index_words`` words, which bounds what is sent to the tasks. Each shard
     costs one pass over the documents; BM25's statistics are those of all items.
     """
-    if not 0 < rule.min_bm25 <= 1 or not 0 < rule.min_overlap <= 1 or min(rule.run_words, rule.min_words) < 1:
+    if not 0 < rule.min_overlap <= 1 or min(rule.run_words, rule.min_words) < 1:
         raise ValueError("Shares must be above 0 and at most 1, and numbers of words at least 1.")
+    if rule.long_run_words < 2 * rule.run_words - 1:
+        raise ValueError("A long run needs 2 * run_words - 1 words, to hold a run of the question or of the answer.")
     words = text_udf(_word_lists, "array<long>")
     parts = [words(F.coalesce(F.col(part).cast("string"), F.lit(""))).alias(part) for part in ("question", "answer")]
     split = items.select("item_id", *parts).distinct()
     split = split.selectExpr("item_id", "size(question) AS question_words", "concat(question, answer) AS words")
     numbered = materialise(split.withColumn("item", F.monotonically_increasing_id())).where("size(words) > 0")
 
-    last_start, stride = F.greatest(F.size("words") - SEGMENT_WORDS, F.lit(0)), SEGMENT_WORDS // 2
+    both = F.expr("array(slice(words, 1, question_words), slice(words, question_words + 1, size(words)))")
+    apart = numbered.select("item", F.explode(both).alias("words")).where("size(words) > 0")
+    last_start, stride = F.greatest(F.size("words") - rule.segment_words, F.lit(0)), rule.segment_words // 2
     starts = F.sequence(F.lit(0), last_start + (stride - 1), F.lit(stride))
-    cuts = F.transform(starts, lambda start: F.slice("words", F.least(start, last_start) + 1, SEGMENT_WORDS))
-    segments = numbered.select("item", F.explode(cuts).alias("words"))
+    cuts = F.transform(starts, lambda start: F.slice("words", F.least(start, last_start) + 1, rule.segment_words))
+    segments = apart.select("item", F.explode(cuts).alias("words"))
     count, total = segments.agg(F.count("*"), F.sum(F.size("words"))).first()
     terms = segments.select("item", F.explode(F.array_distinct("words")).alias("term"))
     idf = terms.groupBy("term").agg(F.log1p((count + 0.5 - F.count("*")) / (F.count("*") + 0.5)).alias("idf"))
@@ -111,7 +123,7 @@ def find_leaks(
         in_shard = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
         if not numbered.where(in_shard).isEmpty():
             weights = idf.join(terms.where(in_shard), "term", "left_semi")
-            index = _ItemIndex(numbered.where(in_shard), segments.where(in_shard), weights, total / count)
+            index = _ItemIndex(numbered.where(in_shard), segments.where(in_shard), weights, total / count, rule)
             found.append(materialise(map_texts(texts, partial(_leaks, index, rule), schema, _BLOCK_BYTES).distinct()))
     leaks = union_by_name(found).join(numbered.select("item", "item_id"), "item")
     return leaks.select("row_key", "item_id", *_LEAK_FIELDS).drop("item")
@@ -138,9 +150,11 @@ def without_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = Lea
 
 
 class _ItemIndex:
-    """One shard of items: their words, and a BM25 index in which each segment's impacts add up to 1."""
+    """One shard of items: their words, and a BM25 index in which each segment's lightest run scores 1."""
 
-    def __init__(self, items: DataFrame, segments: DataFrame, idf: DataFrame, mean_length: float) -> None:
+    def __init__(
+        self, items: DataFrame, segments: DataFrame, idf: DataFrame, mean_length: float, rule: LeakRule
+    ) -> None:
         held = items.select("item", "question_words", "words").toArrow().sort_by("item")
         self.items, self.question_words = held["item"].to_numpy(), held["question_words"].to_numpy()
         lists = held["words"].combine_chunks()
@@ -151,18 +165,50 @@ class _ItemIndex:
         self.item_of_segment = np.searchsorted(self.items, cut["item"].to_numpy())
         lists = cut["words"].combine_chunks()
         lengths = lists.value_lengths().to_numpy()
-        postings = owners(lengths) << 32 | self.terms.get_indexer(lists.flatten().to_numpy())
-        postings, uses = np.unique(postings, return_counts=True)
+        words = lists.flatten().to_numpy()
+        postings = owners(lengths) << 32 | self.terms.get_indexer(words)
+        postings, posting_of_word, uses = np.unique(postings, return_inverse=True, return_counts=True)
         entries, terms = postings >> 32, postings & 0xFFFFFFFF
         saturation = uses * (_K1 + 1) / (uses + _K1 * (1 - _B + _B * lengths[entries] / mean_length))
         impacts = weights["idf"].to_numpy()[terms] * saturation
-        self.postings = BlockMaxIndex(terms, entries, impacts / np.bincount(entries, impacts)[entries])
+        shares = impacts / np.bincount(entries, impacts)[entries]
+        self.thresholds = _lightest_runs(posting_of_word, shares, lengths, rule.run_words)
+        self.postings = BlockMaxIndex(terms, entries, shares / self.thresholds[entries])
+
+        # A minor part makes a leak only together with the other part, which therefore retrieves the item.
+        sizes = np.diff(self.offsets)[self.item_of_segment]
+        is_too_few = lengths < np.minimum(rule.min_words, rule.min_overlap * sizes)
+        self.is_minor = (lengths < rule.run_words) & is_too_few & (2 * lengths < sizes)
+        widths, self._runs = np.minimum(lengths, rule.run_words), {}
+        for width in distinct(widths[~self.is_minor]).tolist():
+            chosen = (widths == width) & ~self.is_minor
+            starts = ranges(offsets_of(lengths)[:-1][chosen], lengths[chosen] - width + 1)
+            self._runs[width] = pd.Index(distinct(gram_hashes(words.view(np.uint64), width)[starts]))
+
+    def query_terms(self, words: np.ndarray) -> np.ndarray:
+        """The term of each word that lies in a run of some segment. Others are no evidence, and get -1."""
+        terms = np.full(len(words), -1)
+        for width, runs in self._runs.items():
+            places = _covered(runs.get_indexer(gram_hashes(words, width)) >= 0, width)
+            terms[places] = self.terms.get_indexer(words[places].view(np.int64))
+        return terms
 
     def parts(self, row: int) -> list[np.ndarray]:
         """The words of an item's question and of its answer."""
         return np.split(self.words[self.offsets[row] : self.offsets[row + 1]], [self.question_words[row]])
 
 
+def _lightest_runs(postings: np.ndarray, shares: np.ndarray, lengths: np.ndarray, run_words: int) -> np.ndarray:
+    """The least share of each segment's score that one of its runs has, given the ``postings`` of their words."""
+    counts = np.maximum(lengths - run_words, 0) + 1
+    offsets, segments = offsets_of(lengths), owners(counts)
+    places = np.add.outer(ranges(offsets[:-1], counts), np.arange(run_words))
+    runs = np.sort(postings[np.minimum(places, offsets[segments + 1, None] - 1)])
+    # A query holds a repeated word once.
+    scores = (shares[runs] * (np.diff(runs, prepend=-1) != 0)).sum(axis=1)
+    return np.minimum.reduceat(scores, run_starts(segments))
+
+
 def _words(texts: Sequence[str]) -> Words:
     points, text_offsets = code_points(texts)
     words = hashed_words(translate(points, lambda char: ord(char.lower()[0]) * char.isalnum()), text_offsets)
@@ -178,35 +224,41 @@ def _word_lists(texts: list[str]) -> Sequence:
 def _leaks(index: _ItemIndex, rule: LeakRule, texts: list[str]) -> Columns:
     words = _words(texts)
     leaks = []
-    for (text, row), (bm25, first, last) in _retrieve(index, rule.min_bm25, words).items():
+    for (text, row), (bm25, first, last) in _retrieve(index, rule.segment_words, words).items():
         parts = index.parts(row)
         reach = sum(map(len, parts))
         nearby = slice(max(first - reach, words.offsets[text]), min(last + reach, words.offsets[text + 1]))
         shared, places = zip(*(_shared_runs(part, words.hashes[nearby], rule.run_words) for part in parts))
         overlaps = [count / len(part) if len(part) else None for count, part in zip(shared, parts)]
         copied = [part for part, overlap in enumerate(overlaps) if (overlap or 0) >= rule.min_overlap]
-        if sum(shared[part] for part in copied) >= min(rule.min_words, rule.min_overlap * reach):
-            span = np.concatenate([places[part] for part in copied]) + nearby.start
+        is_enough = sum(shared[part] for part in copied) >= min(rule.min_words, rule.min_overlap * reach)
+        evidence = [places[part] for part in copied if is_enough]
+        if reach >= rule.long_run_words:
+            evidence.append(_shared_runs(np.concatenate(parts), words.hashes[nearby], rule.long_run_words)[1])
+        if any(map(len, evidence)):
+            span = np.concatenate(evidence) + nearby.start
             leaks.append((text, index.items[row], bm25, *overlaps, words.starts[span.min()], words.ends[span.max()]))
     return {name: [leak[place] for leak in leaks] for place, name in enumerate(("row", *_LEAK_FIELDS))}
 
 
-def _retrieve(index: _ItemIndex, min_bm25: float, words: Words) -> dict[tuple[int, int], tuple[float, int, int]]:
+def _retrieve(index: _ItemIndex, stride: int, words: Words) -> dict[tuple[int, int], tuple[float, int, int]]:
     """For each text and item that its passages retrieve: the best score, and the words that those passages span."""
-    stride = PASSAGE_WORDS - SEGMENT_WORDS
-    per_text = 1 + -(-np.maximum(np.diff(words.offsets) - PASSAGE_WORDS, 0) // stride)
+    passage_words = 2 * stride
+    per_text = 1 + -(-np.maximum(np.diff(words.offsets) - passage_words, 0) // stride)
     text_of = owners(per_text)
     starts = words.offsets[text_of] + ranges(0, per_text) * stride
-    lengths = np.minimum(PASSAGE_WORDS, words.offsets[text_of + 1] - starts)
-    terms = index.terms.get_indexer(words.hashes.view(np.int64))[ranges(starts, lengths)]
+    lengths = np.minimum(passage_words, words.offsets[text_of + 1] - starts)
+    terms = index.query_terms(words.hashes)[ranges(starts, lengths)]
     queries = distinct((owners(lengths) << 32 | terms)[terms >= 0])
 
     hits = defaultdict(list)
-    # A whole segment's impacts may add up to a shade under 1.
-    for passage, segment, score in zip(*index.postings.search(queries >> 32, queries & 0xFFFFFFFF, min_bm25 - 1e-9)):
-        hits[text_of[passage], index.item_of_segment[segment]].append((round(score, 9), starts[passage]))
+    # The impacts of a segment's lightest run may add up to a shade under 1.
+    for passage, segment, score in zip(*index.postings.search(queries >> 32, queries & 0xFFFFFFFF, 1 - 1e-9)):
+        if not index.is_minor[segment]:
+            share = round(score * index.thresholds[segment], 9)
+            hits[text_of[passage], index.item_of_segment[segment]].append((share, starts[passage]))
     return {
-        key: (max(found)[0], min(start for _, start in found), max(start for _, start in found) + PASSAGE_WORDS)
+        key: (max(found)[0], min(start for _, start in found), max(start for _, start in found) + passage_words)
         for key, found in hits.items()
     }
 
@@ -215,8 +267,9 @@ def _shared_runs(part: np.ndarray, text: np.ndarray, run_words: int) -> tuple[in
     """How many words of ``part`` lie in runs that ``text`` has too, and which words of ``text`` those runs cover."""
     width = max(min(run_words, len(part)), 1)
     part_runs, text_runs = gram_hashes(part, width), gram_hashes(text, width)
+    return len(_covered(np.isin(part_runs, text_runs), width)), _covered(np.isin(text_runs, part_runs), width)
 
-    def covered(runs: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return distinct(np.add.outer(np.flatnonzero(np.isin(runs, others)), np.arange(width)).ravel())
 
-    return len(covered(part_runs, text_runs)), covered(text_runs, part_runs)
+def _covered(is_start: np.ndarray, width: int) -> np.ndarray:
+    """The places that lie in the runs of ``width`` words which start where ``is_start`` holds."""
+    return distinct(np.add.outer(np.flatnonzero(is_start), np.arange(width)).ravel())
