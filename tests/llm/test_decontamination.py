@@ -109,6 +109,30 @@ def test_evidence_is_the_same_however_the_index_is_sharded(spark, items):
     assert whole[1][2:] == (1.0, 0.0, 0, len(other_question) - 1)
 
 
+def test_shards_are_built_and_loaded_without_collecting_items(spark, items, monkeypatch):
+    collected = set()
+
+    def watched(collect):
+        def run(frame):
+            collected.update(kind for _, kind in frame.dtypes)
+            return collect(frame)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas"):
+            patch.setattr(type(items), name, watched(getattr(type(items), name)))
+        leaks = find_leaks(documents(spark, [item[:2] for item in ITEMS]), items, index_words=800)
+    assert collected <= {"bigint", "string"}
+    assert_same_rows(leaks.select("row_key.doc_id", "item_id"), [(at, at) for at, _, _ in ITEMS])
+
+
+def test_shards_reach_the_tasks_from_a_store_that_is_not_mounted(spark, items, monkeypatch):
+    monkeypatch.setattr("uptake_atlas.llm.decontamination._mounted_path", lambda uri: None)
+    leaks = find_leaks(documents(spark, [item[:2] for item in ITEMS]), items, index_words=800)
+    assert_same_rows(leaks.select("row_key.doc_id", "item_id"), [(at, at) for at, _, _ in ITEMS])
+
+
 def test_an_empty_benchmark_condemns_nothing(spark, items):
     assert_same_rows(contamination_report(documents(spark, [(1, "text")]), items.limit(0)), [(1, False, [], 0.0, 0.0)])
 

@@ -9,12 +9,16 @@ segment, so nothing is lost that verification would accept. No text is shuffled.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +35,7 @@ from uptake_atlas.llm.arrays import (
     run_starts,
     translate,
 )
-from uptake_atlas.llm.corpus import Columns, keyed_rows, keyed_texts, map_texts, text_udf
+from uptake_atlas.llm.corpus import Columns, PerWorker, keyed_rows, keyed_texts, map_texts, text_udf
 from uptake_atlas.llm.wand import BlockMaxIndex
 from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.workspace import materialise
@@ -93,8 +97,8 @@ def find_leaks(
     or wordless part has a null overlap, an item without words is never found, and repeated rows count once.
     ``start`` and ``end`` are code points, from the first to the last shared run.
 
-    Items are indexed in shards of about ``index_words`` words, which bounds what is sent to the tasks. Each shard
-    costs one pass over the documents; BM25's statistics are those of all items.
+    Items are indexed in shards of about ``index_words`` words, which bounds what a task holds. Tasks build
+    the shards, and each costs one pass over the documents; BM25's statistics are those of all items.
     """
     if not 0 < rule.min_overlap <= 1 or min(rule.run_words, rule.min_words) < 1:
         raise ValueError("Shares must be above 0 and at most 1, and numbers of words at least 1.")
@@ -116,15 +120,22 @@ def find_leaks(
     terms = segments.select("item", F.explode(F.array_distinct("words")).alias("term"))
     idf = terms.groupBy("term").agg(F.log1p((count + 0.5 - F.count("*")) / (F.count("*") + 0.5)).alias("idf"))
 
-    texts, shards = keyed_texts(docs), -(-(total or 0) // index_words)
+    shard = F.pmod(F.xxhash64("item"), F.lit(-(-(total or 1) // index_words))).alias("shard")
+    rows = numbered.select(shard, F.struct("item", "question_words", "words").alias("held"))
+    weights = terms.select(shard, "term").distinct().join(idf, "term")
+    for more in (
+        segments.select(shard, F.struct("item", "words").alias("segment")),
+        weights.select("shard", F.struct("term", "idf").alias("weight")),
+    ):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    build = partial(_packed_index, total / count if count else 0.0, rule)
+    shards = materialise(rows.groupBy("shard").applyInArrow(lambda table: build(table), "shard long, packed binary"))
+
+    texts = keyed_texts(docs)
     no_leak = (F.lit(None).cast(kind).alias(name) for name, kind in _LEAK_FIELDS.items())
     found, schema = [texts.limit(0).select("row_key", *no_leak)], ", ".join(map(" ".join, _LEAK_FIELDS.items()))
-    for shard in range(shards):
-        in_shard = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
-        if not numbered.where(in_shard).isEmpty():
-            weights = idf.join(terms.where(in_shard), "term", "left_semi")
-            index = _ItemIndex(numbered.where(in_shard), segments.where(in_shard), weights, total / count, rule)
-            found.append(materialise(map_texts(texts, partial(_leaks, index, rule), schema, _BLOCK_BYTES).distinct()))
+    for index in _stored_indexes(shards):
+        found.append(materialise(map_texts(texts, partial(_leaks, index, rule), schema, _BLOCK_BYTES).distinct()))
     leaks = union_by_name(found).join(numbered.select("item", "item_id"), "item")
     return leaks.select("row_key", "item_id", *_LEAK_FIELDS).drop("item")
 
@@ -152,15 +163,12 @@ def without_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = Lea
 class _ItemIndex:
     """One shard of items: their words, and a BM25 index in which each segment's lightest run scores 1."""
 
-    def __init__(
-        self, items: DataFrame, segments: DataFrame, idf: DataFrame, mean_length: float, rule: LeakRule
-    ) -> None:
-        held = items.select("item", "question_words", "words").toArrow().sort_by("item")
+    def __init__(self, items: pa.Table, cut: pa.Table, weights: pa.Table, mean_length: float, rule: LeakRule) -> None:
+        held = items.sort_by("item")
         self.items, self.question_words = held["item"].to_numpy(), held["question_words"].to_numpy()
         lists = held["words"].combine_chunks()
         self.words, self.offsets = lists.flatten().to_numpy().view(np.uint64), offsets_of(lists.value_lengths())
 
-        weights, cut = idf.toArrow(), segments.toArrow()
         self.terms = pd.Index(weights["term"].to_numpy())
         self.item_of_segment = np.searchsorted(self.items, cut["item"].to_numpy())
         lists = cut["words"].combine_chunks()
@@ -198,6 +206,41 @@ class _ItemIndex:
         return np.split(self.words[self.offsets[row] : self.offsets[row + 1]], [self.question_words[row]])
 
 
+class _StoredIndex:
+    """A shard's index in a Parquet file on a mounted folder, which a task reads when it first needs it."""
+
+    def __init__(self, path: str, shard: int) -> None:
+        self._path, self._shard, self._index = path, shard, None
+
+    def get(self) -> _ItemIndex:
+        """This task's copy."""
+        if self._index is None:
+            own = pq.read_table(self._path, filters=[("shard", "=", self._shard)], partitioning=None, use_threads=False)
+            self._index = cloudpickle.loads(own["packed"][0].as_buffer())
+        return self._index
+
+
+def _packed_index(mean_length: float, rule: LeakRule, rows: pa.Table) -> pa.Table:
+    tables = (pa.Table.from_struct_array(rows[kind].drop_null()) for kind in ("held", "segment", "weight"))
+    packed = cloudpickle.dumps(_ItemIndex(*tables, mean_length, rule))
+    return pa.table({"shard": rows["shard"][:1], "packed": [packed]})
+
+
+def _stored_indexes(shards: DataFrame) -> Iterator[_StoredIndex | PerWorker[_ItemIndex]]:
+    """How tasks get each written shard. From a store that only Spark can open, it is relayed as a broadcast."""
+    for shard, file in sorted(shards.select("shard", F.input_file_name()).collect()):
+        if path := _mounted_path(file):
+            yield _StoredIndex(path, shard)
+        else:
+            packed = shards.where(F.col("shard") == shard).first()["packed"]
+            yield PerWorker(shards.sparkSession, cloudpickle.loads(packed))
+
+
+def _mounted_path(uri: str) -> str | None:
+    parsed = urlparse(uri)
+    return unquote(parsed.path) if parsed.scheme == "file" else None
+
+
 def _lightest_runs(postings: np.ndarray, shares: np.ndarray, lengths: np.ndarray, run_words: int) -> np.ndarray:
     """The least share of each segment's score that one of its runs has, given the ``postings`` of their words."""
     counts = np.maximum(lengths - run_words, 0) + 1
@@ -221,8 +264,8 @@ def _word_lists(texts: list[str]) -> Sequence:
     return list_array(words.hashes.view(np.int64), np.diff(words.offsets))
 
 
-def _leaks(index: _ItemIndex, rule: LeakRule, texts: list[str]) -> Columns:
-    words = _words(texts)
+def _leaks(stored: _StoredIndex | PerWorker[_ItemIndex], rule: LeakRule, texts: list[str]) -> Columns:
+    index, words = stored.get(), _words(texts)
     leaks = []
     for (text, row), (bm25, first, last) in _retrieve(index, rule.segment_words, words).items():
         parts = index.parts(row)
