@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import documents, labels, prose
+from uptake_atlas.llm.fitting import fit_sigmoid, sigmoid
 from uptake_atlas.llm.kneser_ney import DISCOUNT, SYMBOLS, KneserNey, character_grams
 from uptake_atlas.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -73,4 +74,27 @@ def test_new_forms_of_a_known_insult_are_caught_and_odd_rows_are_not(spark, trai
 def test_without_room_for_any_example_every_score_is_a_half(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     model = fit_toxicity(docs, labels(spark, [(1, 1)]), max_model_grams=3)
+    # Lack of room drops no example, so the only one moves every score from a half to about two thirds.
+    prior = float(sigmoid(fit_sigmoid(np.zeros(1), np.ones(1))[1]))
+    assert prior == pytest.approx(2 / 3, abs=1e-4)
+    assert_same_rows(score_toxicity(docs, model).select("doc_id", "score", "predicted"), [(1, prior, 0), (2, prior, 0)])
+
+
+def test_without_usable_labels_every_score_is_a_half(spark):
+    docs = documents(spark, [(1, "some words"), (2, None)])
+    model = fit_toxicity(docs, labels(spark, [(1, 7)]))
     assert_same_rows(score_toxicity(docs, model).select("doc_id", "score", "predicted"), [(1, 0.5, 0), (2, 0.5, 0)])
+
+
+def test_a_model_in_shards_gives_the_scores_of_the_whole_model(training):
+    whole = fit_toxicity(*training)
+    sharded = fit_toxicity(*training, max_model_grams=whole.languages.counts.count() - 1)
+    assert (whole.languages.shards, sharded.languages.shards) == (1, 3)
+    assert_same_rows(score_toxicity(training[0], sharded), rows_of(score_toxicity(training[0], whole)))
+
+
+def test_every_labelled_text_is_counted_however_many_there_are(spark):
+    # Made-up texts: the digits of an id as letters, and one "z".
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "translate(id, '0123456789', 'abcdefghij') || 'z' AS text")
+    counts = fit_toxicity(docs, docs.selectExpr("doc_id", "0 AS label"), order=1).languages.counts
+    assert_same_rows(counts.where(f"gram = {character_grams(['z'], 1)[0][0]}").select("ordinary"), [(120_000.0,)])

@@ -1,4 +1,4 @@
-"""Fitting small classifiers on a bounded sample of labelled documents."""
+"""Fitting small classifiers on labelled documents, or on a bounded sample of them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake_atlas.llm.corpus import text_or_empty
+from uptake_atlas.operators.joins import likely_among
 from uptake_atlas.workspace import materialise
 
 _REMEMBERED_STEPS = 10
@@ -25,15 +26,20 @@ def lowest_draws(df: DataFrame, draw: Column, most: int) -> DataFrame:
     return df.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(most)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """The distinct ``(label, text)`` of at most ``max_labelled`` documents, drawn by a hash of their ids.
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct ``(label, text)`` of all labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and ids that have both, are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    usable = labels.selectExpr("cast(doc_id AS long) AS doc_id", "cast(label AS int) AS label").where("label IN (0, 1)")
-    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-    present = agreed.where("label = highest").join(texts, "doc_id", "left_semi")
+    agreed = materialise(_agreed_labels(labels))
+    texts = likely_among(_texts_by_id(docs), agreed, "doc_id")
+    return materialise(texts.join(agreed, "doc_id").select("label", "text").distinct())
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """The :func:`labelled_texts` of at most ``max_labelled`` documents, drawn by a hash of their ids."""
+    texts = _texts_by_id(docs)
+    present = _agreed_labels(labels).join(texts, "doc_id", "left_semi")
     drawn = materialise(lowest_draws(present, F.xxhash64("doc_id"), max_labelled))
     return materialise(texts.join(F.broadcast(drawn), "doc_id").select("label", "text").distinct())
 
@@ -58,6 +64,27 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(slope / unit), float(intercept)
 
 
+def fit_sigmoid_to_table(scored: DataFrame) -> tuple[float, float]:
+    """:func:`fit_sigmoid` over a written table of ``margin`` and ``label``. Only sums reach the driver."""
+    is_positive = F.col("label") == 1
+    rows, positives, unit = scored.agg(F.count("*"), F.count_if(is_positive), F.avg(F.abs("margin"))).first()
+    if not rows:
+        return 0.0, 0.0
+    unit = unit or 1.0
+    target = F.when(is_positive, (positives + 1) / (positives + 2)).otherwise(1 / (rows - positives + 2))
+    scaled = F.col("margin") / unit
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = scaled * float(weights[0]) + float(weights[1])
+        value = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds))) - target * log_odds
+        error = 1 / (1 + F.exp(-log_odds)) - target
+        total, *gradient = scored.agg(F.sum(value), F.sum(error * scaled), F.sum(error)).first()
+        return total, np.array(gradient)
+
+    slope, intercept = minimise(loss, np.zeros(2))
+    return float(slope / unit), float(intercept)
+
+
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float = 1e-7
 ) -> np.ndarray:
@@ -75,6 +102,16 @@ def minimise(
     return point
 
 
+def _texts_by_id(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+
+
+def _agreed_labels(labels: DataFrame) -> DataFrame:
+    usable = labels.selectExpr("cast(doc_id AS long) AS doc_id", "cast(label AS int) AS label").where("label IN (0, 1)")
+    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    return agreed.where("label = highest").drop("highest")
+
+
 def _newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return gradient / np.linalg.norm(gradient)

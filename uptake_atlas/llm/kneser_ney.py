@@ -2,6 +2,9 @@
 
 An n-gram is an integer with a byte for each character, the latest lowest. Characters rather than words let a
 model recognise the inflections and compounds of an expression that it has seen in one form.
+
+A large model is cut into *shards* by the two characters before an n-gram's last. Backing off drops the earliest
+character, so down to three characters it stays within a shard. The two lowest levels are small and in every shard.
 """
 
 from __future__ import annotations
@@ -11,11 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 
 from uptake_atlas.llm.arrays import code_points, ranges, run_starts, translate
 
 DISCOUNT = 0.75
 SYMBOLS = 256
+SHARED_ORDER = 2
 
 _GAP, _DIGIT = 0, 1
 
@@ -27,20 +32,43 @@ class _Level(NamedTuple):
     log_backoffs: np.ndarray
 
 
+class Shard(NamedTuple):
+    """Which of ``count`` shards a model is, and the whole model's sorted character pairs with their continuations."""
+
+    number: int
+    count: int
+    pairs: np.ndarray
+    continuations: np.ndarray
+
+
 class KneserNey:
-    """Models from sorted n-grams of length ``order`` and their ``counts``, which have a column for each class."""
+    """Models from sorted n-grams of length ``order`` and their ``counts``, which have a column for each class.
+
+    A ``shard`` is given only its own n-grams, and answers for those exactly as the whole model would.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
-        self.order, self._classes, self._levels = order, counts.shape[1], []
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, shard: Shard | None = None) -> None:
+        self.order, self._classes, self._levels, self._shard = order, counts.shape[1], [], shard
         if len(grams):
             self._estimate(grams, counts.astype(np.float32), order)
+        elif shard:
+            self._estimate(shard.pairs, shard.continuations.astype(np.float32), SHARED_ORDER)
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The log-probability that each class gives to the last character of each n-gram."""
-        return self._look_up(grams, len(self._levels))
+        """The log-probability that each class gives to the last character of each n-gram; 0 if another shard's."""
+        length = len(self._levels)
+        if not self._shard:
+            return self._look_up(grams, length)
+        found = np.zeros((len(grams), self._classes), np.float32)
+        own = np.flatnonzero(shard_of(grams, self._shard.count) == self._shard.number)
+        found[own] = self._look_up(_suffix(grams[own], length), length)
+        return found
 
     def mean_log_likelihoods(self, texts: Sequence[str]) -> np.ndarray:
-        """Each text's log-likelihood per character under each class; 0 if it has no letters or digits."""
+        """Each text's log-likelihood per character under each class; 0 if it has no letters or digits.
+
+        The results of all shards add up to the whole model's.
+        """
         grams, offsets = character_grams(texts, self.order)
         lengths, means = np.diff(offsets), np.zeros((len(texts), self._classes))
         sums = np.add.reduceat(self.log_probabilities(grams), offsets[:-1][lengths > 0], dtype=np.float64)
@@ -53,6 +81,9 @@ class KneserNey:
         if length > 1:
             suffixes, suffix_of = np.unique(_suffix(grams, length - 1), return_inverse=True)
             continuations = np.column_stack([np.bincount(suffix_of, seen) for seen in (counts > 0).T])
+            if self._shard and length - 1 == SHARED_ORDER:
+                suffix_of = np.searchsorted(self._shard.pairs, suffixes)[suffix_of]
+                suffixes, continuations = self._shard.pairs, self._shard.continuations
             lower = self._estimate(suffixes, continuations.astype(np.float32), length - 1)[suffix_of]
         starts = run_starts(grams >> 8)
         followers = np.diff(starts, append=len(grams))
@@ -77,6 +108,11 @@ class KneserNey:
         return found
 
 
+def shard_of(grams: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+    """The shard of each n-gram, from a hash of the two characters before its last."""
+    return (grams % SYMBOLS ** (SHARED_ORDER + 1) - grams % SYMBOLS) * 40_503 % 65_537 % shards
+
+
 def character_grams(texts: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each character, and the offsets of the texts among them.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,12 +18,12 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.llm.arrays import distinct, run_starts
 from uptake_atlas.llm.corpus import Columns, PerWorker, map_texts, text_blocks, text_or_empty
-from uptake_atlas.llm.fitting import fit_sigmoid, labelled_sample, sigmoid
-from uptake_atlas.llm.kneser_ney import KneserNey, character_grams
+from uptake_atlas.llm.fitting import fit_sigmoid_to_table, labelled_texts
+from uptake_atlas.llm.kneser_ney import SHARED_ORDER, SYMBOLS, KneserNey, Shard, character_grams, shard_of
+from uptake_atlas.operators.frames import union_by_name
 from uptake_atlas.workspace import materialise
 
 ORDER = 6
-MAX_LABELLED = 100_000
 MAX_MODEL_GRAMS = 3_000_000
 THRESHOLD = 0.7
 
@@ -32,49 +31,57 @@ _FOLDS = 3
 # A mark is this many times likelier in toxic documents, and fully trusted from this log-likelihood ratio on.
 _LEAST_RATIO, _FULL_EVIDENCE = 4, 8
 _TALLY_BYTES, _TALLY_ROWS = 1 << 21, 1 << 15
+_CLASSES = ("ordinary", "toxic")
+
+
+@dataclass(frozen=True)
+class Languages:
+    """The ordinary and the toxic language model, as a written table of ``gram`` and a count for each class."""
+
+    counts: DataFrame
+    order: int
+    shards: int
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The ordinary and the toxic language model, and the line that turns their difference into log-odds."""
 
-    languages: KneserNey
+    languages: Languages
     slope: float
     intercept: float
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    order: int = ORDER,
-    max_labelled: int = MAX_LABELLED,
-    max_model_grams: int = MAX_MODEL_GRAMS,
+    docs: DataFrame, labels: DataFrame, order: int = ORDER, *, max_model_grams: int = MAX_MODEL_GRAMS
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, ``label`` 1 if toxic) and the whole texts of at most ``max_labelled`` of them.
+    """Learn from ``labels`` (``doc_id``, ``label`` 1 if toxic) and the whole texts of all of them.
 
-    Every n-gram of the sample is in the model. As the model is sent to all tasks, the sample is halved while it
-    has over ``max_model_grams``. Scores are calibrated on documents that the scoring model has not seen.
-    Without usable labels, every score is 0.5.
+    Every n-gram is in the model. ``max_model_grams`` changes no score: a model that comes near it is applied in shards,
+    with a pass over the texts for each. Every labelled text also calibrates the scores, under a model that has not seen
+    it. Without usable labels, every score is 0.5.
     """
     if not 1 <= order <= 7:
         raise ValueError("The order must lie between 1 and 7.")
-    sample = labelled_sample(docs, labels, max_labelled).withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
-    tallies = _tallies(sample, order)
-    totals = tallies.agg(F.count("*").alias("grams"), *(F.sum(name).alias(name) for name in tallies.columns[1:]))
-    totals = totals.fillna(0).first()
-    if totals.grams > max_model_grams:
-        return fit_toxicity(docs, labels, order, min(max_labelled, sample.count()) // 2, max_model_grams)
-
-    margins, truths = [], []
-    for fold in range(_FOLDS):
-        others = [other for other in range(_FOLDS) if other != fold]
-        likelihoods = partial(_likelihoods, PerWorker(docs.sparkSession, _languages(tallies, totals, others, order)))
-        unseen = sample.where(F.col("fold") == fold).select("label", "text")
-        scored = map_texts(unseen, likelihoods, "margin double").orderBy(F.hash("margin")).limit(max_labelled).toArrow()
-        margins.append(scored["margin"].to_numpy())
-        truths.append(scored["label"].to_numpy())
-    languages = _languages(tallies, totals, range(_FOLDS), order)
-    return ToxicityModel(languages, *fit_sigmoid(np.concatenate(margins), np.concatenate(truths)))
+    if max_model_grams < 1:
+        raise ValueError("max_model_grams must be at least 1.")
+    examples = labelled_texts(docs, labels).withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
+    tallies = _tallies(examples, order)
+    totals = tallies.agg(*(F.sum(name).alias(name) for name in tallies.columns[1:])).fillna(0).first()
+
+    def languages(folds: Sequence[int]) -> Languages:
+        counts = materialise(_class_counts(tallies, totals, folds))
+        # Shards are uneven, so they are half full on average.
+        shards = -(-2 * counts.count() // max_model_grams) if order > SHARED_ORDER else 1
+        return Languages(counts, order, max(shards, 1))
+
+    def margins(fold: int) -> DataFrame:
+        unseen = examples.where(F.col("fold") == fold).select("label", "text")
+        others = languages([other for other in range(_FOLDS) if other != fold])
+        return materialise(_likelihoods(unseen, others).select("label", _margin().alias("margin")))
+
+    calibration = fit_sigmoid_to_table(union_by_name(map(margins, range(_FOLDS))))
+    return ToxicityModel(languages(range(_FOLDS)), *calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -85,26 +92,63 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     Null and repeated ids pass through as they are. Long texts are read whole, other columns are ignored, and an empty
     table gives no rows.
     """
-    languages, slope, intercept = PerWorker(docs.sparkSession, model.languages), model.slope, model.intercept
-
-    def score(texts: list[str]) -> Columns:
-        likelihoods = _likelihoods(languages, texts)
-        return {**likelihoods, "score": sigmoid(slope * likelihoods["margin"] + intercept)}
-
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    scored = map_texts(texts, score, "score double, toxic_log_likelihood double, ordinary_log_likelihood double")
-    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", "score", predicted, "toxic_log_likelihood", "ordinary_log_likelihood")
+    score = 1 / (1 + F.exp(-(model.slope * _margin() + model.intercept)))
+    return _likelihoods(texts, model.languages).select(
+        "doc_id",
+        score.alias("score"),
+        (score >= threshold).cast("int").alias("predicted"),
+        F.col("toxic").alias("toxic_log_likelihood"),
+        F.col("ordinary").alias("ordinary_log_likelihood"),
+    )
 
 
-def _likelihoods(languages: PerWorker[KneserNey], texts: list[str]) -> Columns:
-    ordinary, toxic = languages.get().mean_log_likelihoods(texts).T
+def _margin() -> Column:
     # The root keeps the huge differences of very short texts from flattening the calibration.
-    margin = np.sign(toxic - ordinary) * np.sqrt(np.abs(toxic - ordinary))
-    return {"ordinary_log_likelihood": ordinary, "toxic_log_likelihood": toxic, "margin": margin}
+    return F.expr("signum(toxic - ordinary) * sqrt(abs(toxic - ordinary))")
+
+
+def _likelihoods(texts: DataFrame, languages: Languages) -> DataFrame:
+    """Replace each row's ``text`` by its log-likelihood per character as ``ordinary`` and as ``toxic``."""
+
+    def under(rows: DataFrame, model: KneserNey) -> DataFrame:
+        shared = PerWorker(rows.sparkSession, model)
+
+        def compute(block: list[str]) -> Columns:
+            return dict(zip(_CLASSES, shared.get().mean_log_likelihoods(block).T))
+
+        return map_texts(rows, compute, "ordinary double, toxic double")
+
+    counts, order, shards = languages.counts, languages.order, languages.shards
+    if shards == 1:
+        return under(texts, KneserNey(*_as_arrays(counts), order))
+
+    keyed, pairs = texts.withColumn("digest", F.unhex(F.md5("text"))), _as_arrays(_pair_continuations(counts))
+
+    def share(number: int) -> DataFrame:
+        own = _as_arrays(counts.where(shard_of(F.col("gram"), shards) == number))
+        return materialise(under(keyed, KneserNey(*own, order, Shard(number, shards, *pairs))))
+
+    # Repeated rows are summed as one, and repeated again afterwards.
+    sums = ((F.avg(name) * shards).alias(name) for name in _CLASSES)
+    copies = (F.count("*") / shards).cast("long").alias("copies")
+    summed = union_by_name(map(share, range(shards))).groupBy(*keyed.drop("text").columns).agg(*sums, copies)
+    return summed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("digest", "copies")
+
+
+def _pair_continuations(counts: DataFrame) -> DataFrame:
+    """For each pair of characters that ends an n-gram, how many different characters each class has before it."""
+    triple, pair = ((F.col("gram") % SYMBOLS**length).alias("gram") for length in (SHARED_ORDER + 1, SHARED_ORDER))
+    triples = counts.groupBy(triple).agg(*(F.bool_or(F.col(name) > 0).alias(name) for name in _CLASSES))
+    return triples.groupBy(pair).agg(*(F.count_if(name).alias(name) for name in _CLASSES))
+
+
+def _as_arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.toArrow().sort_by("gram")
+    return table["gram"].to_numpy(), np.column_stack([table[name] for name in _CLASSES])
 
 
-def _tallies(sample: DataFrame, order: int) -> DataFrame:
+def _tallies(examples: DataFrame, order: int) -> DataFrame:
     """Each n-gram with its ``uses`` and its ``users``, the documents that have it, in each fold and class."""
 
     def counted(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +174,7 @@ def _tallies(sample: DataFrame, order: int) -> DataFrame:
             yield from tally_block(block).to_batches(_TALLY_ROWS)
 
     groups = range(2 * _FOLDS)
-    texts = sample.selectExpr("fold * 2 + label AS group", "text")
+    texts = examples.selectExpr("fold * 2 + label AS group", "text")
     sums = [
         F.sum(F.when(F.col("group") == group, F.col(name)).otherwise(0)).alias(f"{name}_{group}")
         for name in ("uses", "users")
@@ -140,8 +184,8 @@ def _tallies(sample: DataFrame, order: int) -> DataFrame:
     return materialise(by_block.groupBy("gram").agg(*sums))
 
 
-def _languages(tallies: DataFrame, totals: Row, folds: Sequence[int], order: int) -> KneserNey:
-    """Both models, from some folds. Evidence is counted in documents, so that no single text can make a mark."""
+def _class_counts(tallies: DataFrame, totals: Row, folds: Sequence[int]) -> DataFrame:
+    """Both models' counts, from some folds. Evidence is counted in documents, so no single text can make a mark."""
 
     def by_class(name: str) -> tuple[list[Column], list[float]]:
         """Each class's count of an n-gram, and its share of all counts."""
@@ -156,5 +200,4 @@ def _languages(tallies: DataFrame, totals: Row, folds: Sequence[int], order: int
     trust = F.when(is_mark, F.exp(F.least(evidence - _FULL_EVIDENCE, F.lit(0)))).otherwise(0)
     trusted, trust, shared = tallies.where(sum(uses) > 0).withColumn("trust", trust), F.col("trust"), sum(uses)
     counts = ((trust * own / share + (1 - trust) * shared).cast("float") for own, share in zip(uses, use_shares))
-    table = trusted.select("gram", *counts).toDF("gram", "ordinary", "toxic").toArrow().sort_by("gram")
-    return KneserNey(table["gram"].to_numpy(), np.column_stack((table["ordinary"], table["toxic"])), order)
+    return trusted.select("gram", *counts).toDF("gram", *_CLASSES)
