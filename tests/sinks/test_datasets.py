@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, plan_of
+from tests.planning import plans_written
 from tests.stopping import files_under, stopped_before
 from uptake_atlas.sinks.datasets import (
     current_version,
@@ -68,6 +69,12 @@ def test_a_selection_reads_one_bucket(spark, out_dir):
     assert re.search(r"PartitionFilters: .*selector_bucket#\d+ = \d.*\n.*EqualTo\(name,Ash\)", plan)
 
 
+def test_a_view_is_put_into_buckets_without_a_shuffle(spark, out_dir):
+    with plans_written(forbidden="Exchange"):
+        publish_table(spark.range(30).selectExpr("string(id % 10) AS name", "id"), out_dir, selector=["name"])
+    assert_same_rows(select_published(spark, out_dir, "7"), [("7", 7), ("7", 17), ("7", 27)])
+
+
 def test_csv_keeps_every_character_for_spark_and_for_other_readers(spark, out_dir):
     values = ["a\r\nb", "a\rb", "\n", "", " x ", '"', '""', "\\", 'a\\"b', "#x", ",", "NA", "😀", "long " * 5000, None]
     rows = [(value, value) for value in values]
