@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from uptake_atlas.operators.similarity import cooccurring_items, one_edit_links, similar_sets
 from uptake_atlas.workspace import materialise
 
@@ -47,6 +48,14 @@ def test_cooccurrence_counts_the_largest_owners_without_pairing_them(spark, sets
     assert_same_rows(cooccurring_items(memberships(spark, sets), min_shared), expected)
 
 
+def test_the_tasks_that_count_pairs_grow_in_number_with_the_pairs(spark):
+    items = [f"item {number:02}" for number in range(40)]
+    counted = cooccurring_items(memberships(spark, dict.fromkeys("abcdef", items)), 2, pairs_per_task=200)
+    tasks = re.findall(r"hashpartitioning\((?:id_x#\w+, id_y|owner#\w+, _salt)#\w+, (\d+)\)", plan_of(counted))
+    assert len(tasks) == 3 and min(map(int, tasks)) >= 5 * 780 / 200
+    assert_same_rows(counted, [(a, b, 6, 6, 6) for a, b in combinations(items, 2)])
+
+
 def test_one_edit_links_connect_exactly_the_words_one_edit_apart(spark):
     rng = random.Random(2)
     words = sorted(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.frames import spread
-from uptake_atlas.operators.joins import salted_join, skew_join
+from uptake_atlas.operators.joins import SALT, salted_join, salted_sides, skew_join
 from uptake_atlas.operators.ordering import with_position
 from uptake_atlas.workspace import materialise
 
@@ -20,6 +20,8 @@ from uptake_atlas.workspace import materialise
 _SMALL_SET = 16
 _SIGNATURE_ITEMS = 3
 _MASK_BITS = 62
+_PAIRS_PER_TASK = 500_000
+_ITEMS_PER_SALT = 200
 
 
 def one_edit_links(words: DataFrame) -> DataFrame:
@@ -38,32 +40,40 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     return remains.select(F.coalesce(uncut, same_cut).alias("a"), word.alias("b")).where("a != b")
 
 
-def cooccurring_items(memberships: DataFrame, min_shared: int) -> DataFrame:
+def cooccurring_items(memberships: DataFrame, min_shared: int, pairs_per_task: int = _PAIRS_PER_TASK) -> DataFrame:
     """``(item_a, item_b, shared, owners_a, owners_b)`` for items that at least ``min_shared`` owners share.
 
     Such a pair is always held by an owner outside the ``min_shared - 1`` largest. Those few owners,
     who would produce most of the pairs, are therefore never paired up: each item carries a bit mask
-    of them, and the masks complete the counts.
+    of them, and the masks complete the counts. The other pairs are counted about ``pairs_per_task`` to a task.
     """
-    sizes = memberships.groupBy("owner").count()
+    sizes = materialise(memberships.groupBy("owner").count())
     largest = [row.owner for row in sizes.orderBy(F.desc("count"), "owner").take(min(min_shared - 1, _MASK_BITS))]
     bit = F.coalesce(*(F.when(F.col("owner") == owner, 1 << place) for place, owner in enumerate(largest)), F.lit(0))
     totals = memberships.groupBy("item").agg(F.count("*").alias("owners"), F.bit_or(bit.cast("long")).alias("mask"))
     items = materialise(totals.where(F.col("owners") >= min_shared).withColumn("id", F.monotonically_increasing_id()))
 
-    others = memberships.where(bit == 0).join(items, "item").select("owner", "id")
-    together = salted_join(others.toDF("owner", "id_x"), others.toDF("owner", "id_y"), ["owner"]).where("id_x < id_y")
-    counts = together.groupBy("id_x", "id_y").count()
+    # Spark would size these tasks by the rows going in, of which the pairs are the square.
+    pairs = sizes.where(bit == 0).agg(F.expr("sum(count * (count + 1) / 2)")).first()[0] or 0
+    tasks = max(math.ceil(pairs / pairs_per_task), memberships.sparkSession.sparkContext.defaultParallelism)
+    others = materialise(memberships.where(bit == 0).join(items, "item").select("owner", "id", "mask"))
+    sides = salted_sides(*(others.toDF("owner", f"id_{at}", f"mask_{at}") for at in "xy"), ["owner"], _ITEMS_PER_SALT)
+    cut, copied = (side.repartition(tasks, "owner", SALT) for side in sides)
+    together = cut.join(copied, ["owner", SALT]).where("id_x < id_y")
+    together = together.selectExpr("id_x", "id_y", "bit_count(mask_x & mask_y) AS masked")
+    dealt = together.repartition(tasks, "id_x", "id_y")
+    counts = dealt.groupBy("id_x", "id_y").agg((F.count("*") + F.max("masked")).alias("shared"))
+    counts = counts.where(F.col("shared") >= min_shared)
     for side in "xy":
         counts = counts.join(items.select(F.col("id").alias(f"id_{side}"), F.struct("*").alias(side)), f"id_{side}")
     first, second = F.least("x", "y"), F.greatest("x", "y")
     return counts.select(
         first.item.alias("item_a"),
         second.item.alias("item_b"),
-        F.expr("count + bit_count(x.mask & y.mask)").alias("shared"),
+        "shared",
         first.owners.alias("owners_a"),
         second.owners.alias("owners_b"),
-    ).where(F.col("shared") >= min_shared)
+    )
 
 
 def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_size: int) -> DataFrame:
