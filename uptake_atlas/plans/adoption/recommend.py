@@ -7,7 +7,7 @@ organisations or projects with each other, so the work is linear in the engageme
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.joins import skew_join
@@ -25,6 +25,8 @@ _REFINEMENTS = 1
 # Take-up overall counts as much as this many members of a cohort.
 _PRIOR_MEMBERS = 30
 _EVERYONE = 0
+# This many places of a ranking fit into one row, and are enough for all but the largest organisations.
+_LEADING_PLACES = 128
 
 
 def suggest_projects(known: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
@@ -32,31 +34,32 @@ def suggest_projects(known: DataFrame, suggestions: int = SUGGESTIONS) -> DataFr
 
     ``known`` holds distinct ``(name, project_name)`` and is read several times.
     """
-    organisations = materialise(known.groupBy("name").agg(F.count("*").alias("projects")))
+    number = F.monotonically_increasing_id()
+    organisations = materialise(known.groupBy("name").agg(F.count("*").alias("projects")).withColumn("member", number))
     total = max(organisations.count(), 1)
-    projects = materialise(known.groupBy("project_name").agg((F.count("*") / total).alias("take_up")))
-    cohorts = materialise(_seed_cohorts(known, projects, max(_SEED_SHARE, 2 / total)))
+    take_up = (F.count("*") / total).alias("take_up")
+    projects = materialise(known.groupBy("project_name").agg(take_up).withColumn("project", number))
+    # From here on the large shuffles carry numbers instead of names.
+    numbered = known.join(projects, "project_name").join(organisations, "name")
+    links = materialise(numbered.select("member", "project", "projects"))
+    cohorts = materialise(_seed_cohorts(links, projects, max(_SEED_SHARE, 2 / total)))
     for _ in range(_REFINEMENTS):
-        cohorts = materialise(_refined_cohorts(known, projects, cohorts))
+        cohorts = materialise(_refined_cohorts(links, projects, cohorts))
 
-    overall = projects.withColumns({"cohort": F.lit(_EVERYONE), "members_with": F.lit(0), "members": F.lit(0)})
-    weighted = _cohort_projects(known, projects, cohorts).unionByName(overall).select(
-        "cohort", "project_name", (F.col("members_with") + _PRIOR_MEMBERS * F.col("take_up")).alias("weight")
-    )
-    rankings = with_position(weighted, [F.desc("weight"), "project_name"], ["cohort"])
+    overall = projects.withColumns({"cohort": F.lit(_EVERYONE), "members_with": F.lit(0)})
+    weighted = _cohort_counts(links, cohorts).join(projects, "project").unionByName(overall)
+    weight = (F.col("members_with") + _PRIOR_MEMBERS * F.col("take_up")).alias("weight")
+    weighted = weighted.select("cohort", "project", "project_name", weight)
+    rankings = materialise(with_position(weighted, [F.desc("weight"), "project_name"], ["cohort"]))
 
     # Past an organisation's own number of projects and the suggestions, no place in a ranking can matter.
-    places = (
-        organisations.join(skew_join(cohorts, _cohort_sizes(cohorts), "cohort"), "name", "left")
-        .withColumn("cohort", F.explode(F.array("cohort", F.lit(_EVERYONE))))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("projects") + suggestions - 1)))
-    )
-    score = F.max(F.col("weight") / (F.coalesce("members", F.lit(0)) + _PRIOR_MEMBERS))
-    candidates = places.join(rankings, ["cohort", "position"]).join(known, ["name", "project_name"], "left_anti")
-    scored = candidates.groupBy("name", "project_name").agg(score.alias("score"))
-    position = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("score"), "project_name"))
-    ranked = scored.select("name", position.alias("position"), "project_name", "score")
-    return ranked.where(F.col("position") <= suggestions)
+    places = F.col("projects") + suggestions
+    askers = organisations.join(skew_join(cohorts, _cohort_sizes(cohorts), "cohort"), "member", "left")
+    scale = F.coalesce("members", F.lit(0)) + _PRIOR_MEMBERS
+    askers, is_small = materialise(askers.withColumns({"places": places, "scale": scale})), places <= _LEADING_PLACES
+    small = _ranked_from_leaders(askers.where(is_small), links.where(is_small), rankings)
+    large = _ranked_place_by_place(askers.where(~is_small), links.where(~is_small), rankings)
+    return small.unionByName(large).where(F.col("position") <= suggestions)
 
 
 @job
@@ -71,41 +74,73 @@ def recommend_projects(spark: SparkSession, data_dir: str, suggestions: int = SU
     drawn = F.min(F.struct(checksum, "project_name")).project_name
     hidden = materialise(
         memberships.groupBy("name")
-        .agg(F.count("*").alias("projects"), drawn.alias("project_name"))
+        .agg(F.count("*").alias("projects"), drawn.alias("hidden"))
         .where(F.col("projects") >= MIN_PROJECTS_TO_HIDE_ONE)
-        .select("name", "project_name", F.lit(True).alias("is_hidden"))
+        .drop("projects")
+    )
+    # Joined on the name alone, an organisation's rows stay together, and so take far less room.
+    is_hidden = F.col("project_name").eqNullSafe(F.col("hidden"))
+    known = materialise(memberships.join(hidden, "name", "left").where(~is_hidden).drop("hidden"))
+    suggested = suggest_projects(known, suggestions)
+    return suggested.join(hidden, "name", "left").select(*suggested.columns, is_hidden.alias("is_hidden"))
+
+
+def _ranked_from_leaders(askers: DataFrame, links: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Rank the candidates of each small organisation within its own row, so that they are never shuffled."""
+    leading = rankings.where(F.col("position") < _LEADING_PLACES)
+    leaders = F.sort_array(F.collect_list(F.struct("position", "project", "project_name", "weight"))).alias("leaders")
+    rows = askers.join(links.groupBy("member").agg(F.collect_list("project").alias("own")), "member")
+    rows = skew_join(rows, leading.groupBy("cohort").agg(leaders), "cohort", "left")
+    rows = rows.withColumn("overall", leading.where(F.col("cohort") == _EVERYONE).agg(leaders).scalar())
+
+    def as_entry(place: Column) -> Column:
+        return F.struct((-place.weight / F.col("scale")).alias("cost"), place.project_name.alias("project_name"))
+
+    reached = F.concat(*(F.slice(F.coalesce(name, F.array()), 1, F.col("places")) for name in ("leaders", "overall")))
+    candidates = F.filter(reached, lambda place: ~F.array_contains("own", place.project))
+    entries = F.explode(F.array(F.sort_array(F.transform(candidates, as_entry)))).alias("entries")
+    ranked = rows.select("name", entries).selectExpr("name", "entries.cost AS costs", "entries.project_name AS names")
+    # A project in both rankings counts where it comes first, with its higher score.
+    return ranked.selectExpr("*", "posexplode(array_distinct(names)) AS (place, project_name)").selectExpr(
+        "name",
+        "place + 1 AS position",
+        "project_name",
+        "-element_at(costs, int(array_position(names, project_name))) AS score",
     )
-    suggested = suggest_projects(materialise(memberships.join(hidden, memberships.columns, "left_anti")), suggestions)
-    return suggested.join(hidden, memberships.columns, "left").fillna(False).select(*suggested.columns, "is_hidden")
 
 
-def _seed_cohorts(known: DataFrame, projects: DataFrame, max_take_up: float) -> DataFrame:
+def _ranked_place_by_place(askers: DataFrame, links: DataFrame, rankings: DataFrame) -> DataFrame:
+    """The same ranking with a row for each place, for organisations with any number of projects."""
+    places = askers.withColumn("cohort", F.explode(F.array("cohort", F.lit(_EVERYONE))))
+    places = places.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("places") - 1)))
+    candidates = places.join(rankings, ["cohort", "position"]).join(links, ["member", "project"], "left_anti")
+    scored = candidates.groupBy("name", "project_name").agg(F.max(F.col("weight") / F.col("scale")).alias("score"))
+    position = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("score"), "project_name"))
+    return scored.select("name", position.alias("position"), "project_name", "score")
+
+
+def _seed_cohorts(links: DataFrame, projects: DataFrame, max_take_up: float) -> DataFrame:
     """Start each organisation in the cohort of its most widespread project that is still distinctive."""
     seed = F.max(F.struct("take_up", F.xxhash64("project_name").alias("cohort"))).cohort
-    return (
-        known.join(projects.where(F.col("take_up") <= max_take_up), "project_name")
-        .groupBy("name")
-        .agg(seed.alias("cohort"))
-    )
+    distinctive = links.join(projects.where(F.col("take_up") <= max_take_up), "project")
+    return distinctive.groupBy("member").agg(seed.alias("cohort"))
 
 
-def _refined_cohorts(known: DataFrame, projects: DataFrame, cohorts: DataFrame) -> DataFrame:
+def _refined_cohorts(links: DataFrame, projects: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Let each project vote for the cohort where it most exceeds chance, and each organisation follow its projects."""
     excess = F.expr("members_with / take_up - members").alias("vote")
     homes = (
-        _cohort_projects(known, projects, cohorts)
-        .groupBy("project_name")
+        skew_join(_cohort_counts(links, cohorts), _cohort_sizes(cohorts), "cohort")
+        .join(projects, "project")
+        .groupBy("project")
         .agg(F.max(F.struct(excess, "cohort")).alias("home"))
     )
-    votes = (
-        skew_join(known, homes, "project_name").groupBy("name", "home.cohort").agg(F.sum("home.vote").alias("votes"))
-    )
-    return votes.groupBy("name").agg(F.max(F.struct("votes", "cohort")).cohort.alias("cohort"))
+    votes = skew_join(links, homes, "project").groupBy("member", "home.cohort").agg(F.sum("home.vote").alias("votes"))
+    return votes.groupBy("member").agg(F.max(F.struct("votes", "cohort")).cohort.alias("cohort"))
 
 
-def _cohort_projects(known: DataFrame, projects: DataFrame, cohorts: DataFrame) -> DataFrame:
-    counts = known.join(cohorts, "name").groupBy("cohort", "project_name").agg(F.count("*").alias("members_with"))
-    return skew_join(counts, _cohort_sizes(cohorts), "cohort").join(projects, "project_name")
+def _cohort_counts(links: DataFrame, cohorts: DataFrame) -> DataFrame:
+    return links.join(cohorts, "member").groupBy("cohort", "project").agg(F.count("*").alias("members_with"))
 
 
 def _cohort_sizes(cohorts: DataFrame) -> DataFrame:
