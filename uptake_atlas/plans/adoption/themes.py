@@ -13,7 +13,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,8 +79,10 @@ def _theme_centres(pooled: DataFrame, themes: int, seed: int) -> DataFrame:
     # With a sign from the hash, words that share a dimension cancel rather than add up.
     slots = units.groupBy("project", F.pmod(hashed, F.lit(_HASHED_DIMENSIONS)).alias("slot"))
     sums = slots.agg(F.sum(F.signum(hashed) * F.col("weight")).alias("weight")).groupBy("project")
-    vectors = materialise(sums.agg(_dense(F.collect_list(F.struct("slot", "weight"))).alias("features")))
-    vectors = vectors.withColumn("features", array_to_vector("features"))
+    vectors = materialise(sums.agg(_dense(F.collect_list(F.struct("slot", "weight"))).alias("slots")))
+    # Zeros take no room in the table, but would in the fit's cache. The assembler leaves them out.
+    assembler = VectorAssembler(inputCols=["slots"], outputCol="features")
+    vectors = assembler.transform(vectors.withColumn("slots", array_to_vector("slots"))).drop("slots")
 
     clusters = themes * _CLUSTERS_PER_THEME
     model = KMeans(k=clusters, seed=seed, solver="row", tol=0.01, maxIter=_UNLIMITED_ITERATIONS).fit(vectors)
