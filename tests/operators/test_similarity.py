@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
+from uptake_atlas.operators import similarity
 from uptake_atlas.operators.similarity import cooccurring_items, one_edit_links, similar_sets
 from uptake_atlas.workspace import materialise
 
@@ -40,6 +41,20 @@ def test_similar_sets_miss_no_pair(spark, sets, threshold, min_size):
     assert_same_rows(similar_sets(memberships(spark, sets), threshold, min_size), expected)
 
 
+def test_sets_that_merely_share_a_rare_item_are_not_compared_item_by_item(spark, monkeypatch):
+    rng, written = random.Random(1), []
+    sets = {f"owner {number}": set(map(str, rng.sample(range(300), 20))) for number in range(200)}
+    sets |= {"large": set(map(str, range(1100))), "less large": set(map(str, range(900)))}
+
+    def recording(df):
+        written.append(materialise(df))
+        return written[-1]
+
+    monkeypatch.setattr(similarity, "materialise", recording)
+    assert_same_rows(similar_sets(memberships(spark, sets), Fraction(7, 10), 5), [("large", "less large", 900, 9 / 11)])
+    assert [table.count() for table in written if "partner" in table.columns] == [1]
+
+
 @pytest.mark.parametrize("min_shared", [1, 5, 12])
 def test_cooccurrence_counts_the_largest_owners_without_pairing_them(spark, sets, min_shared):
     owners = Counter(item for items in sets.values() for item in items)

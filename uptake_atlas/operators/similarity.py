@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake_atlas.operators.frames import spread
-from uptake_atlas.operators.joins import SALT, salted_join, salted_sides, skew_join
+from uptake_atlas.operators.joins import SALT, likely_among, one_bit, salted_join, salted_sides, skew_join
 from uptake_atlas.operators.ordering import with_position
 from uptake_atlas.workspace import materialise
 
 # Sets up to this size may consist of popular items only, so they are matched on several items at once.
 _SMALL_SET = 16
 _SIGNATURE_ITEMS = 3
+_WINDOW_ITEMS = 1000
 _MASK_BITS = 62
 _PAIRS_PER_TASK = 500_000
 _ITEMS_PER_SALT = 200
@@ -81,39 +82,59 @@ def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_size: int) -
 
     With items ordered rarest first, two similar sets must meet among their first few items (prefix
     filtering: Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection").
-    Only those pairs are counted, by joins, so no set is ever held in one place.
+    Each set also has a 64-bit sketch with a bit for each item, and two sets differ in at least as many items as
+    their sketches do in bits. Only pairs that pass both tests are counted, by joins, so no set is held in one place.
     """
-    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    popularity = memberships.groupBy("item").agg(F.count("*").alias("owners"))
-    members = skew_join(skew_join(memberships, sizes, "owner"), popularity, "item")
-    ranked = materialise(with_position(members, ["owners", "item"], ["owner"]).drop("owners"))
+    number, sketch = F.monotonically_increasing_id(), F.bit_or(one_bit(F.xxhash64("item"))).alias("sketch")
+    size, partner_size = F.col("size"), F.col("partner_size")
+    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"), sketch).where(size >= min_size)
+    owners = materialise(sizes.withColumn("id", number))
+    popularity = materialise(memberships.groupBy("item").agg(F.count("*").alias("owners")))
+    rarest_first = with_position(popularity, ["owners", "item"]).select("item", "position")
+    # From here on the large shuffles carry numbers instead of names.
+    numbered = skew_join(skew_join(memberships, rarest_first, "item"), owners, "owner")
+    members = materialise(numbered.selectExpr("id AS owner", "position AS item", "size", "sketch"))
+    ranked = materialise(_with_places(members))
 
     signatures = materialise(_signatures(ranked, min_jaccard, min(_SIGNATURE_ITEMS, math.ceil(min_jaccard * min_size))))
-    as_smaller = signatures.where("fits_smaller").select("owner", "size", "signature")
-    as_larger = signatures.selectExpr("owner AS partner", "size AS partner_size", "signature")
-    size = F.col("size")
-    candidates = (
-        salted_join(as_smaller, as_larger, ["signature"])
+    as_smaller = signatures.where("fits_smaller").select("owner", "size", "sketch", "signature")
+    as_larger = signatures.selectExpr("owner AS partner", "size AS partner_size", "sketch AS theirs", "signature")
+    most_shared = F.floor((size + partner_size - F.expr("bit_count(sketch ^ theirs)")) / 2)
+    candidates = materialise(
+        salted_join(as_smaller, likely_among(as_larger, as_smaller, "signature"), ["signature"])
         .where("size < partner_size OR size = partner_size AND owner < partner")
-        .where(size >= _share_of(F.col("partner_size"), min_jaccard))
-        .drop("signature")
+        .where(size >= _share_of(partner_size, min_jaccard))
+        .where(most_shared >= _share_of(size + partner_size - most_shared, min_jaccard))
+        .select("owner", "size", "partner", "partner_size")
         .distinct()
     )
 
-    common = candidates.join(memberships, "owner").join(
-        memberships.withColumnRenamed("owner", "partner"), ["partner", "item"], "left_semi"
-    )
+    def items_of(role: str) -> DataFrame:
+        return likely_among(members.select(F.col("owner").alias(role), "item"), candidates, role)
+
+    common = candidates.join(items_of("owner"), "owner").join(items_of("partner"), ["partner", "item"], "left_semi")
     counted = common.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     shared = F.col("shared")
-    union = size + F.col("partner_size") - shared
-    return counted.where(shared >= _share_of(union, min_jaccard)).select(
-        F.least("owner", "partner").alias("owner_a"),
-        F.greatest("owner", "partner").alias("owner_b"),
+    union = size + partner_size - shared
+    similar = counted.where(shared >= _share_of(union, min_jaccard))
+    for role in ("owner", "partner"):
+        similar = similar.join(owners.select("id", "owner").toDF(role, f"{role}_name"), role)
+    return similar.select(
+        F.least("owner_name", "partner_name").alias("owner_a"),
+        F.greatest("owner_name", "partner_name").alias("owner_b"),
         "shared",
         (shared / union).alias("jaccard"),
     )
 
 
+def _with_places(members: DataFrame) -> DataFrame:
+    """Add each item's ``position`` in its set. Only the largest sets need a sort across the cluster."""
+    fits = F.col("size") <= _WINDOW_ITEMS
+    position = (F.row_number().over(Window.partitionBy("owner").orderBy("item")) - 1).cast("long")
+    largest = with_position(members.where(~fits), ["item"], ["owner"])
+    return members.where(fits).withColumn("position", position).unionByName(largest)
+
+
 def _signatures(ranked: DataFrame, min_jaccard: Fraction, width: int) -> DataFrame:
     """A hash for each choice of items that could be the first ones that a set shares with a partner.
 
@@ -128,16 +149,18 @@ def _signatures(ranked: DataFrame, min_jaccard: Fraction, width: int) -> DataFra
 
         fits_smaller = is_own_class & within(2 * min_jaccard / (1 + min_jaccard))
         hashed = {"signature": F.xxhash64("item"), "fits_smaller": fits_smaller}
-        return ranked.where(within(min_jaccard)).withColumns(hashed).select("owner", "size", *hashed)
+        return ranked.where(within(min_jaccard)).withColumns(hashed).select("owner", "size", "sketch", *hashed)
 
     singles = prefix(1, F.lit(True)).where(size > _SMALL_SET)
     small = prefix(width, size <= _SMALL_SET).where(size <= int(_SMALL_SET / min_jaccard))
-    chosen = small.groupBy("owner", "size").agg(F.collect_list(F.struct("signature", "fits_smaller")).alias("rest"))
+    rest = F.collect_list(F.struct("signature", "fits_smaller")).alias("rest")
+    chosen = small.groupBy("owner", "size", "sketch").agg(rest)
     chosen = chosen.withColumns({"signature": F.lit(0), "fits_smaller": F.lit(True)})
     for _ in range(width):
         chosen = chosen.selectExpr("*", "posexplode(rest) AS (place, next)").selectExpr(
             "owner",
             "size",
+            "sketch",
             "signature ^ next.signature AS signature",
             "fits_smaller AND next.fits_smaller AS fits_smaller",
             "slice(rest, place + 2, size(rest)) AS rest",
