@@ -52,3 +52,13 @@ def test_names_with_a_long_common_prefix_are_not_compared_pairwise(spark):
 def test_no_match_is_planned_as_a_nested_loop(spark, match):
     plan = plan_of(matching_pairs(column(spark, ["a.", "b"]), column(spark, ["ab"]), match))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_prefixes_are_filtered_before_their_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        pairs = matching_pairs(column(spark, ["a", "xy"]), column(spark, ["ab", "cd"]), Match.PREFIX)
+        assert "BroadcastHashJoin LeftSemi" in plan_of(pairs)
+        assert_same_rows(pairs, [("a", "ab")])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
