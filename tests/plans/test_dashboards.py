@@ -15,7 +15,7 @@ from uptake_atlas.operators.matching import Match
 from uptake_atlas.plans.dashboards.generate import generate_dashboards
 from uptake_atlas.plans.dashboards.organisations import organisation_summary, organisation_view, select_organisation
 from uptake_atlas.plans.dashboards.overall import export_map_layers
-from uptake_atlas.plans.dashboards.projects import portfolio_view, select_portfolio, select_project
+from uptake_atlas.plans.dashboards.projects import portfolio_view, project_view, select_portfolio, select_project
 from uptake_atlas.plans.dashboards.regions import ics_indicators
 from uptake_atlas.plans.dashboards.selections import select_map_layer, select_region
 from uptake_atlas.plans.dashboards.settings import Settings
@@ -41,6 +41,24 @@ def worked_example(tables):
     return tables(portfolio_exports=numbered(exports), organisations=[(name, None, 52.0, 0.0) for name in names])
 
 
+@pytest.fixture
+def gaps_and_copies(tables):
+    """Null, empty and repeated names and projects, under names that match themselves, only others or nothing."""
+    names = [None, "", "Ash", "Ash North", "Elm (East)", "Elm East", "Oak (", "St. Ann", "STP: BLMK", "ICS: BLMK"]
+    exports = [("A.csv", name, project) for project in (None, "", "Flo 2", "x\ny", "Flo 2") for name in names]
+    exports += [("A.csv", "Elm (East)", "Flo"), ("B.csv", "Elm (East)", "Own"), ("A.csv", None, "Fl")]
+    exports += [("A.csv", "Ash", "Flo 2", None, None, "Another note"), ("A", "Ash", "Flo 2"), ("B.csv", "Fir", None)]
+    listed = [(name, None, 52.0, None) for name in (None, "Ash", "Elm (East)", "STP: BLMK", "Idle", "^Elm")]
+    return tables(portfolio_exports=numbered(exports), organisations=listed * 2)
+
+
+def test_markers_keep_gaps_and_copies(spark, gaps_and_copies):
+    view = project_view(spark, gaps_and_copies)
+    shown = view.where("name = 'Elm (East)'").groupBy("project").count()
+    assert_same_rows(shown, [("A - ", 8), ("A - Fl", 4), ("A - Flo", 4), ("A - Flo 2", 2)])
+    assert_matches_sql(view, gaps_and_copies, sql_for("project_view"))
+
+
 def test_counts_go_by_exact_name_and_lists_by_pattern(spark, worked_example):
     assert_same_rows(
         organisation_summary(spark, worked_example).drop("longitude"),

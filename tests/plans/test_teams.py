@@ -7,6 +7,7 @@ import json
 from tests import planar
 from tests.awkward import collection
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.planning import plans_written
 from tests.sources.plain_csv import read_csv
 from tests.stopping import files_under, stopped_before
 from tests.tables import at, numbered, polygon, square
@@ -96,6 +97,14 @@ def test_a_stopped_build_is_finished_and_gives_each_folder_what_it_would_get_alo
         assert rows_of(read_published(spark, f"{out_dir}/teams/{name}").select("reason")) == [(fault,)]
 
 
+def test_a_build_reads_the_stored_reports_once_for_each_use(spark, tables):
+    with plans_written(forbidden="/ledger") as plans:
+        generate_folder_dashboards(spark, tables(data_files=data_files(), **SHARED))
+    uses = ("rejected files", "CSV", "bars", "counts", "lists", "projects", "mentions", "markers")
+    # The plan of a view is recorded twice: with its buckets and without.
+    assert sum(plan.count("/report_store/") for plan in plans if "AS selector_bucket" not in plan) == len(uses)
+
+
 def test_the_summary_carries_further_columns_with_their_cells_recoded(spark, tables):
     summary = folder_organisation_summary(spark, tables(data_files=data_files()))
     assert_same_rows(

@@ -4,7 +4,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
+from tests.planning import plans_written
 from tests.stopping import stopped_before
 from uptake_atlas.sinks.datasets import publish_table
 from uptake_atlas.sinks.stores import MergedTable, PartStore
@@ -27,6 +28,20 @@ def test_parts_are_replaced_whole_and_others_are_not_rewritten(spark, out_dir):
     assert_same_rows(store.rows(as_of=0), first.collect())
 
 
+def test_only_rows_of_older_versions_are_looked_up_in_the_ledger(spark, out_dir):
+    store = PartStore(spark, out_dir, SCHEMA, part=["key"])
+    first = spark.createDataFrame([(None, 1), ("a", 2), ("a", 2)], SCHEMA)
+    store.replace(first.select("key"), first)
+    assert "/ledger" not in plan_of(store.rows())
+    assert_same_rows(store.rows(), first.collect())
+
+    parts = spark.createDataFrame([("a",), ("a",), ("empty",)], "key string")
+    with plans_written(forbidden="/rows"):
+        store.replace(parts, spark.createDataFrame([("a", None)] * 2, SCHEMA), entered=parts, all_entered=True)
+    assert_same_rows(store.rows(), [(None, 1), ("a", None), ("a", None)])
+    assert_same_rows(store.ledger(), [(None, 0), ("a", 1), ("empty", 1)])
+
+
 def test_the_latest_row_of_a_key_wins_and_replays_are_ignored(spark, out_dir):
     table = MergedTable(spark, out_dir, SCHEMA, ["key"])
     table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA), 0)

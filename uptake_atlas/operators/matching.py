generate_folder_dashboards: stop rereading stored tables

Symptom: One build read the stored reports, their ledger and the lists made from them over and over.
Evidence: On tables ten times sf0.1 it read 9,256,834 rows in 103 scans and 173 stages. Every read of a store was joined to its ledger, and names, counts and two kinds of project marker each took their own pass over the report.
Fix: Reuse what the run already has. A store's newest rows skip the ledger, which is written from the known parts; names come from the counts; one join places both kinds of marker; portfolio prefixes are found once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1440 -> 1334 s, shuffle 5.06 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.65 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 608 -> 570 MB; at 6 GB of input CPU 5162 -> 4042 s, shuffle 32.59 -> 29.69 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 16.72 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 579 -> 537 MB; with hot keys, at 1 GB of input CPU 1686 -> 1452 s, shuffle 5.06 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.65 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 608 -> 570 MB.

@@ -39,9 +39,9 @@ def matching_pairs(patterns: DataFrame, texts: DataFrame, match: Match) -> DataF
         Match.CONTAINS: substring_pairs,
         Match.REGEX: regex_pairs,
     }
-    scope = scope_of(texts)
-    sides = (side.toDF(*scope, name).dropna().distinct() for side, name in ((patterns, "pattern"), (texts, "text")))
-    return operators[Match(match)](*sides).select(*scope, "pattern", "text")
+    roles = (patterns, "pattern"), (texts, "text")
+    sides = (side.withColumnRenamed(side.columns[-1], role).dropna().distinct() for side, role in roles)
+    return operators[Match(match)](*sides).select(*scope_of(texts), "pattern", "text")
 
 
 def equal_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
@@ -54,6 +54,7 @@ def prefix_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 
     Prefixes carry their text, so those that are no pattern are dropped before any shuffle.
     """
+    patterns = materialise(patterns)
     lengths = patterns.agg(F.collect_set(F.length("pattern"))).scalar()
     prefixes = (
         texts.select("*", F.explode(lengths).alias("length"))

@@ -72,9 +72,11 @@ def _refreshed(
     """Convert the parts whose files differ from those stored, drop the parts that are gone, and return the rows."""
     digest = F.bit_xor(F.xxhash64("file_id", "dataset", "file_name", "content")).alias("sources")
     wanted, ledger = materialise(files.groupBy(*part).agg(digest)), store.ledger().drop("version")
-    due, outdated = materialise(wanted.subtract(ledger)), ledger.subtract(wanted)
+    due = materialise(wanted.subtract(ledger)) if store.versions.current() else wanted
+    outdated = ledger.subtract(wanted)
     if not (due.isEmpty() and outdated.isEmpty()):
-        store.replace(outdated, union_by_name(convert(files.join(due, list(part)))), entered=due)
+        # With the keys taken from ``due``, good and damaged exports share one scan and shuffle.
+        store.replace(outdated, union_by_name(convert(due.join(files, list(part)))), entered=due, all_entered=True)
     rows = store.rows()
     publish_table(rows.where("reason IS NOT NULL").select("file_id", "folder", "file_name", "reason"), set_aside)
     return rows.where("reason IS NULL").drop("reason", "sources")

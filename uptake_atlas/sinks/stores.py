@@ -35,15 +35,22 @@ class PartStore:
 
     def rows(self, entries: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of all parts, or just of some entries of the ledger, now or at an earlier version."""
+        paths = [f"{version.path}/rows" for version in self.versions.in_use(as_of)]
+        # Nothing has replaced the newest version's parts, so only older rows have to be looked up in the ledger.
+        whole, partly = (paths[:1], paths[1:]) if entries is None else ([], paths)
         entries = self.ledger(as_of) if entries is None else entries
-        stored = _read(self._spark, self._schema, [f"{version.path}/rows" for version in self.versions.in_use(as_of)])
+        stored = _read(self._spark, self._schema, partly)
         same_part = [stored[name].eqNullSafe(entries[name]) for name in self._ledger_schema.names]
-        return stored.join(entries, same_part, "left_semi").drop("version")
+        found = stored.join(entries, same_part, "left_semi")
+        return _read(self._spark, self._schema, whole).union(found).drop("version")
 
-    def replace(self, withdrawn: DataFrame, rows: DataFrame, entered: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self, withdrawn: DataFrame, rows: DataFrame, entered: DataFrame | None = None, all_entered: bool = False
+    ) -> DataFrame:
         """In one step, take out the parts that match a row of ``withdrawn`` and put in ``rows``, which are returned.
 
-        The parts in ``entered`` go into the ledger even if they have no rows.
+        The parts in ``entered`` go into the ledger even if they have no rows. ``all_entered`` promises that ``rows``
+        has no other parts, which saves reading them back.
         """
         kept = self.ledger().join(withdrawn, withdrawn.columns, "left_anti")
         with self.versions.writing() as version:
@@ -51,8 +58,10 @@ class PartStore:
             written = _write(rows.withColumn("version", stamp), self._schema, f"{version.path}/rows")
             if entered is not None:
                 kept = kept.unionByName(entered.withColumn("version", stamp))
-            entries = written.select(*self._ledger_schema.names).unionByName(kept).distinct()
-            older = _write(entries, self._ledger_schema, f"{version.path}/ledger").where(f"version < {version.number}")
+            if not all_entered:
+                kept = kept.unionByName(written.select(*self._ledger_schema.names))
+            ledger = _write(kept.distinct(), self._ledger_schema, f"{version.path}/ledger")
+            older = ledger.where(f"version < {version.number}")
             version.builds_on = older.agg(F.collect_set("version")).first()[0] if version.number else []
         return written.drop("version")
 
