@@ -18,7 +18,7 @@ from uptake_atlas.plans.areas.profiles import lsoa_profile
 from uptake_atlas.plans.boundaries.files import scan_geojson
 from uptake_atlas.plans.boundaries.store import build_boundary_store, validate_boundaries
 from uptake_atlas.plans.dashboards.overall import overall_view
-from uptake_atlas.plans.dashboards.projects import project_view
+from uptake_atlas.plans.dashboards.projects import project_view, read_markers
 from uptake_atlas.plans.dashboards.regions import ics_highlight, ics_indicators
 from uptake_atlas.plans.report.files import scan_export_files
 from uptake_atlas.registry import all_jobs
@@ -95,6 +95,22 @@ def test_a_large_table_is_scanned_once(spark, sample_dir, job, table):
     assert "".join(plans).count(f"{table}.parquet") == 1
 
 
+def test_the_project_view_makes_three_passes_over_the_rows(spark, sample_dir):
+    with plans_written() as plans:
+        markers = plan_of(read_markers(spark, sample_dir))
+    # One finds the names and projects, one the mentions, and only the last reads the notes.
+    assert "".join(plans).count("portfolio_exports.parquet") == 1
+    assert markers.count("portfolio_exports.parquet") == 2
+    assert "".join([*plans, markers]).count("why_important:string") == 1
+
+
+def test_a_dropped_copy_makes_no_break_for_a_project_to_run_across(spark, tables):
+    rows = [("A.csv", "Elm (East)", name) for name in ("x<br>A - x", "x<br>A - y", None)]
+    rows += [("A.csv", name, project) for name in ("STP: Elm East", None) for project in ("x", "x", None, "y")]
+    view = project_view(spark, tables(portfolio_exports=numbered(rows) * 2))
+    assert_same_rows(view.where("project LIKE '%<br>%'").select("name", "project"), [("Elm (East)", "A - x<br>A - y")])
+
+
 def test_a_filter_on_the_code_reaches_every_census_scan(spark, sample_dir):
     assert plan_of(lsoa_profile(spark, sample_dir).where("lsoa_code = 'E01'")).count("EqualTo(lsoa_code,E01)") == 3
 
