@@ -80,6 +80,7 @@ def test_lists_keep_their_order_across_blocks(spark):
     expected = [(key, "/".join(row[3] for row in sorted(rows) if row[0] == key)) for key in ("key 0", "key 1")]
     frame = spark.createDataFrame(rows[::-1], "key string, section string, seq long, text string")
     assert_same_rows(join_in_order(frame, "key", "section", "seq", "text", "/", block_size=7), expected)
+    assert_same_rows(join_in_order(frame, "key", "section", "seq", "text", "/", block_size=None), expected)
 
 
 def test_ranges_are_whole_across_blocks(spark):

@@ -13,7 +13,12 @@ from tests.stopping import files_under, stopped_before
 from tests.tables import arrow_table, numbered, table_rows
 from uptake_atlas.operators.matching import Match
 from uptake_atlas.plans.dashboards.generate import generate_dashboards
-from uptake_atlas.plans.dashboards.organisations import organisation_summary, organisation_view, select_organisation
+from uptake_atlas.plans.dashboards.organisations import (
+    organisation_summary,
+    organisation_summary_exact,
+    organisation_view,
+    select_organisation,
+)
 from uptake_atlas.plans.dashboards.overall import export_map_layers
 from uptake_atlas.plans.dashboards.projects import portfolio_view, project_view, select_portfolio, select_project
 from uptake_atlas.plans.dashboards.regions import ics_indicators
@@ -59,6 +64,11 @@ def test_markers_keep_gaps_and_copies(spark, gaps_and_copies):
     assert_matches_sql(view, gaps_and_copies, sql_for("project_view"))
 
 
+@pytest.mark.parametrize("job", [organisation_summary, organisation_summary_exact])
+def test_summaries_keep_gaps_and_copies(spark, gaps_and_copies, job):
+    assert_matches_sql(job(spark, gaps_and_copies), gaps_and_copies, sql_for(job.__name__))
+
+
 def test_counts_go_by_exact_name_and_lists_by_pattern(spark, worked_example):
     assert_same_rows(
         organisation_summary(spark, worked_example).drop("longitude"),

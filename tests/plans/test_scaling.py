@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import pyarrow.parquet as pq
@@ -12,11 +13,14 @@ from tests import awkward
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.planning import plans_written
 from tests.tables import arrow_table, at, numbered, polygon, square
+from uptake_atlas.operators import joins
 from uptake_atlas.plans.adoption.themes import note_themes
 from uptake_atlas.plans.areas.gazetteer import lsoa_gazetteer
 from uptake_atlas.plans.areas.profiles import lsoa_profile
 from uptake_atlas.plans.boundaries.files import scan_geojson
 from uptake_atlas.plans.boundaries.store import build_boundary_store, validate_boundaries
+from uptake_atlas.plans.dashboards import organisations
+from uptake_atlas.plans.dashboards.organisations import organisation_summary
 from uptake_atlas.plans.dashboards.overall import overall_view
 from uptake_atlas.plans.dashboards.projects import project_view, read_markers
 from uptake_atlas.plans.dashboards.regions import ics_highlight, ics_indicators
@@ -111,6 +115,35 @@ def test_a_dropped_copy_makes_no_break_for_a_project_to_run_across(spark, tables
     assert_same_rows(view.where("project LIKE '%<br>%'").select("name", "project"), [("Elm (East)", "A - x<br>A - y")])
 
 
+def test_only_crowded_and_overlapping_names_are_joined_to_their_claims(spark, tables, monkeypatch):
+    joined, claimed_rows = [], organisations.claimed_rows
+
+    def record(claims, report):
+        joined.append(report)
+        return claimed_rows(claims, report)
+
+    monkeypatch.setattr(organisations, "claimed_rows", record)
+    rows = [("A.csv", "Oak", f"P{number}") for number in range(joins.ROWS_PER_SALT + 1)]
+    rows += [(file, name, "Flo") for file in ("B.csv", "A.csv") for name in ("Ash", "Ash North", "Elm", "Fir (", None)]
+    data_dir = tables(portfolio_exports=numbered(rows))
+    assert_matches_sql(organisation_summary(spark, data_dir), data_dir, sql_for("organisation_summary"))
+    assert_same_rows(joined[0].select("name").distinct(), [("Oak",), ("Ash",), ("Ash North",)])
+
+
+def test_lists_stay_whole_when_the_filters_let_other_names_through(spark, tables, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    rows = [(file, f"Site {number}", f"P{number % 7}") for file in ("B.csv", "A.csv") for number in range(200)]
+    data_dir = tables(portfolio_exports=numbered(rows + rows[::20]))
+    assert_matches_sql(organisation_summary(spark, data_dir), data_dir, sql_for("organisation_summary"))
+
+
+def test_the_summary_shuffles_the_notes_of_possible_copies_only(spark, sample_dir):
+    with plans_written() as plans:
+        organisation_summary(spark, sample_dir)
+    (combining,) = [plan for plan in plans if re.search("hashpartitioning.*why_important", plan)]
+    assert "BroadcastHashJoin LeftSemi" in combining
+
+
 def test_a_filter_on_the_code_reaches_every_census_scan(spark, sample_dir):
     assert plan_of(lsoa_profile(spark, sample_dir).where("lsoa_code = 'E01'")).count("EqualTo(lsoa_code,E01)") == 3
 

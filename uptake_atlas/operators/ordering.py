organisation_summary: shuffle most report rows only once

Symptom: Every report row was shuffled four times: to drop copies, to meet its claims, into blocks and into its list.
Evidence: On tables ten times sf0.1 (0.04 GB) it wrote and read 608 MB of shuffle: 149 for the copies, 96 for the join with the claims, 112 for the blocks and 84 for the lists.
Fix: Send only the rows that need a step through it, using the existing Bloom filter of capped size. Only possible copies are compared whole, and only crowded or overlapping names take the join and the blocks. The counts, now stored once, say which are crowded and supply the names to match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 814 s, shuffle 6.56 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.37 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 570 -> 168 MB; at 6 GB of input CPU 4069 -> 3015 s, shuffle 43.03 -> 17.92 GB, spill 8.00 -> 0.00 GB, read 11.21 -> 14.25 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 952 -> 671 MB; with hot keys, at 1 GB of input CPU 832 -> 811 s, shuffle 6.72 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.42 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -30,19 +30,24 @@ def with_position(df: DataFrame, order: Sequence[Column | str], groups: Sequence
 
 
 def join_in_order(
-    df: DataFrame, key: str, section: str, sequence: str, text: str, separator: str, block_size: int = BLOCK_SIZE
+    df: DataFrame, key: str, section: str, sequence: str, text: str, separator: str, block_size: int | None = BLOCK_SIZE
 ) -> DataFrame:
     """One row per ``key``, with its values of ``text`` joined in order of ``section``, then integer ``sequence``.
 
     Rows are sorted and joined in blocks of ``block_size`` sequence numbers, so a hot key is shared
-    among tasks and only the finished pieces of its one output cell come together.
+    among tasks and only the finished pieces of its one output cell come together. If every key is known
+    to have few rows, a ``block_size`` of ``None`` saves the second shuffle.
     """
 
     def joined(*order: str) -> Column:
         pieces = F.sort_array(F.collect_list(F.struct(*order, text)))
         return F.array_join(pieces[text], separator).alias(text)
 
-    keys, block = [*scope_of(df), key], F.floor(F.col(sequence) / block_size).alias("_block")
+    keys = [*scope_of(df), key]
+    if block_size is None:
+        # Partial lists would hold every row all the same, and take more room than the rows.
+        return df.repartition(*keys).groupBy(*keys).agg(joined(section, sequence))
+    block = F.floor(F.col(sequence) / block_size).alias("_block")
     return df.groupBy(*keys, section, block).agg(joined(sequence)).groupBy(*keys).agg(joined(section, "_block"))
 
 

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from uptake_atlas.functions.measures import equal_width_class, ordinal_label
 from uptake_atlas.functions.names import current_spelling
+from uptake_atlas.functions.patterns import matches_itself
 from uptake_atlas.functions.stages import STAGE_LABELS, project_ended, status_colour
 from uptake_atlas.functions.text import LINE_BREAK, TOOLTIP_WIDTH, line_pieces, newlines_to_breaks, wrap_text
 from uptake_atlas.operators.frames import scope_of, with_overall
-from uptake_atlas.operators.joins import skew_join
+from uptake_atlas.operators.joins import ROWS_PER_SALT, likely_among, skew_join, without_rare_copies
 from uptake_atlas.operators.matching import Match, matching_pairs
-from uptake_atlas.operators.ordering import join_in_order, with_position
+from uptake_atlas.operators.ordering import BLOCK_SIZE, join_in_order, with_position
 from uptake_atlas.plans.dashboards.settings import DEFAULTS, Settings
 from uptake_atlas.plans.report.combine import combine, named_rows, prepare, read_report, unify_regions
 from uptake_atlas.registry import job
-from uptake_atlas.session import run_together
 from uptake_atlas.sinks.datasets import publish_table, select_published
 from uptake_atlas.sources.tables import read_table, read_tables
 from uptake_atlas.workspace import materialise, output_folder
@@ -67,13 +67,27 @@ def organisation_claims(rows: DataFrame, organisations: DataFrame, settings: Set
     return claimed_names(names, names.where("reported"), settings.organisation_match)
 
 
-def match_and_combine(exports: DataFrame, organisations: DataFrame, settings: Settings) -> list[DataFrame]:
-    """The :func:`organisation_claims` and what the lists need of the combined report, computed side by side."""
-    return run_together(
-        exports.sparkSession,
-        lambda: organisation_claims(exports, organisations, settings),
-        lambda: materialise(combine(exports).select(*LISTED_COLUMNS)),
-    )
+def match_and_locate(
+    report: DataFrame, organisations: DataFrame, settings: Settings, details: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`organisation_claims` and the :func:`locate_counts`, from one pass over a combined report."""
+    located = materialise(locate_counts(report, organisations, settings, details))
+    reported, idle = located.where("project_count > 0"), located.where("project_count = 0")
+    return organisation_claims(reported, idle, settings), located
+
+
+def match_and_combine(
+    exports: DataFrame, organisations: DataFrame, settings: Settings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The claims and counts of :func:`match_and_locate`, and what the lists need of the combined report."""
+    report = materialise(combine(exports, without_rare_copies).select(*LISTED_COLUMNS))
+    return *match_and_locate(report, organisations, settings), report
+
+
+def with_lists_own(sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``lists_own``: whether a name matches itself, so that its list is sure to mention all its own projects."""
+    is_pattern = settings.organisation_match == Match.REGEX
+    return sites.withColumn("lists_own", matches_itself(F.col("name")) if is_pattern else F.lit(True))
 
 
 def claimed_rows(claims: DataFrame, report: DataFrame) -> DataFrame:
@@ -88,9 +102,25 @@ def project_lists(claims: DataFrame, report: DataFrame) -> DataFrame:
     return list_by_name(claimed_rows(claims, report))
 
 
-def list_by_name(rows: DataFrame) -> DataFrame:
+def organisation_lists(claims: DataFrame, located: DataFrame, report: DataFrame, settings: Settings) -> DataFrame:
+    """The :func:`project_lists` of all organisations, from the results of :func:`match_and_combine`.
+
+    A name with few rows that claims no other name needs neither the join nor blocks, so its rows are shuffled once.
+    The same filter splits the rows and the claims: a name that it lets through by chance merely goes the long way.
+    """
+    crowded = located.where(F.col("project_count") > ROWS_PER_SALT).select("name")
+    special = materialise(claims.where("name != report_name").select("name").union(crowded))
+    special_claims = materialise(likely_among(claims, special, "name"))
+
+    rows = named_rows(report).where("project_name IS NOT NULL")
+    own = with_lists_own(likely_among(rows, special, "name", "left_anti"), settings).where("lists_own")
+    claimed = likely_among(rows, special_claims.selectExpr("report_name AS name"), "name")
+    return list_by_name(unify_regions(own), block_size=None).unionByName(project_lists(special_claims, claimed))
+
+
+def list_by_name(rows: DataFrame, block_size: int | None = BLOCK_SIZE) -> DataFrame:
     """``(name, projects)`` from rows that are already under the names that list them."""
-    lists = join_in_order(rows, "name", "portfolio", "row_seq", "project_name", LINE_BREAK)
+    lists = join_in_order(rows, "name", "portfolio", "row_seq", "project_name", LINE_BREAK, block_size)
     return lists.withColumn("projects", newlines_to_breaks("project_name")).drop("project_name")
 
 
@@ -133,8 +163,8 @@ def organisation_summary(spark: SparkSession, data_dir: str, settings: Settings
     ``Ash`` also lists the projects of ``Ash North``, and ``Elm (East)`` does not list its own.
     """
     exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
-    claims, report = match_and_combine(exports, organisations, settings)
-    return with_project_lists(locate_counts(report, organisations, settings), project_lists(claims, report))
+    claims, located, report = match_and_combine(exports, organisations, settings)
+    return with_project_lists(located, organisation_lists(claims, located, report, settings))
 
 
 @job
@@ -150,8 +180,8 @@ def organisation_project_rows(spark: SparkSession, data_dir: str, settings: Sett
     A list in a single cell cannot exceed 2 GB. This form has no such limit, and a client can page through it.
     """
     exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
-    rows = claimed_rows(*match_and_combine(exports, organisations, settings))
-    numbered = with_position(rows, ["portfolio", "row_seq"], groups=["name"])
+    claims, _, report = match_and_combine(exports, organisations, settings)
+    numbered = with_position(claimed_rows(claims, report), ["portfolio", "row_seq"], groups=["name"])
     return numbered.select("name", "position", "project_name", "report_name")
 
 
@@ -159,9 +189,8 @@ def organisation_project_rows(spark: SparkSession, data_dir: str, settings: Sett
 def organisation_point_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The organisation points drawn over every map layer, in eleven colour classes by project count."""
     exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
-    claims, report = match_and_combine(exports, organisations, settings)
-    located = materialise(locate_counts(report, organisations, settings))
-    return classify_points(with_project_lists(located, project_lists(claims, report)))
+    claims, located, report = match_and_combine(exports, organisations, settings)
+    return classify_points(with_project_lists(located, organisation_lists(claims, located, report, settings)))
 
 
 @job

@@ -13,6 +13,7 @@ from uptake_atlas.plans.dashboards.organisations import (
     locate_counts,
     match_and_combine,
     organisation_claims,
+    organisation_lists,
     project_lists,
     with_project_lists,
 )
@@ -56,7 +57,7 @@ def match_org_reports(spark: SparkSession, data_dir: str, settings: Settings = D
 def list_projects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The project list of every organisation that has one."""
     exports, organisations = read_tables(spark, data_dir, "portfolio_exports", "organisations")
-    return project_lists(*match_and_combine(exports, organisations, settings))
+    return organisation_lists(*match_and_combine(exports, organisations, settings), settings)
 
 
 @job
